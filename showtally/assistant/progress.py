@@ -10,8 +10,8 @@ from showtally.assistant.replies import (
     BUILDER,
     QA,
     build_status,
-    finding_texts,
     findings,
+    member_texts,
     parsed,
     verdict,
 )
@@ -61,7 +61,7 @@ def fix_progress(replies: DataFrame) -> DataFrame:
     that of the nearest earlier fix that has one.
     """
     faults = F.transform(
-        list_member("object", "critical"), lambda item: F.struct(*finding_texts(item, "file", "issue"))
+        list_member("object", "critical"), lambda item: F.struct(*member_texts(item, "file", "issue"))
     )
     keys = ["request_id", "fix_round"]
     reviews = (

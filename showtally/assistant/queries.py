@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.assistant import lineage, progress, replies
+from showtally.assistant.rules import RuleAgents
+from showtally.assistant.workflow import handle_requests
+from showtally.retrieval.index import KnowledgeIndex
 from showtally.sinks.whole import replace_table
-from showtally.sources.schemas import REPLIES, REQUESTS, SAVED_FILES
+from showtally.sources.schemas import CHUNKS, REPLIES, REQUESTS, SAVED_FILES
 from showtally.sources.tables import load
 from showtally.workspace import run_folder
 
 
+def build_and_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specify, build, review and fix a job for every request, by rules instead of a model."""
+    folder = run_folder(spark, "assistant")
+    index = KnowledgeIndex(spark, f"{folder}/knowledge_base")
+    index.load(load(spark, data_dir, CHUNKS))
+    return handle_requests(load(spark, data_dir, REQUESTS), RuleAgents(), index, f"{folder}/files")
+
+
 def extract_json_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reply by whether a JSON object can be read from it, and cut that object out."""
     return replies.label_replies(load(spark, data_dir, REPLIES))

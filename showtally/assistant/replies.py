@@ -136,9 +136,9 @@ def review_verdicts(replies: DataFrame) -> DataFrame:
     )
 
 
-def finding_texts(finding: Column, *names: str) -> list[Column]:
-    """The named members of a finding, each empty where it is missing or no string."""
-    return [F.coalesce(string_member(finding, name), F.lit("")).alias(name) for name in names]
+def member_texts(item: Column, *names: str) -> list[Column]:
+    """The named members of a list item, each empty where it is missing or no string."""
+    return [F.coalesce(string_member(item, name), F.lit("")).alias(name) for name in names]
 
 
 def findings(replies: DataFrame, *columns: str) -> DataFrame:
@@ -156,7 +156,7 @@ def findings(replies: DataFrame, *columns: str) -> DataFrame:
         .withColumn("job_name", _text("pipeline_name"))
         .select("*", F.explode(lists).alias("severity", "listed"))
         .select("*", F.posexplode("listed").alias("finding_index", "finding"))
-        .select("*", *finding_texts(F.col("finding"), "file", "issue", "suggestion"))
+        .select("*", *member_texts(F.col("finding"), "file", "issue", "suggestion"))
         .select("reply_id", "severity", "finding_index", *columns)
         .distinct()
     )

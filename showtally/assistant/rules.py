@@ -1,0 +1,180 @@
+"""The assistant's roles without a language model: keywords, templates and checks.
+
+They cover one kind of job, a measure of viewing broken down by columns. Whatever a request leaves
+open is stated as an assumption, and the review turns each assumption into a warning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from showtally.assistant.agents import FILE_ENDINGS, job_of
+from showtally.functions.text import bind, tokens
+from showtally.sources.schemas import CATALOG, PROFILES, SCHEMAS, SESSIONS
+
+SCHEDULES = {"daily": "0 7 * * *", "hourly": "15 * * * *", "weekly": "0 7 * * 1", "monthly": "0 7 1 * *"}
+MEASURES = {
+    "plays": "count(DISTINCT session_id)",
+    "minutes": "sum(duration_minutes)",
+    "reach": "count(DISTINCT subscriber_id)",
+}
+SUBJECT_COLUMNS = {
+    "titles": "title",
+    "genres": "genre",
+    "plans": "subscription_plan",
+    "subscribers": "subscriber_id",
+    "viewers": "subscriber_id",
+}
+CHANGE_WORDS = ("adjust", "change", "current", "existing", "extend", "fix", "move", "update")
+JOIN_KEYS = {PROFILES: "subscriber_id", CATALOG: "content_id"}
+
+_QUERY = """\
+SELECT %s
+FROM %s
+WHERE session_start >= :period_start AND session_start < :period_end
+GROUP BY ALL
+"""
+_DAG = """\
+from airflow import DAG
+from airflow.providers.apache.spark.operators.spark_submit import SparkSubmitOperator
+
+with DAG("%1$s", schedule="%2$s", max_active_runs=1):
+    SparkSubmitOperator(
+        task_id="publish",
+        application="notebooks/%1$s_notebook.py",
+        application_args=["{{ data_interval_start }}", "{{ data_interval_end }}"],
+    )
+"""
+_CONFIG = """\
+job: %1$s
+schedule: "%2$s"
+output_table: %3$s
+"""
+_NOTEBOOK = """\
+import sys
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+period = {"period_start": sys.argv[1], "period_end": sys.argv[2]}
+report = SparkSession.builder.getOrCreate().sql(Path("pipelines/%1$s.sql").read_text(), period)
+report.write.mode("overwrite").saveAsTable("%3$s")
+"""
+
+
+class RuleAgents:
+    """Plays all three roles in Spark expressions."""
+
+    def analyse(self, task: Column) -> Column:
+        return bind(tokens(task["request_text"]), lambda said: _specification(task, said))
+
+    def build(self, task: Column) -> Column:
+        spec = task["spec"]
+        faulted = F.transform(task["faults"]["issue"], lambda text: F.regexp_extract(text, "`(.*)`", 1))
+        columns = F.array_except(F.regexp_extract_all(spec["logic"], F.lit(r"by (\w+)")), faulted)
+        measure = F.regexp_extract(spec["logic"], r"Report (\w+)", 1)
+        selected = F.format_string("%s AS %s", _table(MEASURES)[measure], measure)
+        joins = F.transform(
+            F.array_remove(spec["input_tables"], SESSIONS),
+            lambda table: F.format_string("LEFT JOIN %s USING (%s)", table, _table(JOIN_KEYS)[table]),
+        )
+        settings = (spec["job_name"], spec["schedule"], spec["output_table"])
+        contents = (
+            F.format_string(
+                _QUERY, F.concat_ws(", ", columns, selected), F.concat_ws("\n", F.lit(SESSIONS), joins)
+            ),
+            *(F.format_string(template, *settings) for template in (_DAG, _CONFIG, _NOTEBOOK)),
+        )
+        files = [
+            _record(filename=F.concat(spec["job_name"], F.lit(ending)), content=content)
+            for ending, content in zip(FILE_ENDINGS, contents)
+        ]
+        return F.to_json(_record(status="success", files=F.array(*files)))
+
+    def review(self, task: Column) -> Column:
+        spec, files = task["spec"], task["files"]
+        query_file = F.concat(spec["job_name"], F.lit(".sql"))
+        query = F.get(F.filter(files, lambda file: file["filename"] == query_file), 0)["content"]
+        selected = F.regexp_extract_all(F.regexp_extract(query, "SELECT (.*)", 1), F.lit(r"(\w+),"))
+        read = F.regexp_extract_all(query, F.lit(r"(?:FROM|JOIN) (\w+)"))
+        known = F.flatten(F.array_compact(F.transform(read, lambda table: _table_columns()[table])))
+        expected = F.transform(F.lit(list(FILE_ENDINGS)), lambda end: F.concat(spec["job_name"], end))
+
+        def each(items: Column, issue: str, suggestion: str) -> Column:
+            return F.transform(
+                F.coalesce(items, F.array()),
+                lambda item: _record(
+                    file=query_file, issue=F.format_string(issue, item), suggestion=suggestion
+                ),
+            )
+
+        critical = F.concat(
+            each(F.array_except(expected, files["filename"]), "%s is missing", "Write it"),
+            each(F.array_except(spec["input_tables"], read), "%s is never read", "Join it"),
+            each(F.array_except(selected, known), "No input has a column `%s`", "Leave it out"),
+        )
+        asked_for = F.regexp_extract_all(spec["logic"], F.lit(r"by (\w+)"))
+        warnings = F.concat(
+            each(F.array_except(asked_for, selected), "There is no split by %s", "Find a source"),
+            each(spec["assumptions"], "Unconfirmed: %s", "Ask the requester"),
+        )
+        return F.to_json(_record(critical=critical, warnings=warnings))
+
+
+def _specification(task: Column, said: Column) -> Column:
+    """A request changes a job if it names it, or speaks of a change and resembles its name."""
+    cadence, measure = _first_said(said, SCHEDULES), _first_said(said, MEASURES)
+    subjects = F.array_intersect(said, F.lit(list(SUBJECT_COLUMNS)))
+    columns = F.array_union(
+        F.transform(subjects, lambda word: _table(SUBJECT_COLUMNS)[word]),
+        F.regexp_extract_all(F.lower(task["request_text"]), F.lit(r"\b(?:by|per) ([a-z]+_\w+)")),
+    )
+    joined = F.filter(
+        F.lit(list(JOIN_KEYS)),
+        lambda table: F.arrays_overlap(
+            F.array_except(columns, _table_columns()[SESSIONS]), _table_columns()[table]
+        ),
+    )
+    resembles = F.array_size(F.array_intersect(said, tokens(task["similar_file"]))) >= 2
+    wants_change = F.arrays_overlap(said, F.lit(list(CHANGE_WORDS)))
+    existing = F.coalesce(task["named_file"], F.when(wants_change & resembles, task["similar_file"]))
+    assumptions = F.array(
+        F.when(cadence.isNull(), "no cadence is given, so the job runs daily"),
+        F.when(measure.isNull(), "no known measure is named, so plays are counted"),
+    )
+    cadence, measure = F.coalesce(cadence, F.lit("daily")), F.coalesce(measure, F.lit("plays"))
+    name = F.coalesce(job_of(existing), F.concat_ws("_", cadence, subjects, measure, task["request_id"]))
+    breakdown = F.transform(columns, lambda column: F.concat(F.lit("by "), column))
+    return F.to_json(
+        _record(
+            type=F.when(existing.isNull(), "new").otherwise("existing"),
+            pipeline_name=name,
+            input_tables=F.array_prepend(joined, SESSIONS),
+            output_table=F.concat(F.lit("gold_"), name),
+            schedule=_table(SCHEDULES)[cadence],
+            logic=F.concat_ws(" ", F.lit("Report"), measure, breakdown),
+            language="SQL",
+            existing_file=existing,
+            assumptions=F.array_compact(assumptions),
+        )
+    )
+
+
+def _first_said(said: Column, choices: Mapping[str, str]) -> Column:
+    return F.get(F.array_intersect(said, F.lit(list(choices))), 0)
+
+
+def _table(values: Mapping[str, object]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+
+
+def _table_columns() -> Column:
+    return _table({name: StructType.fromDDL(SCHEMAS[name]).names for name in (SESSIONS, *JOIN_KEYS)})
+
+
+def _record(**members: Column | str) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in members.items()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from showtally.functions.dates import midnight, month_start
 from showtally.operators.filters import drop_null_keys, filter_day, filter_valid_measure
-from showtally.plans import weekly
+from showtally.plans import monthly, weekly
 from showtally.sinks.partitioned import PartitionedTable
+from showtally.sinks.upkeep import (
+    cluster_partitions,
+    compact_partitions,
+    key_overlaps,
+    partition_sizes,
+)
+from showtally.workspace import materialize
 
 DAY = "session_start_date"
 MONTH = "month_start_date"
@@ -72,6 +79,35 @@ def weekly_views_and_viewers(sessions: DataFrame) -> DataFrame:
     )
 
 
+def monthly_title_minutes(sessions: DataFrame) -> DataFrame:
+    """Minutes watched per month and title."""
+    return (
+        monthly.counted_sessions(drop_null_keys(sessions, ["content_id"]))
+        .groupBy(MONTH, "content_id")
+        .agg(F.sum("duration_minutes").alias("total_minutes"))
+    )
+
+
+def compact_and_report(table: PartitionedTable, partitions: Sequence[date]) -> DataFrame:
+    """Compact some partitions of a session table; report the contents and files of them all."""
+
+    def file_counts(name: str) -> DataFrame:
+        return partition_sizes(table).select(table.column, F.col("files").alias(name))
+
+    table.recover()
+    before = materialize(file_counts("files_before"))
+    compact_partitions(table, partitions)
+    contents = partition_contents(table, "session_id", "distinct_sessions")
+    return contents.join(before, table.column).join(file_counts("files_after"), table.column)
+
+
+def cluster_and_report(table: PartitionedTable, min_files: int) -> DataFrame:
+    """Cluster a session table by title; report each partition's contents and file overlaps."""
+    cluster_partitions(table, "content_id", min_files=min_files)
+    contents = partition_contents(table, "content_id", "distinct_titles")
+    return contents.join(key_overlaps(table, "content_id"), table.column)
+
+
 def partition_contents(table: PartitionedTable, distinct_of: str, name: str) -> DataFrame:
     """Rows, distinct values of one column and minutes per partition of a session table."""
     return (

@@ -18,7 +18,6 @@ from showtally.plans import weekly
 from showtally.quality.audits import reconcile_partitions
 from showtally.sinks.drift import Drift
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upkeep import cluster_partitions, key_overlaps
 from showtally.sources.schemas import SESSIONS
 from showtally.sources.tables import load
 from showtally.workspace import run_folder
@@ -69,9 +68,7 @@ def cluster_sessions_by_content(spark: SparkSession, data_dir: str) -> DataFrame
     """Load all sessions by month, cluster them by title and measure the files' key ranges."""
     table = open_table(spark, run_folder(spark, "sessions_by_month"), MONTH)
     table.append(loads.with_month(load(spark, data_dir, SESSIONS)))
-    cluster_partitions(table, "content_id", min_files=4)
-    contents = loads.partition_contents(table, "content_id", "distinct_titles")
-    return contents.join(key_overlaps(table, "content_id"), MONTH)
+    return loads.cluster_and_report(table, min_files=4)
 
 
 def merge_last_watch_state(spark: SparkSession, data_dir: str) -> DataFrame:

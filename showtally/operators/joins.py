@@ -17,14 +17,18 @@ def enrich_inner(
     df: DataFrame, dimension: DataFrame, key: str, columns: Sequence[Column | str]
 ) -> DataFrame:
     """Add dimension columns, one row per matching dimension row, and drop rows without a match."""
-    return df.join(dimension.select(key, *columns), key)
+    return _enrich(df, dimension.select(key, *columns), key, "inner")
 
 
 def enrich_left(
     df: DataFrame, dimension: DataFrame, key: str, columns: Sequence[Column | str]
 ) -> DataFrame:
     """Add dimension columns, one row per matching dimension row, and nulls without a match."""
-    return df.join(dimension.select(key, *columns), key, "left")
+    return _enrich(df, dimension.select(key, *columns), key, "left")
+
+
+def _enrich(df: DataFrame, details: DataFrame, key: str, how: str) -> DataFrame:
+    return df.join(details, key, how).select(*df.columns, *details.columns[1:])
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -
 
 def restrict_to_cohort(facts: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
     """The facts whose key occurs in ``cohort``. Repeated cohort rows multiply nothing."""
-    return facts.join(cohort.select(key), key, "left_semi")
+    return facts.join(cohort.select(key), key, "left_semi").select(*facts.columns)
 
 
 def on_every_day(counts: DataFrame, period: Period, column: str = "run_date") -> DataFrame:

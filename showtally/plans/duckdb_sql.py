@@ -158,3 +158,103 @@ RUN_SCHEDULED_JOBS = f"""
                 ELSE 'succeeded' END AS status,
            rows_written
     FROM sized"""
+
+ALL_SESSIONS = "FROM viewing_sessions"
+SESSIONS_OF_REPORT_DAY = "FROM viewing_sessions WHERE session_start::DATE = '2024-01-15'"
+SESSIONS_WITH_WATCH_TIME = "FROM viewing_sessions WHERE duration_minutes > 0"
+CLOSED_PROFILES = "FROM subscriber_profiles WHERE NOT is_active"
+PREMIUM_PROFILES = "FROM subscriber_profiles WHERE lower(subscription_plan) = 'premium'"
+UNPUBLISHED_CHURN_LIST = CHURNED_SUBSCRIBERS_DAILY
+
+SESSIONS_OF_REPORT_WEEK = """
+    FROM viewing_sessions WHERE session_date BETWEEN '2024-01-08' AND '2024-01-14'"""
+
+SESSIONS_WITH_VIEW_KEYS = """
+    FROM viewing_sessions WHERE session_id IS NOT NULL AND content_id IS NOT NULL"""
+
+PREMIUM_SESSIONS = f"""
+    FROM viewing_sessions SEMI JOIN ({PREMIUM_PROFILES} AND is_active) USING (subscriber_id)"""
+
+LAST_WATCH_DATES = """
+    SELECT subscriber_id, max(session_start_date) AS last_watch_date
+    FROM viewing_sessions GROUP BY ALL"""
+
+DAYS_WITHOUT_VIEWING = f"""
+    SELECT *, (DATE '2024-02-29' - last_watch_date)::INT AS days_since_last_watch
+    FROM ({LAST_WATCH_DATES})"""
+
+PROFILES_WITH_LAST_WATCH = f"""
+    FROM subscriber_profiles LEFT JOIN ({LAST_WATCH_DATES}) USING (subscriber_id)"""
+
+DORMANT_PROFILES = f"""
+    {PROFILES_WITH_LAST_WATCH} WHERE last_watch_date IS NULL OR last_watch_date < '2024-01-30'"""
+
+DAILY_TOTALS = """
+    SELECT session_start::DATE AS run_date, subscriber_id,
+           sum(duration_minutes)::BIGINT AS total_watch_time_minutes, count(*) AS session_count
+    FROM viewing_sessions WHERE duration_minutes >= 0 AND session_start IS NOT NULL GROUP BY ALL"""
+
+STAMPED_DAILY_TOTALS = f"SELECT *, now() AS run_ts FROM ({DAILY_TOTALS})"
+
+DAILY_CANDIDATES = f"""
+    SELECT t.*, name AS subscriber_name, subscription_plan
+    FROM ({DAILY_TOTALS}) t JOIN subscriber_profiles USING (subscriber_id)"""
+
+VIEWS_WITH_RUN_PARAMETERS = f"""
+    SELECT *, DATE '2024-01-15' AS execution_date, DATE '2024-01-15' AS week_end
+    FROM ({WEEKLY_VIEW_COUNTS}) WHERE week_start_date = '2024-01-08'"""
+
+_WEEKLY_PLACES = f"""
+    SELECT *, dense_rank() OVER (PARTITION BY week_start_date ORDER BY view_count DESC) AS rank,
+           row_number() OVER (PARTITION BY week_start_date ORDER BY view_count DESC, content_id)
+               AS row_num
+    FROM ({WEEKLY_VIEW_COUNTS})"""
+
+WEEKLY_TITLE_RANKS = f"SELECT * EXCLUDE (row_num) FROM ({_WEEKLY_PLACES})"
+WEEKLY_TITLE_POSITIONS = f"SELECT * EXCLUDE (rank) FROM ({_WEEKLY_PLACES})"
+
+WEEKLY_TOP_FIVE_RANKS = f"""
+    SELECT * REPLACE (rank::INT AS rank, row_num::INT AS row_num)
+    FROM ({_WEEKLY_PLACES}) WHERE rank <= 5"""
+
+MONTHLY_TITLE_REACH = """
+    SELECT date_trunc('month', session_start_date)::DATE AS month_start_date, content_id,
+           sum(duration_minutes)::BIGINT AS total_watch_time_minutes,
+           count(DISTINCT subscriber_id) AS unique_viewers
+    FROM viewing_sessions WHERE duration_minutes > 0 AND session_start_date IS NOT NULL
+    GROUP BY ALL"""
+
+MONTHLY_TOP_TITLES_OF_ALL_PLANS = f"""
+    SELECT *, dense_rank() OVER (month ORDER BY total_watch_time_minutes DESC)::INT AS rank,
+           row_number() OVER (month ORDER BY total_watch_time_minutes DESC, content_id)::INT
+               AS row_num
+    FROM ({MONTHLY_TITLE_REACH}) WHERE content_id IS NOT NULL
+    WINDOW month AS (PARTITION BY month_start_date)
+    QUALIFY row_num <= 20"""
+
+MONTHLY_GATE_REPORT = f"""
+    SELECT month_start_date, check_name, size AS row_count, observed,
+           if(observed = if(check_name = 'row_count', 20, 0), 'pass', 'fail') AS status
+    FROM (
+        SELECT month_start_date, count(*) AS size, count(*) AS row_count,
+               count(*) - count(content_id) AS content_id_not_null,
+               count(*) - count(month_start_date) AS month_start_date_not_null,
+               count(*) FILTER (total_watch_time_minutes <= 0) AS total_watch_time_minutes_in_range,
+               count(*) FILTER (rank_position NOT BETWEEN 1 AND 20) AS rank_position_in_range,
+               count(*) - count(DISTINCT rank_position) AS rank_position_unique
+        FROM ({MONTHLY_TOP_TWENTY}) GROUP BY month_start_date
+    ) UNPIVOT (observed FOR check_name IN (COLUMNS(* EXCLUDE (month_start_date, size))))"""
+
+
+def _arrivals_behind(unit: str) -> str:
+    return f"""
+    SELECT (period_end - INTERVAL 1 {unit})::DATE AS period_start, period_end,
+           count(*) AS arrived_rows,
+           count(*) FILTER (session_start_date < period_end) AS rows_behind
+    FROM (SELECT *, date_trunc('{unit}', ingested_at)::DATE AS period_end FROM viewing_sessions)
+    GROUP BY period_end"""
+
+
+ARRIVALS_BEHIND_DAILY_RUN = _arrivals_behind("day")
+ARRIVALS_BEHIND_WEEKLY_RUN = _arrivals_behind("week")
+ARRIVALS_BEHIND_MONTHLY_RUN = _arrivals_behind("month")

@@ -12,11 +12,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     "showtally.plans.queries",
+    "showtally.plans.stages",
     "showtally.quality.queries",
     "showtally.maintenance.queries",
     "showtally.audience.queries",
     "showtally.retrieval.queries",
     "showtally.assistant.queries",
+    "showtally.learning.queries",
     "showtally.streaming.queries",
 )
 

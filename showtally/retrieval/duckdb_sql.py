@@ -32,6 +32,24 @@ def _token_counts(table: str, key: str, column: str) -> str:
     GROUP BY 1, 2"""
 
 
+def _hashed(table: str, column: str) -> str:
+    return f"""
+    SELECT *, list_transform(counts, lambda n: if(n = 0, 0, n / length)) AS hashed
+    FROM (
+        SELECT *, list_transform(
+                      range(64), lambda b: len(list_filter(buckets, lambda x: x = b))::DOUBLE
+                  ) AS counts,
+               sqrt(list_dot_product(counts, counts)) AS length
+        FROM (
+            SELECT *, list_transform(
+                          regexp_extract_all({column}, '[A-Za-z0-9]+'),
+                          lambda token: ('0x' || md5(lower(token))[:8])::BIGINT % 64
+                      ) AS buckets
+            FROM {table}
+        )
+    )"""
+
+
 def _usable(table: str) -> str:
     return f"""
     SELECT * REPLACE (embedding::DOUBLE[] AS embedding) FROM {table}
@@ -47,21 +65,15 @@ CURRENT_FILE_ENTRIES = f"SELECT {_ENTRY}, save_id FROM ({_entries(_LATEST_SAVES)
 
 CHUNK_DOCUMENTS = _chunks("(SELECT doc_id, text FROM documents)", "text")
 
-EMBED_CHUNKS_HASHED = """
-    WITH hashed AS (
-        SELECT chunk_id, list_transform(
-            regexp_extract_all(document, '[A-Za-z0-9]+'),
-            lambda token: ('0x' || md5(lower(token))[:8])::BIGINT % 64
-        ) AS buckets FROM kb_chunks
-    ), counted AS (
-        SELECT *, list_transform(
-            range(64), lambda b: len(list_filter(buckets, lambda x: x = b))::DOUBLE
-        ) AS counts FROM hashed
-    )
-    SELECT chunk_id, len(buckets)::INT AS token_count,
-           list_transform(counts, lambda n: if(n = 0, 0, n / sqrt(list_dot_product(counts, counts))))
-               AS embedding
-    FROM counted"""
+CURRENT_FILE_CHUNKS = f"SELECT {_ENTRY} FROM ({CURRENT_FILE_ENTRIES})"
+
+EMBED_CHUNKS_HASHED = f"""
+    SELECT chunk_id, len(buckets)::INT AS token_count, hashed AS embedding
+    FROM ({_hashed("kb_chunks", "document")})"""
+
+EMBED_SEARCH_TEXTS = f"""
+    SELECT query_id, query_text, hashed::FLOAT[] AS embedding
+    FROM ({_hashed("search_queries", "query_text")})"""
 
 # The rows of ``index_knowledge_base`` apart from their vectors.
 UPSERTED_ENTRIES = f"""
@@ -69,7 +81,7 @@ UPSERTED_ENTRIES = f"""
     QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY saved_at DESC, save_id DESC) = 1"""
 
 REINDEX_AND_PRUNE_FILES = f"""
-    WITH fresh AS (SELECT {_ENTRY} FROM ({CURRENT_FILE_ENTRIES}))
+    WITH fresh AS ({CURRENT_FILE_CHUNKS})
     FROM fresh UNION ALL
     SELECT {_ENTRY} FROM kb_chunks
     ANTI JOIN saved_files USING (filename) ANTI JOIN fresh USING (chunk_id)"""

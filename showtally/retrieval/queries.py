@@ -12,8 +12,14 @@ from showtally.operators.tasks import spread
 from showtally.retrieval import index, search
 from showtally.retrieval.cells import CellIndex
 from showtally.retrieval.chunking import chunk_texts, file_entries
-from showtally.retrieval.embedding import HashingEmbedder
+from showtally.retrieval.embedding import (
+    HashingEmbedder,
+    SentenceModel,
+    embed_chunks_and_searches,
+    embed_text,
+)
 from showtally.retrieval.index import KnowledgeIndex, latest_saves
+from showtally.retrieval.word_model import distil_word_model
 from showtally.sinks.whole import replace_table
 from showtally.sources.file_tree import save_files, scan_text_corpus
 from showtally.sources.schemas import CHUNKS, DOCUMENTS, SAVED_FILES, SEARCHES
@@ -28,6 +34,17 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_texts(spread(load(spark, data_dir, DOCUMENTS).select("doc_id", "text")), "text")
 
 
+def current_file_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled chunks of every file's latest save, as they would enter the index."""
+    entries = file_entries(latest_saves(load(spark, data_dir, SAVED_FILES)))
+    return entries.select(*index.ENTRY_COLUMNS)
+
+
+def embed_search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-based vectors for the searches, to match an index that was embedded the same way."""
+    return embed_text(load(spark, data_dir, SEARCHES), "query_text")
+
+
 def embed_chunks_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every indexed chunk a word-based vector that needs no model."""
     chunks = spread(load(spark, data_dir, CHUNKS)).withColumn("tokens", tokens("document"))
@@ -38,6 +55,20 @@ def embed_chunks_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Embed every chunk and search text with the sentence model in ``model_dir``.
+
+    Without one, a word-vector model is distilled from the knowledge base's stored vectors.
+    """
+    chunks = load(spark, data_dir, CHUNKS)
+    if model_dir:
+        model = SentenceModel(model_dir)
+    else:
+        log.warning("no sentence model was given; distilling word vectors from the index instead")
+        model = distil_word_model(chunks, run_folder(spark, "word_model"))
+    return embed_chunks_and_searches(chunks, load(spark, data_dir, SEARCHES), model)
+
+
 def index_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk and embed every saved file, and upsert the entries into the knowledge base."""
     stored = KnowledgeIndex(spark, run_folder(spark, "knowledge_base"))
@@ -81,12 +112,13 @@ def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search, the context text that quotes its three nearest chunks."""
     chunks, searches = load(spark, data_dir, CHUNKS), load(spark, data_dir, SEARCHES)
-    return search.assemble_context(chunks, searches, search.nearest_chunks(chunks, searches))
+    hits = search.nearest_chunks(chunks, searches)
+    return search.assemble_context(chunks, searches, hits).drop("best_file")
 
 
 def search_saved_files_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk the current files and rank the chunks against the words of every search."""
-    chunks = file_entries(latest_saves(load(spark, data_dir, SAVED_FILES)))
+    chunks = current_file_chunks(spark, data_dir)
     return search.search_by_text(chunks, load(spark, data_dir, SEARCHES))
 
 

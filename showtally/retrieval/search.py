@@ -44,7 +44,8 @@ def assemble_context(chunks: DataFrame, searches: DataFrame, hits: DataFrame) ->
     The chunks' text is fetched only now, and only for the hits.
     """
     hits = materialize(hits.select("query_id", "hit_rank", "chunk_id"))
-    quote = F.struct("hit_rank", F.format_string(HIT_FORMAT, "filename", "document").alias("text"))
+    text = F.format_string(HIT_FORMAT, "filename", "document")
+    quote = F.struct("hit_rank", "filename", text.alias("text"))
     quotes = (
         chunks.join(broadcast_if_small(hits), "chunk_id")
         .groupBy("query_id")
@@ -56,6 +57,7 @@ def assemble_context(chunks: DataFrame, searches: DataFrame, hits: DataFrame) ->
         "query_id",
         F.coalesce(F.array_size("quotes"), F.lit(0)).alias("hit_count"),
         F.coalesce(context, F.lit(without_hits)).alias("context"),
+        F.col("quotes.filename")[0].alias("best_file"),
     )
 
 

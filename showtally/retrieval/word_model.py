@@ -1,0 +1,93 @@
+"""A simple sentence model for when no pretrained one is at hand.
+
+It is distilled from an index: a word's vector is the mean of the stored vectors of the chunks that
+use it. It knows the index's topics but nothing of word order, and is saved in the files that
+``SentenceModel`` reads.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from showtally.functions.text import tokens
+from showtally.operators.neighbours import EMBEDDING, is_usable
+from showtally.operators.tasks import spread
+from showtally.retrieval.embedding import SentenceModel
+from showtally.retrieval.search import DIMENSIONS
+from showtally.sources.folders import Folder
+
+VOCABULARY_SIZE = 30_000
+
+# ONNX's codes for element types.
+_FLOAT, _INT64 = 1, 7
+
+
+def distil_word_model(chunks: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> SentenceModel:
+    """Learn vectors for the commonest words of an index, and save them as a model in ``folder``."""
+    usable = spread(chunks.where(is_usable(dimensions)))
+    mean = F.expr(f"array({', '.join(f'avg({EMBEDDING}[{i}])' for i in range(dimensions))})")
+    commonest = (
+        usable.select(EMBEDDING, F.explode(F.array_distinct(tokens("document"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("uses"), mean.alias("vector"))
+        .orderBy(F.desc("uses"), "word")
+        .take(VOCABULARY_SIZE)
+    )
+    vectors = np.array([row.vector for row in commonest]).reshape(-1, dimensions)
+    # The commonest word is in every chunk, so its vector is what all topics have in common.
+    words = [row.word for row in commonest]
+    return save_word_model(chunks.sparkSession, folder, words, vectors - vectors[:1])
+
+
+def save_word_model(
+    spark: SparkSession, folder: str, words: Sequence[str], vectors: np.ndarray
+) -> SentenceModel:
+    """Save one vector per lower-case word. Unknown words get a vector of zeros."""
+    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+    vocabulary = {word: number for number, word in enumerate(["[UNK]", *words])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("[^a-z0-9]+"), "removed")
+    table = np.vstack([np.zeros((1, vectors.shape[1])), vectors]).astype("<f4")
+
+    target = Folder(spark, folder)
+    target.add_file("tokenizer.json", tokenizer.to_str().encode())
+    target.add_file("model.onnx", _lookup_graph(table))
+    return SentenceModel(folder)
+
+
+def _lookup_graph(table: np.ndarray) -> bytes:
+    """An ONNX model with one Gather node. The numbers are field numbers of its protobuf schema."""
+
+    def value(name: str, kind: int) -> bytes:
+        return _message((1, name), (2, _message((1, _message((1, kind))))))
+
+    rows, columns = table.shape
+    graph = _message(
+        (1, _message((1, "table"), (1, "input_ids"), (2, "token_vectors"), (4, "Gather"))),
+        (2, "word_lookup"),
+        (5, _message((1, rows), (1, columns), (2, _FLOAT), (8, "table"), (9, table.tobytes()))),
+        (11, value("input_ids", _INT64)),
+        (12, value("token_vectors", _FLOAT)),
+    )
+    return _message((1, 8), (7, graph), (8, _message((2, 13))))
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    encoded = b""
+    for number, content in fields:
+        if isinstance(content, int):
+            encoded += _varint(number << 3) + _varint(content)
+        else:
+            raw = content.encode() if isinstance(content, str) else content
+            encoded += _varint(number << 3 | 2) + _varint(len(raw)) + raw
+    return encoded
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)

@@ -37,6 +37,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a file that must not exist yet."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def note(self, topic: str) -> dict | None:
         """The latest note on ``topic``, if there is one."""
         count = self._note_count(topic)
@@ -50,13 +58,10 @@ class Folder:
 
     def add_note(self, topic: str, content: dict) -> None:
         """Record a small JSON note. It is renamed into place, so it appears whole or not at all."""
-        draft = self._at(f"_{topic}/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._at(f"_{topic}/{self._note_count(topic) + 1}.json")):
+        draft = f"_{topic}/{uuid.uuid4().hex}.draft"
+        self.add_file(draft, json.dumps(content).encode())
+        final = f"_{topic}/{self._note_count(topic) + 1}.json"
+        if not self._files.rename(self._at(draft), self._at(final)):
             raise OSError(f"could not record {topic} in {self.path}; is another job writing there?")
 
     def _note_count(self, topic: str) -> int:
