@@ -25,9 +25,9 @@ def words(text: Column | str) -> Column:
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in ``text``, in lower case.
 
-    Other characters go first, because a few of them have an ASCII letter as their lower case.
+    They are cut out first, because a few other characters have an ASCII letter as lower case.
     """
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")), " "), "")
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{Alnum}+"), 0), lambda run: F.lower(run))
 
 
 def fold_ascii(text: Column | str) -> Column:

@@ -1,14 +1,15 @@
-"""Nearest neighbours by cosine similarity.
+"""Nearest neighbours, by default by the cosine similarity of an ``embedding`` column.
 
-Tasks multiply a block of queries by a block of entries and pass on only each query's best few, so
-the scores of all other pairs never become rows. Both sides have an ``embedding`` column. Scores
-are rounded to six decimals, and ties go to the entry with the smaller key.
+Tasks score a block of queries against a block of entries and pass on only each query's best few,
+so the scores of all other pairs never become rows. Scores are rounded to six decimals, and ties go
+to the entry with the smaller key.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1) if len(vectors) else values.reshape(0, 0)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Usable vectors as a matrix with rows of length one."""
     matrix = as_matrix(vectors)
@@ -69,7 +75,24 @@ def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, values
 
 
-def nearest(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+def _cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:
+    asked, stored = unit_rows(queries), unit_rows(entries)
+    return ((slab, asked[slab] @ stored.T) for slab in slabs(len(asked), len(stored)))
+
+
+class Similarity(NamedTuple):
+    """The column that both sides are compared on, and its score matrix in ranges of queries."""
+
+    column: str
+    scores: Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[tuple[slice, np.ndarray]]]
+
+
+COSINE = Similarity(EMBEDDING, _cosines)
+
+
+def nearest(
+    queries: DataFrame, entries: DataFrame, k: int, similarity: Similarity = COSINE
+) -> DataFrame:
     """The exact ``k`` nearest entries of each query, with ``score`` and ``hit_rank``.
 
     The first column of each side is its key, and its other columns are carried along. A batch of
@@ -83,19 +106,26 @@ def nearest(queries: DataFrame, entries: DataFrame, k: int) -> DataFrame:
             "query_blocks": F.lit(math.ceil(query_count / block_size)),
             "entry_blocks": F.lit(max(1, math.ceil(entries.count() / block_size))),
         }
-        return nearest_within(queries.withColumns(blocks), entries.withColumns(blocks), [], k)
+        queries, entries = queries.withColumns(blocks), entries.withColumns(blocks)
+        return nearest_within(queries, entries, [], k, similarity)
 
     shared = spark.sparkContext.broadcast(queries.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_hits(shared.value, pa.table(batch), k).to_batches()
+            yield from _best_hits(shared.value, pa.table(batch), k, similarity).to_batches()
 
-    hits = entries.mapInArrow(search, _hit_schema(queries, entries))
+    hits = entries.mapInArrow(search, _hit_schema(queries, entries, [similarity.column]))
     return _rank(hits, queries, entries, k)
 
 
-def nearest_within(queries: DataFrame, entries: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def nearest_within(
+    queries: DataFrame,
+    entries: DataFrame,
+    by: Sequence[str],
+    k: int,
+    similarity: Similarity = COSINE,
+) -> DataFrame:
     """Like :func:`nearest`, among the entries that share the ``by`` columns with a query's row.
 
     Both sides say in ``query_blocks`` and ``entry_blocks`` into how many blocks their group is cut.
@@ -104,10 +134,10 @@ def nearest_within(queries: DataFrame, entries: DataFrame, by: Sequence[str], k:
     queries, entries = _in_blocks(queries, "query", "entry"), _in_blocks(entries, "entry", "query")
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return _best_hits(asked.drop_columns(keys), stored.drop_columns(keys), k)
+        return _best_hits(asked.drop_columns(keys), stored.drop_columns(keys), k, similarity)
 
     groups = queries.groupBy(*keys).cogroup(entries.groupBy(*keys))
-    hits = groups.applyInArrow(search, _hit_schema(queries.drop(*keys), entries.drop(*keys)))
+    hits = groups.applyInArrow(search, _hit_schema(queries, entries, [*keys, similarity.column]))
     return _rank(hits, queries, entries, k)
 
 
@@ -119,19 +149,18 @@ def _in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
     return blocked.drop("query_blocks", "entry_blocks")
 
 
-def _best_hits(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    per_query = min(k, entries.num_rows)
+def _best_hits(queries: pa.Table, entries: pa.Table, k: int, similarity: Similarity) -> pa.Table:
+    compared, per_query = similarity.column, min(k, entries.num_rows)
     chosen = np.empty((queries.num_rows, per_query), np.int64)
     millionths = np.empty(chosen.shape)
     if chosen.size:
         entries = entries.sort_by(entries.column_names[0])
-        asked, stored = unit_rows(queries[EMBEDDING]), unit_rows(entries[EMBEDDING])
-        for slab in slabs(len(asked), len(stored)):
-            scores = asked[slab] @ stored.T * 1e6
-            chosen[slab], millionths[slab] = take_best(np.trunc(scores + np.copysign(0.5, scores)), k)
+        for slab, scores in similarity.scores(queries[compared], entries[compared]):
+            rounded = np.trunc(scores * 1e6 + np.copysign(0.5, scores))
+            chosen[slab], millionths[slab] = take_best(rounded, k)
 
-    left = queries.drop_columns(EMBEDDING).take(np.arange(queries.num_rows).repeat(per_query))
-    right = entries.drop_columns(EMBEDDING).take(chosen.ravel())
+    left = queries.drop_columns(compared).take(np.arange(queries.num_rows).repeat(per_query))
+    right = entries.drop_columns(compared).take(chosen.ravel())
     # Adding zero turns a negative zero into a plain one.
     return pa.table(
         [*left.columns, *right.columns, millionths.ravel() / 1e6 + 0.0],
@@ -139,8 +168,8 @@ def _best_hits(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _hit_schema(queries: DataFrame, entries: DataFrame) -> StructType:
-    fields = queries.drop(EMBEDDING).schema.fields + entries.drop(EMBEDDING).schema.fields
+def _hit_schema(queries: DataFrame, entries: DataFrame, used_up: list[str]) -> StructType:
+    fields = queries.drop(*used_up).schema.fields + entries.drop(*used_up).schema.fields
     return StructType(fields).add("score", "double").toNullable()
 
 

@@ -39,20 +39,21 @@ def chunk_texts(df: DataFrame, column: str, chunking: Chunking = Chunking()) ->
 
     A window starts every ``step`` words, so the last one may lie wholly inside the one before.
     """
+    kept = [name for name in df.columns if name != column]
     total = chunking.count("_words").cast("int")
-
-    def chunk(index: Column) -> Column:
-        first = index * chunking.step
-        return F.struct(
-            index.alias("chunk_index"),
+    indexes = F.when(total > 0, F.sequence(F.lit(0), total - 1))
+    first = F.col("chunk_index") * chunking.step
+    return (
+        df.select(*kept, words(column).alias("_words"))
+        .withColumn("chunk_index", F.explode(indexes))
+        .select(
+            *kept,
+            "chunk_index",
             total.alias("total_chunks"),
             F.least(F.array_size("_words") - first, F.lit(chunking.size)).alias("word_count"),
-            F.concat_ws(" ", F.slice("_words", first + 1, chunking.size)).alias("chunk_text"),
+            F.array_join(F.slice("_words", first + 1, chunking.size), " ").alias("chunk_text"),
         )
-
-    chunks = F.when(total > 0, F.transform(F.sequence(F.lit(0), total - 1), chunk))
-    kept = [name for name in df.columns if name != column]
-    return df.withColumn("_words", words(column)).select(*kept, F.inline(chunks))
+    )
 
 
 def chunk_id(filename: Column | str, chunk_index: Column | str) -> Column:

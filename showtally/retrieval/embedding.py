@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.text import bind, tokens
+from showtally.operators.neighbours import as_lists
 from showtally.operators.tasks import ship_with_tasks, spread
+from showtally.retrieval.terms import hashed_counts
 from showtally.sources.folders import Folder
 from showtally.sources.task_files import open_folder
 
@@ -42,26 +43,20 @@ class HashingEmbedder:
         return f"md5-token-counts-{self.dimensions}"
 
     def __call__(self, text: Column) -> Column:
-        return self.of_tokens(tokens(text))
+        return self.with_token_count(text)["embedding"]
 
-    def of_tokens(self, token_list: Column) -> Column:
-        """The vector of a list of tokens; all zeros for an empty list."""
-        return bind(bind(F.transform(token_list, self._bucket), self._histogram), _unit_length)
+    def with_token_count(self, text: Column) -> Column:
+        """A struct of ``token_count`` and ``embedding``, which is all zeros without tokens."""
+        dimensions = self.dimensions
 
-    def _bucket(self, token: Column) -> Column:
-        return F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % self.dimensions
+        @F.arrow_udf("token_count int, embedding array<double>")
+        def embed(texts: pa.Array) -> pa.Array:
+            counts = hashed_counts(texts, dimensions)
+            vectors = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+            totals = counts.sum(axis=1, dtype=np.int32)
+            return pa.StructArray.from_arrays([totals, as_lists(vectors)], ["token_count", "embedding"])
 
-    def _histogram(self, buckets: Column) -> Column:
-        every_bucket = F.sequence(F.lit(0).cast("bigint"), F.lit(self.dimensions - 1))
-        return F.transform(
-            every_bucket, lambda b: F.array_size(buckets) - F.array_size(F.array_remove(buckets, b))
-        )
-
-
-def _unit_length(vector: Column) -> Column:
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    length = F.greatest(F.sqrt(squares), F.lit(1.0))
-    return bind(length, lambda divisor: F.transform(vector, lambda x: x / divisor))
+        return embed(text)
 
 
 @dataclass(frozen=True)
@@ -85,11 +80,11 @@ class SentenceModel:
         uri = Folder(SparkSession.active(), self.folder).uri
         max_tokens, batch_size = self.max_tokens, self.batch_size
 
-        @F.pandas_udf("array<float>")
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("array<float>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(uri, max_tokens, batch_size)
             for texts in batches:
-                yield pd.Series(list(encoder.embed(texts.fillna("").tolist())))
+                yield as_lists(encoder.embed(texts.fill_null("").to_pylist()))
 
         return encode(text)
 

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.text import tokens
 from showtally.operators.tasks import spread
 from showtally.retrieval import index, search
 from showtally.retrieval.cells import CellIndex
@@ -47,12 +46,9 @@ def embed_search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_chunks_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every indexed chunk a word-based vector that needs no model."""
-    chunks = spread(load(spark, data_dir, CHUNKS)).withColumn("tokens", tokens("document"))
-    return chunks.select(
-        "chunk_id",
-        F.array_size("tokens").alias("token_count"),
-        HashingEmbedder().of_tokens(F.col("tokens")).alias("embedding"),
-    )
+    hashed = HashingEmbedder().with_token_count(F.col("document"))
+    chunks = spread(load(spark, data_dir, CHUNKS))
+    return chunks.withColumn("hashed", hashed).select("chunk_id", "hashed.*")
 
 
 def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:

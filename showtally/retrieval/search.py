@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.text import tokens
 from showtally.operators.joins import broadcast_if_small
-from showtally.operators.neighbours import EMBEDDING, is_usable, nearest
-from showtally.operators.ranking import first_per_group
-from showtally.settings import SHUFFLE_PARTITIONS
+from showtally.operators.neighbours import EMBEDDING, Similarity, is_usable, nearest
+from showtally.retrieval.terms import text_cosines
 from showtally.workspace import materialize
 
 HITS = 3
@@ -64,49 +63,14 @@ def assemble_context(chunks: DataFrame, searches: DataFrame, hits: DataFrame) ->
 def search_by_text(chunks: DataFrame, searches: DataFrame, k: int = HITS) -> DataFrame:
     """The ``k`` chunks whose token counts have the highest cosine similarity to each search text.
 
-    Only pairs with a token in common are scored. All others score 0 and tie, so the ``k`` chunks
-    with the smallest ids stand in for them. Searches with the same tokens are answered once.
+    It needs no vectors. There is no threshold, so a score may be 0, but a search without any
+    token has no hits.
     """
-    spark = chunks.sparkSession
-    chunks = materialize(chunks.select("chunk_id", "document"))
-    asked = searches.select("query_id", F.sort_array(tokens("query_text")).alias("tokens"))
-    distinct = materialize(
-        asked.where(F.array_size("tokens") > 0).groupBy("tokens").agg(F.min("query_id").alias("asker"))
-    )
-
-    # Partitioned by chunk, every step up to each task's best hits stays within that task.
-    documents = chunks.repartition(SHUFFLE_PARTITIONS.of(spark), "chunk_id")
-    stored = _token_weights(documents.withColumn("tokens", tokens("document")), "chunk_id")
-    wanted = _token_weights(distinct, "asker").withColumnRenamed("weight", "asked_weight")
-    scored = (
-        stored.join(broadcast_if_small(materialize(wanted)), "token")
-        .groupBy("chunk_id", "asker")
-        .agg(F.round(F.sum(F.col("weight") * F.col("asked_weight")), 6).alias("score"))
-    )
-    order = [F.desc("score"), "chunk_id"]
-    first_ids = [row[0] for row in chunks.select("chunk_id").orderBy("chunk_id").take(k)]
-    stand_ins = distinct.select(
-        "asker",
-        F.explode(F.lit(first_ids).cast("array<string>")).alias("chunk_id"),
-        F.lit(0.0).alias("score"),
-    )
-    candidates = (
-        first_per_group(scored, order, k, by=["asker"])
-        .drop("row_num")
-        .unionByName(stand_ins)
-        .groupBy("asker", "chunk_id")
-        .agg(F.max("score").alias("score"))
-    )
-    return (
-        first_per_group(candidates, order, k, by=["asker"])
-        .join(distinct, "asker")
-        .join(asked, "tokens")
-        .select("query_id", F.col("row_num").alias("hit_rank"), "chunk_id", "score")
+    asked = searches.where(F.array_size(tokens("query_text")) > 0)
+    hits = nearest(
+        asked.select("query_id", F.col("query_text").alias("text")),
+        chunks.select("chunk_id", F.col("document").alias("text")),
+        k,
+        Similarity("text", text_cosines),
     )
-
-
-def _token_weights(df: DataFrame, key: str) -> DataFrame:
-    """Each ``token`` of a row with its count, scaled so that the row's weights have length one."""
-    counts = df.select(key, F.explode("tokens").alias("token")).groupBy(key, "token").count()
-    length = F.sqrt(F.sum(F.col("count") * F.col("count")).over(Window.partitionBy(key)))
-    return counts.select(key, "token", (F.col("count") / length).alias("weight"))
+    return hits.select("query_id", "hit_rank", "chunk_id", "score")
