@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from showtally import settings
-
-pytest.register_assert_rewrite("tests.support")
+from showtally.registry import ready_made_queries
+from tests.odd_tables import odd_tables
+from tests.support import run_sql, write_tables
 
 # Limits so low that a few rows take the code paths meant for large and skewed data, in a zone
 # whose clocks jump forward during the reporting history.
@@ -56,3 +59,51 @@ def any_limits(request):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables, by name."""
+    folder = tmp_path_factory.mktemp("tables")
+    return {
+        "sf0.01": str(data_root / "sf0.01"),
+        "sf0.1": str(data_root / "sf0.1"),
+        "odd": write_tables(folder / "odd", **odd_tables()),
+        "empty": write_tables(folder / "empty"),
+    }
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, datasets):
+    """Starts the ready-made queries that a module's tests name, several at a time.
+
+    Small queries mostly wait for one stage after another, so they share the cores well. The odd
+    tables are read under the cramped limits.
+    """
+
+    def run(query: str, dataset: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in CRAMPED.items() if dataset == "odd" else ():
+            session.conf.set(key, value)
+        return ready_made_queries()[query](session, datasets[dataset]).toArrow()
+
+    wanted = [
+        (item.callspec.params["query"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.module is request.module and "outcome" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(started_queries, query, dataset) -> Future:
+    """The future result of a test's ``query`` on its ``dataset``."""
+    return started_queries[query, dataset]
+
+
+@pytest.fixture
+def ask(datasets, dataset, outcome):
+    """Runs DuckDB SQL over the test's input tables and the query's rows, named ``result``."""
+    return lambda sql: run_sql(sql, datasets[dataset], result=outcome.result()).to_pylist()

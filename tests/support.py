@@ -20,6 +20,37 @@ from showtally.sources.schemas import SCHEMAS
 _PARSERS = {"date32[day]": date.fromisoformat, "timestamp[us]": datetime.fromisoformat}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed at a chosen point."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+def session(day: str, subscriber: int | None, content: int = 1, minutes: int | None = 10, **other):
+    """A session row at noon of ``day``."""
+    noon = f"{day} 12:00"
+    return {
+        "session_id": 1,
+        "subscriber_id": subscriber,
+        "content_id": content,
+        "session_start": noon,
+        "session_start_date": day,
+        "session_date": day,
+        "duration_minutes": minutes,
+        "ingested_at": noon,
+    } | other
+
+
+def profile(subscriber: int | None, **other):
+    return {"subscriber_id": subscriber, "subscription_plan": "premium", "is_active": True} | other
+
+
+def title(content: int, **other):
+    return {"content_id": content, "title": f"Title {content}", "is_active": True} | other
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows as tuples or partial dicts, with dates and times optionally written as text."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
@@ -80,9 +111,10 @@ def run_sql(sql: str, data_dir: Path | str, **extra: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: Path | str) -> None:
     """Same columns, types and rows, in any row order. The time of the run is not compared."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert _signature(actual) == _signature(expected)
     if "run_ts" in actual.column_names:
         assert actual["run_ts"].null_count == 0 and len(actual["run_ts"].unique()) <= 1
