@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import midnight, minutes, slot_start
+from showtally.operators.joins import look_up
 from showtally.operators.ordered import rows_before
 from showtally.operators.ranking import first_per_group
 from showtally.operators.skew import hot_keys, split_on_keys
 from showtally.parameters import require_positive
+from showtally.workspace import materialize
 
 SITTING_GAP_MINUTES = 30
 
@@ -33,7 +35,7 @@ def sittings(sessions: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) -> Dat
         return result
 
     slot = ["subscriber_id", "slot"]
-    busy = busy.withColumn("slot", slot_start("session_start", gap_minutes))
+    busy = busy.withColumn("slot", slot_start(F.col("session_start"), gap_minutes))
     spans = busy.groupBy(*slot).agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
     )
@@ -61,50 +63,54 @@ def _totals(sessions: DataFrame) -> DataFrame:
 def daily_peaks(sessions: DataFrame) -> DataFrame:
     """Each day's greatest number of sessions playing at once, and when it was first reached.
 
-    The running count is taken in two levels, within each minute and then across the minutes of a
-    day, so that no task has to sort a whole day.
+    Counts per minute come first. They bound what each minute can reach, so the instants have to
+    be sorted only within the few minutes that could hold their day's peak.
     """
-    per_instant = (
-        _changes(sessions)
-        .groupBy("at")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("minute", slot_start("at", 1))
+    played = sessions.where(F.col("session_end") > F.col("session_start")).select(
+        "session_id", "subscriber_id", "session_start", "session_end"
     )
-    rise = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    carried = _carried_over_midnight(played)
     per_minute = (
-        per_instant.withColumn("rise", rise)
+        _steps(played.distinct(), carried)
         .groupBy("minute")
-        .agg(
-            F.sum("change").alias("net"),
-            F.min(F.struct((-F.col("rise")).alias("fall"), "at")).alias("best"),
-        )
+        .agg(F.sum("change").alias("net"), F.sum(F.greatest("change", F.lit(0))).alias("starts"))
         .withColumn("play_date", F.to_date("minute"))
     )
-    before = F.coalesce(F.sum("net").over(rows_before(["play_date"], ["minute"])), F.lit(0))
-    peaks = per_minute.select(
-        "play_date",
-        (before - F.col("best.fall")).alias("peak_sessions"),
-        F.col("best.at").alias("peak_at"),
+    day = Window.partitionBy("play_date")
+    contenders = materialize(
+        per_minute.withColumn("after", F.sum("net").over(day.orderBy("minute")))
+        .withColumns({"before": F.col("after") - F.col("net"), "reached": F.max("after").over(day)})
+        .where(F.col("before") + F.col("starts") >= F.col("reached"))
+        .select("minute", "play_date", "before")
+    )
+
+    playing = F.col("before") + F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    instants = (
+        look_up(_steps(played, carried), contenders, "minute")
+        .distinct()
+        .groupBy("at", *contenders.columns)
+        .agg(F.sum("change").alias("change"))
+        .select("play_date", playing.alias("peak_sessions"), F.col("at").alias("peak_at"))
     )
-    highest = first_per_group(peaks, [F.desc("peak_sessions"), "peak_at"], 1, by=["play_date"])
+    highest = first_per_group(instants, [F.desc("peak_sessions"), "peak_at"], 1, by=["play_date"])
     return highest.where(F.col("peak_sessions") > 0).drop("row_num")
 
 
-def _changes(sessions: DataFrame) -> DataFrame:
-    """Steps in the number playing. A session starts anew at each midnight, so days stand alone."""
-    played = (
-        sessions.where(F.col("session_end") > F.col("session_start"))
-        .select("session_id", "subscriber_id", "session_start", "session_end")
+def _steps(played: DataFrame, carried: DataFrame) -> DataFrame:
+    """Every ``change`` in the number playing, with its instant and its minute."""
+    ends = played.selectExpr("*", "stack(2, session_start, 1L, session_end, -1L) AS (at, change)")
+    return ends.unionByName(carried, allowMissingColumns=True).withColumn("minute", slot_start(F.col("at"), 1))
+
+
+def _carried_over_midnight(played: DataFrame) -> DataFrame:
+    """The sessions that are still open at each midnight, so that every day can stand alone."""
+    first_day, last_day = F.to_date("session_start"), F.to_date("session_end")
+    return (
+        played.where(last_day > first_day)
         .distinct()
+        .groupBy(F.date_add(first_day, 1).alias("second_day"), last_day.alias("last_day"))
+        .count()
+        .withColumn("day", F.explode(F.sequence("second_day", "last_day")))
+        .groupBy(midnight("day").alias("at"))
+        .agg(F.sum("count").alias("change"))
     )
-    steps = played.selectExpr("stack(2, session_start, 1L, session_end, -1L) AS (at, change)")
-    spans = played.select(
-        F.to_date("session_start").alias("first_day"), F.to_date("session_end").alias("last_day")
-    )
-    carried = (
-        spans.where(F.col("last_day") > F.col("first_day"))
-        .groupBy("first_day", "last_day")
-        .agg(F.count("*").alias("change"))
-        .withColumn("day", F.explode(F.sequence(F.date_add("first_day", 1), "last_day")))
-    )
-    return steps.unionByName(carried.select(midnight("day").alias("at"), "change"))

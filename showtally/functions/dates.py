@@ -30,10 +30,10 @@ def midnight(day: Column | str) -> Column:
     return F.to_date(day).cast("timestamp_ntz")
 
 
-def slot_start(moment: Column | str, slot_minutes: int) -> Column:
-    """Round ``moment`` down to a multiple of ``slot_minutes`` after its midnight."""
-    elapsed = F.hour(moment) * 60 + F.minute(moment)
-    return midnight(moment) + minutes(1) * (elapsed - elapsed % slot_minutes)
+def slot_start(moment: Column, slot_minutes: int) -> Column:
+    """The start of the slot that holds ``moment``, when time is cut into ``slot_minutes``."""
+    origin, slot = midnight(F.lit("0001-01-01")), minutes(slot_minutes)
+    return origin + slot * F.call_function("div", moment - origin, slot)
 
 
 def days_since(day: Column | str, as_of: Column | str) -> Column:

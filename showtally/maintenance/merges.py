@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import month_start
 from showtally.operators.aggregates import latest_per_key
 from showtally.operators.filters import drop_null_keys, filter_period
 from showtally.parameters import Period
-from showtally.sinks.partitioned import PartitionedTable, open_table
+from showtally.sinks.partitioned import open_table
 from showtally.sinks.upsert import UpsertTable, hash_buckets
 
 
@@ -71,6 +71,10 @@ class CurrentSessions:
     """One row per session and title: the latest of its resent and corrected reports.
 
     Keeping the greatest row is idempotent, so loads may come in any order and any number of times.
+
+    Each load opens a bucket for the session ids above all earlier ones. Where ids grow with time,
+    a load then rewrites only the recent buckets that it corrects, and not all history. With ids in
+    any other order the result is the same and only costs more.
     """
 
     KEYS = ("session_id", "content_id")
@@ -80,18 +84,35 @@ class CurrentSessions:
         session_start timestamp_ntz, duration_minutes bigint, ingested_at timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str, quarantine: str) -> None:
-        self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets(self.KEYS))
-        self.quarantine: PartitionedTable = open_table(spark, quarantine, "load")
+        self._table = UpsertTable(spark, path, f"{self.SCHEMA}, bucket int", "bucket")
+        self.quarantine = open_table(spark, quarantine, "load")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("bucket")
 
     def merge(self, load: date, sessions: DataFrame) -> None:
         """Upsert one load. Its rows without a whole key replace its partition of the quarantine."""
         keyless = sessions.where(F.col("session_id").isNull() | F.col("content_id").isNull())
         self.quarantine.overwrite_partitions(keyless.withColumn("load", F.lit(load)))
-        reports = drop_null_keys(sessions, self.KEYS).select(*self._table.schema.names)
+
+        reports = drop_null_keys(sessions, self.KEYS).select(*self.KEYS, *self.PRECEDENCE)
+        highest = reports.agg(F.max("session_id")).first()[0]
+        if highest is None:
+            return
+        tops = self._table.properties().get("bucket_tops", [])
+        tops = [*tops, highest] if not tops or highest > tops[-1] else tops
+        reports = reports.withColumn("bucket", _bucket_of(F.col("session_id"), tops))
         self._table.merge(
             reports,
             lambda stored: latest_per_key(stored.unionByName(reports), self.KEYS, self.PRECEDENCE),
+            {"bucket_tops": tops},
         )
+
+
+def _bucket_of(value: Column, tops: Sequence[int], first: int = 0) -> Column:
+    """The number of the first of the rising ``tops`` that is not below ``value``, by bisection."""
+    if len(tops) == 1:
+        return F.lit(first)
+    half = len(tops) // 2
+    lower, upper = _bucket_of(value, tops[:half], first), _bucket_of(value, tops[half:], first + half)
+    return F.when(value <= tops[half - 1], lower).otherwise(upper)

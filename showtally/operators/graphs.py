@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.settings import BROADCAST_ROWS
+from showtally.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from showtally.workspace import materialize
 
 _STEPS_PER_CHECK = 6
@@ -64,8 +64,8 @@ def page_rank(
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, following edges in proportion to their ``weight``.
 
-    A node without outgoing edges spreads its score over all nodes. Iteration ends when the scores
-    move by less than ``tolerance`` in total.
+    A node without outgoing edges spreads its score over all nodes. Iteration ends when a step
+    moves the scores by less than ``tolerance`` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -79,33 +79,43 @@ def page_rank(
         "source", "target", F.lit(0.0).alias("share"), F.col("outflow").isNull().alias("dead_end")
     )
     links = materialize(shares.unionByName(loops, allowMissingColumns=True))
-    scores = links.where(F.col("dead_end").isNotNull()).select(
-        F.col("target").alias("node"), "dead_end", F.lit(1.0).alias("score")
-    )
-    node_count, stranded = scores.agg(F.count("*"), F.count_if("dead_end")).first()
-    small = node_count <= BROADCAST_ROWS.of(nodes.sparkSession)
+    # Cached by target, the links need no shuffle in a step whose scores are broadcast.
+    links = links.repartition(SHUFFLE_PARTITIONS.of(links.sparkSession), "target").persist()
+    try:
+        return _power_iteration(links, damping, tolerance)
+    finally:
+        links.unpersist()
+
 
-    def step(current: DataFrame, base: float) -> DataFrame:
-        senders = current.select(F.col("node").alias("source"), "score")
-        flows = links.join(F.broadcast(senders) if small else senders, "source")
-        received = base + damping * F.sum(F.col("score") * F.col("share"))
-        return flows.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
+def _power_iteration(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Several steps run as one query, between checks of how far the last of them moved the scores.
+
+    What all nodes receive alike is only refreshed at a check. That leaves the fixed point as it is.
+    """
+    own_loop = F.col("dead_end").isNotNull()
+    scores = links.where(own_loop).select("target", "dead_end", F.lit(1.0).alias("score"))
+    node_count, stranded = scores.agg(F.count("*"), F.count_if("dead_end")).first()
+    small = node_count <= BROADCAST_ROWS.of(links.sparkSession)
+    received = damping * F.sum(F.col("score") * F.col("share"))
+    kept = [
+        F.max("dead_end").alias("dead_end"),
+        F.max(F.when(own_loop, F.col("score"))).alias("before"),
+    ]
 
-    # What all nodes receive alike is only refreshed at each check, which leaves the fixed point
-    # as it is and lets the steps in between run as one query.
     total, moved = node_count, node_count
     while moved > tolerance * total:
-        stepped = scores
+        base = ((1 - damping) * total + damping * stranded) / node_count
         for _ in range(_STEPS_PER_CHECK):
-            stepped = step(stepped, ((1 - damping) * total + damping * stranded) / node_count)
-        before = scores.select("node", "dead_end", F.col("score").alias("before"))
-        scores = materialize(stepped.join(before, "node"))
+            senders = scores.select(F.col("target").alias("source"), "score")
+            flows = links.join(F.broadcast(senders) if small else senders, "source")
+            scores = flows.groupBy("target").agg((base + received).alias("score"), *kept)
+        scores = materialize(scores)
         total, stranded, moved = scores.agg(
             F.sum("score"),
             F.sum(F.col("score") * F.col("dead_end").cast("int")),
             F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
-    return scores.select("node", (F.col("score") / (total or 1)).alias("score"))
+    return scores.select(F.col("target").alias("node"), (F.col("score") / (total or 1)).alias("score"))
 
 
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def publish(
     )
     board = materialize(top_subscribers(tables.profiles(), sessions, top_n))
     checks.enforce(board, [checks.row_count(fail_below=1, warn_below=top_n)], f"board of {day}")
-    table.replace_partition(board, day, layout=Layout("subscriber_id" if cluster else None))
+    table.overwrite_partitions(board, layout=Layout("subscriber_id" if cluster else None))
     return table.partitions([day])
 
 

@@ -136,7 +136,7 @@ def publish(
     top = top_premium_content(tables.profiles(), sessions, tables.catalog(), plan, top_n)
     top = materialize(top)
     checks.enforce(top, gate(top_n), f"top titles of {period.start:%Y-%m}")
-    table.replace_partition(top, period.start, DRIFT, LAYOUT)
+    table.overwrite_partitions(top, DRIFT, LAYOUT)
 
     stored = table.partitions([period.start])
     log.info("published %s", snapshot_stats(stored).first().asDict())

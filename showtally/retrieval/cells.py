@@ -38,8 +38,9 @@ ship_with_tasks(__name__)
 MAX_CELLS = 16_384
 
 _TRAINING_VECTORS_PER_CELL = 64
-_ENTRY_SCHEMA = "chunk_id string, embedding array<float>, cell int"
-_CELL_SCHEMA = "cell int, size bigint, centre array<double>"
+_ENTRIES_PER_FOLDER = 250_000
+_ENTRY_SCHEMA = "chunk_id string, embedding array<float>, cell int, folder int"
+_CELL_SCHEMA = "cell int, folder int, size bigint, centre array<double>"
 
 
 class CellIndex:
@@ -54,7 +55,8 @@ class CellIndex:
         """Store all usable vectors in cell order, with the size and the mean of each cell.
 
         Cells are placed by k-means on a sample. There are about as many as the square root of the
-        number of chunks, and never more than ``MAX_CELLS``.
+        number of chunks, and never more than ``MAX_CELLS``. Large cells get a folder each, so that a
+        search reads only those that it visits; small ones share folders.
         """
         usable = chunks.where(is_usable(self.dimensions)).select("chunk_id", EMBEDDING)
         vectors = usable.withColumn("vector", array_to_vector(EMBEDDING))
@@ -70,11 +72,13 @@ class CellIndex:
             placed = model.transform(unit.transform(vectors))
 
         entries = placed.select("chunk_id", F.col(EMBEDDING).cast("array<float>"), "cell")
-        ordered = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
-        stored = replace_table(ordered, self._entries_path)
+        folder_count = max(1, min(cell_count, count // _ENTRIES_PER_FOLDER))
+        filed = entries.withColumn("folder", F.col("cell") % folder_count).hint("rebalance", "cell")
+        writer = filed.sortWithinPartitions("folder", "cell").write.partitionBy("folder")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._entries_path)
         cells = (
-            unit.transform(stored.withColumn("vector", array_to_vector(EMBEDDING)))
-            .groupBy("cell")
+            unit.transform(self._entries().withColumn("vector", array_to_vector(EMBEDDING)))
+            .groupBy("cell", "folder")
             .agg(
                 F.count("*").alias("size"),
                 vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
@@ -85,7 +89,7 @@ class CellIndex:
 
     def probes(self, searches: DataFrame, k: int = HITS, max_probes: int = MAX_CELLS) -> DataFrame:
         """Each usable search, once per ``cell`` that it visits, with that cell's ``size``."""
-        cells = scan_table(self.spark, self._cells_path, _CELL_SCHEMA).toArrow()
+        cells = self._cells().toArrow()
         shared = self.spark.sparkContext.broadcast(cells)
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,23 +108,33 @@ class CellIndex:
         block_size = BROADCAST_VECTORS.of(self.spark)
         probes = materialize(self.probes(searches, k, max_probes))
         visited = materialize(
-            probes.groupBy("cell").agg(
-                F.ceil(F.count("*") / block_size).alias("query_blocks"),
-                F.ceil(F.max("size") / block_size).alias("entry_blocks"),
+            probes.groupBy("cell")
+            .count()
+            .join(self._cells(), "cell")
+            .select(
+                "cell",
+                "folder",
+                F.ceil(F.col("count") / block_size).alias("query_blocks"),
+                F.ceil(F.col("size") / block_size).alias("entry_blocks"),
             )
         )
-        entries = scan_table(self.spark, self._entries_path, _ENTRY_SCHEMA).where(
-            F.col("cell").isin([row.cell for row in visited.collect()])
-        )
-        blocks = F.broadcast(visited)
+        folders = sorted({row.folder for row in visited.collect()})
+        entries = self._entries().where(F.col("folder").isin(folders))
+        blocks = F.broadcast(visited.drop("folder"))
         hits = nearest_within(
-            probes.join(blocks, "cell").select("query_id", EMBEDDING, *visited.columns),
-            entries.join(blocks, "cell").select("chunk_id", EMBEDDING, *visited.columns),
+            probes.join(blocks, "cell").select("query_id", EMBEDDING, *blocks.columns),
+            entries.join(blocks, "cell").select("chunk_id", EMBEDDING, *blocks.columns),
             ["cell"],
             k,
         )
         return hits.select("query_id", "hit_rank", "chunk_id", "score")
 
+    def _entries(self) -> DataFrame:
+        return scan_table(self.spark, self._entries_path, _ENTRY_SCHEMA)
+
+    def _cells(self) -> DataFrame:
+        return scan_table(self.spark, self._cells_path, _CELL_SCHEMA)
+
 
 def _visits(
     searches: pa.RecordBatch, cells: pa.Table, k: int, max_probes: int

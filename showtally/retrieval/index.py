@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.text import words
 from showtally.operators.aggregates import latest_per_key
+from showtally.operators.joins import look_up
 from showtally.operators.ranking import rank_position
 from showtally.operators.tasks import spread
 from showtally.retrieval.chunking import Chunking, chunk_id, file_entries
@@ -79,6 +80,8 @@ class KnowledgeIndex:
         def keep_other_files(stored: DataFrame) -> DataFrame:
             others = stored.join(files, "filename", "left_anti")
             irregular = F.col("bucket") == _IRREGULAR_BUCKET
+            if stored.where(irregular).isEmpty():
+                return others
             unclaimed = others.where(irregular).join(entries, "chunk_id", "left_anti")
             return others.where(~irregular).unionByName(unclaimed)
 
@@ -132,7 +135,7 @@ def freshness(saves: DataFrame, entries: DataFrame, chunking: Chunking = Chunkin
         )
     )
     stale = (
-        entries.join(files.select("filename", "needed_chunks"), "filename")
+        look_up(entries, files.select("filename", "needed_chunks"), "filename")
         .where(F.col("chunk_index") >= F.col("needed_chunks"))
         .groupBy("filename")
         .agg(F.count("*").alias("stale_chunks"))

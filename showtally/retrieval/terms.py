@@ -47,9 +47,9 @@ def hashed_counts(texts: Texts, buckets: int) -> np.ndarray:
 
 def text_cosines(queries: Texts, documents: Texts) -> Iterator[tuple[slice, np.ndarray]]:
     """The cosine similarity of the token counts, for one range of queries after the other."""
-    stored_terms, stored_rows, stored_weights, vocabulary = _weights(documents)
-    postings = np.searchsorted(stored_terms, np.arange(len(vocabulary) + 2))
-    asked_terms, asked_rows, asked_weights, asked_vocabulary = _weights(queries)
+    stored_terms, stored_rows, stored_weights, vocabulary = postings(documents)
+    starts = np.searchsorted(stored_terms, np.arange(len(vocabulary) + 2))
+    asked_terms, asked_rows, asked_weights, asked_vocabulary = postings(queries)
     # A token that no document has points to the empty postings behind the last real ones.
     terms = pc.index_in(asked_vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy()[asked_terms]
 
@@ -57,12 +57,12 @@ def text_cosines(queries: Texts, documents: Texts) -> Iterator[tuple[slice, np.n
         scores = np.zeros((slab.stop - slab.start, len(documents)))
         inside = (asked_rows >= slab.start) & (asked_rows < slab.stop)
         for row, term, weight in zip(asked_rows[inside], terms[inside], asked_weights[inside]):
-            having = slice(postings[term], postings[term + 1])
+            having = slice(starts[term], starts[term + 1])
             scores[row - slab.start, stored_rows[having]] += weight * stored_weights[having]
         yield slab, scores
 
 
-def _weights(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+def postings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Term, text and count, sorted by term, with each text's counts scaled to length one."""
     rows, terms, vocabulary = tokenize(texts)
     pairs, counts = np.unique(terms.astype(np.int64) * len(texts) + rows, return_counts=True)

@@ -7,17 +7,20 @@ use it. It knows the index's topics but nothing of word order, and is saved in t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.text import tokens
-from showtally.operators.neighbours import EMBEDDING, is_usable
+from showtally.operators.neighbours import EMBEDDING, as_lists, as_matrix, is_usable
 from showtally.operators.tasks import spread
 from showtally.retrieval.embedding import SentenceModel
 from showtally.retrieval.search import DIMENSIONS
+from showtally.retrieval.terms import postings
 from showtally.sources.folders import Folder
 
 VOCABULARY_SIZE = 30_000
@@ -28,16 +31,25 @@ _FLOAT, _INT64 = 1, 7
 
 def distil_word_model(chunks: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> SentenceModel:
     """Learn vectors for the commonest words of an index, and save them as a model in ``folder``."""
-    usable = spread(chunks.where(is_usable(dimensions)))
-    mean = F.expr(f"array({', '.join(f'avg({EMBEDDING}[{i}])' for i in range(dimensions))})")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, rows, _, vocabulary = postings(batch["document"])
+            uses = np.bincount(terms)
+            columns = as_matrix(batch[EMBEDDING]).T
+            sums = np.stack([np.bincount(terms, column[rows]) for column in columns], 1, dtype=float)
+            yield pa.record_batch({"word": vocabulary.cast("utf8"), "uses": uses, "sum": as_lists(sums)})
+
+    usable = spread(chunks.where(is_usable(dimensions)).select("document", EMBEDDING))
+    total = vector_to_array(Summarizer.sum(array_to_vector("sum")))
     commonest = (
-        usable.select(EMBEDDING, F.explode(F.array_distinct(tokens("document"))).alias("word"))
+        usable.mapInArrow(add_up, "word string, uses bigint, sum array<double>")
         .groupBy("word")
-        .agg(F.count("*").alias("uses"), mean.alias("vector"))
+        .agg(F.sum("uses").alias("uses"), total.alias("total"))
         .orderBy(F.desc("uses"), "word")
         .take(VOCABULARY_SIZE)
     )
-    vectors = np.array([row.vector for row in commonest]).reshape(-1, dimensions)
+    vectors = np.array([np.divide(row.total, row.uses) for row in commonest]).reshape(-1, dimensions)
     # The commonest word is in every chunk, so its vector is what all topics have in common.
     words = [row.word for row in commonest]
     return save_word_model(chunks.sparkSession, folder, words, vectors - vectors[:1])

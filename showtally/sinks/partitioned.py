@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from showtally.operators.aggregates import union_all
 from showtally.settings import overridden
 from showtally.sinks.drift import Drift, conform_schema
 from showtally.sources.folders import Folder
@@ -41,14 +42,21 @@ class Layout:
     cluster_by: str | None = None
     files: int | None = None
 
-    def arrange(self, rows: DataFrame, partition_column: str) -> DataFrame:
+    def order(self, partition_column: str) -> list[str]:
+        """The columns that rows are sorted by within a writing task."""
+        return [partition_column, self.cluster_by] if self.cluster_by else [partition_column]
+
+    def divide(self, rows: DataFrame, partition_column: str) -> DataFrame:
+        """Share the rows out among the writing tasks."""
         if not self.cluster_by and not self.files:
             return rows.hint("rebalance", partition_column)
-        keys = [partition_column, *filter(None, [self.cluster_by])]
         # The row hash lets a heavy key continue in the next file instead of filling one task.
-        bounds = [*keys, F.xxhash64(*rows.columns)]
-        ranged = rows.repartitionByRange(*filter(None, [self.files]), *bounds)
-        return ranged.sortWithinPartitions(*keys)
+        bounds = [*self.order(partition_column), F.xxhash64(*rows.columns)]
+        return rows.repartitionByRange(*([self.files] if self.files else []), *bounds)
+
+    def arrange(self, rows: DataFrame, partition_column: str) -> DataFrame:
+        """The rows as they are to be written."""
+        return self.divide(rows, partition_column).sortWithinPartitions(*self.order(partition_column))
 
 
 class PartitionedTable(ABC):
@@ -128,20 +136,27 @@ class PartitionedTable(ABC):
             self._clear(value)
         return row_count
 
-    def rewrite(self, values: Sequence[PartitionValue], layout: Layout) -> None:
-        """Give the named partitions a new layout and leave their rows as they are.
+    def rewrite(self, layouts: Mapping[PartitionValue, Layout]) -> None:
+        """Give each of the named partitions a new layout and leave its rows as they are.
 
         The partitions are their own only source, so a copy is kept until the new files are in
         place. If the job stops in between, :meth:`recover` finds the copy.
         """
         self.recover()
         folder = self._folder()
-        rows = self.partitions(values)
+        rows = self.partitions(list(layouts))
         with folder.scratch() as copy:
-            rows.write.parquet(copy)
+            rows.write.partitionBy(self.column).parquet(copy)
             folder.add_note("rewrite", {"copy": copy})
             copied = self.spark.read.schema(rows.schema).parquet(copy)
-            self._overwrite(layout.arrange(copied, self.column))
+            divided = (
+                layout.divide(copied.where(F.col(self.column) == str(value)), self.column)
+                for value, layout in layouts.items()
+            )
+            order = dict.fromkeys(key for layout in layouts.values() for key in layout.order(self.column))
+            # Spark would otherwise hand all the partitions that get one file to the same task.
+            with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+                self._overwrite(union_all(divided).sortWithinPartitions(*order))
             folder.add_note("rewrite", {})
 
     def recover(self) -> None:

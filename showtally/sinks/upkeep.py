@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from showtally.sinks.partitioned import Layout, PartitionedTable, PartitionValue
 
 FILE_BYTES = 128 * 1024 * 1024
 
+# Bounds the size of the safety copy, and the work that a stop can cost.
+_PARTITIONS_AT_ONCE = 8
+
 
 def partition_sizes(
     table: PartitionedTable, values: Sequence[PartitionValue] | None = None
@@ -58,13 +62,13 @@ def compact_partitions(
     A partition that has no more files than its size calls for is left alone. Returns the
     partitions that were rewritten.
     """
-    compacted = []
-    for size in _current_sizes(table, values):
-        needed = math.ceil(size.bytes / file_bytes)
-        if size.files > needed:
-            table.rewrite([size[table.column]], Layout(files=needed))
-            compacted.append(size[table.column])
-    return sorted(compacted)
+    layouts = {
+        size[table.column]: Layout(files=needed)
+        for size in _current_sizes(table, values)
+        if size.files > (needed := math.ceil(size.bytes / file_bytes))
+    }
+    _rewrite(table, layouts)
+    return sorted(layouts)
 
 
 def cluster_partitions(
@@ -74,13 +78,17 @@ def cluster_partitions(
     min_files: int = 1,
     file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Rewrite partitions in ``key`` order, so that a lookup by key can skip most of their files.
+    """Rewrite partitions in ``key`` order, so that a lookup by key can skip most of their files."""
+    layouts = {
+        size[table.column]: Layout(key, max(min_files, math.ceil(size.bytes / file_bytes)))
+        for size in _current_sizes(table, values)
+    }
+    _rewrite(table, layouts)
 
-    Partitions are rewritten one after the other, which bounds the size of the safety copy.
-    """
-    for size in _current_sizes(table, values):
-        files = max(min_files, math.ceil(size.bytes / file_bytes))
-        table.rewrite([size[table.column]], Layout(cluster_by=key, files=files))
+
+def _rewrite(table: PartitionedTable, layouts: dict[PartitionValue, Layout]) -> None:
+    for group in batched(layouts.items(), _PARTITIONS_AT_ONCE):
+        table.rewrite(dict(group))
 
 
 def _current_sizes(table: PartitionedTable, values: Sequence[PartitionValue] | None) -> list[Row]:

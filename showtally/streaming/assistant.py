@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.assistant.replies import BUILDER, QA, parsed, verdict
 from showtally.functions.dates import minutes, slot_start
+from showtally.parameters import require_positive
 from showtally.retrieval.chunking import Chunking, file_entries
 from showtally.retrieval.index import ENTRY_COLUMNS, SAVE_ORDER, latest_saves
 from showtally.sinks.upsert import hash_buckets
@@ -72,9 +73,7 @@ class BuildReviewPairs(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 30) -> None:
         super().__init__(spark, folder)
-        if within_minutes < 1 or 24 * 60 % within_minutes:
-            raise ValueError(f"within_minutes must divide a day evenly, unlike {within_minutes}")
-        self.within_minutes = within_minutes
+        self.within_minutes = require_positive(within_minutes, "within_minutes")
         self._steps = self._table("steps", self.STEPS_SCHEMA, hash_buckets(["request_id"]))
         self._pairs = self._table("pairs", self.SCHEMA, hash_buckets(["request_id"]))
 

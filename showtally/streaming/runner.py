@@ -15,6 +15,8 @@ from showtally.sinks.upsert import UpsertTable
 from showtally.sources.folders import Folder
 from showtally.sources.tables import scan_table
 
+_ROWS_PER_LANDED_FILE = 120_000
+
 # State on disk rather than on the heap, saved as a log of changes, unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,11 +40,12 @@ def replay(
     ``landing``, cut into ranges of its ``arrival`` column; a resumed run finds that copy again.
     """
     table = scan_table(spark, path, schema)
-    if (file_count := len(table.inputFiles())) >= batches:
-        return read_feed(spark, path, schema, math.ceil(file_count / batches))
-    if not Folder(spark, landing).has("_SUCCESS"):
-        table.repartitionByRange(batches, arrival).write.mode("overwrite").parquet(landing)
-    return read_feed(spark, landing, schema, 1)
+    if len(table.inputFiles()) < batches:
+        if not Folder(spark, landing).has("_SUCCESS"):
+            files = batches * max(1, table.count() // (batches * _ROWS_PER_LANDED_FILE))
+            table.repartitionByRange(files, arrival).write.mode("overwrite").parquet(landing)
+        path, table = landing, scan_table(spark, landing, schema)
+    return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 class StreamJob(ABC):

@@ -186,7 +186,7 @@ class HourlyWatchTime(StreamJob):
         late = self._late
         self.late_rows.overwrite_partitions(batch.where(late).withColumn("batch_id", F.lit(batch_id)))
         amounts = batch.select(
-            slot_start("session_start", 60).alias("hour_start"),
+            slot_start(F.col("session_start"), 60).alias("hour_start"),
             (~late).cast("bigint").alias("session_count"),
             F.when(late, 0).otherwise(F.col("duration_minutes")).alias(MINUTES),
             late.cast("bigint").alias("late_rows"),

@@ -60,4 +60,4 @@ def test_period_expressions_agree_with_the_python_periods(spark):
 
 def test_slots_ignore_a_clock_change_in_the_session_zone(spark, cramped):
     moments = frame(spark, "at timestamp_ntz", [("2024-03-10 02:59:59.999999",)])
-    assert tuples(moments.select(dates.slot_start("at", 30))) == [("2024-03-10 02:30:00",)]
+    assert tuples(moments.select(dates.slot_start(F.col("at"), 30))) == [("2024-03-10 02:30:00",)]
