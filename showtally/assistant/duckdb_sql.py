@@ -114,7 +114,9 @@ FLATTEN_FINDINGS = f"""
 def _last_per_request(table: str, column: str) -> str:
     return f"""
     (SELECT request_id, {column} FROM ({table}) JOIN {_TIMES} USING (reply_id)
-     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY attempt DESC, {_LATEST_FIRST}) = 1)"""
+     QUALIFY row_number() OVER (
+         PARTITION BY request_id ORDER BY attempt DESC, {_LATEST_FIRST}
+     ) = 1)"""
 
 
 REQUEST_OUTCOMES = f"""

@@ -32,7 +32,7 @@ def closure(replies: DataFrame) -> DataFrame:
 
 
 def refresh_order(replies: DataFrame) -> DataFrame:
-    """The wave in which each table can be refreshed. A loop blocks its tables and all after them."""
+    """The wave in which each table can be refreshed. A loop blocks all tables that it feeds."""
     specs = materialize(table_inputs(replies))
     edges = _edges(specs)
     tables = (

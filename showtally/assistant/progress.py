@@ -61,7 +61,8 @@ def fix_progress(replies: DataFrame) -> DataFrame:
     that of the nearest earlier fix that has one.
     """
     faults = F.transform(
-        list_member("object", "critical"), lambda item: F.struct(*member_texts(item, "file", "issue"))
+        list_member("object", "critical"),
+        lambda item: F.struct(*member_texts(item, "file", "issue")),
     )
     keys = ["request_id", "fix_round"]
     reviews = (
@@ -90,10 +91,15 @@ def claimed_files(replies: DataFrame, saves: DataFrame) -> DataFrame:
     """
     names = F.array_compact(string_list_member("object", "files_created"))
     claims = parsed(replies, BUILDER).select(
-        F.explode(names).alias("filename"), F.col("replied_at").alias("at"), "reply_id", "request_id"
+        F.explode(names).alias("filename"),
+        F.col("replied_at").alias("at"),
+        "reply_id",
+        "request_id",
     )
     version = F.struct("saved_at", "save_id", "request_id", (F.col("content") == "").alias("empty"))
-    versions = saves.select("filename", F.col("saved_at").alias("at"), "save_id", version.alias("version"))
+    versions = saves.select(
+        "filename", F.col("saved_at").alias("at"), "save_id", version.alias("version")
+    )
     timeline = materialize(claims.distinct().unionByName(versions, allowMissingColumns=True))
 
     # A save has no reply id, so it sorts ahead of a claim from the same instant.

@@ -63,7 +63,8 @@ def fix_round_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_claimed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every file that a build claims to have created was really saved."""
-    return progress.claimed_files(load(spark, data_dir, REPLIES), load(spark, data_dir, SAVED_FILES))
+    saves = load(spark, data_dir, SAVED_FILES)
+    return progress.claimed_files(load(spark, data_dir, REPLIES), saves)
 
 
 def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:

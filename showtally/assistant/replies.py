@@ -86,6 +86,7 @@ def build_status() -> Column:
 
 def build_results(replies: DataFrame) -> DataFrame:
     """One result per builder reply. One that cannot be read becomes an error record."""
+    files = string_list_member("object", "files_created")
     problem = F.when(F.col("span").isNull(), BUILD_WITHOUT_JSON).otherwise(UNREADABLE_BUILD)
     return (
         parsed(replies, BUILDER)
@@ -95,7 +96,7 @@ def build_results(replies: DataFrame) -> DataFrame:
             "fix_round",
             build_status().alias("status"),
             _or_else(_text("pipeline_name"), "").alias("job_name"),
-            _or_else(string_list_member("object", "files_created"), F.array()).alias("files_created"),
+            _or_else(files, F.array()).alias("files_created"),
             _or_else(_text("summary"), "").alias("summary"),
             _or_else(_text("error"), problem).alias("error"),
         )
@@ -105,7 +106,8 @@ def build_results(replies: DataFrame) -> DataFrame:
 
 def verdict() -> Column:
     """A review fails if it has a critical finding, whatever status it states."""
-    return _or_else(F.when(list_length("object", "critical") > 0, "fail").otherwise("pass"), "error")
+    has_critical = list_length("object", "critical") > 0
+    return _or_else(F.when(has_critical, "fail").otherwise("pass"), "error")
 
 
 def finding_counts() -> list[Column]:

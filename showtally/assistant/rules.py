@@ -6,7 +6,7 @@ open is stated as an assumption, and the review turns each assumption into a war
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,12 @@ from showtally.assistant.agents import FILE_ENDINGS, job_of
 from showtally.functions.text import bind, tokens
 from showtally.sources.schemas import CATALOG, PROFILES, SCHEMAS, SESSIONS
 
-SCHEDULES = {"daily": "0 7 * * *", "hourly": "15 * * * *", "weekly": "0 7 * * 1", "monthly": "0 7 1 * *"}
+SCHEDULES = {
+    "hourly": "15 * * * *",
+    "daily": "0 7 * * *",
+    "weekly": "0 7 * * 1",
+    "monthly": "0 7 1 * *",
+}
 MEASURES = {
     "plays": "count(DISTINCT session_id)",
     "minutes": "sum(duration_minutes)",
@@ -67,26 +72,19 @@ report.write.mode("overwrite").saveAsTable("%3$s")
 
 
 class RuleAgents:
-    """Plays all three roles in Spark expressions."""
+    """Plays all three roles in Spark expressions.
+
+    A specification's logic has the form ``Report <measure> by <column> by <column>``.
+    """
 
     def analyse(self, task: Column) -> Column:
         return bind(tokens(task["request_text"]), lambda said: _specification(task, said))
 
     def build(self, task: Column) -> Column:
         spec = task["spec"]
-        faulted = F.transform(task["faults"]["issue"], lambda text: F.regexp_extract(text, "`(.*)`", 1))
-        columns = F.array_except(F.regexp_extract_all(spec["logic"], F.lit(r"by (\w+)")), faulted)
-        measure = F.regexp_extract(spec["logic"], r"Report (\w+)", 1)
-        selected = F.format_string("%s AS %s", _table(MEASURES)[measure], measure)
-        joins = F.transform(
-            F.array_remove(spec["input_tables"], SESSIONS),
-            lambda table: F.format_string("LEFT JOIN %s USING (%s)", table, _table(JOIN_KEYS)[table]),
-        )
         settings = (spec["job_name"], spec["schedule"], spec["output_table"])
         contents = (
-            F.format_string(
-                _QUERY, F.concat_ws(", ", columns, selected), F.concat_ws("\n", F.lit(SESSIONS), joins)
-            ),
+            _query(spec, task["faults"]),
             *(F.format_string(template, *settings) for template in (_DAG, _CONFIG, _NOTEBOOK)),
         )
         files = [
@@ -96,59 +94,55 @@ class RuleAgents:
         return F.to_json(_record(status="success", files=F.array(*files)))
 
     def review(self, task: Column) -> Column:
+        """Check the files' text against the specification and the schemas of the inputs."""
         spec, files = task["spec"], task["files"]
-        query_file = F.concat(spec["job_name"], F.lit(".sql"))
-        query = F.get(F.filter(files, lambda file: file["filename"] == query_file), 0)["content"]
-        selected = F.regexp_extract_all(F.regexp_extract(query, "SELECT (.*)", 1), F.lit(r"(\w+),"))
-        read = F.regexp_extract_all(query, F.lit(r"(?:FROM|JOIN) (\w+)"))
-        known = F.flatten(F.array_compact(F.transform(read, lambda table: _table_columns()[table])))
-        expected = F.transform(F.lit(list(FILE_ENDINGS)), lambda end: F.concat(spec["job_name"], end))
-
-        def each(items: Column, issue: str, suggestion: str) -> Column:
+        expected = F.array(*(F.concat(spec["job_name"], F.lit(end)) for end in FILE_ENDINGS))
+        query = F.get(F.filter(files, lambda file: file["filename"] == expected[0]), 0)["content"]
+        selected = _all_matches(F.regexp_extract(query, "SELECT (.*)", 1), r"(\w+),")
+        read = _all_matches(query, r"(?:FROM|JOIN) (\w+)")
+        known = F.flatten(F.array_compact(F.transform(read, _columns_of)))
+
+        def lacking(wanted: Column, present: Column, issue: str, advice: str) -> Column:
             return F.transform(
-                F.coalesce(items, F.array()),
+                F.coalesce(F.array_except(wanted, present), F.array()),
                 lambda item: _record(
-                    file=query_file, issue=F.format_string(issue, item), suggestion=suggestion
+                    file=expected[0], issue=F.format_string(issue, item), suggestion=advice
                 ),
             )
 
         critical = F.concat(
-            each(F.array_except(expected, files["filename"]), "%s is missing", "Write it"),
-            each(F.array_except(spec["input_tables"], read), "%s is never read", "Join it"),
-            each(F.array_except(selected, known), "No input has a column `%s`", "Leave it out"),
+            lacking(expected, files["filename"], "%s is missing", "Write it"),
+            lacking(spec["input_tables"], read, "%s is never read", "Join it"),
+            lacking(selected, known, "No input has a column `%s`", "Leave it out"),
         )
-        asked_for = F.regexp_extract_all(spec["logic"], F.lit(r"by (\w+)"))
         warnings = F.concat(
-            each(F.array_except(asked_for, selected), "There is no split by %s", "Find a source"),
-            each(spec["assumptions"], "Unconfirmed: %s", "Ask the requester"),
+            lacking(_breakdown(spec), selected, "There is no split by %s", "Find a source for it"),
+            lacking(spec["assumptions"], F.array(), "Unconfirmed: %s", "Ask the requester"),
         )
         return F.to_json(_record(critical=critical, warnings=warnings))
 
 
 def _specification(task: Column, said: Column) -> Column:
-    """A request changes a job if it names it, or speaks of a change and resembles its name."""
-    cadence, measure = _first_said(said, SCHEDULES), _first_said(said, MEASURES)
-    subjects = F.array_intersect(said, F.lit(list(SUBJECT_COLUMNS)))
-    columns = F.array_union(
-        F.transform(subjects, lambda word: _table(SUBJECT_COLUMNS)[word]),
-        F.regexp_extract_all(F.lower(task["request_text"]), F.lit(r"\b(?:by|per) ([a-z]+_\w+)")),
-    )
-    joined = F.filter(
-        F.lit(list(JOIN_KEYS)),
-        lambda table: F.arrays_overlap(
-            F.array_except(columns, _table_columns()[SESSIONS]), _table_columns()[table]
-        ),
-    )
-    resembles = F.array_size(F.array_intersect(said, tokens(task["similar_file"]))) >= 2
-    wants_change = F.arrays_overlap(said, F.lit(list(CHANGE_WORDS)))
-    existing = F.coalesce(task["named_file"], F.when(wants_change & resembles, task["similar_file"]))
+    cadence, measure = (F.get(_among(said, choices), 0) for choices in (SCHEDULES, MEASURES))
     assumptions = F.array(
         F.when(cadence.isNull(), "no cadence is given, so the job runs daily"),
         F.when(measure.isNull(), "no known measure is named, so plays are counted"),
     )
     cadence, measure = F.coalesce(cadence, F.lit("daily")), F.coalesce(measure, F.lit("plays"))
-    name = F.coalesce(job_of(existing), F.concat_ws("_", cadence, subjects, measure, task["request_id"]))
-    breakdown = F.transform(columns, lambda column: F.concat(F.lit("by "), column))
+
+    subjects = _among(said, SUBJECT_COLUMNS)
+    columns = F.array_union(
+        F.transform(subjects, lambda word: _table(SUBJECT_COLUMNS)[word]),
+        _all_matches(F.lower(task["request_text"]), r"\b(?:by|per) ([a-z]+_\w+)"),
+    )
+    foreign = F.array_except(columns, _columns_of(F.lit(SESSIONS)))
+    joined = F.filter(
+        F.lit(list(JOIN_KEYS)), lambda table: F.arrays_overlap(foreign, _columns_of(table))
+    )
+
+    existing = _existing_file(task, said)
+    new_name = F.concat_ws("_", cadence, subjects, measure, task["request_id"])
+    name = F.coalesce(job_of(existing), new_name)
     return F.to_json(
         _record(
             type=F.when(existing.isNull(), "new").otherwise("existing"),
@@ -156,7 +150,7 @@ def _specification(task: Column, said: Column) -> Column:
             input_tables=F.array_prepend(joined, SESSIONS),
             output_table=F.concat(F.lit("gold_"), name),
             schedule=_table(SCHEDULES)[cadence],
-            logic=F.concat_ws(" ", F.lit("Report"), measure, breakdown),
+            logic=F.concat(F.lit("Report "), F.concat_ws(" by ", measure, columns)),
             language="SQL",
             existing_file=existing,
             assumptions=F.array_compact(assumptions),
@@ -164,16 +158,48 @@ def _specification(task: Column, said: Column) -> Column:
     )
 
 
-def _first_said(said: Column, choices: Mapping[str, str]) -> Column:
-    return F.get(F.array_intersect(said, F.lit(list(choices))), 0)
+def _existing_file(task: Column, said: Column) -> Column:
+    """A request changes a job if it names it, or speaks of a change and resembles its name."""
+    wants_change = F.array_size(_among(said, CHANGE_WORDS)) > 0
+    resembles = F.array_size(F.array_intersect(said, tokens(task["similar_file"]))) >= 3
+    return F.coalesce(task["named_file"], F.when(wants_change & resembles, task["similar_file"]))
+
+
+def _query(spec: Column, faults: Column) -> Column:
+    """The job's SQL, without the columns that a review has found fault with."""
+    faulted = F.transform(faults["issue"], lambda issue: F.regexp_extract(issue, "`(.*)`", 1))
+    measure = F.regexp_extract(spec["logic"], r"Report (\w+)", 1)
+    selected = F.concat_ws(
+        ", ",
+        F.array_except(_breakdown(spec), faulted),
+        F.format_string("%s AS %s", _table(MEASURES)[measure], measure),
+    )
+    joins = F.transform(
+        F.array_remove(spec["input_tables"], SESSIONS),
+        lambda table: F.format_string("LEFT JOIN %s USING (%s)", table, _table(JOIN_KEYS)[table]),
+    )
+    return F.format_string(_QUERY, selected, F.concat_ws("\n", F.lit(SESSIONS), joins))
+
 
+def _breakdown(spec: Column) -> Column:
+    return _all_matches(spec["logic"], r" by (\w+)")
 
-def _table(values: Mapping[str, object]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
 
+def _among(said: Column, choices: Iterable[str]) -> Column:
+    return F.array_intersect(said, F.lit(list(choices)))
 
-def _table_columns() -> Column:
-    return _table({name: StructType.fromDDL(SCHEMAS[name]).names for name in (SESSIONS, *JOIN_KEYS)})
+
+def _all_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern))
+
+
+def _columns_of(table: Column) -> Column:
+    names = {name: StructType.fromDDL(SCHEMAS[name]).names for name in (SESSIONS, *JOIN_KEYS)}
+    return _table(names)[table]
+
+
+def _table(values: Mapping[str, object]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
 
 
 def _record(**members: Column | str) -> Column:

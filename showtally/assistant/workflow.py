@@ -14,18 +14,12 @@ from showtally.assistant.agents import Agents, job_of
 from showtally.functions.json_values import list_member, with_json_object
 from showtally.operators.aggregates import latest_per_key, union_all
 from showtally.operators.joins import look_up
-from showtally.operators.tasks import spread
-from showtally.retrieval.cells import CellIndex
-from showtally.retrieval.embedding import embed_text
 from showtally.retrieval.index import KnowledgeIndex
-from showtally.retrieval.search import assemble_context, nearest_chunks
-from showtally.settings import BROADCAST_VECTORS
 from showtally.sinks.whole import replace_table
-from showtally.workspace import materialize, run_folder
+from showtally.workspace import materialize
 
 MAX_FIXES = 2
 
-_CELLS_PER_SEARCH = 16
 _FAULTS = "array<struct<file: string, issue: string, suggestion: string>>"
 
 
@@ -65,34 +59,20 @@ def handle_requests(
         "verdict",
         *(f"{severity}_count" for severity in replies.FINDING_LISTS),
     )
-    described = specs.select(
-        "request_id",
-        *(f"spec.{name}" for name in ("spec_type", "job_name", "existing_file", "schedule", "logic")),
-    )
-    return described.join(latest_per_key(results, ["request_id"], ["fix_rounds"]), "request_id", "left")
+    shown = ("spec_type", "job_name", "existing_file", "schedule", "logic")
+    described = specs.select("request_id", *(f"spec.{name}" for name in shown))
+    last_results = latest_per_key(results, ["request_id"], ["fix_rounds"])
+    return described.join(last_results, "request_id", "left")
 
 
 def _with_context(requests: DataFrame, index: KnowledgeIndex) -> DataFrame:
-    """Add what the knowledge base knows: similar chunks, and a file of a job that is named.
-
-    Requests and chunks both grow, so a large batch is searched through cells instead of exactly.
-    """
-    spark, chunks = requests.sparkSession, index.read()
-    embedded = embed_text(spread(requests), "request_text", index.embedder)
-    searches = materialize(embedded.select(F.col("request_id").alias("query_id"), "embedding"))
-    count, dimensions = searches.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-    if count <= BROADCAST_VECTORS.of(spark):
-        hits = nearest_chunks(chunks, searches, dimensions=dimensions or 0)
-    else:
-        cells = CellIndex(spark, run_folder(spark, "vector_index"), dimensions).build(chunks)
-        hits = cells.search(searches, max_probes=_CELLS_PER_SEARCH)
-    context = assemble_context(chunks, searches, hits).select(
-        F.col("query_id").alias("request_id"), "context", F.col("best_file").alias("similar_file")
-    )
-
-    jobs = chunks.groupBy(F.lower(job_of(F.col("filename"))).alias("name")).agg(
-        F.min("filename").alias("filename")
+    """Add what the knowledge base knows: similar chunks, and a file of a job that is named."""
+    searches = requests.selectExpr("request_id AS query_id", "request_text AS query_text")
+    context = index.answer(searches).selectExpr(
+        "query_id AS request_id", "context", "best_file AS similar_file"
     )
+    job_name = F.lower(job_of(F.col("filename"))).alias("name")
+    jobs = index.read().groupBy(job_name).agg(F.min("filename").alias("filename"))
     names = F.regexp_extract_all(F.lower("request_text"), F.lit(r"\b[a-z0-9]++_\w+"), 0)
     named = (
         look_up(requests.select("request_id", F.explode(names).alias("name")), jobs, "name")

@@ -47,7 +47,8 @@ def rolling_viewers(
         F.sum(F.when(F.col("age") < span, F.col("count"))).alias(f"viewers_{span}d")
         for span in spans
     ]
-    return on_every_day(aged.groupBy(F.date_add("day", "age").alias("run_date")).agg(*viewers), period)
+    per_day = aged.groupBy(F.date_add("day", "age").alias("run_date")).agg(*viewers)
+    return on_every_day(per_day, period)
 
 
 def retention_cohorts(sessions: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def churn_history(
         is_first.cast("int").alias("first"),
     )
     changes = watched.join(accounts, "subscriber_id").selectExpr(
-        plan, "stack(2, day, first * weight, weight, superseded, 0L, -weight) AS (day, seen, recent)"
+        plan,
+        "stack(2, day, first * weight, weight, superseded, 0L, -weight) AS (day, seen, recent)",
     )
     calendar = (
         closed.groupBy(plan)

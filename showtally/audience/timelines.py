@@ -99,7 +99,8 @@ def daily_peaks(sessions: DataFrame) -> DataFrame:
 def _steps(played: DataFrame, carried: DataFrame) -> DataFrame:
     """Every ``change`` in the number playing, with its instant and its minute."""
     ends = played.selectExpr("*", "stack(2, session_start, 1L, session_end, -1L) AS (at, change)")
-    return ends.unionByName(carried, allowMissingColumns=True).withColumn("minute", slot_start(F.col("at"), 1))
+    steps = ends.unionByName(carried, allowMissingColumns=True)
+    return steps.withColumn("minute", slot_start(F.col("at"), 1))
 
 
 def _carried_over_midnight(played: DataFrame) -> DataFrame:

@@ -9,37 +9,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.plans import churn, daily, monthly, triggers, weekly
+from showtally.commands import JOBS
 from showtally.plans.publishing import Backfill
 from showtally.quality.checks import QualityError
 from showtally.registry import ready_made_queries
 from showtally.settings import build_session
 from showtally.sinks.whole import replace_table
-from showtally.sources.schemas import CATALOG, JOB_RUNS, PROFILES, SCHEMAS, SESSIONS
-from showtally.sources.tables import ViewingTables, scan_table, table_path
+from showtally.sources.schemas import CATALOG, PROFILES, SESSIONS
+from showtally.sources.tables import ViewingTables, table_path
 
 log = logging.getLogger(__name__)
 
 _INPUTS = {"sessions": SESSIONS, "profiles": PROFILES, "catalog": CATALOG}
-
-
-def run_triggers(tables: ViewingTables, job_runs: str, target: str) -> DataFrame:
-    """Run a table of triggers; the four reports and the run log go into the folder ``target``."""
-    waiting = scan_table(tables.spark, job_runs, SCHEMAS[JOB_RUNS])
-    return triggers.run_triggers(tables, waiting, triggers.targets_in(target), f"{target}/run_log")
-
-
-# Each job takes the viewing tables first. Its other parameters become the command's options.
-_JOBS = {
-    "churn": churn.publish,
-    "daily": daily.publish,
-    "weekly": weekly.publish,
-    "monthly": monthly.publish,
-    "backfill-daily": daily.backfill,
-    "backfill-weekly": weekly.backfill,
-    "backfill-monthly": monthly.backfill,
-    "triggers": run_triggers,
-}
+_DATA_HELP = "folder with one <table>.parquet per input"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -53,16 +35,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:34}{_summary(query)}")
         return 0
 
+    job = _run_query if command == "query" else JOBS[command]
     spark = build_session(f"showtally {command}")
     try:
-        rows = _run_query(spark, **options) if command == "query" else _run_job(spark, command, options)
+        source = _viewing_tables(spark, options) if _reads_viewing_tables(job) else spark
+        result = job(source, **options)
     except QualityError as error:
         log.error("gate failed: %s", error)
         return 1
-    except ValueError as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         log.error("refused: %s", error)
         return 2
-    rows.show(truncate=60)
+    (result.rows if isinstance(result, Backfill) else result).show(truncate=60)
     return 0
 
 
@@ -71,14 +55,18 @@ def _run_query(spark: SparkSession, name: str, data: str, target: str | None) ->
     return replace_table(rows, target) if target else rows
 
 
-def _run_job(spark: SparkSession, command: str, options: dict) -> DataFrame:
+def _reads_viewing_tables(job: Callable) -> bool:
+    return "tables" in inspect.signature(job).parameters
+
+
+def _viewing_tables(spark: SparkSession, options: dict) -> ViewingTables:
+    """Takes the options that say where the viewing tables are out of ``options``."""
     data = options.pop("data")
     locations = [
         options.pop(option) or (table_path(data, table) if data else table)
         for option, table in _INPUTS.items()
     ]
-    result = _JOBS[command](ViewingTables(spark, *locations), **options)
-    return result.rows if isinstance(result, Backfill) else result
+    return ViewingTables(spark, *locations)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,14 +76,16 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
+    query.add_argument("--data", required=True, help=_DATA_HELP)
     query.add_argument("--target", help="path or table name to store the result in")
 
-    for name, job in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
-        command.add_argument("--data", help="folder with one <table>.parquet per input")
-        for option, table in _INPUTS.items():
-            command.add_argument(f"--{option}", help=f"path or table name (default: {table})")
+    for name, job in JOBS.items():
+        description = job.__doc__.replace("``", "")
+        command = commands.add_parser(name, help=_summary(job), description=description)
+        if _reads_viewing_tables(job):
+            command.add_argument("--data", help=_DATA_HELP)
+            for option, table in _INPUTS.items():
+                command.add_argument(f"--{option}", help=f"path or table name (default: {table})")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
@@ -103,14 +93,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
+    kind = int if parameter.annotation.startswith("int") else str
     if parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
-        return
-    kind = int if parameter.annotation.startswith("int") else str
-    if parameter.default is parameter.empty:
+    elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default)
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(flag, type=kind, default=parameter.default, help=hint)
 
 
 def _summary(function: Callable) -> str:

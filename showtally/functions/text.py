@@ -27,7 +27,8 @@ def tokens(text: Column | str) -> Column:
 
     They are cut out first, because a few other characters have an ASCII letter as lower case.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{Alnum}+"), 0), lambda run: F.lower(run))
+    runs = F.regexp_extract_all(text, F.lit(r"\p{Alnum}+"), 0)
+    return F.transform(runs, F.lower)
 
 
 def fold_ascii(text: Column | str) -> Column:

@@ -37,7 +37,7 @@ class LapseModel(StoredModel):
         self._save(regression.fit(training.withColumn("features", array_to_vector("features"))))
 
     def score(self, sessions: DataFrame, cutoff: date) -> DataFrame:
-        """For everyone who watched before ``cutoff``, the chance of no viewing in the next 30 days."""
+        """For everyone who watched before ``cutoff``, the chance of 30 days without viewing."""
         features = _features(sessions, cutoff).withColumn("features", array_to_vector("features"))
         scored = LogisticRegressionModel.load(self.model_path).transform(features)
         probability = vector_to_array("probability")[1].alias("lapse_probability")

@@ -23,6 +23,7 @@ _ALL_TITLES, _NO_GENRE = "ALL", "NONE"
 
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 0.1, 1000.0
 
+_VIEW = ["subscriber_id", "content_id"]
 _SHELF_SCHEMA = "shelf string, place int, content_id bigint, share double, popularity double"
 _TASTE_SCHEMA = "subscriber_id bigint, shelf string, titles bigint, watched array<int>"
 
@@ -38,15 +39,9 @@ class Recommender(StoredModel):
 
     def train(self, sessions: DataFrame, catalog: DataFrame, cutoff: date) -> None:
         """Learn from the sessions before ``cutoff``."""
-        keys = ["subscriber_id", "content_id"]
-        earlier = drop_null_keys(sessions, keys).where(F.col("session_start_date") < cutoff)
-        views = materialize(earlier.select(*keys).distinct())
+        earlier = drop_null_keys(sessions, _VIEW).where(F.col("session_start_date") < cutoff)
+        views = materialize(earlier.select(*_VIEW).distinct())
         titles = materialize(_shelve(views, catalog))
-        replace_table(
-            titles.where("active").select("shelf", "place", "content_id", "share", "popularity"),
-            f"{self.model_path}/shelves",
-        )
-
         places = titles.groupBy("content_id").agg(
             F.collect_list(F.struct("shelf", "place")).alias("places")
         )
@@ -57,8 +52,10 @@ class Recommender(StoredModel):
             .groupBy("subscriber_id", "shelf")
             .agg(F.count("*").alias("titles"), F.collect_list("place").alias("watched"))
         )
-        strength = _prior_strength(replace_table(tastes, f"{self.model_path}/tastes"))
-        Folder(self.spark, self.model_path).add_note("prior", {"strength": strength})
+        with self._new_version() as path:
+            replace_table(drop_null_keys(titles, ["place"]), f"{path}/shelves")
+            strength = _prior_strength(replace_table(tastes, f"{path}/tastes"))
+            Folder(self.spark, path).add_note("prior", {"strength": strength})
 
     def recommend(self, top_n: int = TOP_N) -> DataFrame:
         """The ``top_n`` likeliest unwatched active titles per subscriber, exactly.
@@ -70,33 +67,29 @@ class Recommender(StoredModel):
         strength = Folder(self.spark, self.model_path).note("prior")["strength"]
         title_count = F.max("titles").over(Window.partitionBy("subscriber_id"))
         tastes = self._tastes().withColumn("evidence", title_count + strength)
-        by_taste = F.when(F.col("shelf") == _ALL_TITLES, 0).otherwise(F.col("titles") * F.col("share"))
-        chance = (by_taste + strength * F.col("popularity")) / F.col("evidence")
-        scored = (
-            self._unwatched(tastes, top_n)
-            .groupBy("subscriber_id", "content_id")
-            .agg(F.max(chance).alias("score"))
-        )
+        in_genre = F.when(F.col("shelf") == _ALL_TITLES, 0).otherwise(F.col("titles"))
+        chance = (in_genre * F.col("share") + strength * F.col("popularity")) / F.col("evidence")
+        scored = self._unwatched(tastes, top_n).groupBy(*_VIEW).agg(F.max(chance).alias("score"))
         best = first_per_group(scored, [F.desc("score"), "content_id"], top_n, by=["subscriber_id"])
         return best.select("subscriber_id", "row_num", "content_id", "score")
 
-    def evaluate(self, picks: DataFrame, sessions: DataFrame, cutoff: date, top_n: int = TOP_N) -> dict:
+    def evaluate(
+        self, picks: DataFrame, sessions: DataFrame, cutoff: date, top_n: int = TOP_N
+    ) -> dict:
         """Report how many subscribers later watched a pick, beside the same for popular titles."""
-        keys = ["subscriber_id", "content_id"]
         popular = self._unwatched(self._tastes().where(F.col("shelf") == _ALL_TITLES), top_n)
-        both = picks.select(*keys, F.lit(True).alias("ours")).union(popular.select(*keys, F.lit(False)))
-        later = sessions.where(F.col("session_start_date") >= cutoff).select(*keys).distinct()
-        hits = both.join(later, keys).agg(
-            F.count_distinct(F.when(F.col("ours"), F.col("subscriber_id"))).alias("hits"),
-            F.count_distinct(F.when(~F.col("ours"), F.col("subscriber_id"))).alias("popularity_hits"),
+        offers = picks.select(*_VIEW, F.lit("hits").alias("figure")).union(
+            popular.select(*_VIEW, F.lit("popularity_hits"))
         )
-        return self._report(**hits.first().asDict())
+        later = sessions.where(F.col("session_start_date") >= cutoff).select(*_VIEW).distinct()
+        hits = offers.join(later, _VIEW).groupBy("figure").agg(F.count_distinct("subscriber_id"))
+        return self._report(**{"hits": 0, "popularity_hits": 0, **dict(hits.collect())})
 
     def _tastes(self) -> DataFrame:
         return scan_table(self.spark, f"{self.model_path}/tastes", _TASTE_SCHEMA)
 
     def _unwatched(self, tastes: DataFrame, top_n: int) -> DataFrame:
-        """The first ``top_n`` titles that each subscriber has not watched on each of their shelves."""
+        """The first ``top_n`` titles on each of a subscriber's shelves that are new to them."""
         shelves = scan_table(self.spark, f"{self.model_path}/shelves", _SHELF_SCHEMA)
         within_reach = F.sequence(F.lit(1), F.array_size("watched") + top_n)
         free = F.slice(F.array_except(within_reach, "watched"), 1, top_n)
@@ -105,25 +98,29 @@ class Recommender(StoredModel):
 
 
 def _shelve(views: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each watched title on its two shelves, with its share of their views and of all views."""
+    """Each watched title on its two shelves, with its share of their views and of all views.
+
+    A title that is not active has no place, but still tells of its viewers' taste.
+    """
     details = catalog.groupBy("content_id").agg(
         F.min(F.lower("genre")).alias("genre"), F.some("is_active").alias("active")
     )
-    shelved = (
+    shelved = materialize(
         views.groupBy("content_id")
         .agg(F.count("*").alias("viewers"))
         .join(details, "content_id", "left")
         .fillna({"genre": _NO_GENRE, "active": False})
         .withColumn("shelf", F.explode(F.array("genre", F.lit(_ALL_TITLES))))
     )
+    all_views = shelved.where(F.col("shelf") == _ALL_TITLES).agg(F.sum("viewers")).first()[0]
+    shelf_views = shelved.groupBy("shelf").agg(F.sum("viewers").alias("shelf_views"))
     placed = rank_position(shelved, "viewers", ["content_id"], by=["shelf", "active"])
-    totals = shelved.groupBy("shelf").agg(F.sum("viewers").alias("shelf_views"))
-    return placed.join(totals, "shelf").withColumns(
-        {
-            "place": F.when(F.col("active"), F.col("row_num").cast("int")),
-            "share": F.col("viewers") / F.col("shelf_views"),
-            "popularity": F.col("viewers") / max(views.count(), 1),
-        }
+    return placed.join(shelf_views, "shelf").select(
+        "shelf",
+        F.when(F.col("active"), F.col("row_num").cast("int")).alias("place"),
+        "content_id",
+        (F.col("viewers") / F.col("shelf_views")).alias("share"),
+        (F.col("viewers") / (all_views or 1)).alias("popularity"),
     )
 
 
@@ -134,14 +131,15 @@ def _prior_strength(tastes: DataFrame) -> float:
     """
     titles = F.col("titles").cast("double")
     per_shelf = tastes.groupBy("shelf").agg(
-        F.sum(titles * (titles - 1)).alias("pairs"), F.sum(titles).alias("views")
+        F.sum(titles * (titles - 1)).alias("own_pairs"), (F.sum(titles) ** 2).alias("all_pairs")
     )
-    in_genre = (F.col("shelf") != _ALL_TITLES).cast("int")
 
-    def genre_part(amount: Column) -> Column:
-        return F.try_divide(F.sum(amount * in_genre), F.sum(amount * (1 - in_genre)))
+    def within_genres(pairs: Column) -> Column:
+        overall = F.col("shelf") == _ALL_TITLES
+        return F.try_divide(F.sum(F.when(~overall, pairs)), F.sum(F.when(overall, pairs)))
 
-    alike, by_chance = per_shelf.agg(genre_part(F.col("pairs")), genre_part(F.col("views") ** 2)).first()
+    shares = per_shelf.agg(within_genres(F.col("own_pairs")), within_genres(F.col("all_pairs")))
+    alike, by_chance = shares.first()
     if alike is None or alike <= by_chance:
         return _STRONGEST_PRIOR
     return min(max((1 - alike) / (alike - by_chance), _WEAKEST_PRIOR), _STRONGEST_PRIOR)

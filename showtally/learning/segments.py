@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.learning.store import StoredModel
@@ -18,8 +18,8 @@ from showtally.workspace import materialize
 
 SEGMENTS = 8
 
-# Each genre is a dimension of the taste vectors; far more than this points to a broken catalog.
-MAX_GENRES = 10_000
+# Each genre is a dimension of the taste vectors; more than this points to a broken catalog.
+MAX_GENRES = 20_000
 
 
 class Segmentation(StoredModel):
@@ -30,27 +30,8 @@ class Segmentation(StoredModel):
     ) -> DataFrame:
         """Find the segments, store them, and return each subscriber's minutes and segment."""
         title_genres = smallest_label(catalog, "content_id", "genre")
-        genres = sorted(row[0] for row in title_genres.select("genre").distinct().take(MAX_GENRES + 1))
-        if len(genres) > MAX_GENRES:
-            raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
-        names = F.lit(genres).cast("array<string>")
-
-        watched = filter_valid_measure(drop_null_keys(sessions, ["subscriber_id"]), allow_zero=False)
-        shares = F.transform(
-            names, lambda genre: F.coalesce(F.col("minutes")[genre], F.lit(0)) / F.col("total_minutes")
-        )
-        tastes = materialize(
-            look_up(watched, title_genres, "content_id")
-            .groupBy("subscriber_id", "genre")
-            .agg(F.sum("duration_minutes").alias("minutes"))
-            .groupBy("subscriber_id")
-            .agg(
-                F.sum("minutes").alias("total_minutes"),
-                F.map_from_entries(F.collect_list(F.struct("genre", "minutes"))).alias("minutes"),
-            )
-            .select("subscriber_id", "total_minutes", array_to_vector(shares).alias("features"))
-        )
-
+        genres = _all_genres(title_genres)
+        tastes = materialize(_tastes(sessions, title_genres, genres))
         if tastes.isEmpty():
             members = tastes.withColumn("segment", F.lit(0))
         else:
@@ -58,11 +39,35 @@ class Segmentation(StoredModel):
             self._save(means.fit(tastes))
             members = KMeansModel.load(self.model_path).transform(tastes)
 
-        centre = F.map_from_arrays(names, vector_to_array(Summarizer.mean(F.col("features"))))
+        centre = F.map_from_arrays(genres, vector_to_array(Summarizer.mean(F.col("features"))))
         summary = members.groupBy("segment").agg(F.count("*").alias("size"), centre.alias("centre"))
-        replace_table(summary, f"{self.folder}/segments")
+        replace_table(summary, f"{self.folder.path}/segments")
         return members.drop("features")
 
     def segments(self) -> DataFrame:
-        """Each segment's ``size`` and ``centre``, the mean share of every genre among its members."""
-        return scan_table(self.spark, f"{self.folder}/segments")
+        """Each segment's ``size`` and ``centre``, which is its members' mean share per genre."""
+        return scan_table(self.spark, f"{self.folder.path}/segments")
+
+
+def _all_genres(title_genres: DataFrame) -> Column:
+    found = title_genres.select("genre").distinct().orderBy("genre").take(MAX_GENRES + 1)
+    if len(found) > MAX_GENRES:
+        raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
+    return F.lit([row.genre for row in found]).cast("array<string>")
+
+
+def _tastes(sessions: DataFrame, title_genres: DataFrame, genres: Column) -> DataFrame:
+    watched = filter_valid_measure(drop_null_keys(sessions, ["subscriber_id"]), allow_zero=False)
+    minutes, total = F.col("minutes"), F.col("total_minutes")
+    shares = F.transform(genres, lambda genre: F.coalesce(minutes[genre], F.lit(0)) / total)
+    return (
+        look_up(watched, title_genres, "content_id")
+        .groupBy("subscriber_id", "genre")
+        .agg(F.sum("duration_minutes").alias("minutes"))
+        .groupBy("subscriber_id")
+        .agg(
+            F.sum(minutes).alias("total_minutes"),
+            F.map_from_entries(F.collect_list(F.struct("genre", minutes))).alias("minutes"),
+        )
+        .select("subscriber_id", total, array_to_vector(shares).alias("features"))
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
 
-from pyspark.ml import Model
+from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
 
 from showtally.sources.folders import Folder
@@ -13,21 +14,31 @@ log = logging.getLogger(__name__)
 
 
 class StoredModel:
-    """A model that lives in a folder. Scoring always loads it from there, so any job can score."""
+    """A model that lives in a folder. Scoring always loads it from there, so any job can score.
+
+    Every training adds a version, which takes over only once it is saved in full.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
-        self.model_path = f"{folder}/model"
+        self.folder = Folder(spark, folder)
+
+    @property
+    def model_path(self) -> str:
+        return self.folder.current_version("model")
 
     def quality(self) -> dict | None:
         """The figures of the latest evaluation."""
-        return Folder(self.spark, self.folder).note("quality")
+        return self.folder.note("quality")
+
+    def _new_version(self) -> AbstractContextManager[str]:
+        return self.folder.new_version("model")
 
-    def _save(self, model: Model) -> None:
-        model.write().overwrite().save(self.model_path)
+    def _save(self, model: MLWritable) -> None:
+        with self._new_version() as path:
+            model.save(path)
 
     def _report(self, **figures: float | None) -> dict:
-        log.info("%s in %s: %s", type(self).__name__, self.folder, figures)
-        Folder(self.spark, self.folder).add_note("quality", figures)
+        log.info("%s in %s: %s", type(self).__name__, self.folder.path, figures)
+        self.folder.add_note("quality", figures)
         return figures

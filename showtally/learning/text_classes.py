@@ -80,9 +80,10 @@ class TextClassifier(StoredModel):
 
 
 def labelled_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add ``label``: the type in the request's latest specification that has a valid one, or null."""
+    """Add ``label``: the latest valid type that the analyst gave the request, or null."""
     typed = parsed(replies, ANALYST).select(
         "request_id", *REPLY_ORDER, string_member("object", "type").alias("label")
     )
-    latest = latest_per_key(typed.where(F.col("label").isin(*REQUEST_TYPES)), ["request_id"], REPLY_ORDER)
+    valid = typed.where(F.col("label").isin(*REQUEST_TYPES))
+    latest = latest_per_key(valid, ["request_id"], REPLY_ORDER)
     return requests.join(latest.select("request_id", "label"), "request_id", "left")

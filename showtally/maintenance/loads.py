@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import midnight, month_start
-from showtally.operators.filters import drop_null_keys, filter_day, filter_valid_measure
+from showtally.operators.filters import (
+    drop_null_keys,
+    filter_day,
+    filter_listed,
+    filter_valid_measure,
+)
 from showtally.plans import monthly, weekly
 from showtally.sinks.partitioned import PartitionedTable
 from showtally.sinks.upkeep import (
@@ -58,7 +63,7 @@ def refresh_daily_totals(
     valid = filter_valid_measure(drop_null_keys(sessions, [DAY, "content_id"]), allow_zero=True)
     if since is not None:
         touched = valid.where(~arrived_before(since)).select(DAY).distinct().collect()
-        valid = valid.where(F.col(DAY).isin([row[DAY] for row in touched]))
+        valid = filter_listed(valid, DAY, (row[DAY] for row in touched))
     totals = valid.groupBy(DAY, "content_id").agg(
         F.count("*").alias("session_count"),
         F.sum("duration_minutes").alias("total_minutes"),

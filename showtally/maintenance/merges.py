@@ -24,18 +24,25 @@ def monthly_loads(sessions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
 
 
 class ActivityTable:
-    """First and last day of viewing per subscriber, so that churn runs need not scan all history."""
+    """First and last day of viewing per subscriber, which spares churn runs a scan of history."""
 
     SCHEMA = """
         subscriber_id bigint, first_watch_date date, last_watch_date date,
         session_rows bigint, last_load date"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets(["subscriber_id"]))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_loaded(self) -> DataFrame:
+        """Like :meth:`read`, but a wrong path is an error instead of a table without viewers."""
+        if not self.finished_loads():
+            raise FileNotFoundError(f"nothing was ever loaded into {self.path}")
+        return self.read()
+
     def finished_loads(self) -> list[date]:
         return [date.fromisoformat(load) for load in self._table.properties().get("loads", [])]
 
@@ -114,5 +121,6 @@ def _bucket_of(value: Column, tops: Sequence[int], first: int = 0) -> Column:
     if len(tops) == 1:
         return F.lit(first)
     half = len(tops) // 2
-    lower, upper = _bucket_of(value, tops[:half], first), _bucket_of(value, tops[half:], first + half)
+    lower = _bucket_of(value, tops[:half], first)
+    upper = _bucket_of(value, tops[half:], first + half)
     return F.when(value <= tops[half - 1], lower).otherwise(upper)

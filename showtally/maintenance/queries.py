@@ -52,7 +52,8 @@ def write_with_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_table(spark, run_folder(spark, "weekly_views"), weekly.PARTITION)
     earlier = F.col("session_date") < FIRST_WEEK_WITH_VIEWERS
     table.overwrite_partitions(weekly.view_counts(sessions.where(earlier)))
-    table.overwrite_partitions(loads.weekly_views_and_viewers(sessions.where(~earlier)), Drift.MERGE)
+    wider = loads.weekly_views_and_viewers(sessions.where(~earlier))
+    table.overwrite_partitions(wider, Drift.MERGE)
     return table.read()
 
 

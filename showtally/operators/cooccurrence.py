@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 
 LARGE_BASKET = 1000
 
+_ADDITIONS_AT_ONCE = 2_000_000
 _TERM_SCHEMA = "band int, cells binary, counts binary, basket binary"
 _PARTNER_SCHEMA = "number bigint, row_num int, partner_number bigint, shared bigint"
 
@@ -55,10 +56,11 @@ def top_partners(
 
     task_size, cores = SHARD_ROWS.of(spark), spark.sparkContext.defaultParallelism
     width = max(item_count, 1)
-    height = max(1, min(task_size // width, math.ceil(width / cores)))
-    matrix = _Matrix(width, height, large_basket, k)
     shards = max(cores, math.ceil((member_count or 0) / task_size))
+    # More shards send more terms, so the bands get thinner until each is a single row.
+    height = max(1, min(task_size // width, math.ceil(width / shards)))
     bands = math.ceil(width / height)
+    matrix = _Matrix(width, height, large_basket, k)
 
     def add_up_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from matrix.terms(batches)
@@ -112,17 +114,17 @@ class _Matrix:
         ordinary = ordinary[np.argsort(items[ordinary], kind="stable")]
         bands, firsts = np.unique(items[ordinary] // self.height, return_index=True)
         for band, members in zip(bands, np.split(ordinary, firsts[1:])):
-            holders = baskets[members]
-            counts = self._count(items[members] % self.height, starts[holders], sizes[holders], items)
+            rows, holders = items[members] % self.height, baskets[members]
+            counts = self._count(rows, starts[holders], sizes[holders], items)
             cells = np.flatnonzero(counts != 0)
             yield _term(band, cells=cells, counts=counts[cells])
 
     def _count(
         self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
-        """Add ``items[start : start + size]`` to each given row of a band, a bounded run at a time."""
+        """Add ``items[start : start + size]`` to each given row of a band, in bounded runs."""
         counts = np.zeros(self.height * self.width, np.int32)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // counts.size)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _ADDITIONS_AT_ONCE)) + 1
         for row, start, size in zip(*(np.split(array, cuts) for array in (rows, starts, sizes))):
             positions = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
             np.add.at(counts, np.repeat(row * self.width, size) + items[positions], np.int32(1))
@@ -147,7 +149,8 @@ class _Matrix:
         for row_num in range(1, self.k + 1):
             # Items are numbered in order, and ``argmax`` takes the first of equal cells.
             partners = counts[: rows.size].argmax(axis=1)
-            found.append([top + rows, np.full(rows.size, row_num), partners, counts[rows, partners]])
+            places = np.full(rows.size, row_num)
+            found.append([top + rows, places, partners, counts[rows, partners]])
             counts[rows, partners] = 0
         columns = np.concatenate(found, axis=1)
         number, row_num, partner, shared = columns[:, columns[3] > 0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,14 @@ def filter_day(df: DataFrame, column: str, day: date) -> DataFrame:
     return df.where(F.col(column).cast("date") == day)
 
 
+def filter_listed(df: DataFrame, column: str, values: Iterable[date | int]) -> DataFrame:
+    """Rows that have one of ``values``.
+
+    The values are passed as text, because PySpark cannot hand over a date like 0001-01-01.
+    """
+    return df.where(F.col(column).isin([str(value) for value in values]))
+
+
 def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with a value in all of ``columns``. Unlike ``dropna``, this is pushed to the scan."""
     for column in columns:

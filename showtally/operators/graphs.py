@@ -115,7 +115,8 @@ def _power_iteration(links: DataFrame, damping: float, tolerance: float) -> Data
             F.sum(F.col("score") * F.col("dead_end").cast("int")),
             F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
-    return scores.select(F.col("target").alias("node"), (F.col("score") / (total or 1)).alias("score"))
+    normalized = F.col("score") / (total or 1)
+    return scores.select(F.col("target").alias("node"), normalized.alias("score"))
 
 
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -132,4 +133,5 @@ def _count_chains(walks: DataFrame) -> int:
 
 
 def _highest_levels(known: DataFrame, reached: DataFrame) -> DataFrame:
-    return materialize(known.unionByName(reached).groupBy("node").agg(F.max("level").alias("level")))
+    highest = known.unionByName(reached).groupBy("node").agg(F.max("level").alias("level"))
+    return materialize(highest)

@@ -28,6 +28,9 @@ EMBEDDING = "embedding"
 
 _SCORES_AT_ONCE = 1_000_000
 
+# Ranges of queries, each with its scores against all entries.
+ScoreSlabs = Iterator[tuple[slice, np.ndarray]]
+
 
 def is_usable(dimensions: int) -> Column:
     """Whether the embedding has exactly ``dimensions`` finite numbers, not all of them zero."""
@@ -54,6 +57,11 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def side_by_side(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The columns of two tables of equal length."""
+    return pa.table(left.columns + right.columns, names=left.column_names + right.column_names)
+
+
 def slabs(rows: int, columns: int) -> Iterator[slice]:
     """Ranges of rows for which a score matrix with that many columns stays small."""
     height = max(1, _SCORES_AT_ONCE // max(columns, 1))
@@ -75,16 +83,16 @@ def take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, values
 
 
-def _cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:
+def _cosines(queries: pa.ChunkedArray, entries: pa.ChunkedArray) -> ScoreSlabs:
     asked, stored = unit_rows(queries), unit_rows(entries)
     return ((slab, asked[slab] @ stored.T) for slab in slabs(len(asked), len(stored)))
 
 
 class Similarity(NamedTuple):
-    """The column that both sides are compared on, and its score matrix in ranges of queries."""
+    """The column that both sides are compared on, and how to score queries against entries."""
 
     column: str
-    scores: Callable[[pa.ChunkedArray, pa.ChunkedArray], Iterator[tuple[slice, np.ndarray]]]
+    scores: Callable[[pa.ChunkedArray, pa.ChunkedArray], ScoreSlabs]
 
 
 COSINE = Similarity(EMBEDDING, _cosines)
@@ -162,10 +170,7 @@ def _best_hits(queries: pa.Table, entries: pa.Table, k: int, similarity: Similar
     left = queries.drop_columns(compared).take(np.arange(queries.num_rows).repeat(per_query))
     right = entries.drop_columns(compared).take(chosen.ravel())
     # Adding zero turns a negative zero into a plain one.
-    return pa.table(
-        [*left.columns, *right.columns, millionths.ravel() / 1e6 + 0.0],
-        names=[*left.column_names, *right.column_names, "score"],
-    )
+    return side_by_side(left, right).append_column("score", [millionths.ravel() / 1e6 + 0.0])
 
 
 def _hit_schema(queries: DataFrame, entries: DataFrame, used_up: list[str]) -> StructType:

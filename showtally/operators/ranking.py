@@ -86,7 +86,7 @@ def first_per_group(
 
 
 def ordered_preview(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows with their ``row_num``. Each task keeps ``n`` rows; nothing is sorted."""
+    """The first ``n`` rows with their ``row_num``. Each task keeps ``n`` and sorts no others."""
     first = df.orderBy(*order).limit(require_positive(n, "n"))
     return first.withColumn("row_num", F.row_number().over(Window.orderBy(*order)))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import days_since
+from showtally.maintenance.merges import ActivityTable
 from showtally.operators.aggregates import last_activity
 from showtally.operators.filters import filter_flag, filter_stale_or_never
 from showtally.operators.joins import enrich_left
@@ -62,21 +63,31 @@ def churned_subscribers(
 
 
 def publish(
-    tables: ViewingTables, target: str, run_date: date | str, days: int = INACTIVE_DAYS
+    tables: ViewingTables,
+    target: str,
+    run_date: date | str,
+    days: int = INACTIVE_DAYS,
+    activity: str | None = None,
 ) -> DataFrame:
     """Replace one day of the churn list, and return it as stored.
 
     An empty list is unusual but possible, so it is published with a warning. The partition is
-    compacted and then counted again, and the job fails if rows went missing on the way.
+    compacted and then counted again, and the job fails if rows went missing on the way. Given the
+    path of an ``ActivityTable``, the job reads that instead of the whole history of sessions.
     """
     day = parse_date(run_date, "run_date")
     require_positive(days, "days")
     table = open_table(tables.spark, target, PARTITION)
 
-    churned = materialize(churned_subscribers(tables.profiles(), tables.sessions(), [day], days))
+    if activity:
+        last_days = ActivityTable(tables.spark, activity).read_loaded()
+        sessions = last_days.withColumnRenamed("last_watch_date", "session_start_date")
+    else:
+        sessions = tables.sessions()
+    churned = materialize(churned_subscribers(tables.profiles(), sessions, [day], days))
     row_count = table.replace_partition(churned, day)
     if not row_count:
         log.warning("no churned subscribers on %s", day)
     compact_partitions(table, [day])
-    reconcile_write(table, day, row_count)
+    reconcile_write(table, {day: row_count})
     return table.partitions([day])

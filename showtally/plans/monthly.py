@@ -13,6 +13,7 @@ from showtally.operators.aggregates import watch_time_totals
 from showtally.operators.filters import (
     drop_null_keys,
     filter_flag,
+    filter_listed,
     filter_period,
     filter_plan,
     filter_valid_measure,
@@ -154,7 +155,7 @@ def backfill(tables: ViewingTables, target: str, plan: str = PLAN, top_n: int =
     report = checks.run_checks(top, gate(top_n), by=[PARTITION])
     verdicts = report.groupBy(PARTITION).agg(F.every(F.col("status") != checks.FAIL))
     passed = [month for month, passes in verdicts.collect() if passes]
-    table.overwrite_partitions(top.where(F.col(PARTITION).isin(passed)), DRIFT, LAYOUT)
+    table.overwrite_partitions(filter_listed(top, PARTITION, passed), DRIFT, LAYOUT)
 
     # A month without a single candidate is missing from the report, but has failed all the same.
     months = {row[0] for row in counted_sessions(sessions).select(PARTITION).distinct().collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -21,13 +22,14 @@ def stamp_snapshot(df: DataFrame, *columns: Column | str, run_ts: datetime | Non
     return df.select(*columns, stamp.alias("run_ts"))
 
 
-def reconcile_write(table: PartitionedTable, value: date, expected_rows: int) -> None:
-    """Read a partition back and fail unless it has the expected number of rows."""
-    written = table.partitions([value]).count()
-    if written != expected_rows:
-        raise QualityError(
-            f"{table.location} has {written} rows for {value}, but {expected_rows} were computed"
-        )
+def reconcile_write(table: PartitionedTable, expected_rows: Mapping[date, int]) -> None:
+    """Read partitions back and fail unless each has its expected number of rows."""
+    written = dict(table.partitions(list(expected_rows)).groupBy(table.column).count().collect())
+    for value, expected in expected_rows.items():
+        if (found := written.get(value, 0)) != expected:
+            raise QualityError(
+                f"{table.location} has {found} rows for {value}, but {expected} were computed"
+            )
 
 
 @dataclass(frozen=True)

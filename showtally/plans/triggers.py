@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from showtally.functions import dates
 from showtally.operators.aggregates import latest_per_key, union_all
 from showtally.plans import churn, daily, monthly, weekly
+from showtally.plans.publishing import reconcile_write
 from showtally.sinks.drift import Drift
 from showtally.sinks.partitioned import Layout, PartitionedTable, open_table
 from showtally.sources.tables import ViewingTables, empty_table
@@ -52,7 +53,8 @@ def resolve_periods(triggers: DataFrame) -> DataFrame:
         .when(typed.isNull(), from_trigger)
     )
     resolved = triggers.withColumn("run_day", dates.strict_date(typed)).withColumn("period", period)
-    return resolved.select("*", F.col("period").isNotNull().alias("valid"), "period.*").drop("period")
+    valid = F.col("period").isNotNull().alias("valid")
+    return resolved.select(*triggers.columns, "run_day", valid, "period.*")
 
 
 @dataclass(frozen=True)
@@ -174,8 +176,10 @@ def run_triggers(
     rejected = waiting.where(~F.col("valid")).withColumns(
         {"status": F.lit(REJECTED), "rows_written": F.lit(0).cast("bigint")}
     )
-    lines = union_all([_log_lines(rejected), *(run.result() for run in runs if not run.exception())])
-    log_table.overwrite_partitions(lines.withColumn(log_table.column, F.lit(time.time_ns() // 1000)))
+    finished = [run.result() for run in runs if not run.exception()]
+    lines = union_all([_log_lines(rejected), *finished])
+    now = F.lit(time.time_ns() // 1000)
+    log_table.overwrite_partitions(lines.withColumn(log_table.column, now))
     for run in runs:
         run.result()
     outcomes = log_table.read().join(triggers, "run_id", "left_semi")
@@ -240,8 +244,12 @@ def _publish(
     for run in winners:
         if not run.rows_written:
             table.replace_partition(rows.limit(0), run.period_start, job.drift)
+    if winners:
+        reconcile_write(table, {run.period_start: run.rows_written for run in winners})
 
 
 def _log_lines(outcomes: DataFrame) -> DataFrame:
     partition_date = F.col("period_start").alias("partition_date")
-    return outcomes.select("run_id", "job", partition_date, "status", "rows_written", "triggered_at")
+    return outcomes.select(
+        "run_id", "job", partition_date, "status", "rows_written", "triggered_at"
+    )

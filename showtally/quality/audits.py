@@ -103,7 +103,8 @@ def orphan_keys(sessions: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
             )
         )
         unknown = used.join(dimension.select(key).distinct(), key, "left_anti")
-        return unknown.select(F.lit(key).alias("column_name"), "*").withColumnRenamed(key, "key_value")
+        labelled = unknown.select(F.lit(key).alias("column_name"), "*")
+        return labelled.withColumnRenamed(key, "key_value")
 
     found = materialize(union_all(orphans(key, table) for key, table in dimensions.items()))
     for column, count in found.groupBy("column_name").count().collect():

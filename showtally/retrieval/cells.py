@@ -17,19 +17,21 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from showtally.operators.neighbours import (
     EMBEDDING,
     as_matrix,
     is_usable,
     nearest_within,
+    side_by_side,
     slabs,
     unit_rows,
 )
 from showtally.operators.tasks import ship_with_tasks
 from showtally.retrieval.search import DIMENSIONS, HITS
 from showtally.settings import BROADCAST_VECTORS
-from showtally.sinks.whole import replace_table
+from showtally.sources.folders import Folder
 from showtally.sources.tables import scan_table
 from showtally.workspace import materialize
 
@@ -44,60 +46,45 @@ _CELL_SCHEMA = "cell int, folder int, size bigint, centre array<double>"
 
 
 class CellIndex:
-    """A stored vector index that any number of search batches can reuse."""
+    """A stored vector index that any number of search batches can reuse.
+
+    Every build adds a version, which takes over only once it is stored in full.
+    """
 
     def __init__(self, spark: SparkSession, path: str, dimensions: int = DIMENSIONS) -> None:
         self.spark = spark
         self.dimensions = dimensions
-        self._entries_path, self._cells_path = f"{path}/entries", f"{path}/cells"
+        self._folder = Folder(spark, path)
 
     def build(self, chunks: DataFrame, seed: int = 0) -> CellIndex:
         """Store all usable vectors in cell order, with the size and the mean of each cell.
 
-        Cells are placed by k-means on a sample. There are about as many as the square root of the
-        number of chunks, and never more than ``MAX_CELLS``. Large cells get a folder each, so that a
-        search reads only those that it visits; small ones share folders.
+        The number of cells is the square root of the number of chunks, up to ``MAX_CELLS``. Large
+        cells get a folder each, so that a search reads only those that it visits.
         """
-        usable = chunks.where(is_usable(self.dimensions)).select("chunk_id", EMBEDDING)
-        vectors = usable.withColumn("vector", array_to_vector(EMBEDDING))
+        usable = chunks.where(is_usable(self.dimensions)).select(
+            "chunk_id", F.col(EMBEDDING).cast("array<float>")
+        )
         count = usable.count()
         cell_count = min(math.isqrt(count), MAX_CELLS)
-        unit = Normalizer(inputCol="vector", outputCol="features")
-        if cell_count < 2:
-            placed = vectors.withColumn("cell", F.lit(0))
-        else:
-            share = min(1.0, _TRAINING_VECTORS_PER_CELL * cell_count / count)
-            means = KMeans(k=cell_count, initMode="random", maxIter=5, seed=seed, predictionCol="cell")
-            model = means.fit(unit.transform(vectors.sample(share, seed)))
-            placed = model.transform(unit.transform(vectors))
-
-        entries = placed.select("chunk_id", F.col(EMBEDDING).cast("array<float>"), "cell")
         folder_count = max(1, min(cell_count, count // _ENTRIES_PER_FOLDER))
-        filed = entries.withColumn("folder", F.col("cell") % folder_count).hint("rebalance", "cell")
-        writer = filed.sortWithinPartitions("folder", "cell").write.partitionBy("folder")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._entries_path)
-        cells = (
-            unit.transform(self._entries().withColumn("vector", array_to_vector(EMBEDDING)))
-            .groupBy("cell", "folder")
-            .agg(
-                F.count("*").alias("size"),
-                vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
-            )
+        entries = (
+            _with_cell(usable, count, cell_count, seed)
+            .withColumn("folder", F.col("cell") % folder_count)
+            .hint("rebalance", "cell")
+            .sortWithinPartitions("folder", "cell")
         )
-        replace_table(cells, self._cells_path)
+        centre = vector_to_array(Summarizer.mean(F.col("features")))
+        with self._folder.new_version("index") as path:
+            entries.write.partitionBy("folder").parquet(f"{path}/entries")
+            cells = _with_features(self._entries(path)).groupBy("cell", "folder")
+            summary = cells.agg(F.count("*").alias("size"), centre.alias("centre"))
+            summary.write.parquet(f"{path}/cells")
         return self
 
     def probes(self, searches: DataFrame, k: int = HITS, max_probes: int = MAX_CELLS) -> DataFrame:
-        """Each usable search, once per ``cell`` that it visits, with that cell's ``size``."""
-        cells = self._cells().toArrow()
-        shared = self.spark.sparkContext.broadcast(cells)
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _visits(batch, shared.value, k, max_probes)
-
-        asked = searches.where(is_usable(self.dimensions)).select("query_id", EMBEDDING)
-        return asked.mapInArrow(choose, asked.schema.toNullable().add("cell", "integer").add("size", "long"))
+        """Each usable search once per cell that it visits, with that cell's folder and size."""
+        return self._probes(self._folder.current_version("index"), searches, k, max_probes)
 
     def search(self, searches: DataFrame, k: int = HITS, max_probes: int = MAX_CELLS) -> DataFrame:
         """``k`` near-best chunks per search, with their true scores.
@@ -105,22 +92,17 @@ class CellIndex:
         A lower ``max_probes`` trades recall for time. A cell with many entries or many visitors
         is cut into blocks, so that a hot topic is spread over several tasks.
         """
-        block_size = BROADCAST_VECTORS.of(self.spark)
-        probes = materialize(self.probes(searches, k, max_probes))
-        visited = materialize(
-            probes.groupBy("cell")
-            .count()
-            .join(self._cells(), "cell")
-            .select(
-                "cell",
-                "folder",
-                F.ceil(F.col("count") / block_size).alias("query_blocks"),
-                F.ceil(F.col("size") / block_size).alias("entry_blocks"),
+        path, block_size = self._folder.current_version("index"), BROADCAST_VECTORS.of(self.spark)
+        probes = materialize(self._probes(path, searches, k, max_probes))
+        folders = [row.folder for row in probes.select("folder").distinct().collect()]
+        entries = self._entries(path).where(F.col("folder").isin(folders))
+        # One row per cell, so at most ``MAX_CELLS``.
+        blocks = F.broadcast(
+            probes.groupBy("cell").agg(
+                F.ceil(F.count("*") / block_size).alias("query_blocks"),
+                F.ceil(F.max("size") / block_size).alias("entry_blocks"),
             )
         )
-        folders = sorted({row.folder for row in visited.collect()})
-        entries = self._entries().where(F.col("folder").isin(folders))
-        blocks = F.broadcast(visited.drop("folder"))
         hits = nearest_within(
             probes.join(blocks, "cell").select("query_id", EMBEDDING, *blocks.columns),
             entries.join(blocks, "cell").select("chunk_id", EMBEDDING, *blocks.columns),
@@ -129,15 +111,39 @@ class CellIndex:
         )
         return hits.select("query_id", "hit_rank", "chunk_id", "score")
 
-    def _entries(self) -> DataFrame:
-        return scan_table(self.spark, self._entries_path, _ENTRY_SCHEMA)
+    def _entries(self, path: str) -> DataFrame:
+        return scan_table(self.spark, f"{path}/entries", _ENTRY_SCHEMA)
+
+    def _probes(self, path: str, searches: DataFrame, k: int, max_probes: int) -> DataFrame:
+        cells = scan_table(self.spark, f"{path}/cells", _CELL_SCHEMA)
+        shared = self.spark.sparkContext.broadcast(cells.toArrow())
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _visits(pa.table(batch), shared.value, k, max_probes)
+
+        asked = searches.where(is_usable(self.dimensions)).select("query_id", EMBEDDING)
+        fields = asked.schema.fields + cells.drop("centre").schema.fields
+        return asked.mapInArrow(choose, StructType(fields).toNullable())
+
+
+def _with_features(entries: DataFrame) -> DataFrame:
+    vectors = entries.withColumn("vector", array_to_vector(EMBEDDING))
+    return Normalizer(inputCol="vector", outputCol="features").transform(vectors)
+
 
-    def _cells(self) -> DataFrame:
-        return scan_table(self.spark, self._cells_path, _CELL_SCHEMA)
+def _with_cell(entries: DataFrame, count: int, cell_count: int, seed: int) -> DataFrame:
+    """Place the cells by k-means on a sample, and put every entry in the nearest."""
+    if cell_count < 2:
+        return entries.withColumn("cell", F.lit(0))
+    sample = entries.sample(min(1.0, _TRAINING_VECTORS_PER_CELL * cell_count / count), seed)
+    means = KMeans(k=cell_count, initMode="random", maxIter=5, seed=seed, predictionCol="cell")
+    placed = means.fit(_with_features(sample)).transform(_with_features(entries))
+    return placed.select(*entries.columns, "cell")
 
 
 def _visits(
-    searches: pa.RecordBatch, cells: pa.Table, k: int, max_probes: int
+    searches: pa.Table, cells: pa.Table, k: int, max_probes: int
 ) -> Iterator[pa.RecordBatch]:
     """Pair searches with the cells that they should visit.
 
@@ -159,7 +165,5 @@ def _visits(
         bar = np.where(needed, means, np.inf).min(axis=1, keepdims=True)
         promising = (means + headroom[order] >= bar) & (np.arange(len(centres)) < max_probes)
         rows, places = np.nonzero(needed | promising)
-        chosen = order[rows, places]
-        visits = searches.take(rows + slab.start)
-        visits = visits.append_column("cell", pa.array(cells["cell"].to_numpy()[chosen]))
-        yield visits.append_column("size", pa.array(sizes[chosen]))
+        visited = cells.drop_columns("centre").take(order[rows, places])
+        yield from side_by_side(searches.take(rows + slab.start), visited).to_batches()

@@ -23,7 +23,7 @@ class Chunking:
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.size:
-            raise ValueError(f"overlap must be at least 0 and below {self.size}, not {self.overlap}")
+            raise ValueError(f"overlap must be from 0 to {self.size - 1}, not {self.overlap}")
 
     @property
     def step(self) -> int:

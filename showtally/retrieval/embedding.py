@@ -53,8 +53,8 @@ class HashingEmbedder:
         def embed(texts: pa.Array) -> pa.Array:
             counts = hashed_counts(texts, dimensions)
             vectors = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
-            totals = counts.sum(axis=1, dtype=np.int32)
-            return pa.StructArray.from_arrays([totals, as_lists(vectors)], ["token_count", "embedding"])
+            fields = [counts.sum(axis=1, dtype=np.int32), as_lists(vectors)]
+            return pa.StructArray.from_arrays(fields, ["token_count", "embedding"])
 
         return embed(text)
 
@@ -120,7 +120,8 @@ class _Encoder:
     def _windows(self, text: str) -> list[list[int]]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         encoding.truncate(self._window)
-        return [self._tokenizer.post_process(part).ids for part in (encoding, *encoding.overflowing)]
+        parts = (encoding, *encoding.overflowing)
+        return [self._tokenizer.post_process(part).ids for part in parts]
 
     def _token_sums(self, windows: tuple[list[int], ...]) -> np.ndarray:
         ids = np.zeros((len(windows), max(1, *map(len, windows))), np.int64)

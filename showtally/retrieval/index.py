@@ -12,15 +12,19 @@ from showtally.operators.aggregates import latest_per_key
 from showtally.operators.joins import look_up
 from showtally.operators.ranking import rank_position
 from showtally.operators.tasks import spread
+from showtally.retrieval.cells import CellIndex
 from showtally.retrieval.chunking import Chunking, chunk_id, file_entries
 from showtally.retrieval.embedding import Embedder, HashingEmbedder, embed_text
+from showtally.retrieval.search import assemble_context, nearest_chunks
+from showtally.settings import BROADCAST_VECTORS
 from showtally.sinks.upsert import UpsertTable, hash_buckets
 from showtally.sources.schemas import CHUNKS, SCHEMAS
-from showtally.workspace import materialize
+from showtally.workspace import materialize, run_folder
 
 ENTRY_COLUMNS = ("chunk_id", "filename", "chunk_index", "total_chunks", "document")
 SAVE_ORDER = ("saved_at", "save_id")
 
+_CELLS_PER_SEARCH = 16
 _FILE_BUCKET = hash_buckets(["filename"])
 
 # Entries whose id does not follow from their file name. Any update may replace one of them.
@@ -57,6 +61,25 @@ class KnowledgeIndex:
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
 
+    def answer(self, searches: DataFrame) -> DataFrame:
+        """The context for each ``query_id`` and ``query_text``, embedded as the chunks are.
+
+        A batch that is too large to broadcast is searched through cells, because scoring all its
+        pairs would grow with the square of the data. Its hits are near-best instead of exact.
+        """
+        if not self.embedder:
+            raise ValueError("an index without vectors can only be searched by text")
+        spark, chunks = searches.sparkSession, self.read()
+        embedded = embed_text(spread(searches), "query_text", self.embedder)
+        asked = materialize(embedded.select("query_id", "embedding"))
+        count, dimensions = asked.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+        if count <= BROADCAST_VECTORS.of(spark):
+            hits = nearest_chunks(chunks, asked, dimensions=dimensions or 0)
+        else:
+            cells = CellIndex(spark, run_folder(spark, "vector_index"), dimensions).build(chunks)
+            hits = cells.search(asked, max_probes=_CELLS_PER_SEARCH)
+        return assemble_context(chunks, asked, hits)
+
     def load(self, entries: DataFrame) -> None:
         """Take over the entries of another index. Their vectors are computed anew."""
         self._update(

@@ -120,5 +120,6 @@ def search_saved_files_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a vector index and find three near-best chunks for every search through it."""
-    stored = CellIndex(spark, run_folder(spark, "vector_index")).build(load(spark, data_dir, CHUNKS))
+    stored = CellIndex(spark, run_folder(spark, "vector_index"))
+    stored.build(load(spark, data_dir, CHUNKS))
     return stored.search(load(spark, data_dir, SEARCHES))

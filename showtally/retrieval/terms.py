@@ -7,13 +7,13 @@ distinct token be hashed or looked up once, instead of once per occurrence.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from showtally.operators.neighbours import slabs
+from showtally.operators.neighbours import ScoreSlabs, slabs
 from showtally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,48 +24,60 @@ _TOKEN_BYTES = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in r
 Texts = pa.Array | pa.ChunkedArray
 
 
-def tokenize(texts: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Every token as the number of its text and its place in the vocabulary, and the vocabulary."""
+class Occurrences(NamedTuple):
+    """Tokens as two parallel arrays: the number of the text, and the place in the vocabulary."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    vocabulary: pa.Array
+
+
+def tokenize(texts: Texts) -> Occurrences:
+    """Every token of every text, repeats included."""
     raw = texts.cast(pa.large_binary()).to_pylist()
-    cleaned = pa.array([(text or b"").translate(_TOKEN_BYTES).strip() or None for text in raw], "large_utf8")
-    token_lists = pc.ascii_split_whitespace(cleaned)
+    cleaned = [(text or b"").translate(_TOKEN_BYTES).strip() or None for text in raw]
+    token_lists = pc.ascii_split_whitespace(pa.array(cleaned, pa.large_string()))
     encoded = token_lists.flatten().dictionary_encode()
-    return token_lists.value_parent_indices().to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
+    owners = token_lists.value_parent_indices()
+    return Occurrences(owners.to_numpy(), encoded.indices.to_numpy(), encoded.dictionary)
+
+
+def postings(texts: Texts) -> tuple[Occurrences, np.ndarray]:
+    """Each text's distinct tokens, sorted by term, and their counts scaled to length one."""
+    found = tokenize(texts)
+    pairs = found.terms.astype(np.int64) * len(texts) + found.texts
+    distinct, counts = np.unique(pairs, return_counts=True)
+    terms, owners = np.divmod(distinct, len(texts))
+    lengths = np.sqrt(np.bincount(owners, counts.astype(np.float64) ** 2))
+    return Occurrences(owners, terms, found.vocabulary), counts / lengths[owners]
 
 
 def hashed_counts(texts: Texts, buckets: int) -> np.ndarray:
     """Per text, its tokens counted by the first 32 bits of their MD5 digest, modulo ``buckets``."""
-    rows, terms, vocabulary = tokenize(texts)
+    found = tokenize(texts)
     digests = b"".join(
         hashlib.md5(term, usedforsecurity=False).digest()[:4]
-        for term in vocabulary.cast(pa.large_binary()).to_pylist()
+        for term in found.vocabulary.cast(pa.large_binary()).to_pylist()
     )
     bucket_of = np.frombuffer(digests, ">u4") % buckets
-    cells = np.bincount(rows * buckets + bucket_of[terms], minlength=len(texts) * buckets)
-    return cells.reshape(len(texts), buckets)
+    cells = found.texts * buckets + bucket_of[found.terms]
+    return np.bincount(cells, minlength=len(texts) * buckets).reshape(len(texts), buckets)
 
 
-def text_cosines(queries: Texts, documents: Texts) -> Iterator[tuple[slice, np.ndarray]]:
-    """The cosine similarity of the token counts, for one range of queries after the other."""
-    stored_terms, stored_rows, stored_weights, vocabulary = postings(documents)
-    starts = np.searchsorted(stored_terms, np.arange(len(vocabulary) + 2))
-    asked_terms, asked_rows, asked_weights, asked_vocabulary = postings(queries)
+def text_cosines(queries: Texts, documents: Texts) -> ScoreSlabs:
+    """The cosine similarity of the token counts, through an inverted index of the documents."""
+    stored, stored_weights = postings(documents)
+    asked, asked_weights = postings(queries)
     # A token that no document has points to the empty postings behind the last real ones.
-    terms = pc.index_in(asked_vocabulary, vocabulary).fill_null(len(vocabulary)).to_numpy()[asked_terms]
+    unknown = len(stored.vocabulary)
+    starts = np.searchsorted(stored.terms, np.arange(unknown + 2))
+    places = pc.index_in(asked.vocabulary, stored.vocabulary).fill_null(unknown).to_numpy()
+    terms = places[asked.terms]
 
     for slab in slabs(len(queries), len(documents)):
         scores = np.zeros((slab.stop - slab.start, len(documents)))
-        inside = (asked_rows >= slab.start) & (asked_rows < slab.stop)
-        for row, term, weight in zip(asked_rows[inside], terms[inside], asked_weights[inside]):
+        inside = (asked.texts >= slab.start) & (asked.texts < slab.stop)
+        for query, term, weight in zip(asked.texts[inside], terms[inside], asked_weights[inside]):
             having = slice(starts[term], starts[term + 1])
-            scores[row - slab.start, stored_rows[having]] += weight * stored_weights[having]
+            scores[query - slab.start, stored.texts[having]] += weight * stored_weights[having]
         yield slab, scores
-
-
-def postings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Term, text and count, sorted by term, with each text's counts scaled to length one."""
-    rows, terms, vocabulary = tokenize(texts)
-    pairs, counts = np.unique(terms.astype(np.int64) * len(texts) + rows, return_counts=True)
-    terms, rows = np.divmod(pairs, len(texts))
-    lengths = np.sqrt(np.bincount(rows, counts.astype(np.float64) ** 2))
-    return terms, rows, counts / lengths[rows], vocabulary

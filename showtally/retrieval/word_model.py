@@ -29,16 +29,19 @@ VOCABULARY_SIZE = 30_000
 _FLOAT, _INT64 = 1, 7
 
 
-def distil_word_model(chunks: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> SentenceModel:
+def distil_word_model(
+    chunks: DataFrame, folder: str, dimensions: int = DIMENSIONS
+) -> SentenceModel:
     """Learn vectors for the commonest words of an index, and save them as a model in ``folder``."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, rows, _, vocabulary = postings(batch["document"])
-            uses = np.bincount(terms)
-            columns = as_matrix(batch[EMBEDDING]).T
-            sums = np.stack([np.bincount(terms, column[rows]) for column in columns], 1, dtype=float)
-            yield pa.record_batch({"word": vocabulary.cast("utf8"), "uses": uses, "sum": as_lists(sums)})
+            found, _ = postings(batch["document"])
+            sums = np.zeros((len(found.vocabulary), dimensions))
+            for dimension, values in enumerate(as_matrix(batch[EMBEDDING]).T):
+                sums[:, dimension] = np.bincount(found.terms, values[found.texts])
+            words, uses = found.vocabulary.cast("utf8"), np.bincount(found.terms)
+            yield pa.record_batch({"word": words, "uses": uses, "sum": as_lists(sums)})
 
     usable = spread(chunks.where(is_usable(dimensions)).select("document", EMBEDDING))
     total = vector_to_array(Summarizer.sum(array_to_vector("sum")))
@@ -49,7 +52,8 @@ def distil_word_model(chunks: DataFrame, folder: str, dimensions: int = DIMENSIO
         .orderBy(F.desc("uses"), "word")
         .take(VOCABULARY_SIZE)
     )
-    vectors = np.array([np.divide(row.total, row.uses) for row in commonest]).reshape(-1, dimensions)
+    means = [np.divide(row.total, row.uses) for row in commonest]
+    vectors = np.reshape(means, (-1, dimensions))
     # The commonest word is in every chunk, so its vector is what all topics have in common.
     words = [row.word for row in commonest]
     return save_word_model(chunks.sparkSession, folder, words, vectors - vectors[:1])

@@ -67,7 +67,7 @@ def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
                     spark.conf.set(key, value)
 
 
-def build_session(app_name: str = "showtally", extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SESSION_DEFAULTS``. Master and sizing are left to ``spark-submit``."""
     values = {**SESSION_DEFAULTS, **(extra or {})}
     return SparkSession.builder.appName(app_name).config(map=values).getOrCreate()

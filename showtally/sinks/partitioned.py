@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from showtally.operators.aggregates import union_all
+from showtally.operators.filters import filter_listed
 from showtally.settings import overridden
 from showtally.sinks.drift import Drift, conform_schema
 from showtally.sources.folders import Folder
@@ -56,7 +57,8 @@ class Layout:
 
     def arrange(self, rows: DataFrame, partition_column: str) -> DataFrame:
         """The rows as they are to be written."""
-        return self.divide(rows, partition_column).sortWithinPartitions(*self.order(partition_column))
+        divided = self.divide(rows, partition_column)
+        return divided.sortWithinPartitions(*self.order(partition_column))
 
 
 class PartitionedTable(ABC):
@@ -96,7 +98,7 @@ class PartitionedTable(ABC):
 
     def partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
         """The rows of the named partitions."""
-        return self.read().where(F.col(self.column).isin([str(value) for value in values]))
+        return filter_listed(self.read(), self.column, values)
 
     def stored_values(self) -> list[PartitionValue]:
         """The partitions that hold rows."""
@@ -123,7 +125,8 @@ class PartitionedTable(ABC):
     ) -> int:
         """Make ``rows`` the whole content of one partition, even if there are none.
 
-        Rows of any other partition are refused before anything is written. Returns their count.
+        Rows of any other partition are refused before anything is written. Returns the number of
+        rows that the partition now has.
         """
         belongs = F.col(self.column).eqNullSafe(str(value))
         row_count, strays = rows.agg(F.count("*"), F.count_if(~belongs)).first()
@@ -139,21 +142,23 @@ class PartitionedTable(ABC):
     def rewrite(self, layouts: Mapping[PartitionValue, Layout]) -> None:
         """Give each of the named partitions a new layout and leave its rows as they are.
 
+        The layouts may differ in their number of files, but not in what they cluster by.
+
         The partitions are their own only source, so a copy is kept until the new files are in
         place. If the job stops in between, :meth:`recover` finds the copy.
         """
         self.recover()
         folder = self._folder()
         rows = self.partitions(list(layouts))
+        order = max((layout.order(self.column) for layout in layouts.values()), key=len)
         with folder.scratch() as copy:
             rows.write.partitionBy(self.column).parquet(copy)
             folder.add_note("rewrite", {"copy": copy})
             copied = self.spark.read.schema(rows.schema).parquet(copy)
             divided = (
-                layout.divide(copied.where(F.col(self.column) == str(value)), self.column)
+                layout.divide(filter_listed(copied, self.column, [value]), self.column)
                 for value, layout in layouts.items()
             )
-            order = dict.fromkeys(key for layout in layouts.values() for key in layout.order(self.column))
             # Spark would otherwise hand all the partitions that get one file to the same task.
             with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
                 self._overwrite(union_all(divided).sortWithinPartitions(*order))
@@ -200,11 +205,26 @@ class _PathTable(PartitionedTable):
         self._folder().add_note("schema", schema.jsonValue())
 
     def read(self) -> DataFrame:
-        schema = self.schema()
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.location}")
+        schema = self._existing_schema()
         return self.spark.read.schema(schema).parquet(self.location).select(*schema.names)
 
+    def partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
+        """Lists only the folders of these partitions, however many others the table has."""
+        folder, schema = self._folder(), self._existing_schema()
+        names = [name for name in map(self._name_of, values) if folder.has(name)]
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*(f"{self.location}/{name}" for name in names)).select(*schema.names)
+
+    def _existing_schema(self) -> StructType:
+        if (schema := self.schema()) is None:
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return schema
+
+    def _name_of(self, value: PartitionValue) -> str:
+        if type(value) not in (date, int):
+            raise TypeError(f"a partition is named by a date or an integer, not by {value!r}")
+        return f"{self.column}={value}"
+
     def _add_columns(self, fields: list[StructField]) -> None:
         self._folder().add_note("schema", StructType(self.schema().fields + fields).jsonValue())
 
@@ -216,11 +236,9 @@ class _PathTable(PartitionedTable):
         writer.partitionBy(self.column).parquet(self.location)
 
     def _clear(self, value: PartitionValue) -> None:
-        if type(value) not in (date, int):
-            raise TypeError(f"a partition is named by a date or an integer, not by {value!r}")
-        partition = f"{self.column}={value}"
+        partition = self._name_of(value)
         if self._folder().has(partition):
-            no_rows = self.read().drop(self.column).limit(0)
+            no_rows = empty_table(self.spark, self.schema()).drop(self.column)
             no_rows.write.mode("overwrite").parquet(f"{self.location}/{partition}")
 
 

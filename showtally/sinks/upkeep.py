@@ -55,9 +55,11 @@ def key_overlaps(table: PartitionedTable, key: str) -> DataFrame:
 
 
 def compact_partitions(
-    table: PartitionedTable, values: Sequence[PartitionValue], file_bytes: int = FILE_BYTES
+    table: PartitionedTable,
+    values: Sequence[PartitionValue] | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> list[PartitionValue]:
-    """Rewrite the named partitions into files of about ``file_bytes``.
+    """Rewrite the named partitions, or all, into files of about ``file_bytes``.
 
     A partition that has no more files than its size calls for is left alone. Returns the
     partitions that were rewritten.

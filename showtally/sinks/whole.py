@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from showtally.sources.folders import Folder
 from showtally.sources.tables import check_location, is_path
 
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:
-    """Make ``rows`` the content of a path or catalog table, and return them as stored."""
+    """Make ``rows`` the content of a path or catalog table, and return them as stored.
+
+    Only an earlier version of the same table is replaced. A location that holds anything else is
+    refused, so that a mistyped target cannot wipe out other data.
+    """
     spark, writer = rows.sparkSession, rows.write.mode("overwrite").format("parquet")
-    if is_path(check_location(location)):
-        writer.save(location)
-        return spark.read.schema(rows.schema).parquet(location)
-    writer.saveAsTable(location)
-    return spark.table(location)
+    occupied = FileExistsError(f"{location} holds something other than this table")
+    if not is_path(check_location(location)):
+        if spark.catalog.tableExists(location) and spark.table(location).columns != rows.columns:
+            raise occupied
+        writer.saveAsTable(location)
+        return spark.table(location)
+
+    if names := Folder(spark, location).names():
+        only_data = all(name.startswith("part-") and name.endswith(".parquet") for name in names)
+        if not only_data or spark.read.parquet(location).columns != rows.columns:
+            raise occupied
+    writer.save(location)
+    return spark.read.schema(rows.schema).parquet(location)

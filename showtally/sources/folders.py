@@ -4,34 +4,36 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet."""
+    """A folder that need not exist yet.
+
+    It can carry notes: small JSON files, numbered per topic, in subfolders that Spark does not
+    read. A note appears whole or not at all, so jobs use one to mark a step as finished.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _at(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         """The folder's address with its file system spelled out, for use inside tasks."""
-        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The entries that Spark would read, which leaves out those starting with ``_`` or ``.``."""
+        """The entries that Spark would read: those that do not start with ``_`` or ``.``."""
         if not self.has(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
@@ -39,33 +41,37 @@ class Folder:
 
     def add_file(self, name: str, content: bytes) -> None:
         """Write a file that must not exist yet."""
-        stream = self._files.create(self._at(name), False)
-        try:
+        with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def note(self, topic: str) -> dict | None:
         """The latest note on ``topic``, if there is one."""
         count = self._note_count(topic)
         if not count:
             return None
-        stream = self._files.open(self._at(f"_{topic}/{count}.json"))
-        try:
+        with closing(self._files.open(self._at(f"_{topic}/{count}.json"))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def add_note(self, topic: str, content: dict) -> None:
-        """Record a small JSON note. It is renamed into place, so it appears whole or not at all."""
+        """Record a note by writing a draft and renaming it into place."""
         draft = f"_{topic}/{uuid.uuid4().hex}.draft"
         self.add_file(draft, json.dumps(content).encode())
         final = f"_{topic}/{self._note_count(topic) + 1}.json"
         if not self._files.rename(self._at(draft), self._at(final)):
             raise OSError(f"could not record {topic} in {self.path}; is another job writing there?")
 
-    def _note_count(self, topic: str) -> int:
-        return len(self._files.globStatus(self._at(f"_{topic}/*.json")) or ())
+    @contextmanager
+    def new_version(self, topic: str) -> Iterator[str]:
+        """A new subfolder that becomes the current version of ``topic`` if the block succeeds."""
+        name = f"{topic}-{uuid.uuid4().hex}"
+        yield f"{self.path}/{name}"
+        self.add_note(topic, {"folder": name})
+
+    def current_version(self, topic: str) -> str:
+        """The path of the last version of ``topic`` that was finished."""
+        if not (noted := self.note(topic)):
+            raise FileNotFoundError(f"{self.path} has no finished {topic}")
+        return f"{self.path}/{noted['folder']}"
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
@@ -73,3 +79,17 @@ class Folder:
         name = f"_scratch/{uuid.uuid4().hex}"
         yield f"{self.path}/{name}"
         self._files.delete(self._at(name), True)
+
+    def _at(self, name: str) -> JavaObject:
+        return self._to_path(f"{self.path}/{name}")
+
+    def _note_count(self, topic: str) -> int:
+        """Notes are numbered without gaps, so bisection finds the last without a long listing."""
+
+        def missing(number: int) -> bool:
+            return not self.has(f"_{topic}/{number}.json")
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1

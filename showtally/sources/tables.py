@@ -77,13 +77,20 @@ class ViewingTables:
         return cls(spark, *(f"{schema}.{name}" for name in (SESSIONS, PROFILES, CATALOG)))
 
     def sessions(self) -> DataFrame:
-        return scan_table(self.spark, self.sessions_location, SCHEMAS[SESSIONS])
+        return self._read(self.sessions_location, SESSIONS)
 
     def profiles(self) -> DataFrame:
-        return scan_table(self.spark, self.profiles_location, SCHEMAS[PROFILES])
+        return self._read(self.profiles_location, PROFILES)
 
     def catalog(self) -> DataFrame:
-        return scan_table(self.spark, self.catalog_location, SCHEMAS[CATALOG])
+        return self._read(self.catalog_location, CATALOG)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {SESSIONS: self.sessions(), PROFILES: self.profiles(), CATALOG: self.catalog()}
+
+    def _read(self, location: str, table: str) -> DataFrame:
+        """Spark reads a column that the files lack as nulls, which a report would then publish."""
+        rows = scan_table(self.spark, location, SCHEMAS[table])
+        if missing := sorted(set(rows.columns) - set(scan_table(self.spark, location).columns)):
+            raise ValueError(f"{location} lacks the columns {', '.join(missing)} of {table}")
+        return rows

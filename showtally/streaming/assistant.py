@@ -37,7 +37,7 @@ class IndexUpserts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def replace_changed_files(stored: DataFrame) -> DataFrame:
             version = F.struct(*SAVE_ORDER)
-            current = stored.where(F.col("chunk_id").isNull()).select("filename", version.alias("held"))
+            current = stored.where("chunk_id IS NULL").select("filename", version.alias("held"))
             newer = materialize(
                 latest_saves(batch)
                 .join(current, "filename", "left")
@@ -66,7 +66,8 @@ class BuildReviewPairs(StreamJob):
     """
 
     STEPS_SCHEMA = """
-        reply_id bigint, request_id bigint, fix_round int, replied_at timestamp_ntz, verdict string"""
+        reply_id bigint, request_id bigint, fix_round int, replied_at timestamp_ntz,
+        verdict string"""
     SCHEMA = """
         build_reply_id bigint, review_reply_id bigint, request_id bigint, fix_round int,
         verdict string"""
@@ -93,7 +94,8 @@ class BuildReviewPairs(StreamJob):
         requests = batch.select("request_id")
         pairs = self._pair(self._steps.read().join(requests, "request_id", "left_semi"))
         self._pairs.merge(
-            batch, lambda stored: stored.join(requests, "request_id", "left_anti").unionByName(pairs)
+            batch,
+            lambda stored: stored.join(requests, "request_id", "left_anti").unionByName(pairs),
         )
 
     def _pair(self, steps: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_weekly_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_premium_content_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep month-to-date premium watch time per active title current."""
     profiles, catalog = load(spark, data_dir, PROFILES), load(spark, data_dir, CATALOG)
-    job = viewing.PremiumContentTotals(spark, run_folder(spark, "premium_totals"), profiles, catalog)
+    folder = run_folder(spark, "premium_totals")
+    job = viewing.PremiumContentTotals(spark, folder, profiles, catalog)
     return _replay_into(job, data_dir, SESSIONS)
 
 

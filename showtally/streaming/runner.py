@@ -17,7 +17,7 @@ from showtally.sources.tables import scan_table
 
 _ROWS_PER_LANDED_FILE = 120_000
 
-# State on disk rather than on the heap, saved as a log of changes, unless the session says otherwise.
+# Unless the session says otherwise, state is kept off the heap and saved as a log of changes.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,7 +28,8 @@ _STATE_DEFAULTS = {
 
 def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def replay(
@@ -41,10 +42,13 @@ def replay(
     """
     table = scan_table(spark, path, schema)
     if len(table.inputFiles()) < batches:
-        if not Folder(spark, landing).has("_SUCCESS"):
+        folder = Folder(spark, landing)
+        if not folder.note("copy"):
             files = batches * max(1, table.count() // (batches * _ROWS_PER_LANDED_FILE))
-            table.repartitionByRange(files, arrival).write.mode("overwrite").parquet(landing)
-        path, table = landing, scan_table(spark, landing, schema)
+            with folder.new_version("copy") as copy:
+                table.repartitionByRange(files, arrival).write.parquet(copy)
+        path = folder.current_version("copy")
+        table = scan_table(spark, path, schema)
     return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
@@ -104,7 +108,7 @@ class StreamJob(ABC):
 
 
 def add_once(table: UpsertTable, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's amounts to stored totals. Its id is stored with them, so a replay is skipped."""
+    """Add a batch's amounts to stored totals. Its id is stored with them, to skip a replay."""
     if table.properties().get("batch_id") == batch_id:
         return
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]

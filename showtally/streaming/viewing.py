@@ -100,7 +100,8 @@ class PremiumContentTotals(StreamJob):
         self._totals = self._table("totals", self.SCHEMA, "unix_date(month_start_date)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly.counted_sessions(stream).select(*self.KEYS, "subscriber_id", "duration_minutes")
+        counted = monthly.counted_sessions(stream)
+        return counted.select(*self.KEYS, "subscriber_id", "duration_minutes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_viewer = watch_time_totals(batch, [*self.KEYS, "subscriber_id"])
@@ -124,7 +125,8 @@ class ChurnedSubscribers(StreamJob):
     """
 
     ACTIVITY_SCHEMA = "subscriber_id bigint, last_watch_date date, last_arrival date"
-    SCHEMA = "subscriber_id bigint, last_watch_date date, days_since_last_watch int, as_of_date date"
+    SCHEMA = """
+        subscriber_id bigint, last_watch_date date, days_since_last_watch int, as_of_date date"""
 
     def __init__(
         self, spark: SparkSession, folder: str, profiles: DataFrame, days: int = churn.INACTIVE_DAYS
@@ -184,7 +186,8 @@ class HourlyWatchTime(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = self._late
-        self.late_rows.overwrite_partitions(batch.where(late).withColumn("batch_id", F.lit(batch_id)))
+        set_aside = batch.where(late).withColumn("batch_id", F.lit(batch_id))
+        self.late_rows.overwrite_partitions(set_aside)
         amounts = batch.select(
             slot_start(F.col("session_start"), 60).alias("hour_start"),
             (~late).cast("bigint").alias("session_count"),

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import chdir
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,7 +35,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = settings.build_session("showtally tests", local)
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = settings.build_session("showtally tests", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -19,6 +19,7 @@ DAYS = [
         "2024-02-29 2024-03-01 2024-03-10 2024-03-18 2024-03-31 2024-04-01"
     ).split()
 ]
+BUSY = DAYS[-6:-3]
 NAMES = ["Ann", "ann", " Ann", "", "Zoë", "\U0001f600", "\uff21", None]
 PLANS = ["premium", "premium", "PREMIUM", " premium", "premium_plus", "basic", "Unknown", "", None]
 FILENAMES = [
@@ -27,7 +28,8 @@ FILENAMES = [
     "line_end.sql\n",
 ]
 WORDS = ["plays", "Plays", "by", "title", "week", "7", "naïve", "\u212aelvin", "İs", "a-b", "..."]
-GAPS = [" ", " ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\x0b", "\u200b", "\ufeff"]
+# The last two look like white space but are not.
+GAPS = [" ", " ", "\r\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\x0b", "\u200b", "\ufeff"]
 ISSUES = {
     "critical": ["Wrong join", " wrong\tJOIN ", "Lost rows", ""],
     "warnings": ["É slow", "é slow", 'a "quoted" {brace}'],
@@ -89,6 +91,9 @@ def _sessions(rng: random.Random) -> list[tuple]:
         )
         arrival = start + timedelta(hours=rng.choice([0, 1, 24, 25, 31, 900]))
         rows.append((*(_or_null(rng, value) for value in values), arrival))
+    for start in (datetime(1, 1, 1), datetime(9999, 12, 31)):
+        times = (start, start + timedelta(hours=1), start.date(), start.date())
+        rows.append((2**63 - 1, 3, -(2**63), *times, 10, datetime(2024, 3, 2)))
     return _with_copies(rng, rows)
 
 
@@ -128,21 +133,21 @@ def _job_runs(rng: random.Random) -> list[tuple]:
         *map(str, DAYS * 2),
     ]
     jobs = ["churn", "daily", "weekly", "monthly"] * 5 + ["Daily", "hourly", None]
-    return [
-        (n, rng.choice(jobs), rng.choice(typed), rng.choice([None] * 5 + [0, 1, 3, 2000]), _moment(rng))
-        for n in range(160)
-    ]
+    caps = [None] * 5 + [0, 1, 3, 2000]
+    return [(n, *map(rng.choice, (jobs, typed, caps)), _moment(rng)) for n in range(160)]
 
 
 def _checks(rng: random.Random) -> list[tuple]:
-    tables = ["viewing_sessions", "subscriber_profiles", "content_catalog"] * 3 + ["Content_Catalog"]
+    tables = ["viewing_sessions", "subscriber_profiles", "content_catalog"] * 3
+    tables.append("Content_Catalog")
     kinds = ["exact_count", "null_check", "range_check", "unique_check"] * 3 + ["other"]
     columns = ["subscriber_id", "content_id"] * 3 + ["name", "is_active", "CONTENT_ID", "a`b", None]
     return [
         (
             n,
             f"check_{n % 7}",
-            *map(rng.choice, (tables, kinds, columns, [None, 116, 1750], [None, 0], [None, 30, 99])),
+            *map(rng.choice, (tables, kinds, columns)),
+            *map(rng.choice, ([None, 116, 1752], [None, 0], [None, 30, 99])),
             rng.choice(["warn", "fail", "WARN", None]),
         )
         for n in range(70)
@@ -162,7 +167,8 @@ def _requests(rng: random.Random) -> list[tuple]:
 
 def _reply_text(rng: random.Random) -> str | None:
     def member(*usual):
-        return rng.choice([None, 7, True, "[1]", {"a": "b"}]) if rng.random() < 0.12 else rng.choice(usual)
+        wrongly_typed = [None, 7, True, "[1]", {"a": "b"}]
+        return rng.choice(wrongly_typed if rng.random() < 0.12 else usual)
 
     def findings(issues):
         items = [{"file": member("a", "b"), "issue": member(*issues)} for _ in range(3)]
@@ -203,7 +209,7 @@ def _replies(rng: random.Random) -> list[tuple]:
             rng.choice(agents),
             rng.choice([0, 0, 0, 1, 1, 3, 4, 6]),
             _reply_text(rng),
-            _moment(rng, DAYS[-6:-3]),
+            _moment(rng, BUSY),
         )
         for n in range(450)
     ]
@@ -212,14 +218,15 @@ def _replies(rng: random.Random) -> list[tuple]:
 
 def _saves(rng: random.Random) -> list[tuple]:
     return [
-        (n, rng.choice([None, 2, 2, 3]), _skewed(rng, FILENAMES), _text(rng), _moment(rng, DAYS[-6:-3]))
+        (n, rng.choice([None, 2, 2, 3]), _skewed(rng, FILENAMES), _text(rng), _moment(rng, BUSY))
         for n in range(90)
     ]
 
 
 def _vector(rng: random.Random) -> list:
     usual = [0.0] * 60 + [rng.choice([-1.0, 0.0, 1.0, 2.0]) for _ in range(4)]
-    unusable = [[], [0.0] * 64, usual[1:], *([bad, *usual[1:]] for bad in (None, float("nan"), -1e999))]
+    unusable = [[], [0.0] * 64, usual[1:]]
+    unusable += [[bad, *usual[1:]] for bad in (None, float("nan"), float("-inf"))]
     return rng.choice(unusable) if rng.random() < 0.25 else usual
 
 

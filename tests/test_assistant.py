@@ -51,7 +51,11 @@ def test_members_keep_their_json_types_and_the_last_of_a_name_counts(spark):
 
 
 def test_the_verdict_follows_the_findings_and_not_the_stated_status(spark):
-    texts = ['{"overall_status": "pass", "critical": [7]}', '{"warnings": [{}], "critical": "x"}', ""]
+    texts = [
+        '{"overall_status": "pass", "critical": [7]}',
+        '{"warnings": [{}], "critical": "x"}',
+        "",
+    ]
     verdicts = replies.review_verdicts(replies_of(spark, "qa", texts))
     found = tuples(verdicts, "reply_id", "verdict", "agrees")
     assert found == [(0, "fail", False), (1, "pass", False), (2, "error", True)]
@@ -84,7 +88,8 @@ class TestWorkflow:
             "Change old_job to monthly plays per content_type",
             " ",
         )
-        assert tuples(outcomes, "request_id", "spec_type", "job_name", "fix_rounds", "warning_count") == [
+        shown = ("request_id", "spec_type", "job_name", "fix_rounds", "warning_count")
+        assert tuples(outcomes, *shown) == [
             (0, "new", "weekly_genres_plans_minutes_0", 0, 0),
             (1, "new", "daily_titles_reach_1", 1, 1),
             (2, "existing", "old_job", 0, 0),
@@ -93,7 +98,8 @@ class TestWorkflow:
         assert set(tuples(outcomes, "build_status", "verdict")) == {("success", "pass")}
 
         files = dict(tuples(spark.read.parquet(str(tmp_path / "files")), "filename", "content"))
-        assert tuples(index.read(), "filename") == [(name,) for name in sorted([*files, "other.sql"])]
+        indexed = [name for (name,) in tuples(index.read(), "filename")]
+        assert indexed == sorted([*files, "other.sql"])
         session = spark.newSession()
         for name, table in ViewingTables.in_folder(session, datasets["odd"]).by_name().items():
             table.createTempView(name)
@@ -114,7 +120,8 @@ class TestWorkflow:
             name = task["spec"]["job_name"]
             if "faults" in task:
                 files = [{"filename": f"{name}.sql", "content": f"fixed {len(task['faults'])}"}]
-                return None if name == "broken" else json.dumps({"status": "success", "files": files})
+                built = json.dumps({"status": "success", "files": files})
+                return None if name == "broken" else built
             passes = name != "hopeless" and task["files"][0]["content"] == "fixed 1"
             return json.dumps({"critical": [] if passes else [{"issue": "wrong"}]})
 

@@ -49,7 +49,8 @@ def test_row_wise_checks_share_one_scan(spark):
 
 def test_a_gate_names_every_failure_and_logs_warnings(spark, caplog):
     suite = [checks.row_count(exact=1), checks.unique("n"), checks.not_null("n", checks.WARN)]
-    with pytest.raises(checks.QualityError, match="row_count observed 2; check n_unique observed 1"):
+    failures = "row_count observed 2; check n_unique observed 1"
+    with pytest.raises(checks.QualityError, match=failures):
         checks.enforce(frame(spark, "n int", [(None,), (None,)]), suite, "numbers")
     assert "numbers: check n_not_null observed 2" in caplog.text
 

@@ -2,7 +2,7 @@ import pytest
 
 from showtally import cli
 from showtally.registry import ready_made_queries
-from tests.support import data_files, tuples
+from tests.support import data_files, frame, profile, session, tuples, write_tables
 
 
 @pytest.fixture
@@ -34,3 +34,48 @@ def test_exit_codes_tell_failed_gates_from_refused_parameters(tmp_path, run):
     assert run("weekly", "--execution-date", "2030-01-07") == 1
     assert run("churn", "--run-date", "2024-02-30") == 2
     assert not data_files(tmp_path)
+
+
+def test_a_mistyped_target_is_not_overwritten(tmp_path, run):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("keep me")
+    assert run("query", "table_row_counts") == 2
+    assert (tmp_path / "out" / "notes.txt").exists()
+
+
+def test_churn_can_run_from_merged_activity_instead_of_history(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "input",
+        viewing_sessions=[session("2024-01-05", 1), session("2024-01-31", 2)],
+        subscriber_profiles=[profile(who, is_active=False) for who in (1, 2)],
+    )
+    churn = ["churn", "--data", data, "--sessions", "unused", "--run-date", "2024-02-29"]
+    churn += ["--target", f"{tmp_path}/churn", "--activity", f"{tmp_path}/activity"]
+    assert cli.main(churn) == 2
+    assert cli.main(["merge", "--data", data, f"--target={tmp_path}", "--month=2024-01-01"]) == 0
+    assert cli.main(churn) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/churn"), "subscriber_id") == [(1,)]
+    tidy = ["tidy", "--target", f"{tmp_path}/churn", "--partition-column", "run_date"]
+    assert cli.main(tidy) == cli.main([*tidy, "--cluster-by", "subscriber_id"]) == 0
+
+
+def test_saved_files_can_be_indexed_and_then_searched(spark, tmp_path):
+    texts = {"churn.sql": "closed accounts lapse", "genres.sql": "minutes per genre"}
+    data = write_tables(
+        tmp_path / "input",
+        saved_files=[(n, 1, *file, "2024-01-01") for n, file in enumerate(texts.items())],
+        search_queries=[(1, "Which accounts lapse?", None)],
+    )
+    index = f"--index={tmp_path}/index"
+    assert cli.main(["index", index, f"--saves={data}/saved_files.parquet"]) == 0
+    searches = f"--searches={data}/search_queries.parquet"
+    assert cli.main(["search", index, searches, f"--target={tmp_path}/answers"]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/answers"), "best_file") == [("churn.sql",)]
+
+
+def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path, run, capsys):
+    feed = str(tmp_path / "feed")
+    frame(spark, "viewing_sessions", [session("2024-01-05", 1)]).coalesce(1).write.parquet(feed)
+    assert run("stream", "--job", "churned-subscribers", "--feed", feed) == 0
+    assert "2024-01-05" in capsys.readouterr().out
+    assert run("stream", "--job", "other", "--feed", feed) == 2

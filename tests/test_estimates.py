@@ -77,7 +77,8 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(ask):
 def test_approximate_hits_are_nearly_all_among_the_best(ask):
     rows = ask(f"""
         SELECT result.score, exact.score AS true_score, bar, hit_rank,
-               row_number() OVER (PARTITION BY query_id ORDER BY result.score DESC, chunk_id) AS place
+               row_number() OVER (PARTITION BY query_id ORDER BY result.score DESC, chunk_id)
+                   AS place
         FROM result LEFT JOIN ({ALL_SIMILARITIES}) exact USING (query_id, chunk_id)
         LEFT JOIN (SELECT query_id, min(score) AS bar FROM ({SEARCH_TOP_K}) GROUP BY 1)
             USING (query_id)""")

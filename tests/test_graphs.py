@@ -37,7 +37,8 @@ def test_paths_and_levels_equal_those_from_matrix_powers(spark, name):
         longest[walks.any(axis=0)] = length
         walks = np.minimum(walks @ adjacency, 1)
 
-    assert tuples(shortest_paths(edges)) == sorted((a, b, n) for (a, b), n in hops.items() if a != b)
+    paths = sorted((a, b, length) for (a, b), length in hops.items() if a != b)
+    assert tuples(shortest_paths(edges)) == paths
     levels = [None if length == len(adjacency) else length for length in longest.tolist()]
     assert tuples(topological_levels(nodes, edges)) == list(enumerate(levels))
 

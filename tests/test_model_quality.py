@@ -49,7 +49,8 @@ def test_recommendations_are_eligible_and_beat_popular_titles(ask):
         ), popular AS (
             SELECT subscriber_id, content_id,
                    row_number() OVER (PARTITION BY subscriber_id ORDER BY place) AS row_num
-            FROM (SELECT subscriber_id, unnest(range(1, count(*) + 11)) AS place FROM seen GROUP BY 1)
+            FROM (SELECT subscriber_id, unnest(range(1, count(*) + 11)) AS place
+                  FROM seen GROUP BY 1)
             JOIN offered USING (place) ANTI JOIN seen USING (subscriber_id, content_id)
             QUALIFY row_num <= 10
         ), later AS (FROM viewing_sessions WHERE session_start_date >= '2024-03-01')"""
@@ -86,7 +87,8 @@ def test_segments_are_tight_and_members_are_nearest_their_own(ask):
     rows = ask(f"SELECT *, minutes / total_minutes AS share FROM ({minutes}) NATURAL JOIN result")
     if not rows:
         return
-    tastes = pd.DataFrame(rows).pivot_table("share", ["segment", "subscriber_id"], "genre", fill_value=0)
+    members = ["segment", "subscriber_id"]
+    tastes = pd.DataFrame(rows).pivot_table("share", members, "genre", fill_value=0)
     centres = tastes.groupby("segment").mean()
     distances = ((tastes.values[:, None] - centres.values) ** 2).sum(axis=2)
     own = ((tastes - centres) ** 2).sum(axis=1).values
@@ -99,7 +101,8 @@ def test_segments_are_tight_and_members_are_nearest_their_own(ask):
 @pytest.mark.parametrize("query", ["forecast_weekly_views"])
 def test_forecast_beats_repeating_last_week(ask):
     history = f"""
-        SELECT content_id, sum(if(week_start_date = '2024-03-18', view_count, 0)) AS last_week_views,
+        SELECT content_id,
+               sum(if(week_start_date = '2024-03-18', view_count, 0)) AS last_week_views,
                sum(if(week_start_date = '2024-03-25', view_count, 0))::BIGINT AS views
         FROM ({WEEKLY_VIEW_COUNTS}) GROUP BY 1 HAVING min(week_start_date) < '2024-03-25'"""
     assert same_rows(

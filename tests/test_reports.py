@@ -1,5 +1,6 @@
 """The rules of the four reports, and what their jobs do around them."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -50,6 +51,14 @@ def test_bad_parameters_are_refused_before_anything_is_read(spark, tmp_path, job
         job(ViewingTables.in_folder(spark, str(tmp_path / "missing")))
 
 
+def test_a_source_that_lacks_a_column_is_refused(spark, tables, target, tmp_path):
+    source = tables([session("2024-02-28", 1)], [profile(1, is_active=False)])
+    source.sessions().drop("session_start_date").write.parquet(str(tmp_path / "renamed"))
+    source = replace(source, sessions_location=str(tmp_path / "renamed"))
+    with pytest.raises(ValueError, match="lacks the columns session_start_date"):
+        churn.publish(source, target, "2024-02-29")
+
+
 class TestChurn:
     def test_a_gap_must_be_above_thirty_days_or_endless(self, tables, target):
         watched = {1: "2024-01-29", 2: "2024-01-30", 3: "2024-03-05", None: "2024-02-28"}
@@ -82,7 +91,8 @@ class TestChurn:
             table.write.saveAsTable(f"viewing.{name}")
         for day in ("2024-02-28", "2024-02-29", "2024-02-29"):
             churn.publish(ViewingTables.in_schema(spark, "viewing"), "viewing.churn", day)
-        assert tuples(spark.table("viewing.churn"), "run_date") == [("2024-02-28",), ("2024-02-29",)]
+        published = tuples(spark.table("viewing.churn"), "run_date")
+        assert published == [("2024-02-28",), ("2024-02-29",)]
 
 
 class TestDaily:
@@ -98,7 +108,7 @@ class TestDaily:
     def test_equal_totals_may_share_a_rank(self, tables, share_ties, ranks):
         source = tables([session("2024-01-15", who) for who in (1, 2)], [profile(1), profile(2)])
         board = daily.top_subscribers(
-            source.profiles(), source.sessions(), share_ties=share_ties, run_ts=datetime(2024, 1, 16)
+            source.profiles(), source.sessions(), 10, share_ties, run_ts=datetime(2024, 1, 16)
         )
         assert tuples(board, "watch_time_rank") == ranks
         assert set(tuples(board, "run_ts")) == {("2024-01-16 00:00:00",)}
@@ -136,7 +146,8 @@ class TestWeekly:
     def source(self, tables):
         views = [("2024-01-08", 1, 7), ("2024-01-08", 1, 7), ("2024-01-14", 2, 8)]
         views += [("2024-01-07", 3, 8), ("2024-01-15", 4, 8), ("2024-01-09", None, 8)]
-        return tables([session(day, 1, what, session_id=n) for day, n, what in views], [], [title(8)])
+        sessions = [session(day, 1, what, session_id=n) for day, n, what in views]
+        return tables(sessions, [], [title(8)])
 
     def test_a_repeated_session_is_one_view_and_unknown_titles_stay(self, source, target, caplog):
         ranking = weekly.publish(source, target, "2024-01-21", top_n=1)
@@ -175,7 +186,8 @@ class TestMonthly:
         days = ["2023-12-31", "2024-01-01", "2024-01-31", "2024-02-01"]
         sessions = [session(day, 1, 7) for day in days] + [session("2024-03-01", 2, 7)]
         sessions += [session("2024-01-10", who, 8) for who in (1, 2, 3, 4)]
-        sessions += [session("2024-01-10", 5, 8, minutes=0), session("2024-01-10", 1, 9, minutes=99)]
+        sessions.append(session("2024-01-10", 5, 8, minutes=0))
+        sessions.append(session("2024-01-10", 1, 9, minutes=99))
         plans = ["PREMIUM", " premium", "premium_plus", None, "premium"]
         profiles = [profile(who, subscription_plan=plan) for who, plan in enumerate(plans, start=1)]
         return tables(sessions, profiles, [title(7), title(8), title(9, is_active=False)])

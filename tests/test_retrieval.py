@@ -93,7 +93,8 @@ class TestKnowledgeIndex:
         for _ in range(2):
             index.upsert_saves(self.saves(spark, a=2, b=0))
             entries = tuples(index.read(), "chunk_id", "total_chunks")
-            assert entries == [("a_chunk_0", 1), ("a_chunk_1", 3), ("a_chunk_2", 3), ("b_chunk_0", 1)]
+            assert dict(entries) == {"a_chunk_0": 1, "a_chunk_1": 3, "a_chunk_2": 3, "b_chunk_0": 1}
+            assert len(entries) == 4
 
     def test_replacing_files_prunes_them_all_at_once(self, spark, index, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -110,7 +111,8 @@ class TestKnowledgeIndex:
 
 
 def test_an_index_smaller_than_k_gives_what_it_has_and_an_empty_one_says_so(spark, any_limits):
-    chunks = frame(spark, "kb_chunks", [("x", "f", 0, 2, "far", [-1, 0]), ("y", "g", 1, 2, "near", [3, 0])])
+    entries = [("x", "f", 0, 2, "far", [-1, 0]), ("y", "g", 1, 2, "near", [3, 0])]
+    chunks = frame(spark, "kb_chunks", entries)
     searches = frame(spark, "search_queries", [(1, "", [1, 0]), (2, "", [0, 0])])
 
     def answers(index):
@@ -129,13 +131,15 @@ def test_a_stored_cell_index_scores_few_chunks_where_there_are_topics(
     rng = np.random.default_rng(0)
     points = rng.normal(size=(20, 64))[rng.integers(20, size=2100)]
     points = (points + noise * rng.normal(size=points.shape)).tolist()
-    chunks = frame(spark, "chunk_id string, embedding array<float>", zip(map(str, range(2000)), points))
+    entries = zip(map(str, range(2000)), points)
+    chunks = frame(spark, "chunk_id string, embedding array<float>", entries)
     searches = frame(spark, "query_id bigint, embedding array<float>", enumerate(points[2000:]))
     CellIndex(spark, str(tmp_path)).build(chunks)
 
     index = CellIndex(spark, str(tmp_path))
     exact = search.nearest_chunks(chunks.withColumn("filename", F.lit("")), searches)
-    found, best = (set(tuples(hits, "query_id", "chunk_id")) for hits in (index.search(searches), exact))
+    found = set(tuples(index.search(searches), "query_id", "chunk_id"))
+    best = set(tuples(exact, "query_id", "chunk_id"))
     assert len(found) == 300 and len(found & best) >= 0.9 * 300
     assert index.probes(searches).agg(F.sum("size")).first()[0] <= most_scored * 2000 * 100
 

@@ -195,7 +195,8 @@ class TestUpsertTable:
             keyed.upsert(change, ["key"], {"load": 2})
         assert (tuples(keyed.read()), keyed.properties()) == ([(-1, 1), (2, 2)], {"load": 1})
         keyed.upsert(change, ["key"], {"load": 2})
-        assert (tuples(keyed.read()), keyed.properties()) == ([(-1, 1), (2, 3), (4, 4)], {"load": 2})
+        assert tuples(keyed.read()) == [(-1, 1), (2, 3), (4, 4)]
+        assert keyed.properties() == {"load": 2}
 
     def test_the_first_bucket_expression_stays(self, spark, keyed, tmp_path):
         reopened = UpsertTable(spark, str(tmp_path), self.SCHEMA, hash_buckets(["key"], 1))

@@ -52,7 +52,8 @@ def test_an_empty_churn_run_clears_what_an_earlier_one_published(spark, tmp_path
     first = (1, "churn", "2024-02-29", None, 1)
     assert run(first) == [(1, "succeeded", 1)]
     write_tables(tmp_path / "input")
-    assert run(first, (2, "churn", "2024-02-29", None, 2)) == [(1, "succeeded", 1), (2, "warned", 0)]
+    second = (2, "churn", "2024-02-29", None, 2)
+    assert run(first, second) == [(1, "succeeded", 1), (2, "warned", 0)]
     assert spark.read.parquet(str(tmp_path / "churn")).isEmpty()
 
 

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from showtally.settings import overridden
+from showtally.sources.folders import Folder
 from showtally.workspace import run_folder, shared_folder
 
 
@@ -33,6 +34,23 @@ def test_a_local_session_gets_a_folder_of_its_own():
     local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_the_latest_note_is_found_however_many_there_are(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.note("count") is None
+    for number in range(12):
+        folder.add_note("count", {"number": number})
+        assert folder.note("count") == {"number": number}
+
+
+def test_an_unfinished_version_does_not_take_over(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with folder.new_version("model") as finished:
+        pass
+    with pytest.raises(ZeroDivisionError), folder.new_version("model"):
+        raise ZeroDivisionError
+    assert folder.current_version("model") == finished
+
+
 def test_overridden_settings_come_back_after_an_error(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.showtally.unset": "1"}
     with pytest.raises(ZeroDivisionError), overridden(spark, changed):
