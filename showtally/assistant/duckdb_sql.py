@@ -4,6 +4,8 @@ DuckDB reads JSON more leniently than the standard does, and takes the first of
 name. The helpers at the top make up for both.
 """
 
+from showtally.retrieval.duckdb_sql import LATEST_SAVES, WORD
+
 
 def _member(value: str, name: str) -> str:
     return f"""(SELECT last(value ORDER BY id) FROM json_each({value})
@@ -159,6 +161,34 @@ AUDIT_CLAIMED_FILES = f"""
         PARTITION BY reply_id, c.filename ORDER BY saved_at DESC, save_id DESC
     ) = 1"""
 
+INSPECT_SAVED_JOBS = rf"""
+    WITH specs AS (
+        SELECT * FROM ({LOAD_JOB_SPECS}) JOIN {_TIMES} USING (reply_id) WHERE job_name IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY {_LATEST_FIRST}) = 1
+    ), files AS (
+        SELECT job_name, wanted, content
+        FROM (SELECT *, job_name || unnest(['.sql', '_dag.py', '_config.yml', '_notebook.py'])
+                            AS wanted FROM specs)
+        LEFT JOIN {LATEST_SAVES} ON filename = wanted AND regexp_full_match(job_name, '\w+')
+    ), jobs AS (
+        SELECT *, regexp_extract_all(text, '\w+(\.\w+)*') AS names
+        FROM specs JOIN (SELECT job_name, coalesce(string_agg(content, chr(10)), '') AS text
+                         FROM files GROUP BY ALL) USING (job_name)
+    )
+    SELECT job_name, 'critical' AS severity, 'missing_file' AS rule, wanted AS subject
+        FROM files WHERE content IS NULL
+    UNION SELECT job_name, 'critical', 'blank_file', wanted
+        FROM files WHERE NOT regexp_matches(content, {WORD})
+    UNION SELECT job_name, 'critical', 'output_not_named', output_table
+        FROM jobs WHERE NOT list_contains(names, output_table)
+    UNION SELECT job_name, 'warning', 'input_not_named', input
+        FROM (SELECT *, unnest(input_tables) AS input FROM jobs)
+        WHERE NOT list_contains(names, input)
+    UNION SELECT job_name, 'warning', 'schedule_not_named', schedule
+        FROM jobs WHERE NOT contains(text, schedule)
+    UNION SELECT job_name, 'suggestion', 'selects_all_columns', wanted
+        FROM files WHERE regexp_matches(content, '(?i)select[ \t\r\n]+\*')"""
+
 RECURRING_FINDINGS = rf"""
     SELECT severity,
            row_number() OVER (

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.assistant.progress import REPLY_ORDER
-from showtally.assistant.replies import ANALYST, parsed
+from showtally.assistant.replies import ANALYST, REPLY_ORDER, parsed
 from showtally.functions.json_values import string_list_member, string_member
 from showtally.operators.aggregates import latest_per_key
 from showtally.operators.graphs import shortest_paths, topological_levels

@@ -9,6 +9,7 @@ from showtally.assistant.replies import (
     ANALYST,
     BUILDER,
     QA,
+    REPLY_ORDER,
     build_status,
     findings,
     member_texts,
@@ -22,8 +23,6 @@ from showtally.operators.ordered import with_preceding_max
 from showtally.operators.ranking import first_per_group
 from showtally.workspace import materialize
 
-REPLY_ORDER = ("replied_at", "reply_id")
-
 
 def outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Where each request stands, going by the last reply of each agent, readable or not."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.assistant import lineage, progress, replies
+from showtally.assistant import lineage, progress, replies, saved_jobs
 from showtally.assistant.rules import RuleAgents
 from showtally.assistant.workflow import handle_requests
 from showtally.retrieval.index import KnowledgeIndex
@@ -67,6 +67,17 @@ def audit_claimed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.claimed_files(load(spark, data_dir, REPLIES), saves)
 
 
+def list_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved files of each folder in sorted order, with how often each was saved."""
+    return saved_jobs.file_listing(load(spark, data_dir, SAVED_FILES))
+
+
+def inspect_saved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each job's current files are missing, blank or at odds with its specification."""
+    saves = load(spark, data_dir, SAVED_FILES)
+    return saved_jobs.inspect_jobs(load(spark, data_dir, REPLIES), saves)
+
+
 def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty issues per severity that reviews raise for the most requests."""
     return progress.recurring_issues(load(spark, data_dir, REPLIES))

@@ -20,6 +20,9 @@ from showtally.functions.json_values import (
 
 ANALYST, BUILDER, QA = "analyst", "builder", "qa"
 
+# Ids follow arrival and not time, so they only settle replies from the same instant.
+REPLY_ORDER = ("replied_at", "reply_id")
+
 # The error texts that stand in for a reply that cannot be read.
 UNREADABLE_SPEC = "Could not parse analyst response"
 UNREADABLE_BUILD = "Could not parse builder response"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from showtally.audience import activity, estimates, rankings, related, timelines
 from showtally.parameters import REPORTING_HISTORY
 from showtally.sinks.partitioned import open_table
-from showtally.sources.schemas import SESSIONS
-from showtally.sources.tables import ViewingTables, load
+from showtally.sources.schemas import CATALOG, PROFILES, SESSIONS
+from showtally.sources.tables import load, load_all
 from showtally.workspace import run_folder
 
 
@@ -29,14 +29,14 @@ def returns_after_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_history_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed accounts per plan that had never watched, had lapsed or were recent on each day."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return activity.churn_history(tables.profiles(), tables.sessions(), REPORTING_HISTORY)
+    profiles, sessions = load_all(spark, data_dir, PROFILES, SESSIONS)
+    return activity.churn_history(profiles, sessions, REPORTING_HISTORY)
 
 
 def last_title_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each churned subscriber last watched up to their churn date."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return activity.last_titles_before_churn(tables.profiles(), tables.sessions())
+    profiles, sessions = load_all(spark, data_dir, PROFILES, SESSIONS)
+    return activity.last_titles_before_churn(profiles, sessions)
 
 
 def rank_all_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def longest_sessions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most watched titles of each genre and month."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return rankings.top_titles_by_genre(tables.sessions(), tables.catalog())
+    sessions, catalog = load_all(spark, data_dir, SESSIONS, CATALOG)
+    return rankings.top_titles_by_genre(sessions, catalog)
 
 
 def weekly_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +62,14 @@ def weekly_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_session_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard entries that rows arriving after the scheduled run would change."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return rankings.restatements(tables.profiles(), tables.sessions())
+    profiles, sessions = load_all(spark, data_dir, PROFILES, SESSIONS)
+    return rankings.restatements(profiles, sessions)
 
 
 def watch_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch time and exact reach by month, plan and genre, with all subtotals."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return rankings.cube(tables.profiles(), tables.sessions(), tables.catalog())
+    profiles, sessions, catalog = load_all(spark, data_dir, PROFILES, SESSIONS, CATALOG)
+    return rankings.cube(profiles, sessions, catalog)
 
 
 def viewing_sittings(spark: SparkSession, data_dir: str) -> DataFrame:

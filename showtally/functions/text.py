@@ -22,6 +22,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` has no words."""
+    return ~text.rlike(_WORD)
+
+
 def tokens(text: Column | str) -> Column:
     """The runs of ASCII letters and digits in ``text``, in lower case.
 

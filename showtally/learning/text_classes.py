@@ -9,8 +9,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.assistant.progress import REPLY_ORDER
-from showtally.assistant.replies import ANALYST, parsed
+from showtally.assistant.replies import ANALYST, REPLY_ORDER, parsed
 from showtally.functions.json_values import string_member
 from showtally.functions.text import tokens
 from showtally.learning.store import StoredModel

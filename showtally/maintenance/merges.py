@@ -10,29 +10,35 @@ from pyspark.sql import functions as F
 
 from showtally.functions.dates import month_start
 from showtally.operators.aggregates import latest_per_key
-from showtally.operators.filters import drop_null_keys, filter_period
-from showtally.parameters import Period
+from showtally.operators.filters import drop_null_keys
 from showtally.sinks.partitioned import open_table
 from showtally.sinks.upsert import UpsertTable, hash_buckets
+from showtally.workspace import run_folder
 
 
 def monthly_loads(sessions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The sessions that arrived in each calendar month, oldest month first."""
-    months = sessions.select(month_start(F.to_date("ingested_at"))).distinct().collect()
-    for (month,) in sorted(months):
-        yield month, filter_period(sessions, "ingested_at", Period.month_of(month))
+    """The sessions that arrived in each calendar month, oldest month first.
+
+    They are split up once in the shared folder, so that no load has to scan the others.
+    """
+    spark = sessions.sparkSession
+    split = open_table(spark, run_folder(spark, "loads"), "load")
+    split.append(sessions.withColumn("load", month_start(F.to_date("ingested_at"))))
+    for month in split.stored_values():
+        yield month, split.partitions([month]).drop("load")
 
 
 class ActivityTable:
     """First and last day of viewing per subscriber, which spares churn runs a scan of history."""
 
+    INPUT_COLUMNS = ("subscriber_id", "session_start_date", "ingested_at")
     SCHEMA = """
         subscriber_id bigint, first_watch_date date, last_watch_date date,
         session_rows bigint, last_load date"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets(["subscriber_id"]))
+        self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets(spark, "subscriber_id"))
 
     def read(self) -> DataFrame:
         return self._table.read()

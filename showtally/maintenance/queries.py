@@ -75,7 +75,8 @@ def cluster_sessions_by_content(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_last_watch_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the activity table by merging the sessions month by month."""
     table = ActivityTable(spark, run_folder(spark, "subscriber_activity"))
-    for month, sessions in monthly_loads(load(spark, data_dir, SESSIONS)):
+    history = load(spark, data_dir, SESSIONS).select(*table.INPUT_COLUMNS)
+    for month, sessions in monthly_loads(history):
         table.merge(month, sessions)
     return table.read()
 

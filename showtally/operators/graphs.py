@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.settings import BROADCAST_ROWS, SHUFFLE_PARTITIONS
+from showtally.operators.tasks import partitions_for
+from showtally.settings import BROADCAST_ROWS
 from showtally.workspace import materialize
 
 _STEPS_PER_CHECK = 6
@@ -80,7 +81,7 @@ def page_rank(
     )
     links = materialize(shares.unionByName(loops, allowMissingColumns=True))
     # Cached by target, the links need no shuffle in a step whose scores are broadcast.
-    links = links.repartition(SHUFFLE_PARTITIONS.of(links.sparkSession), "target").persist()
+    links = links.repartition(partitions_for(links), "target").persist()
     try:
         return _power_iteration(links, damping, tolerance)
     finally:

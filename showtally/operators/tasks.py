@@ -1,4 +1,4 @@
-"""Support for the few steps that run Python inside Spark tasks."""
+"""Sizing the tasks of a step, and equipping those that run Python."""
 
 from __future__ import annotations
 
@@ -7,12 +7,23 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from showtally.settings import SHUFFLE_PARTITIONS
+
+_ROWS_PER_PARTITION = 500_000
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def partitions_for(df: DataFrame) -> int:
+    """How many partitions to give ``df`` where adaptive execution cannot merge small ones."""
+    spark = df.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, df.count() // _ROWS_PER_PARTITION)
+    return min(enough, SHUFFLE_PARTITIONS.of(spark))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a table that has few files, ahead of costly work on each row.
 

@@ -75,17 +75,24 @@ def publish(
     top_n: int = TOP_N,
     min_source_rows: int = 1,
     cluster: bool = False,
+    trust_start_date: bool = False,
 ) -> DataFrame:
     """Replace one day's board, yesterday's by default, and return it as stored.
 
     The job fails without writing if the day's load is missing or nobody qualifies, and warns
     about a short board. ``cluster`` stores the rows in ``subscriber_id`` order.
+
+    Spark cannot skip files by a zone-less timestamp. If ``session_start_date`` is known never to
+    contradict ``session_start``, set ``trust_start_date`` so that only the day's files are read.
     """
     day = parse_date(run_date or Period.day_before(today()).start, "run_date")
     require_positive(top_n, "top_n")
     table = open_table(tables.spark, target, PARTITION)
 
     sessions = filter_day(tables.sessions(), "session_start", day)
+    if trust_start_date:
+        stated = F.col("session_start_date")
+        sessions = sessions.where((stated == day) | stated.isNull())
     checks.enforce(
         counted_sessions(sessions).limit(min_source_rows),
         [checks.row_count(fail_below=min_source_rows)],

@@ -18,7 +18,7 @@ from showtally.plans.publishing import stamp_snapshot
 from showtally.plans.queries import CHURN_DAY, REPORT_DAY
 from showtally.quality.checks import run_checks
 from showtally.sources.schemas import CATALOG, PROFILES, SESSIONS
-from showtally.sources.tables import load
+from showtally.sources.tables import load, load_all
 
 REPORT_WEEK = Period.week_before(REPORT_DAY)
 
@@ -164,7 +164,7 @@ def monthly_top_titles_of_all_plans(spark: SparkSession, data_dir: str) -> DataF
 
 def monthly_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly: the result of every check that decides whether a month is published."""
-    tables = (load(spark, data_dir, name) for name in (PROFILES, SESSIONS, CATALOG))
+    tables = load_all(spark, data_dir, PROFILES, SESSIONS, CATALOG)
     return run_checks(monthly.top_premium_content(*tables), monthly.gate(), by=[monthly.PARTITION])
 
 

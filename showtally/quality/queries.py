@@ -8,19 +8,19 @@ from showtally.parameters import REPORTING_HISTORY
 from showtally.quality import audits
 from showtally.quality.suite import run_suite
 from showtally.sinks.whole import replace_table
-from showtally.sources.schemas import QUALITY_CHECKS, SESSIONS
-from showtally.sources.tables import ViewingTables, load
+from showtally.sources.schemas import CATALOG, PROFILES, QUALITY_CHECKS, SESSIONS
+from showtally.sources.tables import load, load_all
 from showtally.workspace import run_folder
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each viewing table."""
-    return audits.row_counts(ViewingTables.in_folder(spark, data_dir).by_name())
+    return audits.row_counts(_viewing_tables(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of the viewing tables."""
-    return audits.null_counts(ViewingTables.in_folder(spark, data_dir).by_name())
+    return audits.null_counts(_viewing_tables(spark, data_dir))
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +30,14 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys of the viewing tables, with exact copies told from conflicts."""
-    return audits.repeated_keys(ViewingTables.in_folder(spark, data_dir).by_name())
+    return audits.repeated_keys(_viewing_tables(spark, data_dir))
 
 
 def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and subscribers that have sessions but no catalog or profile row."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    dimensions = {"content_id": tables.catalog(), "subscriber_id": tables.profiles()}
-    return audits.orphan_keys(tables.sessions(), dimensions)
+    profiles, sessions, catalog = load_all(spark, data_dir, PROFILES, SESSIONS, CATALOG)
+    dimensions = {"content_id": catalog, "subscriber_id": profiles}
+    return audits.orphan_keys(sessions, dimensions)
 
 
 def source_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +47,21 @@ def source_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's leaderboard size against a hard minimum, a soft minimum and an exact count."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return audits.leaderboard_sizes(tables.profiles(), tables.sessions(), REPORTING_HISTORY)
+    profiles, sessions = load_all(spark, data_dir, PROFILES, SESSIONS)
+    return audits.leaderboard_sizes(profiles, sessions, REPORTING_HISTORY)
 
 
 def monthly_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many session rows the monthly report counts, and why it leaves out the others."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    return audits.monthly_exclusions(tables.profiles(), tables.sessions(), tables.catalog())
+    profiles, sessions, catalog = load_all(spark, data_dir, PROFILES, SESSIONS, CATALOG)
+    return audits.monthly_exclusions(profiles, sessions, catalog)
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the declared checks and store the report."""
-    tables = ViewingTables.in_folder(spark, data_dir)
-    report = run_suite(load(spark, data_dir, QUALITY_CHECKS), tables.by_name())
+    report = run_suite(load(spark, data_dir, QUALITY_CHECKS), _viewing_tables(spark, data_dir))
     return replace_table(report, run_folder(spark, "check_report"))
+
+
+def _viewing_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: load(spark, data_dir, name) for name in (SESSIONS, PROFILES, CATALOG)}

@@ -1,6 +1,6 @@
 """What the knowledge-base queries return, stated in DuckDB SQL. The tests compare the two."""
 
-_WORD = r"'[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+'"
+WORD = r"'[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+'"
 _ENTRY = "chunk_id, filename, chunk_index, total_chunks, document"
 
 
@@ -12,7 +12,7 @@ def _chunks(table: str, column: str) -> str:
            array_to_string(words[first + 1 : first + 500], ' ') AS chunk_text
     FROM (
         SELECT *, unnest(range(0, len(words), 450)) AS first
-        FROM (SELECT *, regexp_extract_all({column}, {_WORD}) AS words FROM {table})
+        FROM (SELECT *, regexp_extract_all({column}, {WORD}) AS words FROM {table})
     )"""
 
 
@@ -57,11 +57,11 @@ def _usable(table: str) -> str:
       AND len(list_filter(embedding, lambda x: x <> 0)) > 0"""
 
 
-_LATEST_SAVES = """
+LATEST_SAVES = """
     (SELECT * FROM saved_files
      QUALIFY row_number() OVER (PARTITION BY filename ORDER BY saved_at DESC, save_id DESC) = 1)"""
 
-CURRENT_FILE_ENTRIES = f"SELECT {_ENTRY}, save_id FROM ({_entries(_LATEST_SAVES)})"
+CURRENT_FILE_ENTRIES = f"SELECT {_ENTRY}, save_id FROM ({_entries(LATEST_SAVES)})"
 
 CHUNK_DOCUMENTS = _chunks("(SELECT doc_id, text FROM documents)", "text")
 
@@ -95,11 +95,11 @@ AUDIT_INDEX_FRESHNESS = f"""
            CASE WHEN places IS NULL THEN 'saved' WHEN content IS NULL THEN 'index' ELSE 'both' END
                AS found_in,
            coalesce(len(places), 0) AS indexed_chunks,
-           coalesce(ceil(len(regexp_extract_all(content, {_WORD})) / 450), stated)::BIGINT
+           coalesce(ceil(len(regexp_extract_all(content, {WORD})) / 450), stated)::BIGINT
                AS needed_chunks,
            coalesce(len(list_filter(places, lambda place: place >= needed_chunks)), 0)
                AS stale_chunks
-    FROM {_LATEST_SAVES} FULL JOIN (
+    FROM {LATEST_SAVES} FULL JOIN (
         SELECT filename, list(chunk_index) AS places,
                first(total_chunks ORDER BY chunk_index, chunk_id) AS stated
         FROM kb_chunks GROUP BY filename
@@ -110,7 +110,7 @@ SCAN_FILE_FOLDERS = f"""
            CASE WHEN ends_with(filename, '_notebook.py') THEN 'notebooks'
                 WHEN ends_with(filename, '.yml') THEN 'configs' ELSE 'pipelines' END AS folder,
            content, strlen(content) AS size_bytes
-    FROM {_LATEST_SAVES}
+    FROM {LATEST_SAVES}
     WHERE content <> '' AND regexp_full_match(filename, '[A-Za-z0-9][A-Za-z0-9_.-]{{0,199}}')"""
 
 # The similarity of every usable search to every usable chunk.

@@ -25,7 +25,6 @@ ENTRY_COLUMNS = ("chunk_id", "filename", "chunk_index", "total_chunks", "documen
 SAVE_ORDER = ("saved_at", "save_id")
 
 _CELLS_PER_SEARCH = 16
-_FILE_BUCKET = hash_buckets(["filename"])
 
 # Entries whose id does not follow from their file name. Any update may replace one of them.
 _IRREGULAR_BUCKET = -1
@@ -53,10 +52,11 @@ class KnowledgeIndex:
         self.embedder = embedder
         self.chunking = chunking
         self._table = UpsertTable(spark, path, f"{SCHEMAS[CHUNKS]}, bucket int", "bucket")
-        self._model = embedder.name if embedder else None
-        stored_model = self._table.properties().get("model", self._model)
-        if stored_model != self._model:
-            raise ValueError(f"{path} holds vectors from {stored_model}, not from {self._model}")
+        model = embedder.name if embedder else None
+        if_new = {"model": model, "file_bucket": hash_buckets(spark, "filename")}
+        self._fixed = self._table.properties() or if_new
+        if self._fixed["model"] != model:
+            raise ValueError(f"{path} holds vectors from {self._fixed['model']}, not from {model}")
 
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
@@ -114,15 +114,16 @@ class KnowledgeIndex:
         self, files: DataFrame, entries: DataFrame, keep: Callable[[DataFrame], DataFrame]
     ) -> None:
         regular = F.col("chunk_id") == chunk_id("filename", "chunk_index")
-        bucket = F.when(regular, F.expr(_FILE_BUCKET)).otherwise(_IRREGULAR_BUCKET)
+        file_bucket = F.expr(self._fixed["file_bucket"])
+        bucket = F.when(regular, file_bucket).otherwise(_IRREGULAR_BUCKET)
         new = entries.select(*ENTRY_COLUMNS, bucket.alias("bucket"))
         if self.embedder:
             new = embed_text(new, "document", self.embedder)
-        touched = F.explode(F.array(F.expr(_FILE_BUCKET), F.lit(_IRREGULAR_BUCKET)))
+        touched = F.explode(F.array(file_bucket, F.lit(_IRREGULAR_BUCKET)))
         self._table.merge(
             files.select(touched.alias("bucket")),
             lambda stored: keep(stored).unionByName(new, allowMissingColumns=True),
-            {"model": self._model},
+            self._fixed,
         )
 
 

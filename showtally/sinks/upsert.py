@@ -8,7 +8,7 @@ leaves the table as it was, and no data is written twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,16 @@ from showtally.sinks.drift import Drift, conform_schema
 from showtally.sources.folders import Folder
 from showtally.sources.tables import empty_table
 
+_MAX_HASH_BUCKETS = 1024
 
-def hash_buckets(keys: Sequence[str], count: int = 8) -> str:
-    """A bucket expression that spreads keys evenly.
 
-    It is the hash that Spark shuffles on, so a task that has grouped by these keys writes to few
+def hash_buckets(spark: SparkSession, key: str) -> str:
+    """A bucket expression that spreads keys evenly, over one bucket per core.
+
+    It is the hash that Spark shuffles on, so a task that has grouped by the key writes to few
     buckets. A bucket may have any number of files; more buckets only make small merges cheaper.
     """
-    return f"pmod(hash({', '.join(keys)}), {count})"
+    return f"pmod(hash({key}), {min(spark.sparkContext.defaultParallelism, _MAX_HASH_BUCKETS)})"
 
 
 class UpsertTable:
@@ -49,9 +51,10 @@ class UpsertTable:
         """What earlier merges recorded together with their rows, such as the loads they applied."""
         return self._state()["properties"]
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
-        return self._read_slots(self._state()["slots"])
+    def read(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The rows of some buckets, or of all, as of the last finished merge."""
+        live = self._state()["slots"]
+        return self._read_slots([slot for slot in live if buckets is None or slot // 2 in buckets])
 
     def merge(
         self,

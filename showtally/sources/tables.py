@@ -48,6 +48,11 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
+def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several of the input tables from a folder."""
+    return [load(spark, data_dir, table) for table in tables]
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.assistant.replies import BUILDER, QA, parsed, verdict
-from showtally.functions.dates import minutes, slot_start
-from showtally.parameters import require_positive
+from showtally.functions.dates import minutes, slot_start, week_start
 from showtally.retrieval.chunking import Chunking, file_entries
 from showtally.retrieval.index import ENTRY_COLUMNS, SAVE_ORDER, latest_saves
 from showtally.sinks.upsert import hash_buckets
@@ -29,7 +28,7 @@ class IndexUpserts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, chunking: Chunking = Chunking()) -> None:
         super().__init__(spark, folder)
         self.chunking = chunking
-        self._index = self._table("index", self.SCHEMA, hash_buckets(["filename"]))
+        self._index = self._table("index", self.SCHEMA, hash_buckets(spark, "filename"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("filename", "content", *SAVE_ORDER)
@@ -61,22 +60,24 @@ class BuildReviewPairs(StreamJob):
     """Each build with the reviews that follow it in time, or as ``unreviewed`` if none does.
 
     A review that arrives late has to withdraw an ``unreviewed`` row, which a stream-stream join
-    cannot do. So the replies are kept without their text, and the requests that a batch touches
-    are paired anew.
+    cannot do. So the replies are kept by week, without their text, and the builds of the weeks
+    that a batch touches are paired anew.
     """
 
     STEPS_SCHEMA = """
         reply_id bigint, request_id bigint, fix_round int, replied_at timestamp_ntz,
-        verdict string"""
+        verdict string, week int"""
     SCHEMA = """
         build_reply_id bigint, review_reply_id bigint, request_id bigint, fix_round int,
-        verdict string"""
+        verdict string, week int"""
 
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 30) -> None:
         super().__init__(spark, folder)
-        self.within_minutes = require_positive(within_minutes, "within_minutes")
-        self._steps = self._table("steps", self.STEPS_SCHEMA, hash_buckets(["request_id"]))
-        self._pairs = self._table("pairs", self.SCHEMA, hash_buckets(["request_id"]))
+        if not 0 < within_minutes <= 24 * 60:
+            raise ValueError(f"reviews must be due within a day, not {within_minutes} minutes")
+        self.within_minutes = within_minutes
+        self._steps = self._table("steps", self.STEPS_SCHEMA, "week")
+        self._pairs = self._table("pairs", self.SCHEMA, "week")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_review = F.col("agent") == QA
@@ -87,42 +88,48 @@ class BuildReviewPairs(StreamJob):
             "fix_round",
             "replied_at",
             F.when(is_review, verdict()).alias("verdict"),
+            _week(F.col("replied_at")).alias("week"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._steps.merge(batch, lambda stored: batch.unionByName(stored).distinct())
-        requests = batch.select("request_id")
-        pairs = self._pair(self._steps.read().join(requests, "request_id", "left_semi"))
-        self._pairs.merge(
-            batch,
-            lambda stored: stored.join(requests, "request_id", "left_anti").unionByName(pairs),
-        )
 
-    def _pair(self, steps: DataFrame) -> DataFrame:
-        """Join on slots of time too, so that a busy request meets only its nearby replies."""
-        reach = minutes(self.within_minutes)
+        # A review can concern a build of the week before, and a build a review of the next.
         at = F.col("replied_at")
-        slots = [slot_start(moment, self.within_minutes) for moment in (at, at - reach)]
-        keys = ["request_id", "fix_round"]
-        builds = steps.where(F.col("verdict").isNull()).select(
-            F.struct(*keys, slots[0].alias("slot")).alias("build_key"),
-            F.col("reply_id").alias("build_reply_id"),
-            at.alias("built_at"),
-        )
-        reviews = (
-            steps.where(F.col("verdict").isNotNull())
-            .withColumn("slot", F.explode(F.array(*slots)))
-            .withColumn("review_key", F.struct(*keys, "slot"))
+        earliest = at - minutes(self.within_minutes)
+        touched = batch.select(F.explode(F.array(_week(at), _week(earliest))).alias("week"))
+        weeks = {row.week for row in touched.distinct().collect()}
+        builds = self._steps.read(weeks).where("verdict IS NULL")
+        following = {week + 7 for week in weeks}
+        reviews = self._steps.read(weeks | following).where("verdict IS NOT NULL")
+        self._pairs.merge(touched, lambda stored: self._pair(builds, reviews))
+
+    def _pair(self, builds: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Join on slots of time too, so that a busy request meets only its nearby replies."""
+        at, reach = F.col("replied_at"), minutes(self.within_minutes)
+
+        def key(moment: Column) -> Column:
+            slot = slot_start(moment, self.within_minutes)
+            return F.struct("request_id", "fix_round", slot.alias("slot"))
+
+        builds = builds.select(
+            key(at).alias("build"), F.col("reply_id").alias("build_reply_id"), at.alias("built_at")
         )
+        reviews = reviews.withColumn("concerns", F.explode(F.array(key(at), key(at - reach))))
         in_time = at.between(F.col("built_at"), F.col("built_at") + reach)
-        paired = builds.join(reviews, (F.col("build_key") == F.col("review_key")) & in_time, "left")
-        return paired.select(
+        return builds.join(reviews, (F.col("build") == F.col("concerns")) & in_time, "left").select(
             "build_reply_id",
             F.col("reply_id").alias("review_reply_id"),
-            "build_key.request_id",
-            "build_key.fix_round",
+            "build.request_id",
+            "build.fix_round",
             F.coalesce("verdict", F.lit("unreviewed")).alias("verdict"),
+            _week(F.col("built_at")).alias("week"),
         )
 
     def read(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.read().drop("week")
+
+
+def _week(moment: Column) -> Column:
+    """The Monday of a moment's week, as a day number."""
+    return F.unix_date(week_start(F.to_date(moment)))

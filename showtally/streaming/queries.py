@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtally.operators.tasks import partitions_for
 from showtally.sources.schemas import CATALOG, PROFILES, REPLIES, SAVED_FILES, SCHEMAS, SESSIONS
 from showtally.sources.tables import load, table_path
 from showtally.streaming import assistant, viewing
@@ -66,4 +67,5 @@ def stream_build_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_into(job: StreamJob, data_dir: str, table: str) -> DataFrame:
     path, landing = table_path(data_dir, table), f"{job.folder}/landing"
-    return job.catch_up(replay(job.spark, path, SCHEMAS[table], _ARRIVAL[table], landing))
+    stream = replay(job.spark, path, SCHEMAS[table], _ARRIVAL[table], landing)
+    return job.catch_up(stream, partitions_for(load(job.spark, data_dir, table)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.settings import overridden
+from showtally.settings import SHUFFLE_PARTITIONS, overridden
 from showtally.sinks.upsert import UpsertTable
 from showtally.sources.folders import Folder
 from showtally.sources.tables import scan_table
@@ -77,8 +77,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as ``"5 minutes"``, or else until caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at an interval such as ``"5 minutes"``, or else until caught up.
+
+        The first start fixes the number of state ``partitions``, by default the session's.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
@@ -88,12 +93,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        state[SHUFFLE_PARTITIONS.key] = str(partitions or SHUFFLE_PARTITIONS.of(self.spark))
         with overridden(self.spark, state):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Consume all rows that have arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.read()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:

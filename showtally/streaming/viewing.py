@@ -134,7 +134,7 @@ class ChurnedSubscribers(StreamJob):
         super().__init__(spark, folder)
         closed = drop_null_keys(churn.closed_accounts(profiles), ["subscriber_id"])
         self.closed, self.days = closed.select("subscriber_id").distinct(), days
-        buckets = hash_buckets(["subscriber_id"])
+        buckets = hash_buckets(spark, "subscriber_id")
         self._activity = self._table("activity", self.ACTIVITY_SCHEMA, buckets)
         self._churned = self._table("churned", self.SCHEMA, "0")
 

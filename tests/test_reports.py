@@ -113,6 +113,14 @@ class TestDaily:
         assert tuples(board, "watch_time_rank") == ranks
         assert set(tuples(board, "run_ts")) == {("2024-01-16 00:00:00",)}
 
+    def test_trusting_the_start_date_keeps_rows_that_have_none(self, tables, target):
+        stated = {1: "2024-01-15", 2: None, 3: "2024-01-16"}
+        sessions = [session("2024-01-15", who, session_start_date=stated[who]) for who in stated]
+        source = tables(sessions, map(profile, stated))
+        assert daily.publish(source, target, "2024-01-15").count() == 3
+        trusting = daily.publish(source, target, "2024-01-15", trust_start_date=True)
+        assert tuples(trusting, "subscriber_id") == [(1,), (2,)]
+
     def test_the_default_day_is_yesterday(self, tables, target):
         yesterday = str(today() - timedelta(days=1))
         board = daily.publish(tables([session(yesterday, 1)], [profile(1)]), target)

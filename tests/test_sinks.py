@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showtally.sinks import upkeep
 from showtally.sinks.drift import Drift, SchemaDriftError
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upsert import UpsertTable, hash_buckets
+from showtally.sinks.upsert import UpsertTable
 from showtally.sinks.whole import replace_table
 from showtally.sources.folders import Folder
 from tests.support import Stopped, data_files, frame, stop, tuples
@@ -199,6 +199,6 @@ class TestUpsertTable:
         assert keyed.properties() == {"load": 2}
 
     def test_the_first_bucket_expression_stays(self, spark, keyed, tmp_path):
-        reopened = UpsertTable(spark, str(tmp_path), self.SCHEMA, hash_buckets(["key"], 1))
+        reopened = UpsertTable(spark, str(tmp_path), self.SCHEMA, "0")
         reopened.upsert(frame(spark, self.SCHEMA, [(2, 3)]), ["key"])
         assert tuples(reopened.read()) == [(-1, 1), (2, 3)]

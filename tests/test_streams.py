@@ -100,10 +100,11 @@ def test_an_older_save_does_not_revive_a_blanked_file(spark, tmp_path, deliver):
 def test_a_late_review_withdraws_the_unreviewed_row(spark, tmp_path, deliver):
     job = assistant.BuildReviewPairs(spark, str(tmp_path / "job"))
     # The replies are made up for the test.
-    build = (1, 9, "builder", 0, None, "2024-01-01 23:45")
-    reviews = [(2, 9, "qa", 0, "{}", "2024-01-02 00:15"), (3, 9, "qa", 0, "{}", "2024-01-02 00:16")]
+    build = (1, 9, "builder", 0, None, "2024-01-07 23:45")
+    reviews = [(2, 9, "qa", 0, "{}", "2024-01-08 00:15"), (3, 9, "qa", 0, "{}", "2024-01-08 00:16")]
     assert tuples(deliver(job, REPLIES, build)) == [(1, None, 9, 0, "unreviewed")]
-    assert tuples(deliver(job, REPLIES, build, *reviews)) == [(1, 2, 9, 0, "pass")]
+    assert tuples(deliver(job, REPLIES, *reviews)) == [(1, 2, 9, 0, "pass")]
+    assert tuples(deliver(job, REPLIES, build)) == [(1, 2, 9, 0, "pass")]
 
 
 @pytest.mark.parametrize("files", [1, 6])
