@@ -99,7 +99,7 @@ def claimed_files(replies: DataFrame, saves: DataFrame) -> DataFrame:
     versions = saves.select(
         "filename", F.col("saved_at").alias("at"), "save_id", version.alias("version")
     )
-    timeline = materialize(claims.distinct().unionByName(versions, allowMissingColumns=True))
+    timeline = materialize(claims.unionByName(versions, allowMissingColumns=True))
 
     # A save has no reply id, so it sorts ahead of a claim from the same instant.
     order = ["at", "reply_id", "save_id"]

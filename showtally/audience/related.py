@@ -39,10 +39,7 @@ def title_steps(sessions: DataFrame) -> DataFrame:
 
 
 def watch_next_scores(sessions: DataFrame) -> DataFrame:
-    """The PageRank of each title in the graph of moves from one title to another.
-
-    Staying with a title is no move, which also makes repeated session rows harmless.
-    """
+    """The PageRank of each title in the graph of moves from one title to a different one."""
     steps = materialize(title_steps(sessions))
     is_move = F.col("source") != F.col("target")
     titles = steps.groupBy(F.col("target").alias("node")).agg(

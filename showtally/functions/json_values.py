@@ -27,9 +27,9 @@ def with_json_object(df: DataFrame, column: str) -> DataFrame:
     df.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
     # Spark ignores whatever follows the first JSON value. The span is therefore put in a list
     # ahead of its own hash, which ends up in second place only if the span is exactly one value.
-    seal = F.xxhash64("span").cast("string")
+    seal = F.xxhash64("span")
     sealed = F.try_parse_json(F.concat(F.lit("["), "span", F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
+    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
         df.withColumn("span", brace_span(column))
         # A generator keeps later filters from being pushed below it and parsing all over again.
@@ -40,8 +40,12 @@ def with_json_object(df: DataFrame, column: str) -> DataFrame:
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string, unescaped."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A JSON string, unescaped.
+
+    No other JSON value can be read as binary. Asking for the type instead would walk the whole
+    value, and a deeply nested one would overflow the executor's stack.
+    """
+    return F.try_variant_get(value, "$", "binary").cast("string")
 
 
 def string_member(value: Column | str, name: str) -> Column:

@@ -39,12 +39,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, however skewed, to a narrow table that has one row per key.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate, which such a
-    lookup usually is. So the lookup is counted and broadcast if it is small. Otherwise only the
-    rows of the hot keys are broadcast, and the evenly spread rest is joined by shuffling.
+    The lookup is counted, and broadcast if it is small.
     """
     if lookup.count() <= BROADCAST_ROWS.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
+    return look_up_in_large(facts, lookup, key, how)
+
+
+def look_up_in_large(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Broadcast only the lookup rows of the hot keys, and join the evenly spread rest by shuffling.
+
+    Adaptive execution cannot split a skewed join whose other side is an aggregate, which a table
+    with one row per key usually is.
+    """
     hot = hot_keys(facts, key)
     if not hot:
         return facts.join(lookup, key, how)
@@ -53,9 +60,9 @@ def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -
     return ordinary_facts.join(lookup, key, how).unionByName(hot_facts.join(hot_lookup, key, how))
 
 
-def restrict_to_cohort(facts: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """The facts whose key occurs in ``cohort``. Repeated cohort rows multiply nothing."""
-    return facts.join(cohort.select(key), key, "left_semi").select(*facts.columns)
+def restrict_to_cohort(totals: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
+    """The totals whose key occurs in ``cohort``. Repeated cohort rows multiply nothing."""
+    return totals.join(cohort.select(key).distinct(), key, "left_semi").select(*totals.columns)
 
 
 def on_every_day(counts: DataFrame, period: Period, column: str = "run_date") -> DataFrame:

@@ -34,26 +34,28 @@ def rows_before(partition: Sequence[str], order: Sequence[Column | str]) -> Wind
 def with_preceding_max(
     df: DataFrame, key: str, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the greatest ``value`` among the earlier rows of the same non-null key.
+    """The distinct rows, each with the greatest ``value`` among the earlier rows of its key.
 
     If ``value`` is a struct that starts with the order columns, this is the latest earlier row
     that has a value, which covers both ``lag`` and as-of lookups. Only hot keys pay for slicing.
     """
-    within_key = F.max(value).over(rows_before([key], order))
     hot = hot_keys(df, key)
+    ordinary_rows, hot_rows = split_on_keys(df, key, hot)
+    within_key = F.max(value).over(rows_before([key], order))
+    ordinary = ordinary_rows.repartition(key).distinct().withColumn(name, within_key)
     if not hot:
-        return df.withColumn(name, within_key)
+        return ordinary
 
-    ordinary_rows, hot_rows = split_on_keys(df, key, hot)
-    sliced = sorted_slices(hot_rows, [key, *order])
+    # As a struct, the key of the join below also matches where ``key`` is null.
+    sliced = sorted_slices(hot_rows.distinct(), [key, *order])
+    pieces = sliced.withColumn("_piece", F.struct(key, SLICE))
+    earlier_pieces = rows_before([f"_piece.{key}"], [f"_piece.{SLICE}"])
     carried = (
-        sliced.groupBy(key, SLICE)
+        pieces.groupBy("_piece")
         .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(rows_before([key], [SLICE])))
+        .withColumn("_carried", F.max("_carried").over(earlier_pieces))
     )
-    within_slice = F.max(value).over(rows_before([key, SLICE], order))
+    so_far = F.greatest("_carried", F.max(value).over(rows_before(["_piece"], order)))
     # ``carried`` has at most one row per slice plus one per hot key.
-    scanned = sliced.join(F.broadcast(carried), [key, SLICE]).withColumn(
-        name, F.greatest("_carried", within_slice)
-    )
-    return ordinary_rows.withColumn(name, within_key).unionByName(scanned.drop(SLICE, "_carried"))
+    scanned = pieces.join(F.broadcast(carried), "_piece").select(*df.columns, so_far.alias(name))
+    return ordinary.unionByName(scanned)

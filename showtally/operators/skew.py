@@ -9,18 +9,20 @@ from showtally.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The most frequent non-null values of ``key``, as far as they are frequent enough to matter.
+    """The most frequent values of ``key``, null included, if they are frequent enough to matter.
 
     The list has at most one value per shuffle partition. A value that misses it for that reason
     holds fewer rows than an average task does, so it needs no special care.
     """
     spark = df.sparkSession
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
     heaviest = counts.where(F.col("_rows") >= HOT_KEY_ROWS.of(spark)).orderBy(F.desc("_rows"), key)
     return [row[key] for row in heaviest.limit(SHUFFLE_PARTITIONS.of(spark)).collect()]
 
 
 def split_on_keys(df: DataFrame, key: str, values: list) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into the rows without one of ``values`` as their key, and the rows with one."""
-    listed = F.col(key).isin(values)
-    return df.where(~listed | F.col(key).isNull()), df.where(listed)
+    listed = F.coalesce(
+        F.col(key).isin([value for value in values if value is not None]), F.lit(None in values)
+    )
+    return df.where(~listed), df.where(listed)

@@ -13,7 +13,7 @@ from showtally.functions.dates import days_since
 from showtally.maintenance.merges import ActivityTable
 from showtally.operators.aggregates import last_activity
 from showtally.operators.filters import filter_flag, filter_stale_or_never
-from showtally.operators.joins import enrich_left
+from showtally.operators.joins import look_up_in_large
 from showtally.parameters import parse_date, require_positive
 from showtally.plans.publishing import reconcile_write
 from showtally.sinks.partitioned import open_table
@@ -35,7 +35,7 @@ def closed_accounts(profiles: DataFrame) -> DataFrame:
 def with_last_watch(profiles: DataFrame, sessions: DataFrame) -> DataFrame:
     """Add ``last_watch_date``, null for those who never watched. Sessions are reduced first."""
     last_watch = last_activity(sessions, ["subscriber_id"])
-    return enrich_left(profiles, last_watch, "subscriber_id", ["last_watch_date"])
+    return look_up_in_large(profiles, last_watch, "subscriber_id", "left")
 
 
 def churned_subscribers(

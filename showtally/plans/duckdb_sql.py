@@ -172,8 +172,11 @@ SESSIONS_OF_REPORT_WEEK = """
 SESSIONS_WITH_VIEW_KEYS = """
     FROM viewing_sessions WHERE session_id IS NOT NULL AND content_id IS NOT NULL"""
 
-PREMIUM_SESSIONS = f"""
-    FROM viewing_sessions SEMI JOIN ({PREMIUM_PROFILES} AND is_active) USING (subscriber_id)"""
+PREMIUM_VIEWER_TOTALS = f"""
+    SELECT date_trunc('month', session_start_date)::DATE AS month_start_date, subscriber_id,
+           sum(duration_minutes)::BIGINT AS total_watch_time_minutes, count(*) AS session_count
+    FROM viewing_sessions SEMI JOIN ({PREMIUM_PROFILES} AND is_active) USING (subscriber_id)
+    WHERE duration_minutes > 0 AND session_start_date IS NOT NULL GROUP BY ALL"""
 
 LAST_WATCH_DATES = """
     SELECT subscriber_id, max(session_start_date) AS last_watch_date
@@ -183,11 +186,9 @@ DAYS_WITHOUT_VIEWING = f"""
     SELECT *, (DATE '2024-02-29' - last_watch_date)::INT AS days_since_last_watch
     FROM ({LAST_WATCH_DATES})"""
 
-PROFILES_WITH_LAST_WATCH = f"""
-    FROM subscriber_profiles LEFT JOIN ({LAST_WATCH_DATES}) USING (subscriber_id)"""
-
 DORMANT_PROFILES = f"""
-    {PROFILES_WITH_LAST_WATCH} WHERE last_watch_date IS NULL OR last_watch_date < '2024-01-30'"""
+    FROM subscriber_profiles LEFT JOIN ({LAST_WATCH_DATES}) USING (subscriber_id)
+    WHERE last_watch_date IS NULL OR last_watch_date < '2024-01-30'"""
 
 DAILY_TOTALS = """
     SELECT session_start::DATE AS run_date, subscriber_id,
@@ -204,6 +205,10 @@ VIEWS_WITH_RUN_PARAMETERS = f"""
     SELECT *, DATE '2024-01-15' AS execution_date, DATE '2024-01-15' AS week_end
     FROM ({WEEKLY_VIEW_COUNTS}) WHERE week_start_date = '2024-01-08'"""
 
+WEEKLY_VIEWS_WITH_TITLES = f"""
+    SELECT * EXCLUDE (is_active)
+    FROM ({WEEKLY_VIEW_COUNTS}) LEFT JOIN content_catalog USING (content_id)"""
+
 _WEEKLY_PLACES = f"""
     SELECT *, dense_rank() OVER (PARTITION BY week_start_date ORDER BY view_count DESC) AS rank,
            row_number() OVER (PARTITION BY week_start_date ORDER BY view_count DESC, content_id)

@@ -44,14 +44,10 @@ def days_without_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_watch_dates(spark, data_dir).withColumn("days_since_last_watch", gap)
 
 
-def profiles_with_last_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn: every profile row with its latest day of viewing, if it has one."""
-    return churn.with_last_watch(load(spark, data_dir, PROFILES), all_sessions(spark, data_dir))
-
-
 def dormant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn: all profile rows, open or closed, without viewing for over 30 days."""
-    profiles, as_of = profiles_with_last_watch(spark, data_dir), F.lit(CHURN_DAY)
+    profiles = churn.with_last_watch(*load_all(spark, data_dir, PROFILES, SESSIONS))
+    as_of = F.lit(CHURN_DAY)
     return filters.filter_stale_or_never(profiles, "last_watch_date", as_of, churn.INACTIVE_DAYS)
 
 
@@ -109,6 +105,12 @@ def views_with_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.attach_parameters(counts, parameters)
 
 
+def weekly_views_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly: the counts once per catalog row, or without details for an unknown title."""
+    counts, catalog = weekly_view_counts(spark, data_dir), load(spark, data_dir, CATALOG)
+    return joins.enrich_left(counts, catalog, "content_id", weekly.TITLE_DETAILS)
+
+
 def weekly_title_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly: each title's gapless rank in each week."""
     counts = weekly_view_counts(spark, data_dir)
@@ -142,10 +144,12 @@ def sessions_with_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_valid_measure(all_sessions(spark, data_dir), allow_zero=False)
 
 
-def premium_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly: the sessions of active premium subscribers, each once."""
+def premium_viewer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly: the minutes and sessions of each active premium subscriber, counted once."""
+    counted = monthly.counted_sessions(all_sessions(spark, data_dir))
+    totals = aggregates.watch_time_totals(counted, [monthly.PARTITION, "subscriber_id"])
     cohort = monthly.cohort(load(spark, data_dir, PROFILES))
-    return joins.restrict_to_cohort(all_sessions(spark, data_dir), cohort, "subscriber_id")
+    return joins.restrict_to_cohort(totals, cohort, "subscriber_id")
 
 
 def monthly_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:

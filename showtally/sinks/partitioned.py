@@ -142,37 +142,43 @@ class PartitionedTable(ABC):
     def rewrite(self, layouts: Mapping[PartitionValue, Layout]) -> None:
         """Give each of the named partitions a new layout and leave its rows as they are.
 
-        The layouts may differ in their number of files, but not in what they cluster by.
-
         The partitions are their own only source, so a copy is kept until the new files are in
         place. If the job stops in between, :meth:`recover` finds the copy.
         """
+        if len({layout.cluster_by for layout in layouts.values()}) != 1:
+            raise ValueError("partitions that are rewritten together must be clustered alike")
         self.recover()
         folder = self._folder()
-        rows = self.partitions(list(layouts))
-        order = max((layout.order(self.column) for layout in layouts.values()), key=len)
         with folder.scratch() as copy:
-            rows.write.partitionBy(self.column).parquet(copy)
+            rows = self.partitions(list(layouts))
+            rows.write.partitionBy(self.column).parquet(f"{folder.path}/{copy}")
             folder.add_note("rewrite", {"copy": copy})
-            copied = self.spark.read.schema(rows.schema).parquet(copy)
-            divided = (
-                layout.divide(filter_listed(copied, self.column, [value]), self.column)
-                for value, layout in layouts.items()
-            )
-            # Spark would otherwise hand all the partitions that get one file to the same task.
-            with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-                self._overwrite(union_all(divided).sortWithinPartitions(*order))
+            self._write_back(f"{folder.path}/{copy}", layouts)
             folder.add_note("rewrite", {})
 
     def recover(self) -> None:
         """Put back the rows of a rewrite that was stopped. Every write starts with this."""
         folder = self._folder()
         if unfinished := folder.note("rewrite"):
-            log.warning("restoring %s from %s", self.location, unfinished["copy"])
-            rows = self.spark.read.schema(self.schema()).parquet(unfinished["copy"])
+            copy = f"{folder.path}/{unfinished['copy']}"
+            log.warning("restoring %s from %s, which can then be deleted", self.location, copy)
+            rows = self.spark.read.schema(self.schema()).parquet(copy)
             self._overwrite(Layout().arrange(rows, self.column))
             folder.add_note("rewrite", {})
 
+    def _write_back(self, copy: str, layouts: Mapping[PartitionValue, Layout]) -> None:
+        rows = self.spark.read.schema(self.schema()).parquet(copy)
+        # A row's place in its file tells exact copies apart, so that they too can be divided.
+        placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+        divided = union_all(
+            layout.divide(filter_listed(placed, self.column, [value]), self.column)
+            for value, layout in layouts.items()
+        )
+        order = next(iter(layouts.values())).order(self.column)
+        # Spark would otherwise hand all the partitions that get one file to the same task.
+        with overridden(self.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            self._overwrite(divided.drop("_place").sortWithinPartitions(*order))
+
     def _admit(self, rows: DataFrame, drift: Drift) -> DataFrame:
         schema = self.schema()
         if schema is None:

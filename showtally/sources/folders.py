@@ -75,9 +75,9 @@ class Folder:
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
-        """A new hidden subfolder: removed if the block succeeds, kept for recovery if it fails."""
+        """The name of a new hidden subfolder, which is removed only if the block succeeds."""
         name = f"_scratch/{uuid.uuid4().hex}"
-        yield f"{self.path}/{name}"
+        yield name
         self._files.delete(self._at(name), True)
 
     def _at(self, name: str) -> JavaObject:

@@ -90,9 +90,6 @@ class ViewingTables:
     def catalog(self) -> DataFrame:
         return self._read(self.catalog_location, CATALOG)
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {SESSIONS: self.sessions(), PROFILES: self.profiles(), CATALOG: self.catalog()}
-
     def _read(self, location: str, table: str) -> DataFrame:
         """Spark reads a column that the files lack as nulls, which a report would then publish."""
         rows = scan_table(self.spark, location, SCHEMAS[table])

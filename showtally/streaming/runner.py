@@ -17,12 +17,14 @@ from showtally.sources.tables import scan_table
 
 _ROWS_PER_LANDED_FILE = 120_000
 
-# Unless the session says otherwise, state is kept off the heap and saved as a log of changes.
+# Unless the session says otherwise, state is kept off the heap and saved as a log of changes, and
+# its rows are not counted, which would cost a read for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -105,6 +107,8 @@ class StreamJob(ABC):
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Spark saves its state as the batch is read, which a skipped replay would never do.
+            batch.count()
             self.apply(batch, batch_id)
         finally:
             batch.unpersist()
@@ -113,6 +117,16 @@ class StreamJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, bucket)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch in which it first occurs. It needs the ``update`` output mode.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. As an aggregation, copies
+    are combined before the shuffle. In a stream, the current time is that of the batch.
+    """
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+
+
 def add_once(table: UpsertTable, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add a batch's amounts to stored totals. Its id is stored with them, to skip a replay."""
     if table.properties().get("batch_id") == batch_id:

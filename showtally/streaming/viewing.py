@@ -13,7 +13,7 @@ from showtally.operators.ranking import top_n_exact
 from showtally.plans import churn, daily, monthly, weekly
 from showtally.sinks.partitioned import open_table
 from showtally.sinks.upsert import hash_buckets
-from showtally.streaming.runner import StreamJob, add_once
+from showtally.streaming.runner import StreamJob, add_once, first_sightings
 from showtally.workspace import materialize
 
 MINUTES = "total_watch_time_minutes"
@@ -72,11 +72,11 @@ class WeeklyViewCounts(StreamJob):
         self._counts = self._table("counts", self.SCHEMA, "unix_date(week_start_date)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        views = weekly.counted_sessions(stream).select(*self.KEYS, "session_id").dropDuplicates()
-        return views.groupBy(*self.KEYS).agg(F.count("*").alias("view_count"))
+        views = first_sightings(weekly.counted_sessions(stream).select(*self.KEYS, "session_id"))
+        return views.select(*self.KEYS, F.lit(1).alias("view_count"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch, self.KEYS)
+        add_once(self._counts, batch, self.KEYS, batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -172,6 +172,7 @@ class HourlyWatchTime(StreamJob):
     happens to read it.
     """
 
+    output_mode = "update"
     SCHEMA = f"hour_start timestamp_ntz, session_count bigint, {MINUTES} bigint, late_rows bigint"
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
@@ -182,7 +183,7 @@ class HourlyWatchTime(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         started = drop_null_keys(stream, ["session_start"])
-        return filter_valid_measure(started, allow_zero=True).dropDuplicates()
+        return first_sightings(filter_valid_measure(started, allow_zero=True))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = self._late

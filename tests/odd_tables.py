@@ -28,6 +28,7 @@ FILENAMES = [
     "line_end.sql\n",
 ]
 WORDS = ["plays", "Plays", "by", "title", "week", "7", "naïve", "\u212aelvin", "İs", "a-b", "..."]
+WORDS += ["t1", "t2.t3", "select", "*"]
 # The last two look like white space but are not.
 GAPS = [" ", " ", "\r\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "\x0b", "\u200b", "\ufeff"]
 ISSUES = {
@@ -180,6 +181,7 @@ def _reply_text(rng: random.Random) -> str | None:
         "type": member("new", "existing", "New"),
         "pipeline_name": member("a_job", "b\njob"),
         "output_table": member(f"t{output}"),
+        "schedule": member("7 *", "0 7 * * *"),
         "input_tables": member(inputs),
         "assumptions": member([], ["x", "x"]),
         "status": member("success", "error"),

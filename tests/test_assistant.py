@@ -10,7 +10,7 @@ from showtally.assistant.agents import ModelAgents
 from showtally.assistant.rules import RuleAgents
 from showtally.assistant.workflow import handle_requests
 from showtally.retrieval.index import KnowledgeIndex
-from showtally.sources.tables import ViewingTables
+from showtally.sources.tables import load
 from tests.support import frame, tuples
 
 
@@ -101,8 +101,8 @@ class TestWorkflow:
         indexed = [name for (name,) in tuples(index.read(), "filename")]
         assert indexed == sorted([*files, "other.sql"])
         session = spark.newSession()
-        for name, table in ViewingTables.in_folder(session, datasets["odd"]).by_name().items():
-            table.createTempView(name)
+        for name in ("viewing_sessions", "subscriber_profiles", "content_catalog"):
+            load(session, datasets["odd"], name).createTempView(name)
         period = {"period_start": "2024-01-01", "period_end": "2024-02-01"}
         for name, content in files.items():
             if name.endswith(".sql"):

@@ -58,19 +58,19 @@ def test_sliced_ranks_equal_those_of_one_window(spark, cramped, rows, by):
 def test_a_sliced_running_maximum_equals_that_of_one_window(spark, cramped, rows):
     df = frame(spark, "at int, key int, value int", [(n, *row[:2]) for n, row in enumerate(rows)])
     earlier = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = with_preceding_max(df, "key", ["at"], F.col("value"), "best")
+    scanned = with_preceding_max(df.union(df), "key", ["at"], F.col("value"), "best")
     assert tuples(scanned) == tuples(df.select("*", F.max("value").over(earlier)))
 
 
 def test_the_list_of_hot_keys_is_bounded_and_starts_with_the_heaviest(spark, cramped):
     df = frame(spark, "key int", [(key,) for key in range(30) for _ in range(key)] + [(None,)] * 99)
-    assert hot_keys(df, "key") == list(range(29, 21, -1))
+    assert hot_keys(df, "key") == [None, *range(29, 22, -1)]
     assert hot_keys(df.where("key < 5"), "key") == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, any_limits, how):
-    facts = frame(spark, "key int, n int", [(key, 0) for key in [1] * 9 + [9] * 9 + [2, 8, None]])
+    facts = frame(spark, "key int, n int", [(key, 0) for key in [1, 9, None] * 9 + [2, 8]])
     lookup = frame(spark, "key int, label string", [(key, "x") for key in (1, 2, 3, 4, None)])
     assert tuples(look_up(facts, lookup, "key", how)) == tuples(facts.join(lookup, "key", how))
 

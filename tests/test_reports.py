@@ -87,8 +87,9 @@ class TestChurn:
 
     def test_sources_and_target_may_be_catalog_tables(self, spark, tables):
         spark.sql("CREATE SCHEMA viewing")
-        for name, table in tables([], [profile(1, is_active=False)]).by_name().items():
-            table.write.saveAsTable(f"viewing.{name}")
+        source = tables([], [profile(1, is_active=False)])
+        source.sessions().write.saveAsTable("viewing.viewing_sessions")
+        source.profiles().write.saveAsTable("viewing.subscriber_profiles")
         for day in ("2024-02-28", "2024-02-29", "2024-02-29"):
             churn.publish(ViewingTables.in_schema(spark, "viewing"), "viewing.churn", day)
         published = tuples(spark.table("viewing.churn"), "run_date")
