@@ -25,7 +25,7 @@ _DATA_HELP = "folder with one <table>.parquet per input"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a gate failed and 2 if a parameter was refused."""
+    """Run one command. The exit code is 2 if a parameter was refused and 3 if a gate failed."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("showtally").setLevel(logging.INFO)
     options = vars(_parser().parse_args(arguments))
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(source, **options)
     except QualityError as error:
         log.error("gate failed: %s", error)
-        return 1
+        return 3
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         log.error("refused: %s", error)
         return 2

@@ -31,7 +31,7 @@ def test_a_query_result_is_stored(spark, tmp_path, run):
 
 
 def test_exit_codes_tell_failed_gates_from_refused_parameters(tmp_path, run):
-    assert run("weekly", "--execution-date", "2030-01-07") == 1
+    assert run("weekly", "--execution-date", "2030-01-07") == 3
     assert run("churn", "--run-date", "2024-02-30") == 2
     assert not data_files(tmp_path)
 
