@@ -115,7 +115,7 @@ def _shelve(views: DataFrame, catalog: DataFrame) -> DataFrame:
     all_views = shelved.where(F.col("shelf") == _ALL_TITLES).agg(F.sum("viewers")).first()[0]
     shelf_views = shelved.groupBy("shelf").agg(F.sum("viewers").alias("shelf_views"))
     placed = rank_position(shelved, "viewers", ["content_id"], by=["shelf", "active"])
-    return placed.join(shelf_views, "shelf").select(
+    return look_up(placed, shelf_views, "shelf").select(
         "shelf",
         F.when(F.col("active"), F.col("row_num").cast("int")).alias("place"),
         "content_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from showtally.learning.store import StoredModel
 from showtally.operators.aggregates import smallest_label
+from showtally.operators.clustering import fit_k_means
 from showtally.operators.filters import drop_null_keys, filter_valid_measure
 from showtally.operators.joins import look_up
 from showtally.sinks.whole import replace_table
@@ -35,8 +36,7 @@ class Segmentation(StoredModel):
         if tastes.isEmpty():
             members = tastes.withColumn("segment", F.lit(0))
         else:
-            means = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment")
-            self._save(means.fit(tastes))
+            self._save(fit_k_means(tastes, segments, "segment", seed=seed, maxIter=40, tol=2e-3))
             members = KMeansModel.load(self.model_path).transform(tastes)
 
         centre = F.map_from_arrays(genres, vector_to_array(Summarizer.mean(F.col("features"))))

@@ -24,10 +24,15 @@ def partitions_for(df: DataFrame) -> int:
     return min(enough, SHUFFLE_PARTITIONS.of(spark))
 
 
+def file_count(df: DataFrame) -> int:
+    """The number of files behind ``df``, without fetching their names one by one."""
+    return len(df._jdf.inputFiles())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a table that has few files, ahead of costly work on each row.
 
     A large table has more files than there are cores, and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if 0 < file_count(df) < cores else df

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showtally.operators.clustering import fit_k_means
 from showtally.operators.neighbours import (
     EMBEDDING,
     as_matrix,
@@ -137,9 +137,9 @@ def _with_cell(entries: DataFrame, count: int, cell_count: int, seed: int) -> Da
     if cell_count < 2:
         return entries.withColumn("cell", F.lit(0))
     sample = entries.sample(min(1.0, _TRAINING_VECTORS_PER_CELL * cell_count / count), seed)
-    means = KMeans(k=cell_count, initMode="random", maxIter=5, seed=seed, predictionCol="cell")
-    placed = means.fit(_with_features(sample)).transform(_with_features(entries))
-    return placed.select(*entries.columns, "cell")
+    options = {"initMode": "random", "maxIter": 5, "seed": seed}
+    model = fit_k_means(_with_features(sample), cell_count, "cell", **options)
+    return model.transform(_with_features(entries)).select(*entries.columns, "cell")
 
 
 def _visits(

@@ -71,9 +71,9 @@ EMBED_CHUNKS_HASHED = f"""
     SELECT chunk_id, len(buckets)::INT AS token_count, hashed AS embedding
     FROM ({_hashed("kb_chunks", "document")})"""
 
-EMBED_SEARCH_TEXTS = f"""
-    SELECT query_id, query_text, hashed::FLOAT[] AS embedding
-    FROM ({_hashed("search_queries", "query_text")})"""
+EMBED_REQUEST_TEXTS = f"""
+    SELECT request_id, request_text, hashed::FLOAT[] AS embedding
+    FROM ({_hashed("build_requests", "request_text")})"""
 
 # The rows of ``index_knowledge_base`` apart from their vectors.
 UPSERTED_ENTRIES = f"""

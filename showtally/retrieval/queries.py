@@ -21,7 +21,7 @@ from showtally.retrieval.index import KnowledgeIndex, latest_saves
 from showtally.retrieval.word_model import distil_word_model
 from showtally.sinks.whole import replace_table
 from showtally.sources.file_tree import save_files, scan_text_corpus
-from showtally.sources.schemas import CHUNKS, DOCUMENTS, SAVED_FILES, SEARCHES
+from showtally.sources.schemas import CHUNKS, DOCUMENTS, REQUESTS, SAVED_FILES, SEARCHES
 from showtally.sources.tables import load
 from showtally.workspace import run_folder
 
@@ -39,9 +39,10 @@ def current_file_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*index.ENTRY_COLUMNS)
 
 
-def embed_search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-based vectors for the searches, to match an index that was embedded the same way."""
-    return embed_text(load(spark, data_dir, SEARCHES), "query_text")
+def embed_request_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-based vectors for the requests, to search an index that was embedded the same way."""
+    requests = load(spark, data_dir, REQUESTS).select("request_id", "request_text")
+    return embed_text(requests, "request_text")
 
 
 def embed_chunks_hashed(spark: SparkSession, data_dir: str) -> DataFrame:

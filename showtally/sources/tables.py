@@ -31,10 +31,13 @@ def scan_table(spark: SparkSession, location: str, schema: str | None = None) ->
     """Read a catalog table or a Parquet path, with the columns of ``schema`` if one is given."""
     if is_path(check_location(location)):
         return (spark.read.schema(schema) if schema else spark.read).parquet(location)
-    table = spark.table(location)
-    if not schema:
-        return table
+    return _as_declared(spark.table(location), schema) if schema else spark.table(location)
+
+
+def _as_declared(table: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
+    if missing := [name for name in declared.names if name not in table.columns]:
+        raise ValueError(f"an input table lacks the columns {', '.join(missing)}")
     return table.select(*declared.names).to(declared)
 
 
@@ -91,8 +94,5 @@ class ViewingTables:
         return self._read(self.catalog_location, CATALOG)
 
     def _read(self, location: str, table: str) -> DataFrame:
-        """Spark reads a column that the files lack as nulls, which a report would then publish."""
-        rows = scan_table(self.spark, location, SCHEMAS[table])
-        if missing := sorted(set(rows.columns) - set(scan_table(self.spark, location).columns)):
-            raise ValueError(f"{location} lacks the columns {', '.join(missing)} of {table}")
-        return rows
+        """Look at the stored columns first: a missing one would be read and published as null."""
+        return _as_declared(scan_table(self.spark, location), SCHEMAS[table])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from showtally.operators.tasks import file_count
 from showtally.settings import SHUFFLE_PARTITIONS, overridden
 from showtally.sinks.upsert import UpsertTable
 from showtally.sources.folders import Folder
@@ -43,15 +44,16 @@ def replay(
     ``landing``, cut into ranges of its ``arrival`` column; a resumed run finds that copy again.
     """
     table = scan_table(spark, path, schema)
-    if len(table.inputFiles()) < batches:
+    if file_count(table) < batches:
         folder = Folder(spark, landing)
         if not folder.note("copy"):
             files = batches * max(1, table.count() // (batches * _ROWS_PER_LANDED_FILE))
+            in_order = table.repartitionByRange(files, arrival, "_metadata.row_index")
             with folder.new_version("copy") as copy:
-                table.repartitionByRange(files, arrival).write.parquet(copy)
+                in_order.select(*table.columns).write.parquet(copy)
         path = folder.current_version("copy")
         table = scan_table(spark, path, schema)
-    return read_feed(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    return read_feed(spark, path, schema, math.ceil(file_count(table) / batches))
 
 
 class StreamJob(ABC):

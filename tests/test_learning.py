@@ -79,6 +79,8 @@ def test_segments_are_stored_with_size_and_centre_even_if_few_are_needed(spark,
     model.assign(frame(spark, "viewing_sessions", rows), catalog)
     centres = {row["size"]: row.centre for row in model.segments().collect()}
     assert centres == {2: {"drama": 1, "news": 0}, 1: {"drama": 0.25, "news": 0.75}}
+    alone = model.assign(frame(spark, "viewing_sessions", rows[2:]), catalog)
+    assert tuples(alone) == [(3, 40, 0)]
 
 
 def test_a_classifier_that_saw_one_class_still_answers_for_any_text(spark, tmp_path):

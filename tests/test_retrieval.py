@@ -144,6 +144,14 @@ def test_a_stored_cell_index_scores_few_chunks_where_there_are_topics(
     assert index.probes(searches).agg(F.sum("size")).first()[0] <= most_scored * 2000 * 100
 
 
+def test_a_cell_index_of_equal_vectors_gives_the_smallest_ids(spark, tmp_path, any_limits):
+    entries = [(f"{n:02}", [1.0, 2.0]) for n in range(30)]
+    index = CellIndex(spark, str(tmp_path), dimensions=2)
+    index.build(frame(spark, "chunk_id string, embedding array<float>", entries).coalesce(1))
+    searches = frame(spark, "query_id bigint, embedding array<float>", [(1, [-1.0, -2.0])])
+    assert tuples(index.search(searches)) == [(1, n + 1, f"{n:02}", -1.0) for n in range(3)]
+
+
 def test_files_come_back_byte_for_byte_and_stay_inside_the_tree(spark, tmp_path):
     safe = {"a_notebook.py": "\ufeffé\r\n\x00", "a.yml": " ", "a.gz": "plain", "empty.sql": ""}
     unsafe = ["../a.sql", ".a", "/a", "_a", "a b", "a\n"]
