@@ -1,4 +1,7 @@
-"""The assistant's jobs, ready to run on a folder of input tables."""
+"""The assistant's jobs, ready to run on a folder of input tables.
+
+``folder`` is where a job keeps what it stores, by default a new one in the shared workspace.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +17,11 @@ from showtally.sources.tables import load
 from showtally.workspace import run_folder
 
 
-def build_and_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_review_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Specify, build, review and fix a job for every request, by rules instead of a model."""
-    folder = run_folder(spark, "assistant")
+    folder = folder or run_folder(spark, "assistant")
     index = KnowledgeIndex(spark, f"{folder}/knowledge_base")
-    index.load(load(spark, data_dir, CHUNKS))
+    index.start_from(load(spark, data_dir, CHUNKS))
     return handle_requests(load(spark, data_dir, REQUESTS), RuleAgents(), index, f"{folder}/files")
 
 
@@ -27,22 +30,25 @@ def extract_json_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.label_replies(load(spark, data_dir, REPLIES))
 
 
-def load_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_job_specs(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the analyst's replies as a typed table of job specifications."""
     specs = replies.job_specs(load(spark, data_dir, REPLIES))
-    return replace_table(specs, run_folder(spark, "job_specs"))
+    folder = folder or run_folder(spark, "job_specs")
+    return replace_table(specs, folder)
 
 
-def load_build_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_build_results(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the builder's replies as a typed table of build results."""
     results = replies.build_results(load(spark, data_dir, REPLIES))
-    return replace_table(results, run_folder(spark, "build_results"))
+    folder = folder or run_folder(spark, "build_results")
+    return replace_table(results, folder)
 
 
-def load_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_review_verdicts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the reviews as a table of verdicts and finding counts."""
     verdicts = replies.review_verdicts(load(spark, data_dir, REPLIES))
-    return replace_table(verdicts, run_folder(spark, "review_verdicts"))
+    folder = folder or run_folder(spark, "review_verdicts")
+    return replace_table(verdicts, folder)
 
 
 def flatten_findings(spark: SparkSession, data_dir: str) -> DataFrame:

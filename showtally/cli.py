@@ -50,8 +50,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_query(spark: SparkSession, name: str, data: str, target: str | None) -> DataFrame:
-    rows = ready_made_queries()[name](spark, data)
+def _run_query(
+    spark: SparkSession, name: str, data: str, target: str | None, **options: str | None
+) -> DataFrame:
+    query = ready_made_queries()[name]
+    given = {option: value for option, value in options.items() if value}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    rows = query(spark, data, **given)
     return replace_table(rows, target) if target else rows
 
 
@@ -78,6 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help=_DATA_HELP)
     query.add_argument("--target", help="path or table name to store the result in")
+    query.add_argument("--folder", help="where the query keeps its tables or model, and resumes")
+    query.add_argument("--model-dir", help="folder with model.onnx and tokenizer.json")
 
     for name, job in JOBS.items():
         description = job.__doc__.replace("``", "")

@@ -14,7 +14,7 @@ _WORD = r"(?U)[^\s\x1c-\x1f]+"
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def words(text: Column | str) -> Column:

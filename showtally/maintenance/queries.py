@@ -1,7 +1,8 @@
 """Table maintenance, ready to run on a folder of input tables.
 
 Each function builds its table in a new folder of the shared workspace, maintains it, and returns
-what is then read back from the files.
+what is then read back from the files. The merges also take a ``folder``, in which they go on
+from where an earlier run stopped.
 """
 
 from __future__ import annotations
@@ -72,18 +73,19 @@ def cluster_sessions_by_content(spark: SparkSession, data_dir: str) -> DataFrame
     return loads.cluster_and_report(table, min_files=4)
 
 
-def merge_last_watch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_last_watch_state(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Build the activity table by merging the sessions month by month."""
-    table = ActivityTable(spark, run_folder(spark, "subscriber_activity"))
+    folder = folder or run_folder(spark, "subscriber_activity")
+    table = ActivityTable(spark, folder)
     history = load(spark, data_dir, SESSIONS).select(*table.INPUT_COLUMNS)
     for month, sessions in monthly_loads(history):
         table.merge(month, sessions)
     return table.read()
 
 
-def merge_session_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_session_corrections(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Build the table of current sessions by merging the reports month by month."""
-    folder = run_folder(spark, "current_sessions")
+    folder = folder or run_folder(spark, "current_sessions")
     table = CurrentSessions(spark, f"{folder}/sessions", f"{folder}/quarantine")
     for month, sessions in monthly_loads(load(spark, data_dir, SESSIONS)):
         table.merge(month, sessions)

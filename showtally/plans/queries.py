@@ -1,7 +1,7 @@
 """The reports, ready to run on a folder of input tables.
 
-Each function fixes a reporting period and publishes into a new folder of the shared workspace.
-For other periods or lasting targets, call the job modules or use the command line.
+Each function fixes a reporting period and publishes into ``folder``, by default a new one in the
+shared workspace. For other periods, call the job modules or use the command line.
 """
 
 from __future__ import annotations
@@ -20,41 +20,46 @@ CHURN_DAY = date(2024, 2, 29)
 REPORT_DAY = date(2024, 1, 15)
 
 
-def churned_subscribers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def churned_subscribers_daily(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the closed accounts that last watched more than 30 days ago, or never."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    return churn.publish(tables, run_folder(spark, "churned_subscribers"), CHURN_DAY)
+    folder = folder or run_folder(spark, "churned_subscribers")
+    return churn.publish(tables, folder, CHURN_DAY)
 
 
-def top_subscribers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_subscribers_daily(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish one day's ten subscribers with the most watch time."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    return daily.publish(tables, run_folder(spark, "top_subscribers"), REPORT_DAY)
+    folder = folder or run_folder(spark, "top_subscribers")
+    return daily.publish(tables, folder, REPORT_DAY)
 
 
-def most_watched_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_watched_weekly(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish every title of one week, ranked by distinct sessions."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    return weekly.publish(tables, run_folder(spark, "most_watched"), REPORT_DAY)
+    folder = folder or run_folder(spark, "most_watched")
+    return weekly.publish(tables, folder, REPORT_DAY)
 
 
-def top_premium_content_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_premium_content_monthly(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish one month's twenty active titles with the most premium watch time."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    return monthly.publish(tables, run_folder(spark, "top_premium_content"), REPORT_DAY)
+    folder = folder or run_folder(spark, "top_premium_content")
+    return monthly.publish(tables, folder, REPORT_DAY)
 
 
-def backfill_top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_top_subscribers(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Catch up the daily leaderboard for every day since its schedule began."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    target = run_folder(spark, "top_subscribers")
-    return daily.backfill(tables, target, daily.SCHEDULE_START, REPORTING_HISTORY.last).rows
+    folder = folder or run_folder(spark, "top_subscribers")
+    return daily.backfill(tables, folder, daily.SCHEDULE_START, REPORTING_HISTORY.last).rows
 
 
-def backfill_most_watched_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_most_watched_weekly(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Rebuild the title ranking of every week in the data."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    return weekly.backfill(tables, run_folder(spark, "most_watched")).rows.select(
+    folder = folder or run_folder(spark, "most_watched")
+    return weekly.backfill(tables, folder).rows.select(
         weekly.PARTITION,
         "row_num",
         "view_count_rank",
@@ -64,10 +69,11 @@ def backfill_most_watched_weekly(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def backfill_top_premium_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_top_premium_content(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Rebuild the premium top twenty of every month that passes its gate."""
     tables = ViewingTables.in_folder(spark, data_dir)
-    published = monthly.backfill(tables, run_folder(spark, "top_premium_content")).rows
+    folder = folder or run_folder(spark, "top_premium_content")
+    published = monthly.backfill(tables, folder).rows
     return published.drop("genre", "content_type", "release_year", "run_ts")
 
 
@@ -91,9 +97,9 @@ def resolve_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("run_id", "valid", "period_start", "period_end")
 
 
-def run_scheduled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_scheduled_jobs(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Run every trigger, publish the passing ones and return the run log."""
-    folder = run_folder(spark, "scheduled_jobs")
+    folder = folder or run_folder(spark, "scheduled_jobs")
     return triggers.run_triggers(
         ViewingTables.in_folder(spark, data_dir),
         load(spark, data_dir, JOB_RUNS),

@@ -1,4 +1,7 @@
-"""The audits, ready to run on a folder of input tables."""
+"""The audits, ready to run on a folder of input tables.
+
+``folder`` is where a job keeps what it stores, by default a new one in the shared workspace.
+"""
 
 from __future__ import annotations
 
@@ -57,10 +60,11 @@ def monthly_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.monthly_exclusions(profiles, sessions, catalog)
 
 
-def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_check_suite(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Evaluate the declared checks and store the report."""
     report = run_suite(load(spark, data_dir, QUALITY_CHECKS), _viewing_tables(spark, data_dir))
-    return replace_table(report, run_folder(spark, "check_report"))
+    folder = folder or run_folder(spark, "check_report")
+    return replace_table(report, folder)
 
 
 def _viewing_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -61,11 +61,6 @@ def chunk_id(filename: Column | str, chunk_index: Column | str) -> Column:
     return F.format_string(CHUNK_ID_FORMAT, filename, chunk_index)
 
 
-def file_of(entry_id: Column) -> Column:
-    """The file name that a chunk id was made from."""
-    return F.regexp_replace(entry_id, CHUNK_ID_FORMAT % ("", r"-?[0-9]+\z"), "")
-
-
 def contextualize_chunks(chunks: DataFrame) -> DataFrame:
     """Give the chunks of files their ``chunk_id`` and a ``document`` that names its source."""
     labels = {

@@ -13,7 +13,7 @@ from showtally.operators.joins import look_up
 from showtally.operators.ranking import rank_position
 from showtally.operators.tasks import spread
 from showtally.retrieval.cells import CellIndex
-from showtally.retrieval.chunking import Chunking, chunk_id, file_entries, file_of
+from showtally.retrieval.chunking import Chunking, chunk_id, file_entries
 from showtally.retrieval.embedding import Embedder, HashingEmbedder, embed_text
 from showtally.retrieval.search import assemble_context, nearest_chunks
 from showtally.settings import BROADCAST_VECTORS
@@ -80,13 +80,13 @@ class KnowledgeIndex:
             hits = cells.search(asked, max_probes=_CELLS_PER_SEARCH)
         return assemble_context(chunks, asked, hits)
 
-    def load(self, entries: DataFrame) -> None:
-        """Take over the entries of another index. Their vectors are computed anew."""
-        # An entry that is stored under one of these ids belongs to the file that the id names.
-        owners = entries.select(file_of(F.col("chunk_id")).alias("filename"))
-        self._update(
-            owners, spread(entries), lambda stored: stored.join(entries, "chunk_id", "left_anti")
-        )
+    def start_from(self, entries: DataFrame) -> None:
+        """Fill a new index with the entries of another, with their vectors computed anew.
+
+        An index that was started before is left as it is, so a rerun does not undo its updates.
+        """
+        if not self._table.properties():
+            self._update(entries, spread(entries), lambda nothing_stored: nothing_stored)
 
     def upsert_saves(self, saves: DataFrame) -> None:
         """Apply saves as if one by one, each replacing only the entries with its own chunk ids.

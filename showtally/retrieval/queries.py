@@ -1,4 +1,7 @@
-"""The knowledge-base jobs, ready to run on a folder of input tables."""
+"""The knowledge-base jobs, ready to run on a folder of input tables.
+
+``folder`` is where a job keeps what it stores, by default a new one in the shared workspace.
+"""
 
 from __future__ import annotations
 
@@ -66,18 +69,20 @@ def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str = "
     return embed_chunks_and_searches(chunks, load(spark, data_dir, SEARCHES), model)
 
 
-def index_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_knowledge_base(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Chunk and embed every saved file, and upsert the entries into the knowledge base."""
-    stored = KnowledgeIndex(spark, run_folder(spark, "knowledge_base"))
-    stored.load(load(spark, data_dir, CHUNKS))
+    folder = folder or run_folder(spark, "knowledge_base")
+    stored = KnowledgeIndex(spark, folder)
+    stored.start_from(load(spark, data_dir, CHUNKS))
     stored.upsert_saves(load(spark, data_dir, SAVED_FILES))
     return stored.read()
 
 
-def reindex_and_prune_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reindex_and_prune_files(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Update the knowledge base file by file, so that shortened files leave no stale chunks."""
-    stored = KnowledgeIndex(spark, run_folder(spark, "knowledge_base"), embedder=None)
-    stored.load(load(spark, data_dir, CHUNKS))
+    folder = folder or run_folder(spark, "knowledge_base")
+    stored = KnowledgeIndex(spark, folder, embedder=None)
+    stored.start_from(load(spark, data_dir, CHUNKS))
     stored.replace_files(latest_saves(load(spark, data_dir, SAVED_FILES)))
     return stored.read().drop("embedding")
 
@@ -119,8 +124,9 @@ def search_saved_files_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_by_text(chunks, load(spark, data_dir, SEARCHES))
 
 
-def approx_search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_search_top_k(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Build a vector index and find three near-best chunks for every search through it."""
-    stored = CellIndex(spark, run_folder(spark, "vector_index"))
+    folder = folder or run_folder(spark, "vector_index")
+    stored = CellIndex(spark, folder)
     stored.build(load(spark, data_dir, CHUNKS))
     return stored.search(load(spark, data_dir, SEARCHES))

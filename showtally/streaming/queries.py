@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
-Each function replays a table as a stream of several batches, in a new folder of the shared
-workspace, and returns the job's table once all rows are consumed.
+Each function replays a table as a stream of several batches and returns the job's table once all
+rows are consumed. Tables and progress go into ``folder``, by default a new one in the shared
+workspace. Given the folder of a run that was stopped, a function resumes it.
 """
 
 from __future__ import annotations
@@ -19,49 +20,57 @@ from showtally.workspace import run_folder
 _ARRIVAL = {SESSIONS: "ingested_at", SAVED_FILES: "save_id", REPLIES: "reply_id"}
 
 
-def stream_top_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_subscribers(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep every day's top ten subscribers current, late sessions included."""
     profiles = load(spark, data_dir, PROFILES)
-    job = viewing.TopSubscribers(spark, run_folder(spark, "top_subscribers"), profiles)
+    folder = folder or run_folder(spark, "top_subscribers")
+    job = viewing.TopSubscribers(spark, folder, profiles)
     return _replay_into(job, data_dir, SESSIONS)
 
 
-def stream_weekly_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_view_counts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep exact weekly view counts per title current while sessions are resent."""
-    job = viewing.WeeklyViewCounts(spark, run_folder(spark, "weekly_view_counts"))
+    folder = folder or run_folder(spark, "weekly_view_counts")
+    job = viewing.WeeklyViewCounts(spark, folder)
     return _replay_into(job, data_dir, SESSIONS)
 
 
-def stream_premium_content_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_premium_content_totals(
+    spark: SparkSession, data_dir: str, folder: str = ""
+) -> DataFrame:
     """Keep month-to-date premium watch time per active title current."""
     profiles, catalog = load(spark, data_dir, PROFILES), load(spark, data_dir, CATALOG)
-    folder = run_folder(spark, "premium_totals")
+    folder = folder or run_folder(spark, "premium_totals")
     job = viewing.PremiumContentTotals(spark, folder, profiles, catalog)
     return _replay_into(job, data_dir, SESSIONS)
 
 
-def stream_churned_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churned_subscribers(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep the list of long-inactive closed accounts current as time moves on."""
     profiles = load(spark, data_dir, PROFILES)
-    job = viewing.ChurnedSubscribers(spark, run_folder(spark, "churned_subscribers"), profiles)
+    folder = folder or run_folder(spark, "churned_subscribers")
+    job = viewing.ChurnedSubscribers(spark, folder, profiles)
     return _replay_into(job, data_dir, SESSIONS)
 
 
-def stream_hourly_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_watch_time(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Total the watch time per hour, dropping copies and setting aside rows over a day late."""
-    job = viewing.HourlyWatchTime(spark, run_folder(spark, "hourly_watch_time"))
+    folder = folder or run_folder(spark, "hourly_watch_time")
+    job = viewing.HourlyWatchTime(spark, folder)
     return _replay_into(job, data_dir, SESSIONS)
 
 
-def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_upserts(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Keep a chunk index current from file saves that may arrive out of order."""
-    job = assistant.IndexUpserts(spark, run_folder(spark, "index_upserts"))
+    folder = folder or run_folder(spark, "index_upserts")
+    job = assistant.IndexUpserts(spark, folder)
     return _replay_into(job, data_dir, SAVED_FILES)
 
 
-def stream_build_review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_build_review_pairs(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Match builds with their reviews, and show those left without one for 30 minutes."""
-    job = assistant.BuildReviewPairs(spark, run_folder(spark, "build_review_pairs"))
+    folder = folder or run_folder(spark, "build_review_pairs")
+    job = assistant.BuildReviewPairs(spark, folder)
     return _replay_into(job, data_dir, REPLIES)
 
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from showtally import cli
@@ -30,6 +32,22 @@ def test_a_query_result_is_stored(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+@pytest.mark.parametrize("name", ["load_job_specs", "reindex_and_prune_files"])
+def test_a_query_that_is_run_again_in_its_folder_gives_the_same_rows(spark, tmp_path, run, name):
+    results = []
+    for _ in range(2):
+        assert run("query", name, "--folder", str(tmp_path / "kept")) == 0
+        results.append(tuples(spark.read.parquet(str(tmp_path / "out"))))
+    assert results[0] == results[1] and data_files(tmp_path / "kept")
+    assert run("query", "table_row_counts", "--folder", str(tmp_path / "kept")) == 2
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    for name, query in ready_made_queries().items():
+        assert f"`{name}`" in readme or query.__module__ == "showtally.plans.stages"
+
+
 def test_exit_codes_tell_failed_gates_from_refused_parameters(tmp_path, run):
     assert run("weekly", "--execution-date", "2030-01-07") == 3
     assert run("churn", "--run-date", "2024-02-30") == 2
