@@ -234,7 +234,7 @@ def _publish(
     )
     # A run from the log has no cap. Where such a run is the last, its partition stands as it is.
     last = latest_per_key(passing, ["period_start"], ["triggered_at", "run_id"])
-    winners = last.where(F.col("cap").isNotNull()).collect()
+    winners = last.where("cap IS NOT NULL").select("period_start", "cap", "rows_written").collect()
 
     if filled := [run for run in winners if run.rows_written]:
         periods = F.lit([str(run.period_start) for run in filled]).cast("array<date>")

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from showtally.plans import triggers, weekly
@@ -48,6 +50,12 @@ def test_failed_and_rejected_runs_write_nothing(tmp_path, run):
     assert {path.name for path in tmp_path.iterdir()} == {"input", "log"}
 
 
+def test_the_first_and_last_possible_dates_break_nothing(run):
+    cases = product(["churn", "weekly", "monthly"], ["0001-01-01", "9999-12-31"])
+    outcomes = run(*((n, job, day, None, 1) for n, (job, day) in enumerate(cases)))
+    assert [status for _, status, _ in outcomes] == ["warned", "succeeded", *["failed"] * 4]
+
+
 def test_an_empty_churn_run_clears_what_an_earlier_one_published(spark, tmp_path, run):
     first = (1, "churn", "2024-02-29", None, 1)
     assert run(first) == [(1, "succeeded", 1)]
