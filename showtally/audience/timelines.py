@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.functions.dates import midnight, minutes, slot_start
+from showtally.functions.dates import midnight, minutes, slot_number
 from showtally.operators.joins import look_up
 from showtally.operators.ordered import rows_before
 from showtally.operators.ranking import first_per_group
@@ -35,7 +35,7 @@ def sittings(sessions: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) -> Dat
         return result
 
     slot = ["subscriber_id", "slot"]
-    busy = busy.withColumn("slot", slot_start(F.col("session_start"), gap_minutes))
+    busy = busy.withColumn("slot", slot_number(F.col("session_start"), gap_minutes))
     spans = busy.groupBy(*slot).agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
     )
@@ -69,12 +69,15 @@ def daily_peaks(sessions: DataFrame) -> DataFrame:
     played = sessions.where(F.col("session_end") > F.col("session_start")).select(
         "session_id", "subscriber_id", "session_start", "session_end"
     )
-    carried = _carried_over_midnight(played)
+    carried = materialize(_carried_over_midnight(played))
     per_minute = (
         _steps(played.distinct(), carried)
         .groupBy("minute")
-        .agg(F.sum("change").alias("net"), F.sum(F.greatest("change", F.lit(0))).alias("starts"))
-        .withColumn("play_date", F.to_date("minute"))
+        .agg(
+            F.to_date(F.min("at")).alias("play_date"),
+            F.sum("change").alias("net"),
+            F.sum(F.greatest("change", F.lit(0))).alias("starts"),
+        )
     )
     day = Window.partitionBy("play_date")
     contenders = materialize(
@@ -100,7 +103,7 @@ def _steps(played: DataFrame, carried: DataFrame) -> DataFrame:
     """Every ``change`` in the number playing, with its instant and its minute."""
     ends = played.selectExpr("*", "stack(2, session_start, 1L, session_end, -1L) AS (at, change)")
     steps = ends.unionByName(carried, allowMissingColumns=True)
-    return steps.withColumn("minute", slot_start(F.col("at"), 1))
+    return steps.withColumn("minute", slot_number(F.col("at"), 1))
 
 
 def _carried_over_midnight(played: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from showtally.parameters import DATE_PATTERN, Period
 
+_FIRST_DAY = "0001-01-01"
+
 
 def minutes(count: int) -> Column:
     """An interval of ``count`` minutes."""
@@ -30,10 +32,14 @@ def midnight(day: Column | str) -> Column:
     return F.to_date(day).cast("timestamp_ntz")
 
 
+def slot_number(moment: Column, slot_minutes: int) -> Column:
+    """The number of the slot that holds ``moment``, when time is cut into ``slot_minutes``."""
+    return F.call_function("div", moment - midnight(F.lit(_FIRST_DAY)), minutes(slot_minutes))
+
+
 def slot_start(moment: Column, slot_minutes: int) -> Column:
-    """The start of the slot that holds ``moment``, when time is cut into ``slot_minutes``."""
-    origin, slot = midnight(F.lit("0001-01-01")), minutes(slot_minutes)
-    return origin + slot * F.call_function("div", moment - origin, slot)
+    """The first instant of the slot that holds ``moment``."""
+    return midnight(F.lit(_FIRST_DAY)) + minutes(slot_minutes) * slot_number(moment, slot_minutes)
 
 
 def days_since(day: Column | str, as_of: Column | str) -> Column:

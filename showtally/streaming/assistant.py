@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.assistant.replies import BUILDER, QA, parsed, verdict
-from showtally.functions.dates import minutes, slot_start, week_start
+from showtally.functions.dates import minutes, slot_number, week_start
 from showtally.retrieval.chunking import Chunking, file_entries
 from showtally.retrieval.index import ENTRY_COLUMNS, SAVE_ORDER, latest_saves
 from showtally.sinks.upsert import hash_buckets
@@ -109,7 +109,7 @@ class BuildReviewPairs(StreamJob):
         at, reach = F.col("replied_at"), minutes(self.within_minutes)
 
         def key(moment: Column) -> Column:
-            slot = slot_start(moment, self.within_minutes)
+            slot = slot_number(moment, self.within_minutes)
             return F.struct("request_id", "fix_round", slot.alias("slot"))
 
         builds = builds.select(
