@@ -27,7 +27,8 @@ Its string members are type (new or existing), pipeline_name (snake case), outpu
 
 BUILDER_INSTRUCTIONS = f"""\
 Write the job in spec as four files whose names end in {", ".join(FILE_ENDINGS)}, and avoid the
-problems listed in faults. {_ANSWER}
+problems listed in faults. For an existing job, context quotes files like its own; change only what
+spec asks for. {_ANSWER}
 Its members are status (success or error) and files, a list of objects with filename and content."""
 
 REVIEW_INSTRUCTIONS = f"""\

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtally.assistant import lineage, progress, replies, saved_jobs
 from showtally.assistant.rules import RuleAgents
-from showtally.assistant.workflow import handle_requests
+from showtally.assistant.workflow import handle_requests, job_files
 from showtally.retrieval.index import KnowledgeIndex
 from showtally.sinks.whole import replace_table
 from showtally.sources.schemas import CHUNKS, REPLIES, REQUESTS, SAVED_FILES
@@ -22,7 +22,8 @@ def build_and_review_requests(spark: SparkSession, data_dir: str, folder: str =
     folder = folder or run_folder(spark, "assistant")
     index = KnowledgeIndex(spark, f"{folder}/knowledge_base")
     index.start_from(load(spark, data_dir, CHUNKS))
-    return handle_requests(load(spark, data_dir, REQUESTS), RuleAgents(), index, f"{folder}/files")
+    files = job_files(spark, f"{folder}/files")
+    return handle_requests(load(spark, data_dir, REQUESTS), RuleAgents(), index, files)
 
 
 def extract_json_replies(spark: SparkSession, data_dir: str) -> DataFrame:

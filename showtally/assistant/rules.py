@@ -122,7 +122,14 @@ class RuleAgents:
         return F.to_json(_record(critical=critical, warnings=warnings))
 
 
-def _specification(task: Column, said: Column) -> Column:
+def _specification(task: Column, requested: Column) -> Column:
+    """What a request leaves open about an existing job is taken from that job's name."""
+    existing = _existing_file(task, requested)
+    words = F.concat(requested, F.coalesce(tokens(existing), F.array()))
+    return bind(words, lambda said: _describe(task, said, existing))
+
+
+def _describe(task: Column, said: Column, existing: Column) -> Column:
     cadence, measure = (F.get(_among(said, choices), 0) for choices in (SCHEDULES, MEASURES))
     assumptions = F.array(
         F.when(cadence.isNull(), "no cadence is given, so the job runs daily"),
@@ -140,7 +147,6 @@ def _specification(task: Column, said: Column) -> Column:
         F.lit(list(JOIN_KEYS)), lambda table: F.arrays_overlap(foreign, _columns_of(table))
     )
 
-    existing = _existing_file(task, said)
     new_name = F.concat_ws("_", cadence, subjects, measure, task["request_id"])
     name = F.coalesce(job_of(existing), new_name)
     return F.to_json(

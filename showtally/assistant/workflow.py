@@ -6,7 +6,7 @@ step reads them, so a model is not asked twice and cannot change its mind halfwa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.assistant import replies
@@ -15,7 +15,7 @@ from showtally.functions.json_values import list_member, with_json_object
 from showtally.operators.aggregates import latest_per_key, union_all
 from showtally.operators.joins import look_up
 from showtally.retrieval.index import KnowledgeIndex
-from showtally.sinks.whole import replace_table
+from showtally.sinks.upsert import UpsertTable, hash_buckets
 from showtally.workspace import materialize
 
 MAX_FIXES = 2
@@ -23,16 +23,22 @@ MAX_FIXES = 2
 _FAULTS = "array<struct<file: string, issue: string, suggestion: string>>"
 
 
+def job_files(spark: SparkSession, path: str) -> UpsertTable:
+    """The current version of every file that was built, with the request that it was built for."""
+    schema = "filename string, content string, request_id bigint"
+    return UpsertTable(spark, path, schema, hash_buckets(spark, "filename"))
+
+
 def handle_requests(
     requests: DataFrame,
     agents: Agents,
     index: KnowledgeIndex,
-    files_table: str,
+    files: UpsertTable,
     max_fixes: int = MAX_FIXES,
 ) -> DataFrame:
     """Search, specify, build and review; rebuild what fails its review, up to ``max_fixes`` times.
 
-    The newest version of every built file is stored in ``files_table`` and indexed, so the next
+    The newest version of every built file is upserted into ``files`` and indexed, so the next
     batch of requests can find it. Returns one row per request. A request whose specification or
     build cannot be read stops there and holds up no other.
     """
@@ -49,7 +55,9 @@ def handle_requests(
 
     order = ["requested_at", "request_id", "fix_rounds"]
     built = history.where(F.col("build_status") == "success").select(F.inline("files"), *order)
-    index.replace_files(replace_table(latest_per_key(built, ["filename"], order), files_table))
+    newest = materialize(latest_per_key(built, ["filename"], order).select(*files.schema.names))
+    files.upsert(newest, ["filename"])
+    index.replace_files(newest)
 
     results = history.select(
         "request_id",
@@ -86,12 +94,16 @@ def _specify(requests: DataFrame, agents: Agents) -> DataFrame:
     task = F.struct("request_id", "request_text", "context", "named_file", "similar_file")
     spec = F.when(F.col("object").isNotNull(), F.struct(*replies.spec_columns()))
     answered = _answered(requests, agents.analyse(task))
-    return answered.select("request_id", "requested_at", "request_text", spec.alias("spec"))
+    # Only a change to an existing job needs the quoted files again.
+    context = F.when(spec["spec_type"] == "existing", F.col("context"))
+    return answered.select(
+        "request_id", "requested_at", "request_text", spec.alias("spec"), context.alias("context")
+    )
 
 
 def _build_and_review(jobs: DataFrame, agents: Agents) -> DataFrame:
     built = materialize(
-        _answered(jobs, agents.build(F.struct("spec", "faults"))).select(
+        _answered(jobs, agents.build(F.struct("spec", "context", "faults"))).select(
             *jobs.columns,
             replies.build_status().alias("build_status"),
             _records("files", "filename", "content").alias("files"),

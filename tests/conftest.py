@@ -91,7 +91,7 @@ def started_queries(request, spark, datasets):
         for item in request.session.items
         if item.module is request.module and "outcome" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys(wanted)}
     pool.shutdown(cancel_futures=True)
 

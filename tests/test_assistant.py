@@ -8,7 +8,7 @@ import pytest
 from showtally.assistant import replies
 from showtally.assistant.agents import ModelAgents
 from showtally.assistant.rules import RuleAgents
-from showtally.assistant.workflow import handle_requests
+from showtally.assistant.workflow import handle_requests, job_files
 from showtally.retrieval.index import KnowledgeIndex
 from showtally.sources.tables import load
 from tests.support import frame, tuples
@@ -74,7 +74,7 @@ class TestWorkflow:
         def handle(agents, *texts):
             rows = [(n, text, "2024-01-01") for n, text in enumerate(texts)]
             requests = frame(spark, "build_requests", rows)
-            return handle_requests(requests, agents, index, str(tmp_path / "files"))
+            return handle_requests(requests, agents, index, job_files(spark, f"{tmp_path}/files"))
 
         return handle
 
@@ -97,7 +97,7 @@ class TestWorkflow:
         ]
         assert set(tuples(outcomes, "build_status", "verdict")) == {("success", "pass")}
 
-        files = dict(tuples(spark.read.parquet(str(tmp_path / "files")), "filename", "content"))
+        files = dict(tuples(job_files(spark, f"{tmp_path}/files").read(), "filename", "content"))
         indexed = [name for (name,) in tuples(index.read(), "filename")]
         assert indexed == sorted([*files, "other.sql"])
         session = spark.newSession()
@@ -110,10 +110,19 @@ class TestWorkflow:
             elif name.endswith(".py"):
                 ast.parse(content)
 
+    def test_a_later_batch_finds_and_changes_an_earlier_job(self, spark, tmp_path, handle):
+        handle(RuleAgents(), "weekly minutes for genres", "hourly reach")
+        changed = handle(RuleAgents(), "Split weekly_genres_minutes_0 by content_type too")
+        assert tuples(changed, "spec_type", "schedule", "logic") == [
+            ("existing", "0 7 * * 1", "Report minutes by genre by content_type")
+        ]
+        files = dict(tuples(job_files(spark, f"{tmp_path}/files").read(), "filename", "content"))
+        assert len(files) == 8 and "genre, content_type" in files["weekly_genres_minutes_0.sql"]
+
     def test_a_model_may_answer_badly_without_holding_up_other_requests(self, cramped, handle):
         def answer(prompt):
             task = json.loads(prompt.rpartition("\n\n")[2])
-            if "context" in task:
+            if "spec" not in task:
                 assert "--- Source: other.sql ---" in task["context"]
                 spec = json.dumps({"pipeline_name": task["request_text"]})
                 return "I cannot." if task["request_text"] == "vague" else f"Here it is: {spec}"
