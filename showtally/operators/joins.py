@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import days_of
+from showtally.operators.sizes import fits_broadcast
 from showtally.operators.skew import hot_keys, split_on_keys
 from showtally.parameters import Period
-from showtally.settings import BROADCAST_ROWS
+from showtally.workspace import materialize
 
 
 def enrich_inner(
@@ -32,16 +33,17 @@ def _enrich(df: DataFrame, details: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if a count shows that it is small enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS.of(df.sparkSession) else df
+    """Mark a table for broadcast if its rows and bytes are measured to be few enough."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, however skewed, to a narrow table that has one row per key.
 
-    The lookup is counted, and broadcast if it is small.
+    The lookup is computed once, measured, and broadcast if it is small.
     """
-    if lookup.count() <= BROADCAST_ROWS.of(facts.sparkSession):
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     return look_up_in_large(facts, lookup, key, how)
 

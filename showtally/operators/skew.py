@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and spreading them over several."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from showtally.workspace import materialize
+
+SALT = "_salt"
+
+_ROWS_PER_SALT = 128
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -26,3 +31,34 @@ def split_on_keys(df: DataFrame, key: str, values: list) -> tuple[DataFrame, Dat
         F.col(key).isin([value for value in values if value is not None]), F.lit(None in values)
     )
     return df.where(~listed), df.where(listed)
+
+
+def salt_frequent_keys(
+    facts: DataFrame, partners: DataFrame, counts: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to two tables so that they can meet on it and ``key`` without a hot task.
+
+    ``counts`` has the number of fact ``rows`` per key. The facts of the most frequent keys are
+    dealt out by ``spread_by``, and their partners are repeated for every share. The list of those
+    keys is broadcast, and has at most one entry per shuffle partition.
+    """
+    partitions = SHUFFLE_PARTITIONS.of(facts.sparkSession)
+    wanted = F.least(F.ceil(F.col("rows") / _ROWS_PER_SALT), F.lit(partitions)).cast("int")
+    frequent = counts.where(F.col("rows") > _ROWS_PER_SALT).orderBy(F.desc("rows"), key)
+    frequent = F.broadcast(frequent.limit(partitions).select(key, wanted.alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+    one_share = F.pmod(F.hash(spread_by), shares).alias(SALT)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias(SALT)
+    return (
+        facts.join(frequent, key, "left").select(*facts.columns, one_share),
+        partners.join(frequent, key, "left").select(*partners.columns, every_share),
+    )
+
+
+def join_summary(
+    facts: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join facts to a summary of themselves that has one row per key, with the key's ``rows``."""
+    summary = materialize(summary)
+    facts, partners = salt_frequent_keys(facts, summary.drop("rows"), summary, key, spread_by)
+    return facts.join(partners, [key, SALT], how).drop(SALT)

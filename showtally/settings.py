@@ -27,6 +27,9 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # Narrow lookup tables with more rows than this are joined by shuffling instead of broadcast.
 BROADCAST_ROWS = Setting("spark.showtally.broadcastRows", 2_000_000)
 
+# Tables with more bytes than this are not broadcast, however few rows they have.
+BROADCAST_BYTES = Setting("spark.showtally.broadcastBytes", 64 * 2**20)
+
 # Batches with more vectors than this are searched block by block instead of broadcast.
 BROADCAST_VECTORS = Setting("spark.showtally.broadcastVectors", 50_000)
 
