@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.host_reputation import Rule, fit_reputation, judge_urls, path_of
+from showtally.llm.licences import scan_licences, standard_licences
 from showtally.llm.near_duplicates import Similarity, near_duplicate_groups
+from showtally.llm.packing import pack_pieces, token_pieces
 from showtally.llm.pivot_search import PivotIndex, quantize
 from showtally.llm.quality_classifier import fit_quality_model, score_documents
 from showtally.llm.quality_rules import judge_documents, language_references
+from showtally.llm.repeated_passages import remove_repeated_passages
+from showtally.llm.sentence_pieces import SentencePieces
 from showtally.llm.tables import load
+from showtally.llm.token_cache import tokenizer_file
 from showtally.operators.joins import look_up
 
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -60,6 +68,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(docs, language_references(docs))
 
 
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, checked for parity and by decoding them again."""
+    model = SentencePieces(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return model.encode(load(spark, data_dir, "documents"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of every document lies in the training sequences of 2048 tokens."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_pieces(token_pieces(load(spark, data_dir, "documents"), tokenizer, keep_ids=False))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that an earlier document has."""
+    return remove_repeated_passages(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document consists of or gives notice of."""
+    return scan_licences(load(spark, data_dir, "documents"), standard_licences(spark))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
     index = PivotIndex.build(quantize(load(spark, data_dir, "embeddings")))
