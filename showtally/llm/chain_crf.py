@@ -42,7 +42,7 @@ class ChainModel:
         labels, label = [], on > off
         for came_from in reversed(choices):
             labels.append(label)
-            label = came_from[label]
+            label = came_from[int(label)]
         return labels[::-1]
 
 

@@ -30,6 +30,7 @@ _LEVELS = ("host", "domain", "suffix")
 
 # A prior counts as at least and at most so many pages, and as the third without any evidence.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 2.0, 1000.0, 20.0
+_FULL_WEIGHT_PAGES = 50
 
 
 @dataclass(frozen=True)
@@ -131,13 +132,21 @@ def _beta(mean: Column, weight: Column) -> Column:
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """The beta-binomial moment estimate, from how much more siblings differ than chance explains."""
-    pages, bad = F.sum("pages"), F.sum("bad")
-    freedom, variance = F.count("*") - 1, bad / pages * (1 - bad / pages)
-    between = F.sum(F.col("bad") ** 2 / F.col("pages")) - bad**2 / pages
+    """Kleinman's moment estimate, from how much more siblings differ than chance explains.
+
+    Beyond some pages all children weigh the same, so that no large one decides the estimate.
+    """
+    weight, share = F.least("pages", F.lit(_FULL_WEIGHT_PAGES)), F.col("bad") / F.col("pages")
+    total = F.sum(weight)
+    mean = F.sum(weight * share) / total
+
+    def expected_spread(factor: Column) -> Column:
+        return mean * (1 - mean) * (F.sum(weight * factor) - F.sum(weight**2 * factor) / total)
+
+    spread, by_chance = F.sum(weight * share**2) - total * mean**2, 1 / F.col("pages")
     families = children.groupBy(parent).agg(
-        (between - freedom * variance).alias("excess"),
-        (variance * (pages - F.sum(F.col("pages") ** 2) / pages - freedom)).alias("scale"),
+        (spread - expected_spread(by_chance)).alias("excess"),
+        expected_spread(1 - by_chance).alias("scale"),
     )
     excess, scale = families.agg(F.sum("excess"), F.sum("scale")).first()
     if (scale or 0) < 1:

@@ -56,6 +56,7 @@ class Element:
 
     tag: str
     parent: Element | None
+    hidden: bool = False
     own_hints: frozenset[str] = frozenset()
     hints: frozenset[str] = frozenset()
     tags: frozenset[str] = frozenset()
@@ -85,11 +86,12 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attributes}
+        hidden = bool(values) and tag not in ("html", "body") and _is_hidden(values)
         if self._skip_depth:
-            self._skip_depth += tag == self._skipped_tag and tag != "p" and tag not in _ENDED_BY
+            self._skip_depth += tag == self._skipped_tag
         elif tag in _VOID:
             self._parts.append(" " * (tag in ("br", "hr")))
-        elif tag in _UNSHOWN or (values and tag not in ("html", "body") and _is_hidden(values)):
+        elif tag in _UNSHOWN or (hidden and tag in _INLINE):
             self._skipped_tag, self._skip_depth = tag, 1
         elif tag in _INLINE:
             self._in_link |= tag == "a"
@@ -97,7 +99,8 @@ class _BlockParser(HTMLParser):
             self.end_block()
             while self._current.tag == "p" or tag in _ENDED_BY.get(self._current.tag, ()):
                 self._close()
-            self._current = Element(tag, self._current, _hints_of(tag, values))
+            hidden |= self._current.hidden
+            self._current = Element(tag, self._current, hidden, _hints_of(tag, values))
             self._open[tag] += 1
             self.elements.append(self._current)
 
@@ -113,7 +116,7 @@ class _BlockParser(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._skip_depth:
+        if not self._skip_depth and not self._current.hidden:
             self._parts.append(data)
             self._link_characters += len(data.strip()) * self._in_link
 

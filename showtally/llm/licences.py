@@ -118,8 +118,16 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = parts.select("doc_id", "line", _digest(F.col("words")).alias("digest"))
     entire, found = F.col("line") == 0, F.col("names").isNotNull()
     matches = look_up(parts, digests, "digest", "left").where(entire | found)
+
+    def over_matches(aggregate, column: str) -> Column:
+        """A text that is known as a whole is not also judged by its lines."""
+        as_a_whole = aggregate(F.when(entire, F.col(column)))
+        return F.when(is_licence_text, as_a_whole).otherwise(aggregate(column))
+
+    is_licence_text = F.bool_or(entire & found)
+    names, strictest = over_matches(F.collect_set, "names"), over_matches(F.max, "strictness")
     return matches.groupBy("doc_id").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("names")))).alias("licences"),
-        F.get(F.lit(list(KINDS)), F.max("strictness").cast("int") - 1).alias("kind"),
-        F.bool_or(entire & found).alias("is_licence_text"),
+        F.sort_array(F.array_distinct(F.flatten(names))).alias("licences"),
+        F.get(F.lit(list(KINDS)), strictest.cast("int") - 1).alias("kind"),
+        is_licence_text.alias("is_licence_text"),
     )
