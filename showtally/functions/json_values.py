@@ -6,9 +6,24 @@ of another type, where a cast would turn the number 7 into the string "7".
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showtally.operators.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Spark's parser gives up at 1,000 levels or digits, and at names of 50,000 characters. These are
+# well below that, and far above anything that the accessors can reach or tell apart.
+_LEVELS, _DIGITS, _NAME_LENGTH = 900, 300, 40_000
+_KEPT_LEVELS = 64
+
+_TOKEN = r'(?s)"(?:[^"\\]|\\.)*+"(?:[ \t\n\r]*:)?|[^"\[\]{}]+|.'
+
 # JSON allows a member name to repeat. With this setting Spark keeps the last instead of giving up.
 _ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
@@ -28,7 +43,9 @@ def with_json_object(df: DataFrame, column: str) -> DataFrame:
     # Spark ignores whatever follows the first JSON value. The span is therefore put in a list
     # ahead of its own hash, which ends up in second place only if the span is exactly one value.
     seal = F.xxhash64("span")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "span", F.lit(","), seal, F.lit("]")))
+    outsized = F.when(_may_exceed_limits(F.col("span")), F.col("span"))
+    text = F.coalesce(F.arrow_udf(_shrink_all, "string")(outsized), "span")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
         df.withColumn("span", brace_span(column))
@@ -39,6 +56,45 @@ def with_json_object(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _may_exceed_limits(span: Column) -> Column:
+    size, openings = F.length(span), F.length(F.regexp_replace(span, r"[^\[{]+", ""))
+    long_number = span.rlike(rf"(?<!\d)\d{{{_DIGITS}}}")
+    return (size > _LEVELS) & ((size > _NAME_LENGTH) | (openings > _LEVELS) | long_number)
+
+
+def _shrink_all(spans: pa.Array) -> pa.Array:
+    if spans.null_count == len(spans):
+        return spans
+    return pa.array([span and _shrink(span) for span in spans.to_pylist()], pa.string())
+
+
+def _shrink(span: str) -> str:
+    """Text within the parser's limits that is valid JSON exactly if ``span`` is.
+
+    Long runs of digits are shortened. Long names and deep containers are checked here and then
+    emptied, the containers from the inside out, so that any depth needs no recursion.
+    """
+    levels = [[]]
+    try:
+        for token in re.findall(_TOKEN, span):
+            if token in ("[", "{"):
+                levels.append([])
+            elif token in ("]", "}") and len(levels) > 1:
+                token = "".join(levels.pop()) + token
+                if len(levels) > _KEPT_LEVELS:
+                    json.loads(token, parse_constant=int)
+                    token = token[0] + token[-1]
+            elif token[0] != '"':
+                token = re.sub(rf"([0-9]{{{_DIGITS}}})[0-9]+", r"\1", token)
+            elif token[-1] == ":" and len(token) > _NAME_LENGTH // 2:
+                json.loads(token[:-1])
+                token = '"":'
+            levels[-1].append(token)
+    except ValueError:
+        return ""
+    return "".join(levels[0]) if len(levels) == 1 else ""
+
+
 def as_string(value: Column) -> Column:
     """A JSON string, unescaped.
 
@@ -53,6 +109,12 @@ def string_member(value: Column | str, name: str) -> Column:
     return as_string(F.try_variant_get(value, f"$.{name}", "variant"))
 
 
+def is_true_member(value: Column | str, name: str) -> Column:
+    """Whether an object has the JSON value ``true`` under ``name``."""
+    member = F.try_variant_get(value, f"$.{name}", "variant")
+    return F.try_variant_get(member, "$", "boolean").eqNullSafe(True) & (F.to_json(member) == "true")
+
+
 def list_member(value: Column | str, name: str) -> Column:
     """The elements of the list that an object has under ``name``."""
     return F.try_variant_get(value, f"$.{name}", "array<variant>")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showtally.settings import SHUFFLE_PARTITIONS
 from showtally.sources.folders import Folder
 from showtally.sources.tables import empty_table
 from showtally.sources.task_files import open_folder
@@ -63,9 +66,11 @@ def save_files(files: DataFrame, root: str) -> DataFrame:
 
 def scan_text_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty file under ``root`` as one row, byte for byte."""
-    if not Folder(spark, root).names():
+    tree = Folder(spark, root)
+    if not tree.names():
         return empty_table(spark, _SCHEMA)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = listed.select("path", "content", "length").union(_unlisted_files(spark, tree))
     parts = F.split("path", "/")
     return files.where(F.col("length") > 0).select(
         F.element_at(parts, -1).alias("filename"),
@@ -73,3 +78,24 @@ def scan_text_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.col("content").cast("string"),
         F.col("length").alias("size_bytes"),
     )
+
+
+def _unlisted_files(spark: SparkSession, tree: Folder) -> DataFrame:
+    """The files that Spark's listing takes for unfinished copies, read by a task per subfolder."""
+    uri, names = tree.uri, tree.names()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(uri)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            entries = system.get_file_info([f"{root}/{names[number]}"])
+            if not entries[0].is_file:
+                entries = system.get_file_info(FileSelector(entries[0].path, recursive=True))
+            for entry in entries:
+                hidden = re.search(r"/[._]", entry.path.removeprefix(root.rstrip("/")))
+                if entry.is_file and entry.path.endswith("._COPYING_") and not hidden:
+                    with system.open_input_stream(entry.path, compression=None) as stream:
+                        row = {"path": entry.path, "content": stream.read(), "length": entry.size}
+                    yield pa.RecordBatch.from_pylist([row])
+
+    tasks = spark.range(len(names), numPartitions=min(len(names), SHUFFLE_PARTITIONS.of(spark)))
+    return tasks.mapInArrow(read, "path string, content binary, length bigint")

@@ -44,6 +44,26 @@ def read_in_python(text: str) -> tuple:
     return True, string(value), list(map(string, value)) if isinstance(value, list) else None
 
 
+def test_valid_objects_beyond_the_limits_of_the_parser_are_read(spark):
+    values = {
+        "[" * 1100 + "]" * 1100: True,
+        '{"b":' * 50_000 + '"}]\\""' + "}" * 50_000: True,
+        "-" + "9" * 1100 + "." + "0" * 1100 + "e" + "1" * 1100: True,
+        '{"' + "n" * 60_000 + '" : 1}': True,
+        "[" * 1100 + "1," + "]" * 1100: False,
+        "[" * 1100 + "NaN" + "]" * 1100: False,
+        "[" * 1100 + "}" + "]" * 1099: False,
+        "[" * 1100 + "]" * 1099: False,
+        "0" + "9" * 1100: False,
+        '{"' + "n" * 60_000 + '\\x": 1}': False,
+    }
+    kept = "7" * 1100 + "[" * 1100
+    texts = [f'{{"b": {value}, "a": "{kept}"}}' for value in values]
+    parsed = with_json_object(frame(spark, "n int, text string", enumerate(texts)), "text")
+    found = [member for _, member in tuples(parsed.select("n", string_member("object", "a")))]
+    assert found == [kept if valid else None for valid in values.values()]
+
+
 def test_validity_and_members_agree_with_python(spark):
     rng = random.Random(3)
     texts = [random_object(rng) for _ in range(3000)]
