@@ -19,9 +19,6 @@ from showtally.workspace import materialize
 
 SEGMENTS = 8
 
-# Each genre is a dimension of the taste vectors; more than this points to a broken catalog.
-MAX_GENRES = 20_000
-
 
 class Segmentation(StoredModel):
     """K-means on each subscriber's taste: the share of every genre in their minutes."""
@@ -50,10 +47,9 @@ class Segmentation(StoredModel):
 
 
 def _all_genres(title_genres: DataFrame) -> Column:
-    found = title_genres.select("genre").distinct().orderBy("genre").take(MAX_GENRES + 1)
-    if len(found) > MAX_GENRES:
-        raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
-    return F.lit([row.genre for row in found]).cast("array<string>")
+    """The dimensions of a taste. There are as many as the stored centres have, and no limit."""
+    found = title_genres.agg(F.to_json(F.sort_array(F.collect_set("genre")))).first()[0]
+    return F.from_json(F.lit(found), "array<string>")
 
 
 def _tastes(sessions: DataFrame, title_genres: DataFrame, genres: Column) -> DataFrame:

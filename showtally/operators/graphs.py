@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showtally.operators.skew import SALT, salt_frequent_keys
 from showtally.operators.tasks import partitions_for
 from showtally.settings import BROADCAST_ROWS
 from showtally.workspace import materialize
@@ -23,16 +24,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path between them, and the ``hops`` on the shortest.
 
     A shortest path of up to twice the length reached so far starts with one of exactly that
-    length, so the reach doubles each time: a chain of a thousand nodes takes ten iterations.
+    length, so the reach doubles each time: a chain of a thousand nodes takes ten iterations. Only
+    the pairs that an iteration finds for the first time are stored.
     """
     different = F.col("source") != F.col("target")
-    paths = materialize(edges.where(different).select("source", "target", F.lit(1).alias("hops")))
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        extended = _chain(longest, paths).withColumn("hops", F.col("hops") + reach)
-        candidates = paths.unionByName(extended.where(different))
-        paths = materialize(candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        reach *= 2
+    found = materialize(edges.where(different).select("source", "target", F.lit(1).alias("hops")))
+    paths, reach = found, 1
+    while not (longest := found.where(F.col("hops") == reach)).isEmpty():
+        extended = _chain(longest, paths).where(different).groupBy("source", "target")
+        shortest = extended.agg((F.min("hops") + reach).alias("hops"))
+        found = materialize(shortest.join(paths, ["source", "target"], "left_anti"))
+        paths, reach = paths.unionByName(found), 2 * reach
     return paths
 
 
@@ -121,9 +123,15 @@ def _power_iteration(links: DataFrame, damping: float, tolerance: float) -> Data
 
 
 def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Extend the rows of ``second`` backwards by the paths of ``first`` that end at their start."""
+    """Extend the rows of ``second`` backwards by the paths of ``first`` that end at their start.
+
+    The many paths out of a hub are spread over several tasks.
+    """
     lead_in = first.select("source", F.col("target").alias("via"))
-    return lead_in.join(second.withColumnRenamed("source", "via"), "via").drop("via")
+    onward = second.withColumnRenamed("source", "via")
+    counts = onward.groupBy("via").agg(F.count("*").alias("rows"))
+    onward, lead_in = salt_frequent_keys(onward, lead_in, counts, "via", "target")
+    return lead_in.join(onward, ["via", SALT]).drop("via", SALT)
 
 
 def _count_chains(walks: DataFrame) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.operators.ranking import first_per_group
+from showtally.operators.sizes import block_count
 from showtally.operators.tasks import ship_with_tasks
 from showtally.settings import BROADCAST_VECTORS
 
@@ -108,11 +109,10 @@ def nearest(
     cut into blocks, as are the entries, and each combination of two blocks is a group of its own.
     """
     spark = queries.sparkSession
-    block_size, query_count = BROADCAST_VECTORS.of(spark), queries.count()
-    if query_count > block_size:
+    if (query_blocks := block_count(queries, BROADCAST_VECTORS)) > 1:
         blocks = {
-            "query_blocks": F.lit(math.ceil(query_count / block_size)),
-            "entry_blocks": F.lit(max(1, math.ceil(entries.count() / block_size))),
+            "query_blocks": F.lit(query_blocks),
+            "entry_blocks": F.lit(block_count(entries, BROADCAST_VECTORS)),
         }
         queries, entries = queries.withColumns(blocks), entries.withColumns(blocks)
         return nearest_within(queries, entries, [], k, similarity)

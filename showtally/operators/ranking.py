@@ -109,10 +109,18 @@ def top_n_exact(
 def top_n_with_ties(
     df: DataFrame, metric: str, tiebreak: Sequence[str], n: int | None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Every row that has one of its group's ``n`` highest metrics; ``None`` keeps all rows."""
+    """Every row that has one of its group's ``n`` highest metrics; ``None`` keeps all rows.
+
+    The rank is filtered before rows are numbered, so that every task can make the cut by itself.
+    """
+    if n is not None and require_positive(n, "n") <= _EARLY_CUT_LIMIT.of(df.sparkSession):
+        group = Window.partitionBy(*by)
+        top = df.withColumn("rank", F.dense_rank().over(group.orderBy(F.desc(metric))))
+        position = F.row_number().over(group.orderBy(F.desc(metric), *tiebreak))
+        return top.where(F.col("rank") <= n).withColumn("row_num", position)
     ranked = rank_all(df, metric, tiebreak, by)
     if n is not None:
-        ranked = ranked.where(F.col("rank") <= require_positive(n, "n"))
+        ranked = ranked.where(F.col("rank") <= n)
     return _with_int_ranks(ranked)
 
 

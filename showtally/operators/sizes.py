@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,12 +13,17 @@ from showtally.settings import BROADCAST_BYTES, BROADCAST_ROWS, Setting
 _SLOT_BYTES = 8
 
 
-def fits_broadcast(df: DataFrame, row_limit: Setting = BROADCAST_ROWS) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's limits for a broadcast, in rows and in bytes."""
+    return block_count(df, BROADCAST_ROWS) == 1
+
+
+def block_count(df: DataFrame, row_limit: Setting) -> int:
+    """Into how many even blocks ``df`` must be cut for each to have the size of a broadcast."""
     spark = df.sparkSession
     row_bytes = sum((_bytes_of(df[field.name], field.dataType) for field in df.schema), F.lit(0))
     rows, size = df.agg(F.count("*"), F.sum(row_bytes)).first()
-    return rows <= row_limit.of(spark) and (size or 0) <= BROADCAST_BYTES.of(spark)
+    return math.ceil(max(1, rows / row_limit.of(spark), (size or 0) / BROADCAST_BYTES.of(spark)))
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -26,6 +33,8 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, T.StructType):
         content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value).cast("long") * _SLOT_BYTES
     elif isinstance(kind, T.ArrayType):
         content = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
     elif isinstance(kind, T.MapType):
