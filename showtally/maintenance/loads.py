@@ -15,14 +15,16 @@ from showtally.operators.filters import (
     filter_listed,
     filter_valid_measure,
 )
+from showtally.operators.skew import split_on_keys
 from showtally.plans import monthly, weekly
-from showtally.sinks.partitioned import PartitionedTable
+from showtally.sinks.partitioned import PartitionedTable, open_table
 from showtally.sinks.upkeep import (
     cluster_partitions,
     compact_partitions,
     key_overlaps,
     partition_sizes,
 )
+from showtally.sources.schemas import START_DAY
 from showtally.workspace import materialize
 
 DAY = "session_start_date"
@@ -44,6 +46,21 @@ def arrived_before(day: date) -> Column:
     return F.col("ingested_at") < midnight(F.lit(day))
 
 
+def store_sessions(sessions: DataFrame, target: str, since: date | None = None) -> PartitionedTable:
+    """Store all sessions by the day of ``session_start``, so that daily jobs read only their days.
+
+    The day is derived here, because the stated dates may be null or wrong. With ``since``, only the
+    days that have rows which arrived since then are written again.
+    """
+    table = open_table(sessions.sparkSession, target, START_DAY)
+    rows = sessions.withColumn(START_DAY, F.to_date("session_start"))
+    if since is not None:
+        touched = rows.where(~arrived_before(since)).select(F.col(START_DAY).cast("string"))
+        _, rows = split_on_keys(rows, START_DAY, [day for (day,) in touched.distinct().collect()])
+    table.overwrite_partitions(rows)
+    return table
+
+
 def reload_clean_days(table: PartitionedTable, sessions: DataFrame, days: Iterable[date]) -> None:
     """Replace each of ``days`` by its sessions with a usable duration, which may be none."""
     for day in days:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.dates import days_since
 from showtally.parameters import Period
+from showtally.sources.schemas import START_DAY
 
 
 def filter_flag(df: DataFrame, column: str, value: bool) -> DataFrame:
@@ -27,6 +28,14 @@ def filter_plan(df: DataFrame, plan: str, column: str = "subscription_plan") ->
     return df.where(on_plan(plan, column))
 
 
+def start_column(sessions: DataFrame) -> str:
+    """The column to filter on for the day on which a session started.
+
+    Spark cannot skip files by a zone-less timestamp, so the stored day is used where there is one.
+    """
+    return START_DAY if START_DAY in sessions.columns else "session_start"
+
+
 def filter_period(df: DataFrame, column: str, period: Period) -> DataFrame:
     """Rows whose date or timestamp falls on one of the days of ``period``."""
     day = F.col(column).cast("date")

@@ -61,6 +61,11 @@ class Period:
         monday = day - timedelta(days=day.weekday())
         return cls(monday - timedelta(days=7), monday)
 
+    @classmethod
+    def week_of(cls, day: date) -> Period:
+        monday = day - timedelta(days=day.weekday())
+        return cls(monday, monday + timedelta(days=7))
+
     @classmethod
     def month_of(cls, day: date) -> Period:
         first = day.replace(day=1)
@@ -78,6 +83,9 @@ class Period:
     def day_count(self) -> int:
         return (self.end - self.start).days
 
+    def days(self) -> list[date]:
+        return [self.start + timedelta(days=offset) for offset in range(self.day_count)]
+
 
 # The days that the ready-made day-by-day queries cover.
 REPORTING_HISTORY = Period.through("2023-12-01", "2024-03-31")

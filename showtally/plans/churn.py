@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import days_since
@@ -15,13 +14,11 @@ from showtally.operators.aggregates import last_activity
 from showtally.operators.filters import filter_flag, filter_stale_or_never
 from showtally.operators.joins import look_up_in_large
 from showtally.parameters import parse_date, require_positive
-from showtally.plans.publishing import reconcile_write
+from showtally.plans.publishing import Report
+from showtally.quality import checks
+from showtally.quality.suite import Declaration
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upkeep import compact_partitions
 from showtally.sources.tables import ViewingTables
-from showtally.workspace import materialize
-
-log = logging.getLogger(__name__)
 
 PARTITION = "run_date"
 INACTIVE_DAYS = 30
@@ -62,12 +59,21 @@ def churned_subscribers(
     )
 
 
+def gate(top_n: Column | int | None = None) -> list[checks.Check]:
+    """The list has no cap, and is published even if it is empty."""
+    return [checks.row_count(warn_below=1).named("for no churned subscribers")]
+
+
+REPORT = Report("churn list", PARTITION, gate, large=True)
+
+
 def publish(
     tables: ViewingTables,
     target: str,
     run_date: date | str,
     days: int = INACTIVE_DAYS,
     activity: str | None = None,
+    declared: Sequence[Declaration] = (),
 ) -> DataFrame:
     """Replace one day of the churn list, and return it as stored.
 
@@ -84,10 +90,5 @@ def publish(
         sessions = last_days.withColumnRenamed("last_watch_date", "session_start_date")
     else:
         sessions = tables.sessions()
-    churned = materialize(churned_subscribers(tables.profiles(), sessions, [day], days))
-    row_count = table.replace_partition(churned, day)
-    if not row_count:
-        log.warning("no churned subscribers on %s", day)
-    compact_partitions(table, [day])
-    reconcile_write(table, {day: row_count})
-    return table.partitions([day])
+    churned = churned_subscribers(tables.profiles(), sessions, [day], days)
+    return REPORT.publish(table, churned, day, declared=declared)

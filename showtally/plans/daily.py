@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.aggregates import watch_time_totals
-from showtally.operators.filters import filter_day, filter_period, filter_valid_measure
+from showtally.operators.filters import (
+    filter_day,
+    filter_period,
+    filter_valid_measure,
+    start_column,
+)
 from showtally.operators.joins import enrich_inner
 from showtally.operators.ranking import top_n_exact
 from showtally.parameters import Period, parse_date, require_positive, today
-from showtally.plans.publishing import Backfill, stamp_snapshot
+from showtally.plans.publishing import Backfill, Report, stamp_snapshot
 from showtally.quality import checks
-from showtally.sinks.partitioned import Layout, open_table
+from showtally.quality.suite import Declaration
+from showtally.sinks.partitioned import open_table
+from showtally.sinks.upkeep import cluster_partitions
 from showtally.sources.tables import ViewingTables
 from showtally.workspace import materialize
 
@@ -22,6 +30,9 @@ PARTITION = "run_date"
 TOP_N = 10
 SCHEDULE_START = date(2024, 1, 1)
 
+# Noted in place of a day's ``top_n`` while a backfill replaces it.
+_UNFINISHED = 0
+
 
 def counted_sessions(sessions: DataFrame) -> DataFrame:
     """The sessions that count, with the ``run_date`` on which they started.
@@ -68,6 +79,14 @@ def top_subscribers(
     )
 
 
+def gate(top_n: Column | int = TOP_N) -> list[checks.Check]:
+    """A board must not be empty, and should be full."""
+    return [checks.row_count(fail_below=1, warn_below=top_n)]
+
+
+REPORT = Report("board", PARTITION, gate)
+
+
 def publish(
     tables: ViewingTables,
     target: str,
@@ -75,32 +94,30 @@ def publish(
     top_n: int = TOP_N,
     min_source_rows: int = 1,
     cluster: bool = False,
-    trust_start_date: bool = False,
+    declared: Sequence[Declaration] = (),
 ) -> DataFrame:
     """Replace one day's board, yesterday's by default, and return it as stored.
 
     The job fails without writing if the day's load is missing or nobody qualifies, and warns
-    about a short board. ``cluster`` stores the rows in ``subscriber_id`` order.
-
-    Spark cannot skip files by a zone-less timestamp. If ``session_start_date`` is known never to
-    contradict ``session_start``, set ``trust_start_date`` so that only the day's files are read.
+    about a short board. ``cluster`` then puts every day of the table in ``subscriber_id`` order.
+    Of sessions that the session loader stored, only the day's own files are read.
     """
     day = parse_date(run_date or Period.day_before(today()).start, "run_date")
     require_positive(top_n, "top_n")
     table = open_table(tables.spark, target, PARTITION)
 
-    sessions = filter_day(tables.sessions(), "session_start", day)
-    if trust_start_date:
-        stated = F.col("session_start_date")
-        sessions = sessions.where((stated == day) | stated.isNull())
+    sessions = tables.sessions()
+    sessions = filter_day(sessions, start_column(sessions), day)
     checks.enforce(
         counted_sessions(sessions).limit(min_source_rows),
         [checks.row_count(fail_below=min_source_rows)],
         f"sessions of {day}",
     )
-    board = materialize(top_subscribers(tables.profiles(), sessions, top_n))
-    checks.enforce(board, [checks.row_count(fail_below=1, warn_below=top_n)], f"board of {day}")
-    table.overwrite_partitions(board, layout=Layout("subscriber_id" if cluster else None))
+    board = top_subscribers(tables.profiles(), sessions, top_n)
+    stored = REPORT.publish(table, board, day, top_n, declared)
+    if not cluster:
+        return stored
+    cluster_partitions(table, "subscriber_id")
     return table.partitions([day])
 
 
@@ -115,23 +132,38 @@ def backfill(
     """Publish the board of every day in a range, in one pass over the sessions.
 
     Days that are already published are kept unless ``rebuild`` is set, so a stopped backfill is
-    finished by running it again. A day without candidates fails alone.
+    finished by running it again. That is refused if they were built for another ``top_n``. A day
+    without candidates fails alone, and a rebuild clears what it had.
     """
     period = Period.through(first_day, last_day)
     require_positive(top_n, "top_n")
     table = open_table(tables.spark, target, PARTITION)
 
-    days = [period.start + timedelta(days=offset) for offset in range(period.day_count)]
-    published = set() if rebuild else set(table.stored_values())
-    if missing := [day for day in days if day not in published]:
-        span = Period.through(missing[0], missing[-1])
-        sessions = filter_period(tables.sessions(), "session_start", span)
-        if len(missing) < span.day_count:
-            sessions = sessions.where(F.col("session_start").cast("date").isin(missing))
-        table.overwrite_partitions(top_subscribers(tables.profiles(), sessions, top_n))
+    stored = _board_sizes(filter_period(table.read(), PARTITION, period)) if table.schema() else {}
+    caps = (table.note("backfill") if table.schema() else None) or {}
+    sizes = {day: n for day, n in stored.items() if not rebuild and caps.get(str(day)) != _UNFINISHED}
+    if any(size > top_n or caps.get(str(day), top_n) != top_n for day, size in sizes.items()):
+        raise ValueError(f"{target} has days with a top_n other than {top_n}; rebuild them")
 
-    boards = filter_period(table.read(), PARTITION, period)
-    sizes = dict(boards.groupBy(PARTITION).count().collect())
-    failed = [day for day in days if day not in sizes]
+    if missing := [day for day in period.days() if day not in sizes]:
+        sessions = tables.sessions()
+        start, span = start_column(sessions), Period.through(missing[0], missing[-1])
+        sessions = filter_period(sessions, start, span)
+        if len(missing) < span.day_count:
+            sessions = sessions.where(F.col(start).cast("date").isin(missing))
+        boards = materialize(top_subscribers(tables.profiles(), sessions, top_n))
+        replaced = dict.fromkeys(stored.keys() - sizes.keys(), 0)
+        if replaced:
+            table.add_note("backfill", caps | dict.fromkeys(map(str, replaced), _UNFINISHED))
+        built = _board_sizes(boards)
+        REPORT.store(table, boards, replaced | built)
+        table.add_note("backfill", caps | dict.fromkeys(map(str, replaced | built), top_n))
+        sizes |= built
+
+    failed = [day for day in period.days() if day not in sizes]
     warned = sorted(day for day, size in sizes.items() if size < top_n)
-    return Backfill(boards, failed, warned).logged("daily")
+    return Backfill(filter_period(table.read(), PARTITION, period), failed, warned).logged("daily")
+
+
+def _board_sizes(boards: DataFrame) -> dict[date, int]:
+    return dict(boards.groupBy(PARTITION).count().collect())

@@ -101,6 +101,35 @@ TOP_PREMIUM_CONTENT_MONTHLY = f"""
 BACKFILL_TOP_PREMIUM_CONTENT = f"""
     SELECT * EXCLUDE (genre, content_type, release_year) FROM ({_FULL_MONTHS})"""
 
+PUBLISH_WITH_DECLARED_CHECKS = f"""
+    WITH boards AS (
+        SELECT 'monthly' AS report, month_start_date AS period_start, count(*) AS size,
+               [count(*), count(*) - count(content_id), count(*) - count(total_watch_time_minutes),
+                count(*) FILTER (total_watch_time_minutes < 1),
+                count(*) FILTER (rank_position NOT BETWEEN 1 AND 20),
+                count(*) - count(DISTINCT rank_position), 0] AS counts,
+               20 AS full_size, []::INT[] AS warnings
+        FROM ({MONTHLY_TOP_TWENTY}) GROUP BY month_start_date
+        UNION ALL
+        SELECT 'daily', run_date, count(*),
+               [count(*), count(DISTINCT subscriber_id) FILTER (copies > 1),
+                count(*) - count(subscriber_name)],
+               10, [1, 3]
+        FROM (SELECT *, count(*) OVER (PARTITION BY run_date, subscriber_id) AS copies
+              FROM ({BACKFILL_TOP_SUBSCRIBERS}))
+        GROUP BY run_date
+    ), graded AS (
+        SELECT *, CASE WHEN observed = if(check_number = 1, full_size, 0) THEN 'pass'
+                       WHEN list_contains(warnings, check_number) THEN 'warn'
+                       ELSE 'fail' END AS status
+        FROM (SELECT *, unnest(counts) AS observed,
+                     generate_subscripts(counts, 1)::INT AS check_number FROM boards)
+    )
+    SELECT report, period_start, check_number, observed, status,
+           if(bool_or(status = 'fail') OVER (PARTITION BY report, period_start), 0, size)
+               AS stored_rows
+    FROM graded"""
+
 MONTHLY_SNAPSHOT_STATS = f"""
     SELECT month_start_date, count(*) AS row_count,
            sum(total_watch_time_minutes)::BIGINT AS total_platform_watch_time_minutes,

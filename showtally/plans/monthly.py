@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import month_start
-from showtally.operators.aggregates import watch_time_totals
+from showtally.operators.aggregates import watch_time_and_reach
 from showtally.operators.filters import (
     drop_null_keys,
     filter_flag,
@@ -18,13 +19,13 @@ from showtally.operators.filters import (
     filter_plan,
     filter_valid_measure,
 )
-from showtally.operators.joins import enrich_inner
+from showtally.operators.joins import enrich_inner, look_up
 from showtally.operators.ranking import top_n_exact
 from showtally.parameters import Period, parse_date, require_positive, today
-from showtally.plans.publishing import Backfill, stamp_snapshot
+from showtally.plans.publishing import Backfill, Report, stamp_snapshot
 from showtally.plans.weekly import TITLE_DETAILS
 from showtally.quality import checks
-from showtally.sinks.drift import Drift
+from showtally.quality.suite import Declaration
 from showtally.sinks.partitioned import Layout, open_table
 from showtally.sources.tables import ViewingTables
 from showtally.workspace import materialize
@@ -34,8 +35,6 @@ log = logging.getLogger(__name__)
 PARTITION = "month_start_date"
 PLAN = "premium"
 TOP_N = 20
-DRIFT = Drift.STRICT
-LAYOUT = Layout(cluster_by="content_id")
 
 
 def cohort(profiles: DataFrame, plan: str = PLAN) -> DataFrame:
@@ -65,22 +64,14 @@ def top_premium_content(
 ) -> DataFrame:
     """The ``top_n`` active titles of every month in ``sessions``, by the cohort's watch time.
 
-    A session counts once per cohort row of its subscriber. That is applied as a weight to each
-    viewer's total, so neither a busy account nor a repeated profile multiplies rows in the join.
+    A session counts once per cohort row of its subscriber. That is applied as a weight, so a
+    repeated profile multiplies no rows, and other plans' sessions are dropped before any grouping.
     """
-    per_viewer = watch_time_totals(
-        counted_sessions(sessions), [PARTITION, "content_id", "subscriber_id"]
-    )
     weights = cohort(profiles, plan).groupBy("subscriber_id").agg(F.count("*").alias("weight"))
-    weighted_minutes = F.col("total_watch_time_minutes") * F.col("weight")
-    per_title = (
-        per_viewer.join(weights, "subscriber_id")
-        .groupBy(PARTITION, "content_id")
-        .agg(
-            F.sum(weighted_minutes).alias("total_watch_time_minutes"),
-            F.count("*").alias("unique_viewers"),
-        )
+    weighted = look_up(counted_sessions(sessions), weights, "subscriber_id").withColumn(
+        "duration_minutes", F.col("duration_minutes") * F.col("weight")
     )
+    per_title = watch_time_and_reach(weighted, [PARTITION, "content_id"])
     titled = enrich_inner(per_title, active_titles(catalog), "content_id", TITLE_DETAILS)
     which = ["content_id", *TITLE_DETAILS]
     return stamp_snapshot(
@@ -106,7 +97,7 @@ def snapshot_stats(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def gate(top_n: int = TOP_N) -> list[checks.Check]:
+def gate(top_n: Column | int = TOP_N) -> list[checks.Check]:
     """What a month must meet to be published."""
     return [
         checks.row_count(exact=top_n),
@@ -118,16 +109,20 @@ def gate(top_n: int = TOP_N) -> list[checks.Check]:
     ]
 
 
+REPORT = Report("top titles", PARTITION, gate, layout=Layout(cluster_by="content_id"))
+
+
 def publish(
     tables: ViewingTables,
     target: str,
     month: date | str | None = None,
     plan: str = PLAN,
     top_n: int = TOP_N,
+    declared: Sequence[Declaration] = (),
 ) -> DataFrame:
     """Replace the month that holds the day ``month``, last month by default, and return it.
 
-    Nothing is written unless the month passes :func:`gate` and fits the table's schema exactly.
+    Nothing is written unless the month passes its checks and fits the table's schema exactly.
     """
     period = Period.month_of(parse_date(month, "month")) if month else Period.month_before(today())
     require_positive(top_n, "top_n")
@@ -135,17 +130,16 @@ def publish(
 
     sessions = filter_period(tables.sessions(), "session_start_date", period)
     top = top_premium_content(tables.profiles(), sessions, tables.catalog(), plan, top_n)
-    top = materialize(top)
-    checks.enforce(top, gate(top_n), f"top titles of {period.start:%Y-%m}")
-    table.overwrite_partitions(top, DRIFT, LAYOUT)
-
-    stored = table.partitions([period.start])
+    stored = REPORT.publish(table, top, period.start, top_n, declared)
     log.info("published %s", snapshot_stats(stored).first().asDict())
     return stored
 
 
 def backfill(tables: ViewingTables, target: str, plan: str = PLAN, top_n: int = TOP_N) -> Backfill:
-    """Rebuild every month in one pass. A month that fails :func:`gate` is reported and skipped."""
+    """Rebuild every month in one pass, and return those that passed their gate.
+
+    A month that fails is reported, and keeps whatever was stored for it.
+    """
     require_positive(top_n, "top_n")
     table = open_table(tables.spark, target, PARTITION)
 
@@ -155,8 +149,9 @@ def backfill(tables: ViewingTables, target: str, plan: str = PLAN, top_n: int =
     report = checks.run_checks(top, gate(top_n), by=[PARTITION])
     verdicts = report.groupBy(PARTITION).agg(F.every(F.col("status") != checks.FAIL))
     passed = [month for month, passes in verdicts.collect() if passes]
-    table.overwrite_partitions(filter_listed(top, PARTITION, passed), DRIFT, LAYOUT)
+    REPORT.store(table, filter_listed(top, PARTITION, passed), dict.fromkeys(passed, top_n))
 
     # A month without a single candidate is missing from the report, but has failed all the same.
     months = {row[0] for row in counted_sessions(sessions).select(PARTITION).distinct().collect()}
-    return Backfill(table.read(), failed=sorted(months.difference(passed))).logged("monthly")
+    published = filter_listed(table.read(), PARTITION, passed)
+    return Backfill(published, failed=sorted(months.difference(passed))).logged("monthly")

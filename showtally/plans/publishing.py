@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.quality.checks import QualityError
-from showtally.sinks.partitioned import PartitionedTable
+from showtally.quality.checks import Check, QualityError, enforce
+from showtally.quality.suite import Declaration
+from showtally.sinks.drift import Drift
+from showtally.sinks.partitioned import Layout, PartitionedTable
+from showtally.sinks.upkeep import compact_partitions
+from showtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,46 @@ def reconcile_write(table: PartitionedTable, expected_rows: Mapping[date, int])
             )
 
 
+@dataclass(frozen=True)
+class Report:
+    """How a report is checked and stored, whichever way it is run.
+
+    ``gate`` gives the built-in checks of one period for a ``top_n``, which may be a column. The
+    partitions of a ``large`` report are compacted after a write, and then counted again.
+    """
+
+    name: str
+    partition: str
+    gate: Callable[[Column | int | None], list[Check]]
+    drift: Drift = Drift.STRICT
+    layout: Layout = Layout()
+    large: bool = False
+
+    def publish(
+        self,
+        table: PartitionedTable,
+        rows: DataFrame,
+        period: date,
+        top_n: int | None = None,
+        declared: Sequence[Declaration] = (),
+    ) -> DataFrame:
+        """Replace one period and return it as stored, unless a built-in or declared check fails."""
+        gate = [*self.gate(top_n), *(one.check_for(rows.schema) for one in declared)]
+        rows = materialize(rows)
+        self.store(table, rows, {period: enforce(rows, gate, f"{self.name} of {period}")})
+        return table.partitions([period])
+
+    def store(self, table: PartitionedTable, rows: DataFrame, sizes: Mapping[date, int]) -> None:
+        """Replace the periods in ``sizes`` by ``rows``, which has that many rows for each."""
+        table.overwrite_partitions(rows, self.drift, self.layout)
+        for period, size in sizes.items():
+            if not size:
+                table.replace_partition(rows.limit(0), period, self.drift)
+        if self.large and sizes:
+            compact_partitions(table, list(sizes))
+            reconcile_write(table, sizes)
+
+
 @dataclass(frozen=True)
 class Backfill:
     """The published rows of a backfill, and the periods that failed or only just passed."""

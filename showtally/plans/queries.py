@@ -10,8 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.parameters import REPORTING_HISTORY
+from showtally.parameters import REPORTING_HISTORY, Period
 from showtally.plans import churn, daily, monthly, triggers, weekly
+from showtally.plans.declared import publish_checked
+from showtally.quality.suite import Declaration
 from showtally.sources.schemas import JOB_RUNS
 from showtally.sources.tables import ViewingTables, load
 from showtally.workspace import run_folder
@@ -19,6 +21,21 @@ from showtally.workspace import run_folder
 CHURN_DAY = date(2024, 2, 29)
 REPORT_DAY = date(2024, 1, 15)
 
+MONTHLY_CHECKS = (
+    Declaration("exact_count", expected=20),
+    Declaration("null_check", "content_id"),
+    Declaration("null_check", "total_watch_time_minutes"),
+    Declaration("range_check", "total_watch_time_minutes", min_value=1),
+    Declaration("range_check", "rank_position", min_value=1, max_value=20),
+    Declaration("unique_check", "rank_position"),
+    Declaration("null_check", "month_start_date"),
+)
+DAILY_CHECKS = (
+    Declaration("exact_count", expected=10, severity="warn"),
+    Declaration("unique_check", "subscriber_id"),
+    Declaration("null_check", "subscriber_name", severity="warn"),
+)
+
 
 def churned_subscribers_daily(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the closed accounts that last watched more than 30 days ago, or never."""
@@ -77,6 +94,18 @@ def backfill_top_premium_content(spark: SparkSession, data_dir: str, folder: str
     return published.drop("genre", "content_type", "release_year", "run_ts")
 
 
+def publish_with_declared_checks(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Publish each month's top titles and each day's board unless a declared check fails."""
+    tables = ViewingTables.in_folder(spark, data_dir)
+    folder = folder or run_folder(spark, "checked_reports")
+    days = Period.through(daily.SCHEDULE_START, REPORTING_HISTORY.last)
+    months, boards = (
+        publish_checked(tables, name, f"{folder}/{name}", f"{folder}/{name}_checks", declared, span)
+        for name, declared, span in (("monthly", MONTHLY_CHECKS, None), ("daily", DAILY_CHECKS, days))
+    )
+    return months.unionByName(boards)
+
+
 def monthly_snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, minutes, viewers and rank range of each month's premium top twenty."""
     tables = ViewingTables.in_folder(spark, data_dir)

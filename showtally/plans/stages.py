@@ -17,8 +17,8 @@ from showtally.plans import churn, daily, monthly, weekly
 from showtally.plans.publishing import stamp_snapshot
 from showtally.plans.queries import CHURN_DAY, REPORT_DAY
 from showtally.quality.checks import run_checks
-from showtally.sources.schemas import CATALOG, PROFILES, SESSIONS
-from showtally.sources.tables import load, load_all
+from showtally.sources.schemas import CATALOG, PROFILES, SESSIONS, START_DAY
+from showtally.sources.tables import ViewingTables, load, load_all
 
 REPORT_WEEK = Period.week_before(REPORT_DAY)
 
@@ -59,7 +59,8 @@ def unpublished_churn_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_of_report_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily: the sessions that started on the run date."""
-    return filters.filter_day(all_sessions(spark, data_dir), "session_start", REPORT_DAY)
+    sessions = ViewingTables.in_folder(spark, data_dir).sessions()
+    return filters.filter_day(sessions, filters.start_column(sessions), REPORT_DAY).drop(START_DAY)
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ All triggers of one job are served by a single pass over the sessions, however m
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from showtally.functions import dates
 from showtally.operators.aggregates import latest_per_key, union_all
+from showtally.operators.filters import start_column
 from showtally.plans import churn, daily, monthly, weekly
-from showtally.plans.publishing import reconcile_write
-from showtally.sinks.drift import Drift
-from showtally.sinks.partitioned import Layout, PartitionedTable, open_table
+from showtally.plans.publishing import Report, reconcile_write
+from showtally.quality.checks import FAIL, WARN, Check, run_checks
+from showtally.quality.suite import Declaration
+from showtally.sinks.partitioned import PartitionedTable, open_table
 from showtally.sources.tables import ViewingTables, empty_table
 from showtally.workspace import materialize
 
@@ -79,7 +81,8 @@ def _churn_rows(tables: ViewingTables, demand: _Demand) -> DataFrame:
 
 
 def _daily_rows(tables: ViewingTables, demand: _Demand) -> DataFrame:
-    sessions = demand.narrow(tables.sessions(), F.to_date("session_start"), F.to_date, 1)
+    sessions = tables.sessions()
+    sessions = demand.narrow(sessions, F.to_date(start_column(sessions)), F.to_date, 1)
     return daily.top_subscribers(tables.profiles(), sessions, demand.cap)
 
 
@@ -95,49 +98,28 @@ def _monthly_rows(tables: ViewingTables, demand: _Demand) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Job:
-    """How one report is computed, graded and stored.
+    """How a report serves triggers.
 
-    A run gets the rows of its period whose ``position`` is within its ``cap``, which is its
-    ``top_n`` or else ``default_cap``. ``fails`` and ``warns`` are SQL conditions on the run and
-    the ``row_count`` that it gets.
+    A run gets the rows of its period whose ``position`` is within its ``cap``. That is its
+    ``top_n`` if it has one and the report a position, and else ``default_cap``. ``warns`` is an SQL
+    condition on the trigger itself.
     """
 
+    report: Report
     rows: Callable[[ViewingTables, _Demand], DataFrame]
-    partition: str
-    fails: str = "false"
-    warns: str = "false"
-    position: str = "1"
+    position: str | None = None
     default_cap: int = _NO_CAP
-    drift: Drift = Drift.STRICT
-    layout: Layout = Layout()
+    warns: str = "false"
+
+    def within(self, cap: Column) -> Column:
+        return F.col(self.position) <= cap if self.position else cap.isNotNull()
 
 
 _JOBS = {
-    "churn": _Job(_churn_rows, churn.PARTITION, warns="row_count = 0"),
-    "daily": _Job(
-        _daily_rows,
-        daily.PARTITION,
-        fails="row_count = 0",
-        warns="row_count < cap",
-        position="row_num",
-        default_cap=daily.TOP_N,
-    ),
-    "weekly": _Job(
-        _weekly_rows,
-        weekly.PARTITION,
-        fails="row_count = 0",
-        warns="weekday(run_day) != 0",
-        position="view_count_rank",
-        drift=weekly.DRIFT,
-        layout=weekly.LAYOUT,
-    ),
-    "monthly": _Job(
-        _monthly_rows,
-        monthly.PARTITION,
-        fails=f"row_count != {monthly.TOP_N}",
-        drift=monthly.DRIFT,
-        layout=monthly.LAYOUT,
-    ),
+    "churn": _Job(churn.REPORT, _churn_rows),
+    "daily": _Job(daily.REPORT, _daily_rows, "row_num", daily.TOP_N),
+    "weekly": _Job(weekly.REPORT, _weekly_rows, "view_count_rank", warns="weekday(run_day) != 0"),
+    "monthly": _Job(monthly.REPORT, _monthly_rows, default_cap=monthly.TOP_N),
 }
 
 
@@ -147,17 +129,24 @@ def targets_in(folder: str) -> dict[str, str]:
 
 
 def run_triggers(
-    tables: ViewingTables, triggers: DataFrame, targets: Mapping[str, str], run_log: str
+    tables: ViewingTables,
+    triggers: DataFrame,
+    targets: Mapping[str, str],
+    run_log: str,
+    declared: Mapping[str, Sequence[Declaration]] | None = None,
 ) -> DataFrame:
     """Run the triggers that are not yet in the log, and return the logged outcome of them all.
 
+    A run passes its report's own gate and the checks that are ``declared`` for its job, or fails.
     Rejected and failed runs write nothing. Of the passing runs for one partition, the one that
     was triggered last stays. A run is logged only after its rows are published, so running again
     after a stop ends in the same tables. If a job breaks down, the other jobs are finished and
     logged before its error is raised.
     """
-    spark = tables.spark
-    gold = {name: open_table(spark, targets[name], job.partition) for name, job in _JOBS.items()}
+    spark, declared = tables.spark, declared or {}
+    if unknown := declared.keys() - _JOBS.keys():
+        raise ValueError(f"checks are declared for unknown jobs: {', '.join(sorted(unknown))}")
+    gold = {n: open_table(spark, targets[n], job.report.partition) for n, job in _JOBS.items()}
     log_table = open_table(spark, run_log, "logged_at_micros")
     logged = log_table.read() if log_table.schema() else empty_table(spark, _LOG_SCHEMA)
     waiting = materialize(resolve_periods(triggers.join(logged, "run_id", "left_anti")))
@@ -165,8 +154,11 @@ def run_triggers(
     @inheritable_thread_target(spark)
     def run_job(name: str, demand: _Demand) -> DataFrame:
         job, mine = _JOBS[name], F.col("job") == name
-        rows = materialize(job.rows(tables, demand))
-        outcomes = materialize(_grade(job, waiting.where(mine), rows))
+        rows = job.rows(tables, demand)
+        gate = job.report.gate(F.col("cap"))
+        gate += [one.check_for(rows.schema) for one in declared.get(name, ())]
+        rows = materialize(rows)
+        outcomes = materialize(_grade(job, waiting.where(mine), rows, gate))
         _publish(job, gold[name], rows, outcomes, logged.where(mine))
         return _log_lines(outcomes)
 
@@ -204,22 +196,23 @@ def _demands(waiting: DataFrame) -> dict[str, _Demand]:
     }
 
 
-def _grade(job: _Job, runs: DataFrame, rows: DataFrame) -> DataFrame:
-    runs = runs.where("valid").withColumn("cap", F.coalesce("top_n", F.lit(job.default_cap)))
-    positions = rows.select(
-        F.col(job.partition).alias("period_start"), F.expr(job.position).alias("position")
+def _grade(job: _Job, runs: DataFrame, rows: DataFrame, gate: Sequence[Check]) -> DataFrame:
+    """Check each distinct period and cap once, and give its outcome to all runs that ask for it."""
+    cap = F.coalesce("top_n", F.lit(job.default_cap)) if job.position else F.lit(job.default_cap)
+    runs = runs.where("valid").withColumn("cap", cap)
+    boards = runs.select("period_start", "cap").distinct()
+    in_board = (F.col(job.report.partition) == F.col("period_start")) & job.within(F.col("cap"))
+    # One row per distinct request, of which the periods have already been collected.
+    report = run_checks(rows.join(F.broadcast(boards), in_board), gate, boards.columns, boards)
+    verdicts = report.groupBy(*boards.columns).agg(
+        F.max("row_count").alias("row_count"),
+        F.some(F.col("status") == FAIL).alias("fails"),
+        F.some(F.col("status") == WARN).alias("warns"),
     )
-    sizes = positions.groupBy("period_start", "position").count()
-    within_cap = F.when(F.col("position") <= F.col("cap"), F.col("count")).otherwise(0)
-    counted = (
-        runs.join(sizes, "period_start", "left")
-        .groupBy(*runs.columns)
-        .agg(F.sum(within_cap).alias("row_count"))
-    )
-    fails = F.expr(job.fails)
-    return counted.withColumns(
+    fails, warns = F.col("fails"), F.col("warns") | F.expr(job.warns)
+    return runs.join(verdicts, boards.columns).withColumns(
         {
-            "status": F.when(fails, FAILED).when(F.expr(job.warns), WARNED).otherwise(SUCCEEDED),
+            "status": F.when(fails, FAILED).when(warns, WARNED).otherwise(SUCCEEDED),
             "rows_written": F.when(fails, 0).otherwise(F.col("row_count")),
         }
     )
@@ -235,17 +228,14 @@ def _publish(
     # A run from the log has no cap. Where such a run is the last, its partition stands as it is.
     last = latest_per_key(passing, ["period_start"], ["triggered_at", "run_id"])
     winners = last.where("cap IS NOT NULL").select("period_start", "cap", "rows_written").collect()
-
-    if filled := [run for run in winners if run.rows_written]:
-        periods = F.lit([str(run.period_start) for run in filled]).cast("array<date>")
-        caps = F.map_from_arrays(periods, F.lit([run.cap for run in filled]))
-        published = rows.where(F.expr(job.position) <= caps[F.col(job.partition)])
-        table.overwrite_partitions(published, job.drift, job.layout)
-    for run in winners:
-        if not run.rows_written:
-            table.replace_partition(rows.limit(0), run.period_start, job.drift)
-    if winners:
-        reconcile_write(table, {run.period_start: run.rows_written for run in winners})
+    if not winners:
+        return
+    sizes = {run.period_start: run.rows_written for run in winners}
+    periods = F.lit([str(period) for period in sizes]).cast("array<date>")
+    caps = F.map_from_arrays(periods, F.lit([run.cap for run in winners]))
+    job.report.store(table, rows.where(job.within(caps[F.col(table.column)])), sizes)
+    if not job.report.large:
+        reconcile_write(table, sizes)
 
 
 def _log_lines(outcomes: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from showtally.functions.dates import week_start
 from showtally.operators.aggregates import distinct_view_counts
@@ -13,20 +14,18 @@ from showtally.operators.filters import drop_null_keys, filter_period
 from showtally.operators.joins import enrich_left
 from showtally.operators.ranking import top_n_with_ties
 from showtally.parameters import Period, parse_date, require_positive
-from showtally.plans.publishing import Backfill
+from showtally.plans.publishing import Backfill, Report
 from showtally.quality import checks
+from showtally.quality.suite import Declaration
 from showtally.sinks.drift import Drift
 from showtally.sinks.partitioned import Layout, open_table
 from showtally.sources.sql import sql_over_views
 from showtally.sources.tables import ViewingTables
-from showtally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 PARTITION = "week_start_date"
 TITLE_DETAILS = ("title", "genre", "content_type", "release_year")
-DRIFT = Drift.MERGE
-LAYOUT = Layout(cluster_by="content_id")
 
 # The ranking for those who work in SQL. The few distinct counts are ranked rather than the titles,
 # and titles are numbered within their count, so no task sorts them all.
@@ -82,8 +81,24 @@ def most_watched(sessions: DataFrame, catalog: DataFrame, top_n: int | None = No
     )
 
 
+def gate(top_n: Column | int | None = None) -> list[checks.Check]:
+    """What a week must meet to be published, whatever its cap."""
+    return [
+        checks.row_count(fail_below=1),
+        checks.not_null("content_id"),
+        checks.not_null("view_count", severity=checks.WARN),
+    ]
+
+
+REPORT = Report("ranking", PARTITION, gate, Drift.MERGE, Layout(cluster_by="content_id"))
+
+
 def publish(
-    tables: ViewingTables, target: str, execution_date: date | str, top_n: int | None = None
+    tables: ViewingTables,
+    target: str,
+    execution_date: date | str,
+    top_n: int | None = None,
+    declared: Sequence[Declaration] = (),
 ) -> DataFrame:
     """Replace the ranking of the week before ``execution_date``, and return it as stored.
 
@@ -94,21 +109,15 @@ def publish(
     table = open_table(tables.spark, target, PARTITION)
 
     sessions = filter_period(tables.sessions(), "session_date", week)
-    ranking = materialize(most_watched(sessions, tables.catalog(), top_n))
-    gate = [
-        checks.row_count(fail_below=1),
-        checks.not_null("content_id"),
-        checks.not_null("view_count", severity=checks.WARN),
-    ]
-    checks.enforce(ranking, gate, f"ranking of the week of {week.start}")
-    table.overwrite_partitions(ranking, DRIFT, LAYOUT)
-    return table.partitions([week.start])
+    ranking = most_watched(sessions, tables.catalog(), top_n)
+    return REPORT.publish(table, ranking, week.start, top_n, declared)
 
 
 def backfill(tables: ViewingTables, target: str) -> Backfill:
     """Rebuild the ranking of every week that has sessions, in one pass. Other weeks are kept."""
     table = open_table(tables.spark, target, PARTITION)
-    table.overwrite_partitions(most_watched(tables.sessions(), tables.catalog()), DRIFT, LAYOUT)
+    rankings = most_watched(tables.sessions(), tables.catalog())
+    table.overwrite_partitions(rankings, REPORT.drift, REPORT.layout)
     return Backfill(table.read())
 
 

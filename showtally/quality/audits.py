@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.dates import month_start
 from showtally.operators.aggregates import union_all
-from showtally.operators.filters import drop_null_keys, filter_period, on_plan
+from showtally.operators.filters import drop_null_keys, filter_period, on_plan, start_column
 from showtally.operators.joins import look_up, on_every_day
 from showtally.parameters import Period
 from showtally.plans import daily, monthly
@@ -115,7 +115,7 @@ def orphan_keys(sessions: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
 def source_volume(sessions: DataFrame, period: Period, min_rows: int = 1) -> DataFrame:
     """For every day of ``period``, whether its load has enough usable rows to report on."""
     per_day = (
-        filter_period(sessions, "session_start", period)
+        filter_period(sessions, start_column(sessions), period)
         .groupBy(F.col("session_start").cast("date").alias("run_date"))
         .agg(
             F.count("*").alias("source_rows"),
@@ -130,7 +130,7 @@ def leaderboard_sizes(
     profiles: DataFrame, sessions: DataFrame, period: Period, top_n: int = daily.TOP_N
 ) -> DataFrame:
     """For every day of ``period``, how full its leaderboard would be, without ranking anybody."""
-    viewers = daily.counted_sessions(filter_period(sessions, "session_start", period))
+    viewers = daily.counted_sessions(filter_period(sessions, start_column(sessions), period))
     profile_rows = profiles.groupBy("subscriber_id").count()
     per_day = (
         viewers.select("run_date", "subscriber_id")

@@ -39,9 +39,9 @@ class Check:
 
 def row_count(
     *,
-    exact: int | None = None,
+    exact: Column | int | None = None,
     fail_below: int = 0,
-    warn_below: int = 0,
+    warn_below: Column | int = 0,
     where: Column | None = None,
     severity: str = FAIL,
 ) -> Check:
@@ -67,7 +67,7 @@ def not_null(column: str, severity: str = FAIL) -> Check:
 def in_range(
     column: str,
     minimum: float | None = None,
-    maximum: float | None = None,
+    maximum: Column | float | None = None,
     *,
     strict_minimum: bool = False,
     null_fails: bool = False,
@@ -94,11 +94,14 @@ def _none_allowed(severity: str) -> Callable[[Column], Column]:
     return lambda observed: F.when(observed == 0, PASS).otherwise(severity)
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def run_checks(
+    df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), groups: DataFrame | None = None
+) -> DataFrame:
     """Report ``check_name``, ``row_count``, ``observed`` and ``status`` per check and group.
 
     All row-wise checks share one aggregation, and each uniqueness key adds one more. Without
-    ``by``, an empty table is reported too.
+    ``by``, an empty table is reported too. With ``groups``, exactly those values of ``by`` are
+    reported, whether or not they have rows.
     """
     reports = []
     for key in dict.fromkeys(check.repeats_of for check in checks):
@@ -106,13 +109,15 @@ def run_checks(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -
         if key:
             values = df.groupBy(*by, *key).agg(F.count("*").alias("_rows"))
             alike = [replace(check, counted=F.col("_rows") > 1) for check in alike]
-            reports.append(_report(values, alike, by, F.coalesce(F.sum("_rows"), F.lit(0))))
+            reports.append(_report(values, alike, by, groups, F.coalesce(F.sum("_rows"), F.lit(0))))
         else:
-            reports.append(_report(df, alike, by, F.count("*")))
+            reports.append(_report(df, alike, by, groups, F.count("*")))
     return union_all(reports)
 
 
-def _report(df: DataFrame, checks: Sequence[Check], by: Sequence[str], rows: Column) -> DataFrame:
+def _report(
+    df: DataFrame, checks: Sequence[Check], by: Sequence[str], groups: DataFrame | None, rows: Column
+) -> DataFrame:
     counts, lines = [], []
     for number, check in enumerate(checks):
         observed = F.col(f"_observed_{number}")
@@ -126,13 +131,15 @@ def _report(df: DataFrame, checks: Sequence[Check], by: Sequence[str], rows: Col
             )
         )
     totals = df.groupBy(*by).agg(rows.alias("row_count"), *counts)
+    if groups is not None:
+        totals = groups.join(totals, list(by), "left").fillna(0, totals.columns[len(by) :])
     return totals.select(*by, F.inline(F.array(*lines)))
 
 
-def enforce(df: DataFrame, checks: Sequence[Check], subject: str) -> None:
-    """Log every check that warns, and raise :class:`QualityError` if any fails."""
-    failures = []
-    for line in run_checks(df, checks).collect():
+def enforce(df: DataFrame, checks: Sequence[Check], subject: str) -> int:
+    """Log every check that warns, raise :class:`QualityError` if any fails, and count the rows."""
+    failures, report = [], run_checks(df, checks).collect()
+    for line in report:
         finding = f"check {line.check_name} observed {line.observed}"
         if line.status == WARN:
             log.warning("%s: %s", subject, finding)
@@ -140,3 +147,4 @@ def enforce(df: DataFrame, checks: Sequence[Check], subject: str) -> None:
             failures.append(finding)
     if failures:
         raise QualityError(f"{subject}: {'; '.join(failures)}")
+    return report[0].row_count

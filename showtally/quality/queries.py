@@ -12,7 +12,7 @@ from showtally.quality import audits
 from showtally.quality.suite import run_suite
 from showtally.sinks.whole import replace_table
 from showtally.sources.schemas import CATALOG, PROFILES, QUALITY_CHECKS, SESSIONS
-from showtally.sources.tables import load, load_all
+from showtally.sources.tables import ViewingTables, load, load_all
 from showtally.workspace import run_folder
 
 
@@ -45,13 +45,14 @@ def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's source rows, and whether any of them can be reported on."""
-    return audits.source_volume(load(spark, data_dir, SESSIONS), REPORTING_HISTORY)
+    sessions = ViewingTables.in_folder(spark, data_dir).sessions()
+    return audits.source_volume(sessions, REPORTING_HISTORY)
 
 
 def leaderboard_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's leaderboard size against a hard minimum, a soft minimum and an exact count."""
-    profiles, sessions = load_all(spark, data_dir, PROFILES, SESSIONS)
-    return audits.leaderboard_sizes(profiles, sessions, REPORTING_HISTORY)
+    tables = ViewingTables.in_folder(spark, data_dir)
+    return audits.leaderboard_sizes(tables.profiles(), tables.sessions(), REPORTING_HISTORY)
 
 
 def monthly_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

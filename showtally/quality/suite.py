@@ -1,15 +1,18 @@
-"""Check suites that are declared as rows of a table instead of in code."""
+"""Checks that are declared as data, in a table or a file, instead of in code."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from showtally.operators.aggregates import union_all
 from showtally.quality import checks
+from showtally.sources.folders import Folder
 from showtally.sources.tables import empty_table
 
 ERROR = "error"
@@ -17,6 +20,45 @@ ERROR = "error"
 _REPORT_SCHEMA = "check_name string, row_count bigint, observed bigint, status string"
 
 
+class Declaration(NamedTuple):
+    """An ``exact_count``, ``null_check``, ``range_check`` or ``unique_check``.
+
+    A check that does not hold warns if its ``severity`` is ``warn``, and else fails.
+    """
+
+    check_type: str
+    column_name: str | None = None
+    expected: int | None = None
+    min_value: int | None = None
+    max_value: int | None = None
+    severity: str | None = checks.FAIL
+
+    def check_for(self, schema: StructType) -> checks.Check:
+        """The check for a table with these columns. Raises ``ValueError`` if there is none."""
+        severity = checks.WARN if self.severity == checks.WARN else checks.FAIL
+        kind, column = self.check_type, self.column_name
+        if kind == "exact_count" and self.expected is not None:
+            return checks.row_count(exact=self.expected, severity=severity)
+        if column in schema.names:
+            if kind == "null_check":
+                return checks.not_null(column, severity)
+            if kind == "unique_check":
+                return checks.unique(column, severity=severity)
+            if kind == "range_check" and isinstance(schema[column].dataType, IntegralType):
+                return checks.in_range(column, self.min_value, self.max_value, severity=severity)
+        raise ValueError(f"{self} cannot be checked on {schema.simpleString()}")
+
+
+def read_declarations(spark: SparkSession, path: str) -> dict[str, list[Declaration]]:
+    """Read a JSON file that has, under the name of each report, a list of its declarations."""
+    folder, _, name = path.rpartition("/")
+    listed = json.loads(Folder(spark, folder or ".").read_file(name))
+    try:
+        return {report: [Declaration(**one) for one in some] for report, some in listed.items()}
+    except (AttributeError, TypeError) as error:
+        raise ValueError(f"{path} does not declare checks: {error}") from None
+
+
 def run_suite(declarations: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared check against ``tables``.
 
@@ -42,16 +84,7 @@ def run_suite(declarations: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def _build(row: Row, schema: StructType) -> checks.Check | None:
-    severity = checks.WARN if row.severity == checks.WARN else checks.FAIL
-    column = row.column_name
-    if row.check_type == "exact_count" and row.expected is not None:
-        return checks.row_count(exact=row.expected, severity=severity)
-    if column not in schema.names:
+    try:
+        return Declaration(*(row[name] for name in Declaration._fields)).check_for(schema)
+    except ValueError:
         return None
-    if row.check_type == "null_check":
-        return checks.not_null(column, severity)
-    if row.check_type == "unique_check":
-        return checks.unique(column, severity=severity)
-    if row.check_type == "range_check" and isinstance(schema[column].dataType, IntegralType):
-        return checks.in_range(column, row.min_value, row.max_value, severity=severity)
-    return None

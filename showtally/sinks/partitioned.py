@@ -96,6 +96,13 @@ class PartitionedTable(ABC):
     @abstractmethod
     def _clear(self, value: PartitionValue) -> None: ...
 
+    def note(self, topic: str) -> dict | None:
+        """What a job last noted beside the table on ``topic``."""
+        return self._folder().note(topic)
+
+    def add_note(self, topic: str, content: dict) -> None:
+        self._folder().add_note(topic, content)
+
     def partitions(self, values: Sequence[PartitionValue]) -> DataFrame:
         """The rows of the named partitions."""
         return filter_listed(self.read(), self.column, values)

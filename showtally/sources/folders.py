@@ -44,13 +44,16 @@ class Folder:
         with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(content)
 
+    def read_file(self, name: str) -> bytes:
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path} has no {name}")
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def note(self, topic: str) -> dict | None:
         """The latest note on ``topic``, if there is one."""
         count = self._note_count(topic)
-        if not count:
-            return None
-        with closing(self._files.open(self._at(f"_{topic}/{count}.json"))) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(self.read_file(f"_{topic}/{count}.json")) if count else None
 
     def add_note(self, topic: str, content: dict) -> None:
         """Record a note by writing a draft and renaming it into place."""

@@ -14,8 +14,12 @@ REPLIES = "agent_replies"
 SAVED_FILES = "saved_files"
 CHUNKS = "kb_chunks"
 SEARCHES = "search_queries"
+SENTENCE_MODELS = "sentence_models"
 DOCUMENTS = "documents"
 
+# The day of ``session_start``, by which the session loader partitions what it stores.
+START_DAY = "start_day"
+
 SCHEMAS = {
     SESSIONS: """
         session_id bigint, subscriber_id bigint, content_id bigint,
@@ -44,5 +48,6 @@ SCHEMAS = {
         chunk_id string, filename string, chunk_index int, total_chunks int,
         document string, embedding array<float>""",
     SEARCHES: "query_id bigint, query_text string, embedding array<float>",
+    SENTENCE_MODELS: "model_id bigint, tokenizer_json string, model_onnx binary",
     DOCUMENTS: "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showtally.sources.schemas import CATALOG, PROFILES, SCHEMAS, SESSIONS
+from showtally.sources.schemas import CATALOG, PROFILES, SCHEMAS, SESSIONS, START_DAY
 
 _IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*"
 _TABLE_NAME = re.compile(rf"{_IDENTIFIER}(\.{_IDENTIFIER}){{0,2}}")
@@ -85,7 +85,10 @@ class ViewingTables:
         return cls(spark, *(f"{schema}.{name}" for name in (SESSIONS, PROFILES, CATALOG)))
 
     def sessions(self) -> DataFrame:
-        return self._read(self.sessions_location, SESSIONS)
+        """The sessions, with their ``start_day`` if the session loader stored them."""
+        stored = scan_table(self.spark, self.sessions_location)
+        derived = f", {START_DAY} date" if START_DAY in stored.columns else ""
+        return _as_declared(stored, SCHEMAS[SESSIONS] + derived)
 
     def profiles(self) -> DataFrame:
         return self._read(self.profiles_location, PROFILES)

@@ -93,6 +93,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run a query without shuffles, and say how many rows it read from files."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def sql_of(query) -> str | None:
     """The DuckDB statement that stands beside a ready-made query, if there is one."""
     package = query.__module__.rpartition(".")[0]

@@ -35,7 +35,8 @@ def test_churn_reads_two_session_columns(plan):
 
 
 @pytest.mark.parametrize(
-    "query", ["monthly_snapshot_stats", "late_session_restatements", "search_top_k"]
+    "query",
+    ["monthly_snapshot_stats", "late_session_restatements", "search_top_k", "weekly_top_five_ranks"],
 )
 def test_top_rows_are_cut_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan(query))
@@ -63,9 +64,15 @@ def test_nothing_is_gathered_in_one_task_or_joined_with_everything(plan, query):
 
 
 @pytest.mark.parametrize("query", ["flatten_findings", "request_outcomes", "recurring_findings"])
-def test_a_reply_is_parsed_once_and_without_python(plan, query):
+def test_a_reply_is_parsed_once_and_only_an_outsized_one_goes_to_python(plan, query):
     text = plan(query)
-    assert text.count("parseJson") == 1 and "Python" not in text
+    assert text.count("parseJson") == text.count("Python") == 1
+    assert "ArrowEvalPython [_shrink_all(CASE WHEN ((length(span" in text
+
+
+def test_the_cohort_is_applied_before_sessions_are_shuffled(plan):
+    above_the_scan = plan("monthly_snapshot_stats").partition("viewing_sessions.parquet")[0]
+    assert "BroadcastHashJoin [subscriber_id" in above_the_scan.rpartition("Exchange")[2]
 
 
 @pytest.mark.parametrize("query", ["viewing_sittings", "search_top_k"])

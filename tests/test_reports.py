@@ -2,16 +2,21 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from showtally.maintenance.loads import store_sessions
 from showtally.parameters import Period, today
-from showtally.plans import churn, daily, monthly, weekly
+from showtally.plans import churn, daily, monthly, publishing, stages, weekly
+from showtally.plans.declared import publish_checked
 from showtally.quality.checks import QualityError
+from showtally.quality.suite import Declaration
 from showtally.sinks.drift import SchemaDriftError
 from showtally.sinks.partitioned import open_table
 from showtally.sources.tables import ViewingTables
-from tests.support import data_files, profile, session, title, tuples, write_tables
+from tests.support import data_files, profile, rows_scanned, session, title, tuples, write_tables
 
 
 @pytest.fixture
@@ -81,7 +86,10 @@ class TestChurn:
         assert tuples(spark.read.parquet(target), "run_date") == [("2024-02-28",)]
 
     def test_rows_that_go_missing_after_the_write_fail_the_job(self, tables, target, monkeypatch):
-        monkeypatch.setattr(churn, "compact_partitions", lambda table, days: table._clear(days[0]))
+        def lose_rows(table, days):
+            table._clear(days[0])
+
+        monkeypatch.setattr(publishing, "compact_partitions", lose_rows)
         with pytest.raises(QualityError, match="has 0 rows for 2024-02-29, but 1 were computed"):
             churn.publish(tables([], [profile(1, is_active=False)]), target, "2024-02-29")
 
@@ -114,13 +122,22 @@ class TestDaily:
         assert tuples(board, "watch_time_rank") == ranks
         assert set(tuples(board, "run_ts")) == {("2024-01-16 00:00:00",)}
 
-    def test_trusting_the_start_date_keeps_rows_that_have_none(self, tables, target):
+    def test_of_loaded_sessions_only_the_day_is_read_and_none_is_lost(self, spark, tables, target):
         stated = {1: "2024-01-15", 2: None, 3: "2024-01-16"}
         sessions = [session("2024-01-15", who, session_start_date=stated[who]) for who in stated]
-        source = tables(sessions, map(profile, stated))
+        sessions += [session(f"2024-02-{day:02}", 1) for day in range(1, 20)]
+        sessions.append(session("2024-01-15", 1, session_start=None))
+        source, folder = tables(sessions, map(profile, stated)), f"{target}-loaded"
+        loaded = store_sessions(source.sessions(), f"{folder}/viewing_sessions.parquet")
+        assert loaded.read().count() == len(sessions)
+        assert rows_scanned(stages.sessions_of_report_day(spark, folder)) == 3
+
+        # The other days are deliberately corrupted, so reading any of them would fail the jobs.
+        for path in Path(loaded.location).glob("start_day=2024-02-*/*.parquet"):
+            path.write_bytes(b"not parquet")
+        source = replace(source, sessions_location=loaded.location)
         assert daily.publish(source, target, "2024-01-15").count() == 3
-        trusting = daily.publish(source, target, "2024-01-15", trust_start_date=True)
-        assert tuples(trusting, "subscriber_id") == [(1,), (2,)]
+        assert daily.backfill(source, target, "2024-01-01", "2024-01-31", 5, True).rows.count() == 3
 
     def test_the_default_day_is_yesterday(self, tables, target):
         yesterday = str(today() - timedelta(days=1))
@@ -149,6 +166,26 @@ class TestDaily:
         rebuilt = daily.backfill(source, target, "2024-01-04", "2024-01-04", top_n=1, rebuild=True)
         assert rebuilt.rows.count() == 1
 
+    def test_a_rebuild_clears_emptied_days_and_a_resume_keeps_its_top_n(self, tables, target):
+        days, profiles = ("2024-01-01", "2024-01-02"), [profile(1), profile(2)]
+        source = tables([session(day, who) for day in days for who in (1, 2)], profiles)
+        daily.backfill(source, target, *days, top_n=2)
+        for other in (1, 3):
+            with pytest.raises(ValueError, match="rebuild"):
+                daily.backfill(source, target, *days, top_n=other)
+        result = daily.backfill(tables([session(days[0], 1)], profiles), target, *days, 2, True)
+        assert (result.failed, result.warned) == ([date(2024, 1, 2)], [date(2024, 1, 1)])
+        assert tuples(result.rows, "run_date") == [(days[0],)]
+
+    def test_clustering_sorts_the_earlier_days_too(self, tables, target):
+        days = ("2024-01-01", "2024-01-02")
+        sessions = [session(day, who, minutes=who) for day in days for who in (1, 2, 3)]
+        source = tables(sessions, map(profile, (1, 2, 3)))
+        daily.publish(source, target, days[0])
+        daily.publish(source, target, days[1], cluster=True)
+        stored = [pq.ParquetFile(f"{target}/{name}").read() for name in data_files(target)]
+        assert [rows["subscriber_id"].to_pylist() for rows in stored] == [[1, 2, 3]] * 2
+
 
 class TestWeekly:
     @pytest.fixture
@@ -228,3 +265,48 @@ class TestMonthly:
             result = monthly.backfill(source, target, top_n=2)
             assert tuples(result.rows, "month_start_date") == [("2024-01-01",)] * 2
             assert result.failed == [date(2023, 12, 1), date(2024, 2, 1), date(2024, 3, 1)]
+        stricter = monthly.backfill(source, target, top_n=3)
+        assert stricter.rows.isEmpty() and date(2024, 1, 1) in stricter.failed
+
+
+class TestDeclaredChecks:
+    @pytest.fixture
+    def source(self, tables):
+        sessions = [session("2024-01-10", 1), session("2024-02-10", 1), session("2024-02-10", 2, 2)]
+        profiles = [profile(1), profile(2), profile(3, is_active=False)]
+        return tables(sessions, profiles, [title(1), title(2)])
+
+    @pytest.mark.parametrize(
+        ("job", "arguments"),
+        [
+            (churn, ["2024-02-29"]),
+            (daily, ["2024-01-10"]),
+            (weekly, ["2024-01-15"]),
+            (monthly, ["2024-01-01", "premium", 1]),
+        ],
+    )
+    def test_a_failing_check_leaves_the_table_unchanged(self, source, target, job, arguments):
+        def publish(*declaration, **details):
+            return job.publish(source, target, *arguments, declared=[Declaration(*declaration, **details)])
+
+        assert publish("exact_count", expected=2, severity="warn").count() == 1
+        before = data_files(target)
+        with pytest.raises(QualityError, match="row_count observed 1"):
+            publish("exact_count", expected=2)
+        for unknown in (("null_check", "no_such_column"), ("no_such_type",)):
+            with pytest.raises(ValueError, match="cannot be checked"):
+                publish(*unknown)
+        assert data_files(target) == before
+
+    @pytest.mark.parametrize("report", ["daily", "weekly", "monthly"])
+    def test_a_blocked_period_keeps_its_rows_and_stops_no_other(self, source, target, report):
+        def publish(expected: int):
+            declared = [Declaration("exact_count", expected=expected)]
+            span = Period.through("2024-01-01", "2024-02-10")
+            outcome = publish_checked(source, report, target, f"{target}-checks", declared, span)
+            return tuples(outcome, "observed", "status", "stored_rows")
+
+        assert publish(1) == [(1, "pass", 1), (2, "fail", 0)]
+        before = data_files(target)
+        assert publish(2) == [(1, "fail", 1), (2, "pass", 2)]
+        assert before.items() < data_files(target).items()

@@ -3,6 +3,7 @@ from itertools import product
 import pytest
 
 from showtally.plans import triggers, weekly
+from showtally.quality.suite import Declaration
 from showtally.sources.tables import ViewingTables
 from tests.support import Stopped, data_files, frame, profile, session, stop, tuples, write_tables
 
@@ -14,13 +15,14 @@ def run(spark, tmp_path):
     profiles = [profile(1), profile(2), profile(3, is_active=False)]
     write_tables(tmp_path / "input", viewing_sessions=sessions, subscriber_profiles=profiles)
 
-    def run(*rows):
+    def run(*rows, **declared):
         timed = [(*row[:-1], f"2024-03-01 {row[-1]:02}:00") for row in rows]
         outcomes = triggers.run_triggers(
             ViewingTables.in_folder(spark, str(tmp_path / "input")),
             frame(spark, "job_runs", timed),
             triggers.targets_in(str(tmp_path)),
             str(tmp_path / "log"),
+            declared,
         )
         return tuples(outcomes, "run_id", "status", "rows_written")
 
@@ -50,6 +52,21 @@ def test_failed_and_rejected_runs_write_nothing(tmp_path, run):
     assert {path.name for path in tmp_path.iterdir()} == {"input", "log"}
 
 
+def test_declared_checks_are_held_against_each_run_and_block_its_write(spark, tmp_path, run):
+    outcomes = run(
+        (1, "daily", "2024-01-10", 2, 1),
+        (2, "daily", "2024-01-10", 3, 2),
+        (3, "churn", "2024-02-29", None, 1),
+        (4, "weekly", "2024-01-15", None, 1),
+        daily=[Declaration("range_check", "total_watch_time_minutes", min_value=2)],
+        churn=[Declaration("null_check", "churn_date")],
+        weekly=[Declaration("unique_check", "title", severity="warn")],
+    )
+    assert outcomes == [(1, "succeeded", 2), (2, "failed", 0), (3, "failed", 0), (4, "warned", 2)]
+    assert spark.read.parquet(str(tmp_path / "daily")).count() == 2
+    assert not (tmp_path / "churn").exists()
+
+
 def test_the_first_and_last_possible_dates_break_nothing(run):
     cases = product(["churn", "weekly", "monthly"], ["0001-01-01", "9999-12-31"])
     outcomes = run(*((n, job, day, None, 1) for n, (job, day) in enumerate(cases)))
