@@ -21,20 +21,22 @@ _ANSWER = "Answer with one JSON object and nothing else."
 
 ANALYST_INSTRUCTIONS = f"""\
 Specify the report job that request_text asks for. context quotes similar files from the knowledge
-base, and named_file is a file of a job that the request names. {_ANSWER}
+base, and named_jobs lists the known jobs that the request names. {_ANSWER}
 Its string members are type (new or existing), pipeline_name (snake case), output_table, schedule
-(cron), logic, language, existing_file and explanation; input_tables and assumptions are lists."""
+(cron), logic, language, existing_file and explanation; input_tables and assumptions are lists.
+If the request is unclear, do not guess, but put what must be asked in the list questions."""
 
 BUILDER_INSTRUCTIONS = f"""\
-Write the job in spec as four files whose names end in {", ".join(FILE_ENDINGS)}, and avoid the
-problems listed in faults. For an existing job, context quotes files like its own; change only what
-spec asks for. {_ANSWER}
-Its members are status (success or error) and files, a list of objects with filename and content."""
+Make files, which holds the job's whole current files, do what spec asks, and mend the problems
+listed in faults. A job has four files, named by the job and {", ".join(FILE_ENDINGS)}. {_ANSWER}
+Its members are status (success or error); files, a list of objects with filename and content for
+files that do not exist yet; and edits, a list of objects with filename, old and new, each of which
+replaces text that occurs exactly once in an existing file."""
 
 REVIEW_INSTRUCTIONS = f"""\
 Check files against request_text and spec for syntax, logic and cost. {_ANSWER}
-Its members are the lists critical (must be fixed), warnings and suggestions, of objects with file,
-issue and suggestion."""
+Its member meets_request is true only if the files do all that was asked. Its lists critical (must
+be fixed), warnings and suggestions hold objects with file, issue and suggestion."""
 
 
 def job_of(filename: Column) -> Column:

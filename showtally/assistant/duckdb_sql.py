@@ -161,7 +161,17 @@ AUDIT_CLAIMED_FILES = f"""
         PARTITION BY reply_id, c.filename ORDER BY saved_at DESC, save_id DESC
     ) = 1"""
 
-INSPECT_SAVED_JOBS = rf"""
+LIST_SAVED_FILES = """
+    SELECT *, row_number() OVER (PARTITION BY folder ORDER BY filename) AS row_num
+    FROM (
+        SELECT CASE WHEN ends_with(filename, '_notebook.py') THEN 'notebooks'
+                    WHEN ends_with(filename, '.yml') THEN 'configs' ELSE 'pipelines' END AS folder,
+               filename, count(*) AS save_count, max(saved_at) AS last_saved_at
+        FROM saved_files GROUP BY ALL
+    )"""
+
+# What an inspection of the saved jobs finds, apart from syntax errors.
+JOB_FAULTS = rf"""
     WITH specs AS (
         SELECT * FROM ({LOAD_JOB_SPECS}) JOIN {_TIMES} USING (reply_id) WHERE job_name IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY {_LATEST_FIRST}) = 1

@@ -7,25 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showtally.assistant import lineage, progress, replies, saved_jobs
-from showtally.assistant.rules import RuleAgents
-from showtally.assistant.workflow import handle_requests, job_files
-from showtally.retrieval.index import KnowledgeIndex
+from showtally.assistant import changes, lineage, progress, replies, saved_jobs
 from showtally.sinks.whole import replace_table
-from showtally.sources.schemas import CHUNKS, REPLIES, REQUESTS, SAVED_FILES
+from showtally.sources.schemas import REPLIES, REQUESTS, SAVED_FILES
 from showtally.sources.tables import load
 from showtally.workspace import run_folder
 
 
-def build_and_review_requests(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Specify, build, review and fix a job for every request, by rules instead of a model."""
-    folder = folder or run_folder(spark, "assistant")
-    index = KnowledgeIndex(spark, f"{folder}/knowledge_base")
-    index.start_from(load(spark, data_dir, CHUNKS))
-    files = job_files(spark, f"{folder}/files")
-    return handle_requests(load(spark, data_dir, REQUESTS), RuleAgents(), index, files)
-
-
 def extract_json_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reply by whether a JSON object can be read from it, and cut that object out."""
     return replies.label_replies(load(spark, data_dir, REPLIES))
@@ -79,8 +67,13 @@ def list_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_jobs.file_listing(load(spark, data_dir, SAVED_FILES))
 
 
+def audit_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each save kept, added and removed, against the file's previous version."""
+    return changes.file_changes(load(spark, data_dir, SAVED_FILES))
+
+
 def inspect_saved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each job's current files are missing, blank or at odds with its specification."""
+    """Where each job's current files are missing, blank, unparsable or not as specified."""
     saves = load(spark, data_dir, SAVED_FILES)
     return saved_jobs.inspect_jobs(load(spark, data_dir, REPLIES), saves)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showtally.assistant.agents import FILE_ENDINGS, job_of
 from showtally.assistant.replies import ANALYST, REPLY_ORDER, parsed, spec_columns
+from showtally.assistant.syntax import unparsable_files
 from showtally.functions.text import bind, is_blank
 from showtally.operators.aggregates import latest_per_key
 from showtally.operators.ranking import rank_position
@@ -37,6 +38,7 @@ def inspect_jobs(replies: DataFrame, saves: DataFrame) -> DataFrame:
     )
     jobs = current.join(files, "job_name", "left")
     jobs = jobs.withColumn("files", F.coalesce("files", F.array()))
+    jobs = jobs.withColumn("unparsable", unparsable_files("files"))
     findings = bind(F.array_join("files.content", "\n"), _findings)
     return jobs.select("job_name", F.inline(findings))
 
@@ -50,6 +52,7 @@ def _findings(all_text: Column) -> Column:
     return F.concat(
         _broken("critical", "missing_file", F.array_except(expected, "files.filename")),
         _broken("critical", "blank_file", blank["filename"]),
+        _broken("critical", "syntax_error", F.col("unparsable")),
         _broken("critical", "output_not_named", F.array_except(F.array("output_table"), mentioned)),
         _broken("warning", "input_not_named", F.array_except("input_tables", mentioned)),
         _broken("warning", "schedule_not_named", F.array(other_schedule)),

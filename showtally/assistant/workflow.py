@@ -1,7 +1,13 @@
 """From plain-English requests to reviewed job files, for a whole table of requests at once.
 
-Each step is one pass over the requests that are still open. Its replies are stored before the next
-step reads them, so a model is not asked twice and cannot change its mind halfway.
+The caller supplies the agents. Each step is one pass over the requests that are still open, and its
+replies are stored before the next step reads them, so a model is not asked twice. Whatever the
+agents answer, these rules hold:
+
+- An existing job is changed only by a request that names it, and only through edits, so all text
+  that an edit does not quote survives.
+- One job is changed by at most one request per batch.
+- Files are stored only if they parse, and a review finds the request met and nothing critical.
 """
 
 from __future__ import annotations
@@ -11,22 +17,30 @@ from pyspark.sql import functions as F
 
 from showtally.assistant import replies
 from showtally.assistant.agents import Agents, job_of
-from showtally.functions.json_values import list_member, with_json_object
+from showtally.assistant.syntax import unparsable_files
+from showtally.functions.json_values import (
+    is_true_member,
+    list_member,
+    string_list_member,
+    with_json_object,
+)
+from showtally.functions.text import is_blank
 from showtally.operators.aggregates import latest_per_key, union_all
 from showtally.operators.joins import look_up
 from showtally.retrieval.index import KnowledgeIndex
-from showtally.sinks.upsert import UpsertTable, hash_buckets
+from showtally.sinks.upsert import HASH_BUCKETS, UpsertTable, hash_buckets
 from showtally.workspace import materialize
 
-MAX_FIXES = 2
+APPLIED, FAILED, UNRESOLVED, CONFLICT = "applied", "failed", "unresolved", "conflict"
 
 _FAULTS = "array<struct<file: string, issue: string, suggestion: string>>"
+_FILES = "array<struct<filename: string, content: string>>"
 
 
-def job_files(spark: SparkSession, path: str) -> UpsertTable:
-    """The current version of every file that was built, with the request that it was built for."""
+def job_files(spark: SparkSession, path: str, buckets: int = HASH_BUCKETS) -> UpsertTable:
+    """The current version of every job's files, with the request that it was written for."""
     schema = "filename string, content string, request_id bigint"
-    return UpsertTable(spark, path, schema, hash_buckets(spark, "filename"))
+    return UpsertTable(spark, path, schema, hash_buckets("filename", buckets))
 
 
 def handle_requests(
@@ -34,91 +48,174 @@ def handle_requests(
     agents: Agents,
     index: KnowledgeIndex,
     files: UpsertTable,
-    max_fixes: int = MAX_FIXES,
+    max_fixes: int = 2,
 ) -> DataFrame:
-    """Search, specify, build and review; rebuild what fails its review, up to ``max_fixes`` times.
+    """Search, specify, build and review; mend what fails its review, up to ``max_fixes`` times.
 
-    The newest version of every built file is upserted into ``files`` and indexed, so the next
-    batch of requests can find it. Returns one row per request. A request whose specification or
-    build cannot be read stops there and holds up no other.
+    Returns every request's ``status`` with the ``reason`` for it. Only ``applied`` requests have
+    their ``files_changed`` stored in ``files`` and indexed. An ``unresolved`` request needs an
+    answer from its author, and one in ``conflict`` can be sent again with a later batch.
     """
-    specs = materialize(_specify(_with_context(requests, index), agents))
-    waiting = specs.where(F.col("spec").isNotNull()).withColumn("faults", F.array().cast(_FAULTS))
+    if max_fixes < 0:
+        raise ValueError(f"max_fixes must not be negative, not {max_fixes}")
+    stored = files.read().withColumn("job_name", job_of(F.col("filename")))
+    jobs = materialize(_known_jobs(stored, index))
+    specs = materialize(_admit(_specify(_with_context(requests, index, jobs), agents), jobs))
+
+    current = stored.groupBy("job_name").agg(
+        F.sort_array(F.collect_list(F.struct("filename", "content"))).alias("before")
+    )
+    before = F.coalesce("before", F.array().cast(_FILES))
+    waiting = (
+        specs.where(F.col("status").isNull())
+        .join(current, "job_name", "left")
+        .select("request_id", "request_text", "job_name", "spec", before.alias("before"))
+        .withColumns({"files": F.col("before"), "faults": F.array().cast(_FAULTS)})
+    )
     attempts = []
-    for fix_round in range(max_fixes + 1):
-        attempt = _build_and_review(waiting, agents)
-        attempts.append(attempt.withColumn("fix_rounds", F.lit(fix_round)))
-        waiting = attempt.where(F.col("verdict") == "fail").select(*waiting.columns)
-        if waiting.isEmpty():
-            break
-    history = union_all(attempts)
-
-    order = ["requested_at", "request_id", "fix_rounds"]
-    built = history.where(F.col("build_status") == "success").select(F.inline("files"), *order)
-    newest = materialize(latest_per_key(built, ["filename"], order).select(*files.schema.names))
-    files.upsert(newest, ["filename"])
-    index.replace_files(newest)
-
-    results = history.select(
+    while len(attempts) <= max_fixes and not (attempts and waiting.isEmpty()):
+        attempt = _review(_build(waiting, agents), agents)
+        attempts.append(attempt.withColumn("fix_rounds", F.lit(len(attempts))))
+        waiting = attempt.where("problem IS NULL AND size(faults) > 0").select(*waiting.columns)
+
+    passed = F.col("problem").isNull() & (F.size("faults") == 0)
+    results = latest_per_key(union_all(attempts), ["request_id"], ["fix_rounds"]).select(
         "request_id",
-        "build_status",
-        F.col("files.filename").alias("files_created"),
+        "job_name",
+        F.when(passed, APPLIED).otherwise(FAILED).alias("status"),
+        F.when(~passed, F.coalesce("problem", F.array_join("faults.issue", "; "))).alias("reason"),
         "fix_rounds",
-        "verdict",
-        *(f"{severity}_count" for severity in replies.FINDING_LISTS),
+        F.when(passed, F.array_except("files", "before")).alias("changed"),
+    )
+    results = materialize(results)
+    changed = results.select(F.inline("changed"), "request_id")
+    index.replace_files(changed)
+    files.upsert(changed, ["filename"])
+
+    turned_away = specs.where(F.col("status").isNotNull()).select(*results.columns[:4])
+    results = results.withColumn("files_changed", F.col("changed.filename")).drop("changed")
+    return results.unionByName(turned_away, allowMissingColumns=True)
+
+
+def _known_jobs(stored: DataFrame, index: KnowledgeIndex) -> DataFrame:
+    """Every job with stored or indexed files, and the requests that its stored files came from."""
+    indexed = index.read().select(job_of(F.col("filename")).alias("job_name"))
+    both = stored.unionByName(indexed, allowMissingColumns=True).dropna(subset="job_name")
+    return both.groupBy("job_name").agg(
+        F.count("filename").alias("stored_files"), F.collect_set("request_id").alias("made_for")
     )
-    shown = ("spec_type", "job_name", "existing_file", "schedule", "logic")
-    described = specs.select("request_id", *(f"spec.{name}" for name in shown))
-    last_results = latest_per_key(results, ["request_id"], ["fix_rounds"])
-    return described.join(last_results, "request_id", "left")
 
 
-def _with_context(requests: DataFrame, index: KnowledgeIndex) -> DataFrame:
-    """Add what the knowledge base knows: similar chunks, and a file of a job that is named."""
+def _with_context(requests: DataFrame, index: KnowledgeIndex, jobs: DataFrame) -> DataFrame:
+    """Add similar chunks, and the jobs that a request names, by themselves or by a file."""
     searches = requests.selectExpr("request_id AS query_id", "request_text AS query_text")
-    context = index.answer(searches).selectExpr(
-        "query_id AS request_id", "context", "best_file AS similar_file"
+    context = index.answer(searches).selectExpr("query_id AS request_id", "context")
+    words = F.regexp_extract_all(F.lower("request_text"), F.lit(r"\w+(?:\.\w+)?"), 0)
+    names = F.array_distinct(F.transform(words, lambda word: F.coalesce(job_of(word), word)))
+    spellings = jobs.groupBy(F.lower("job_name").alias("name")).agg(
+        F.collect_list("job_name").alias("jobs")
     )
-    job_name = F.lower(job_of(F.col("filename"))).alias("name")
-    jobs = index.read().groupBy(job_name).agg(F.min("filename").alias("filename"))
-    names = F.regexp_extract_all(F.lower("request_text"), F.lit(r"\b[a-z0-9]++_\w+"), 0)
     named = (
-        look_up(requests.select("request_id", F.explode(names).alias("name")), jobs, "name")
+        look_up(requests.select("request_id", F.explode(names).alias("name")), spellings, "name")
         .groupBy("request_id")
-        .agg(F.min("filename").alias("named_file"))
+        .agg(F.sort_array(F.flatten(F.collect_list("jobs"))).alias("named_jobs"))
     )
-    return requests.join(context, "request_id").join(named, "request_id", "left")
+    described = requests.join(context, "request_id").join(named, "request_id", "left")
+    return described.withColumn("named_jobs", F.coalesce("named_jobs", F.array()))
 
 
 def _specify(requests: DataFrame, agents: Agents) -> DataFrame:
-    task = F.struct("request_id", "request_text", "context", "named_file", "similar_file")
-    spec = F.when(F.col("object").isNotNull(), F.struct(*replies.spec_columns()))
-    answered = _answered(requests, agents.analyse(task))
-    # Only a change to an existing job needs the quoted files again.
-    context = F.when(spec["spec_type"] == "existing", F.col("context"))
-    return answered.select(
-        "request_id", "requested_at", "request_text", spec.alias("spec"), context.alias("context")
+    reply = agents.analyse(F.struct("request_text", "context", "named_jobs"))
+    specs = _answered(requests, reply).select(
+        "request_id",
+        "requested_at",
+        "request_text",
+        "named_jobs",
+        F.struct(*replies.spec_columns()).alias("spec"),
+        string_list_member("object", "questions").alias("questions"),
+    )
+    return materialize(specs.withColumn("job_name", F.col("spec.job_name")))
+
+
+def _admit(specs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Give a ``status`` and a ``reason`` to every request that must not be built."""
+
+    def refusal(condition: Column, status: str, reason: Column | str) -> Column:
+        return F.when(condition, F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason")))
+
+    kind, job = F.col("spec.spec_type"), F.col("job_name")
+    is_change, is_usable = kind == "existing", kind.isin("new", "existing") & job.rlike(r"\A\w+\z")
+    alone = F.coalesce(
+        refusal(is_blank(F.col("request_text")), UNRESOLVED, "the request is blank"),
+        refusal(F.array_size("questions") > 0, UNRESOLVED, F.array_join("questions", " ")),
+        refusal(~is_usable.eqNullSafe(True), UNRESOLVED, "there is no usable specification"),
+        refusal(F.array_contains("made_for", F.col("request_id")), CONFLICT, "already applied"),
+        refusal(~is_change & F.col("stored_files").isNotNull(), CONFLICT, "the name is taken"),
+        refusal(is_change & ~F.array_contains("named_jobs", job), UNRESOLVED, "name the job to change"),
+        refusal(is_change & (F.col("stored_files") == 0), UNRESOLVED, "its files are not stored"),
+    )
+    judged = look_up(specs, jobs, "job_name", "left").withColumn("refusal", alone)
+    earliest = F.min_by("request_id", F.struct("requested_at", "request_id")).alias("earliest")
+    claims = judged.where(F.col("refusal").isNull()).groupBy("job_name").agg(earliest)
+    rival = F.format_string("request %s concerns the same job", "earliest")
+    final = F.coalesce("refusal", refusal(F.col("earliest") != F.col("request_id"), CONFLICT, rival))
+    return look_up(judged, claims, "job_name", "left").select(
+        *specs.columns, final["status"].alias("status"), final["reason"].alias("reason")
     )
 
 
-def _build_and_review(jobs: DataFrame, agents: Agents) -> DataFrame:
-    built = materialize(
-        _answered(jobs, agents.build(F.struct("spec", "context", "faults"))).select(
-            *jobs.columns,
-            replies.build_status().alias("build_status"),
-            _records("files", "filename", "content").alias("files"),
-        )
+def _build(jobs: DataFrame, agents: Agents) -> DataFrame:
+    """The jobs with the builder's changes in their ``files``, and any ``problem`` with those."""
+    built = _answered(jobs, agents.build(F.struct("spec", "files", "faults"))).select(
+        *jobs.columns,
+        replies.build_status().alias("build_status"),
+        _records("files", "filename", "content").alias("created"),
+        _records("edits", "filename", "old", "new").alias("edits"),
+    )
+    built = materialize(built).withColumn("after", F.concat(F.transform("files", _edited), "created"))
+    names = F.col("after.filename")
+    foreign = F.exists(names, lambda name: ~job_of(name).eqNullSafe(F.col("job_name")))
+    misplaced = F.size(F.array_except("edits.filename", "files.filename")) > 0
+    unmatched = F.exists("after", lambda file: file["content"].isNull())
+    problem = (
+        F.when(~F.col("build_status").eqNullSafe("success"), "the build did not succeed")
+        .when(foreign | misplaced, "the build touches files that are not the job's")
+        .when(F.size(F.array_distinct(names)) < F.size(names), "the build replaces a whole file")
+        .when(unmatched, "an edit does not match exactly one place")
+        .when(F.col("after") == F.col("before"), "the build changes nothing")
     )
-    succeeded = F.col("build_status").eqNullSafe("success")
-    review = agents.review(F.struct("request_text", "spec", "files"))
-    # Earlier faults stay listed, so that the next build does not bring them back.
-    faults = F.array_union("faults", _records("critical", "file", "issue", "suggestion"))
-    reviewed = (
-        _answered(built.where(succeeded), review)
-        .withColumn("faults", faults)
-        .select(*built.columns, replies.verdict().alias("verdict"), *replies.finding_counts())
+    changed = built.withColumns({"problem": problem, "files": F.col("after")})
+    return changed.select(*jobs.columns, "problem")
+
+
+def _edited(file: Column) -> Column:
+    """The file after its edits, with null content if one of them does not apply."""
+
+    def apply(content: Column, edit: Column) -> Column:
+        first = F.position(edit["old"], content)
+        once = (edit["old"] != "") & (first > 0) & (F.position(edit["old"], content, first + 1) == 0)
+        return F.when(once, F.replace(content, edit["old"], edit["new"]))
+
+    own = F.filter("edits", lambda edit: edit["filename"] == file["filename"])
+    return file.withField("content", F.aggregate(own, file["content"], apply))
+
+
+def _review(built: DataFrame, agents: Agents) -> DataFrame:
+    """Replace the ``faults`` of every sound build by what is wrong with it now."""
+
+    def fault(file: Column | str, issue: str) -> Column:
+        return F.struct(F.lit(file).alias("file"), F.lit(issue).alias("issue"), F.lit("").alias("suggestion"))
+
+    sound = built.where(F.col("problem").isNull()).withColumn("broken", unparsable_files("files"))
+    unmet = F.when(~is_true_member("object", "meets_request"), fault("", "the request is not met"))
+    faults = F.concat(
+        _records("critical", "file", "issue", "suggestion"),
+        F.transform("broken", lambda name: fault(name, "a file has a syntax error")),
+        F.array_compact(F.array(unmet)),
     )
-    return materialize(reviewed.unionByName(built.where(~succeeded), allowMissingColumns=True))
+    reviewed = _answered(sound, agents.review(F.struct("request_text", "spec", "files")))
+    reviewed = reviewed.withColumn("faults", faults).select(*built.columns)
+    return materialize(reviewed.unionByName(built.where(F.col("problem").isNotNull())))
 
 
 def _answered(tasks: DataFrame, reply: Column) -> DataFrame:

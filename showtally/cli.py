@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showtally.commands import JOBS
 from showtally.plans.publishing import Backfill
 from showtally.quality.checks import QualityError
+from showtally.quality.suite import read_declarations
 from showtally.registry import ready_made_queries
 from showtally.settings import build_session
 from showtally.sinks.whole import replace_table
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(f"showtally {command}")
     try:
         source = _viewing_tables(spark, options) if _reads_viewing_tables(job) else spark
+        if path := options.pop("declared", None):
+            options["declared"] = read_declarations(spark, path).get(command, ())
         result = job(source, **options)
     except QualityError as error:
         log.error("gate failed: %s", error)
@@ -102,7 +105,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = int if parameter.annotation.startswith("int") else str
-    if parameter.annotation == "bool":
+    if parameter.name == "declared":
+        command.add_argument("--checks", dest="declared", help="JSON file of checks per report")
+    elif parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)

@@ -5,18 +5,33 @@ A job takes the viewing tables or the session first. Its other parameters become
 
 from __future__ import annotations
 
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame, SparkSession
 
+from showtally.assistant.agents import ModelAgents
+from showtally.assistant.workflow import handle_requests, job_files
+from showtally.maintenance.loads import store_sessions
 from showtally.maintenance.merges import ActivityTable, CurrentSessions
 from showtally.operators.filters import filter_period
 from showtally.parameters import Period, parse_date
 from showtally.plans import churn, daily, monthly, triggers, weekly
+from showtally.plans.declared import publish_checked
+from showtally.quality.suite import read_declarations
 from showtally.retrieval.embedding import HashingEmbedder, SentenceModel
 from showtally.retrieval.index import KnowledgeIndex, indexed_files, latest_saves
 from showtally.sinks import upkeep
 from showtally.sinks.partitioned import open_table
 from showtally.sinks.whole import replace_table
-from showtally.sources.schemas import JOB_RUNS, REPLIES, SAVED_FILES, SCHEMAS, SEARCHES, SESSIONS
+from showtally.sources.schemas import (
+    JOB_RUNS,
+    REPLIES,
+    REQUESTS,
+    SAVED_FILES,
+    SCHEMAS,
+    SEARCHES,
+    SESSIONS,
+)
 from showtally.sources.tables import ViewingTables, scan_table
 from showtally.streaming import assistant, viewing
 from showtally.streaming.runner import read_feed
@@ -33,10 +48,35 @@ _STREAMS = {
 }
 
 
-def run_triggers(tables: ViewingTables, job_runs: str, target: str) -> DataFrame:
+def run_triggers(
+    tables: ViewingTables, job_runs: str, target: str, checks: str | None = None
+) -> DataFrame:
     """Run a table of triggers; the four reports and the run log go into the folder ``target``."""
+    declared = read_declarations(tables.spark, checks) if checks else None
     waiting = scan_table(tables.spark, job_runs, SCHEMAS[JOB_RUNS])
-    return triggers.run_triggers(tables, waiting, triggers.targets_in(target), f"{target}/run_log")
+    targets = triggers.targets_in(target)
+    return triggers.run_triggers(tables, waiting, targets, f"{target}/run_log", declared)
+
+
+def backfill_checked(
+    tables: ViewingTables,
+    report: str,
+    checks: str,
+    target: str,
+    results: str,
+    first_day: str,
+    last_day: str,
+) -> DataFrame:
+    """Publish the periods of a report that fail none of the checks declared for it in a file."""
+    declared = read_declarations(tables.spark, checks).get(report, ())
+    span = Period.through(first_day, last_day)
+    return publish_checked(tables, report, target, results, declared, span)
+
+
+def load_sessions(tables: ViewingTables, target: str, since: str | None = None) -> DataFrame:
+    """Store the sessions by start day, or only the days with arrivals ``since`` a date."""
+    table = store_sessions(tables.sessions(), target, parse_date(since, "since") if since else None)
+    return upkeep.partition_sizes(table)
 
 
 def merge_month(tables: ViewingTables, target: str, month: str) -> DataFrame:
@@ -83,6 +123,30 @@ def search_index(
     return replace_table(stored.answer(texts), target)
 
 
+def build_requests(
+    spark: SparkSession,
+    requests: str,
+    agents: str,
+    index: str,
+    files: str,
+    target: str,
+    saves: str | None = None,
+    model: str | None = None,
+    max_fixes: int = 2,
+) -> DataFrame:
+    """Specify, build, review and mend a job for every request, and store the outcomes.
+
+    ``agents`` names a function as ``module:function`` that turns a list of prompts into a language
+    model's replies. A new store of ``files`` starts from the latest of the ``saves``.
+    """
+    roles, current = ModelAgents(resolve_name(agents)), job_files(spark, files)
+    if saves and current.read().isEmpty():
+        latest = latest_saves(scan_table(spark, saves, SCHEMAS[SAVED_FILES]))
+        current.upsert(latest.select(*current.schema.names), ["filename"])
+    asked, known = scan_table(spark, requests, SCHEMAS[REQUESTS]), _knowledge_base(spark, index, model)
+    return replace_table(handle_requests(asked, roles, known, current, max_fixes), target)
+
+
 def stream(
     tables: ViewingTables,
     job: str,
@@ -102,7 +166,8 @@ def stream(
 
 
 def _knowledge_base(spark: SparkSession, path: str, model: str | None) -> KnowledgeIndex:
-    return KnowledgeIndex(spark, path, SentenceModel(model) if model else HashingEmbedder())
+    embedder = SentenceModel.from_folder(spark, model) if model else HashingEmbedder()
+    return KnowledgeIndex(spark, path, embedder)
 
 
 JOBS = {
@@ -113,10 +178,13 @@ JOBS = {
     "backfill-daily": daily.backfill,
     "backfill-weekly": weekly.backfill,
     "backfill-monthly": monthly.backfill,
+    "backfill-checked": backfill_checked,
     "triggers": run_triggers,
+    "load-sessions": load_sessions,
     "merge": merge_month,
     "tidy": tidy,
     "index": index_files,
     "search": search_index,
+    "requests": build_requests,
     "stream": stream,
 }

@@ -12,18 +12,21 @@ from showtally.functions.dates import month_start
 from showtally.operators.aggregates import latest_per_key
 from showtally.operators.filters import drop_null_keys
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upsert import UpsertTable, hash_buckets
+from showtally.sinks.upsert import HASH_BUCKETS, UpsertTable, hash_buckets
 from showtally.workspace import run_folder
 
 
-def monthly_loads(sessions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """The sessions that arrived in each calendar month, oldest month first.
+def monthly_loads(
+    sessions: DataFrame, finished: Sequence[date] = ()
+) -> Iterator[tuple[date, DataFrame]]:
+    """The sessions that arrived in each calendar month but the ``finished``, oldest month first.
 
     They are split up once in the shared folder, so that no load has to scan the others.
     """
     spark = sessions.sparkSession
     split = open_table(spark, run_folder(spark, "loads"), "load")
-    split.append(sessions.withColumn("load", month_start(F.to_date("ingested_at"))))
+    dated = sessions.withColumn("load", month_start(F.to_date("ingested_at")))
+    split.append(dated.where(~F.col("load").isin([str(month) for month in finished])))
     for month in split.stored_values():
         yield month, split.partitions([month]).drop("load")
 
@@ -36,9 +39,9 @@ class ActivityTable:
         subscriber_id bigint, first_watch_date date, last_watch_date date,
         session_rows bigint, last_load date"""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = HASH_BUCKETS) -> None:
         self.path = path
-        self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets(spark, "subscriber_id"))
+        self._table = UpsertTable(spark, path, self.SCHEMA, hash_buckets("subscriber_id", buckets))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -50,7 +53,7 @@ class ActivityTable:
         return self.read()
 
     def finished_loads(self) -> list[date]:
-        return [date.fromisoformat(load) for load in self._table.properties().get("loads", [])]
+        return _finished_loads(self._table)
 
     def merge(self, load: date, sessions: DataFrame) -> None:
         """Add one load. It is recorded together with its rows, so a replay changes nothing."""
@@ -103,6 +106,9 @@ class CurrentSessions:
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
 
+    def finished_loads(self) -> list[date]:
+        return _finished_loads(self._table)
+
     def merge(self, load: date, sessions: DataFrame) -> None:
         """Upsert one load. Its rows without a whole key replace its partition of the quarantine."""
         keyless = sessions.where(F.col("session_id").isNull() | F.col("content_id").isNull())
@@ -118,10 +124,14 @@ class CurrentSessions:
         self._table.merge(
             reports,
             lambda stored: latest_per_key(stored.unionByName(reports), self.KEYS, self.PRECEDENCE),
-            {"bucket_tops": tops},
+            {"bucket_tops": tops, "loads": sorted(map(str, {*self.finished_loads(), load}))},
         )
 
 
+def _finished_loads(table: UpsertTable) -> list[date]:
+    return [date.fromisoformat(load) for load in table.properties().get("loads", [])]
+
+
 def _bucket_of(value: Column, tops: Sequence[int], first: int = 0) -> Column:
     """The number of the first of the rising ``tops`` that is not below ``value``, by bisection."""
     if len(tops) == 1:

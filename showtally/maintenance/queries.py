@@ -78,7 +78,7 @@ def merge_last_watch_state(spark: SparkSession, data_dir: str, folder: str = "")
     folder = folder or run_folder(spark, "subscriber_activity")
     table = ActivityTable(spark, folder)
     history = load(spark, data_dir, SESSIONS).select(*table.INPUT_COLUMNS)
-    for month, sessions in monthly_loads(history):
+    for month, sessions in monthly_loads(history, table.finished_loads()):
         table.merge(month, sessions)
     return table.read()
 
@@ -87,6 +87,6 @@ def merge_session_corrections(spark: SparkSession, data_dir: str, folder: str =
     """Build the table of current sessions by merging the reports month by month."""
     folder = folder or run_folder(spark, "current_sessions")
     table = CurrentSessions(spark, f"{folder}/sessions", f"{folder}/quarantine")
-    for month, sessions in monthly_loads(load(spark, data_dir, SESSIONS)):
+    for month, sessions in monthly_loads(load(spark, data_dir, SESSIONS), table.finished_loads()):
         table.merge(month, sessions)
     return table.read()

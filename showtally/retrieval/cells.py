@@ -37,9 +37,6 @@ from showtally.workspace import materialize
 
 ship_with_tasks(__name__)
 
-MAX_CELLS = 16_384
-
-_TRAINING_VECTORS_PER_CELL = 64
 _ENTRIES_PER_FOLDER = 250_000
 _ENTRY_SCHEMA = "chunk_id string, embedding array<float>, cell int, folder int"
 _CELL_SCHEMA = "cell int, folder int, size bigint, centre array<double>"
@@ -56,20 +53,24 @@ class CellIndex:
         self.dimensions = dimensions
         self._folder = Folder(spark, path)
 
-    def build(self, chunks: DataFrame, seed: int = 0) -> CellIndex:
+    def is_built(self) -> bool:
+        return self._folder.note("index") is not None
+
+    def build(self, chunks: DataFrame, cell_count: int | None = None, seed: int = 0) -> CellIndex:
         """Store all usable vectors in cell order, with the size and the mean of each cell.
 
-        The number of cells is the square root of the number of chunks, up to ``MAX_CELLS``. Large
-        cells get a folder each, so that a search reads only those that it visits.
+        The cells are fitted on all the vectors. ``cell_count`` defaults to the square root of their
+        number, and is also the number of centres that a search broadcasts. Large cells get a folder
+        each, so that a search reads only those that it visits.
         """
         usable = chunks.where(is_usable(self.dimensions)).select(
             "chunk_id", F.col(EMBEDDING).cast("array<float>")
         )
         count = usable.count()
-        cell_count = min(math.isqrt(count), MAX_CELLS)
+        cell_count = min(cell_count or math.isqrt(count), count)
         folder_count = max(1, min(cell_count, count // _ENTRIES_PER_FOLDER))
         entries = (
-            _with_cell(usable, count, cell_count, seed)
+            _with_cell(usable, cell_count, seed)
             .withColumn("folder", F.col("cell") % folder_count)
             .hint("rebalance", "cell")
             .sortWithinPartitions("folder", "cell")
@@ -82,21 +83,21 @@ class CellIndex:
             summary.write.parquet(f"{path}/cells")
         return self
 
-    def probes(self, searches: DataFrame, k: int = HITS, max_probes: int = MAX_CELLS) -> DataFrame:
+    def probes(self, searches: DataFrame, k: int = HITS) -> DataFrame:
         """Each usable search once per cell that it visits, with that cell's folder and size."""
-        return self._probes(self._folder.current_version("index"), searches, k, max_probes)
+        return self._probes(self._folder.current_version("index"), searches, k)
 
-    def search(self, searches: DataFrame, k: int = HITS, max_probes: int = MAX_CELLS) -> DataFrame:
+    def search(self, searches: DataFrame, k: int = HITS) -> DataFrame:
         """``k`` near-best chunks per search, with their true scores.
 
-        A lower ``max_probes`` trades recall for time. A cell with many entries or many visitors
-        is cut into blocks, so that a hot topic is spread over several tasks.
+        A cell with many entries or many visitors is cut into blocks, so that a hot topic is spread
+        over several tasks.
         """
         path, block_size = self._folder.current_version("index"), BROADCAST_VECTORS.of(self.spark)
-        probes = materialize(self._probes(path, searches, k, max_probes))
+        probes = materialize(self._probes(path, searches, k))
         folders = [row.folder for row in probes.select("folder").distinct().collect()]
         entries = self._entries(path).where(F.col("folder").isin(folders))
-        # One row per cell, so at most ``MAX_CELLS``.
+        # One row per cell.
         blocks = F.broadcast(
             probes.groupBy("cell").agg(
                 F.ceil(F.count("*") / block_size).alias("query_blocks"),
@@ -114,13 +115,13 @@ class CellIndex:
     def _entries(self, path: str) -> DataFrame:
         return scan_table(self.spark, f"{path}/entries", _ENTRY_SCHEMA)
 
-    def _probes(self, path: str, searches: DataFrame, k: int, max_probes: int) -> DataFrame:
+    def _probes(self, path: str, searches: DataFrame, k: int) -> DataFrame:
         cells = scan_table(self.spark, f"{path}/cells", _CELL_SCHEMA)
         shared = self.spark.sparkContext.broadcast(cells.toArrow())
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _visits(pa.table(batch), shared.value, k, max_probes)
+                yield from _visits(pa.table(batch), shared.value, k)
 
         asked = searches.where(is_usable(self.dimensions)).select("query_id", EMBEDDING)
         fields = asked.schema.fields + cells.drop("centre").schema.fields
@@ -132,19 +133,16 @@ def _with_features(entries: DataFrame) -> DataFrame:
     return Normalizer(inputCol="vector", outputCol="features").transform(vectors)
 
 
-def _with_cell(entries: DataFrame, count: int, cell_count: int, seed: int) -> DataFrame:
-    """Place the cells by k-means on a sample, and put every entry in the nearest."""
+def _with_cell(entries: DataFrame, cell_count: int, seed: int) -> DataFrame:
+    """Place the cells by k-means, and put every entry in the nearest."""
     if cell_count < 2:
         return entries.withColumn("cell", F.lit(0))
-    sample = entries.sample(min(1.0, _TRAINING_VECTORS_PER_CELL * cell_count / count), seed)
     options = {"initMode": "random", "maxIter": 5, "seed": seed}
-    model = fit_k_means(_with_features(sample), cell_count, "cell", **options)
+    model = fit_k_means(_with_features(entries), cell_count, "cell", **options)
     return model.transform(_with_features(entries)).select(*entries.columns, "cell")
 
 
-def _visits(
-    searches: pa.Table, cells: pa.Table, k: int, max_probes: int
-) -> Iterator[pa.RecordBatch]:
+def _visits(searches: pa.Table, cells: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """Pair searches with the cells that they should visit.
 
     The scores in a cell scatter around the score of its mean. A search visits the nearest cells
@@ -163,7 +161,7 @@ def _visits(
         means = np.take_along_axis(means, order, axis=1)
         needed = np.cumsum(sizes[order], axis=1) - sizes[order] < 2 * k
         bar = np.where(needed, means, np.inf).min(axis=1, keepdims=True)
-        promising = (means + headroom[order] >= bar) & (np.arange(len(centres)) < max_probes)
+        promising = means + headroom[order] >= bar
         rows, places = np.nonzero(needed | promising)
         visited = cells.drop_columns("centre").take(order[rows, places])
         yield from side_by_side(searches.take(rows + slab.start), visited).to_batches()

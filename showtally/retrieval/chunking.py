@@ -73,3 +73,20 @@ def contextualize_chunks(chunks: DataFrame) -> DataFrame:
 def file_entries(files: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The index entries for the ``content`` of files, with the files' other columns."""
     return contextualize_chunks(chunk_texts(files, "content", chunking))
+
+
+def entry_list(filename: Column, content: Column, chunking: Chunking = Chunking()) -> Column:
+    """The same entries for one file, as an array of ``chunk_id``, ``chunk_index``, ``document``."""
+
+    def entries(word_list: Column) -> Column:
+        def entry(_: Column, index: Column) -> Column:
+            text = F.array_join(F.slice(word_list, index * chunking.step + 1, chunking.size), " ")
+            return F.struct(
+                chunk_id(filename, index).alias("chunk_id"),
+                index.alias("chunk_index"),
+                F.format_string(DOCUMENT_FORMAT, filename, text).alias("document"),
+            )
+
+        return F.transform(F.array_repeat(F.lit(0), chunking.count(word_list).cast("int")), entry)
+
+    return bind(words(content), entries)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +16,6 @@ from showtally.operators.neighbours import as_lists
 from showtally.operators.tasks import ship_with_tasks, spread
 from showtally.retrieval.terms import hashed_counts
 from showtally.sources.folders import Folder
-from showtally.sources.task_files import open_folder
 
 ship_with_tasks(__name__)
 
@@ -61,28 +61,44 @@ class HashingEmbedder:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A pretrained encoder: a shared folder with ``model.onnx`` and ``tokenizer.json``.
+    """A pretrained encoder, as the content of its ``model.onnx`` and ``tokenizer.json``.
 
-    The model's first output must have one vector per token. A text longer than ``max_tokens`` is
-    encoded window by window, and the vector is the mean over all its tokens, scaled to length one.
-    Each task loads the model once. Executors need ``onnxruntime`` and ``tokenizers``.
+    The model's first output must have one vector per token. A text longer than ``max_tokens``,
+    markers included, is encoded window by window, and the vector is the mean over all its tokens,
+    scaled to length one. The files are broadcast, and each task loads them once. Executors need
+    ``onnxruntime`` and ``tokenizers``.
     """
 
-    folder: str
-    max_tokens: int = 256
+    network: bytes = field(repr=False)
+    tokenizer_json: str = field(repr=False)
+    max_tokens: int = 128
     batch_size: int = 32
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, path: str, **options: int) -> SentenceModel:
+        read = Folder(spark, path).read_file
+        return cls(read("model.onnx"), read("tokenizer.json").decode(), **options)
+
+    @classmethod
+    def from_table(cls, models: DataFrame, **options: int) -> SentenceModel:
+        """The model with the greatest ``model_id``."""
+        newest = models.orderBy(F.desc("model_id")).first()
+        if newest is None:
+            raise ValueError("no sentence model was supplied")
+        return cls(bytes(newest.model_onnx), newest.tokenizer_json, **options)
+
     @property
     def name(self) -> str:
-        return f"onnx:{self.folder}:{self.max_tokens}"
+        digest = hashlib.sha256(self.network + self.tokenizer_json.encode()).hexdigest()
+        return f"onnx-{digest[:16]}-{self.max_tokens}"
 
     def __call__(self, text: Column) -> Column:
-        uri = Folder(SparkSession.active(), self.folder).uri
+        files = SparkSession.active().sparkContext.broadcast((self.network, self.tokenizer_json))
         max_tokens, batch_size = self.max_tokens, self.batch_size
 
         @F.arrow_udf("array<float>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(uri, max_tokens, batch_size)
+            encoder = _Encoder(*files.value, max_tokens, batch_size)
             for texts in batches:
                 yield as_lists(encoder.embed(texts.fill_null("").to_pylist()))
 
@@ -90,17 +106,14 @@ class SentenceModel:
 
 
 class _Encoder:
-    def __init__(self, uri: str, max_tokens: int, batch_size: int) -> None:
+    def __init__(self, network: bytes, tokenizer: str, max_tokens: int, batch_size: int) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        system, path = open_folder(uri)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        with system.open_input_stream(f"{path}/model.onnx") as stream:
-            self._session = onnxruntime.InferenceSession(stream.read(), options)
-        with system.open_input_stream(f"{path}/tokenizer.json") as stream:
-            self._tokenizer = Tokenizer.from_str(stream.read().decode())
+        self._session = onnxruntime.InferenceSession(network, options)
+        self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._window = max_tokens - self._tokenizer.num_special_tokens_to_add(False)

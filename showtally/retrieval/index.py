@@ -16,16 +16,13 @@ from showtally.retrieval.cells import CellIndex
 from showtally.retrieval.chunking import Chunking, chunk_id, file_entries
 from showtally.retrieval.embedding import Embedder, HashingEmbedder, embed_text
 from showtally.retrieval.search import assemble_context, nearest_chunks
-from showtally.settings import BROADCAST_VECTORS
-from showtally.sinks.upsert import UpsertTable, hash_buckets
+from showtally.sinks.upsert import HASH_BUCKETS, UpsertTable, hash_buckets
 from showtally.sources.schemas import CHUNKS, SCHEMAS
-from showtally.workspace import materialize, run_folder
+from showtally.workspace import materialize
 
 ENTRY_COLUMNS = ("chunk_id", "filename", "chunk_index", "total_chunks", "document")
 SAVE_ORDER = ("saved_at", "save_id")
 
-_CELLS_PER_SEARCH = 16
-
 # Entries whose id does not follow from their file name. Any update may replace one of them.
 _IRREGULAR_BUCKET = -1
 
@@ -39,7 +36,8 @@ class KnowledgeIndex:
     """Chunks of files with their vectors. Every update is atomic and can be repeated.
 
     An index keeps the embedder that it was started with and refuses any other. With ``None`` it
-    holds text only.
+    holds text only. It also keeps its number of ``buckets``, of which an update rewrites those that
+    hold one of its files.
     """
 
     def __init__(
@@ -48,12 +46,13 @@ class KnowledgeIndex:
         path: str,
         embedder: Embedder | None = HashingEmbedder(),
         chunking: Chunking = Chunking(),
+        buckets: int = HASH_BUCKETS,
     ) -> None:
         self.embedder = embedder
         self.chunking = chunking
         self._table = UpsertTable(spark, path, f"{SCHEMAS[CHUNKS]}, bucket int", "bucket")
         model = embedder.name if embedder else None
-        if_new = {"model": model, "file_bucket": hash_buckets(spark, "filename")}
+        if_new = {"model": model, "file_bucket": hash_buckets("filename", buckets)}
         self._fixed = self._table.properties() or if_new
         if self._fixed["model"] != model:
             raise ValueError(f"{path} holds vectors from {self._fixed['model']}, not from {model}")
@@ -61,23 +60,22 @@ class KnowledgeIndex:
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
 
-    def answer(self, searches: DataFrame) -> DataFrame:
+    def answer(self, searches: DataFrame, cells: CellIndex | None = None) -> DataFrame:
         """The context for each ``query_id`` and ``query_text``, embedded as the chunks are.
 
-        A batch that is too large to broadcast is searched through cells, because scoring all its
-        pairs would grow with the square of the data. Its hits are near-best instead of exact.
+        The hits are exact for a batch of any size. For near-best hits at a lower cost, pass
+        ``cells`` that were built from this index.
         """
         if not self.embedder:
             raise ValueError("an index without vectors can only be searched by text")
-        spark, chunks = searches.sparkSession, self.read()
+        chunks = self.read()
         embedded = embed_text(spread(searches), "query_text", self.embedder)
         asked = materialize(embedded.select("query_id", "embedding"))
-        count, dimensions = asked.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-        if count <= BROADCAST_VECTORS.of(spark):
-            hits = nearest_chunks(chunks, asked, dimensions=dimensions or 0)
+        if cells:
+            hits = cells.search(asked)
         else:
-            cells = CellIndex(spark, run_folder(spark, "vector_index"), dimensions).build(chunks)
-            hits = cells.search(asked, max_probes=_CELLS_PER_SEARCH)
+            dimensions = asked.agg(F.max(F.array_size("embedding"))).first()[0]
+            hits = nearest_chunks(chunks, asked, dimensions=dimensions or 0)
         return assemble_context(chunks, asked, hits)
 
     def start_from(self, entries: DataFrame) -> None:

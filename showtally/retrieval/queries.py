@@ -21,10 +21,16 @@ from showtally.retrieval.embedding import (
     embed_text,
 )
 from showtally.retrieval.index import KnowledgeIndex, latest_saves
-from showtally.retrieval.word_model import distil_word_model
 from showtally.sinks.whole import replace_table
 from showtally.sources.file_tree import save_files, scan_text_corpus
-from showtally.sources.schemas import CHUNKS, DOCUMENTS, REQUESTS, SAVED_FILES, SEARCHES
+from showtally.sources.schemas import (
+    CHUNKS,
+    DOCUMENTS,
+    REQUESTS,
+    SAVED_FILES,
+    SEARCHES,
+    SENTENCE_MODELS,
+)
 from showtally.sources.tables import load
 from showtally.workspace import run_folder
 
@@ -56,17 +62,16 @@ def embed_chunks_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_chunks_semantic(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
-    """Embed every chunk and search text with the sentence model in ``model_dir``.
+    """Embed every chunk and search text with a pretrained sentence model.
 
-    Without one, a word-vector model is distilled from the knowledge base's stored vectors.
+    It is the one in ``model_dir``, or else the newest in the table of supplied models.
     """
-    chunks = load(spark, data_dir, CHUNKS)
     if model_dir:
-        model = SentenceModel(model_dir)
+        model = SentenceModel.from_folder(spark, model_dir)
     else:
-        log.warning("no sentence model was given; distilling word vectors from the index instead")
-        model = distil_word_model(chunks, run_folder(spark, "word_model"))
-    return embed_chunks_and_searches(chunks, load(spark, data_dir, SEARCHES), model)
+        model = SentenceModel.from_table(load(spark, data_dir, SENTENCE_MODELS))
+    chunks, searches = load(spark, data_dir, CHUNKS), load(spark, data_dir, SEARCHES)
+    return embed_chunks_and_searches(chunks, searches, model)
 
 
 def index_knowledge_base(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
@@ -125,8 +130,9 @@ def search_saved_files_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_search_top_k(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Build a vector index and find three near-best chunks for every search through it."""
+    """Find three near-best chunks per search through a vector index, built if there is none."""
     folder = folder or run_folder(spark, "vector_index")
     stored = CellIndex(spark, folder)
-    stored.build(load(spark, data_dir, CHUNKS))
+    if not stored.is_built():
+        stored.build(load(spark, data_dir, CHUNKS))
     return stored.search(load(spark, data_dir, SEARCHES))

@@ -3,7 +3,8 @@
 A merge reads the table that it changes, so it must never overwrite the only copy. Rows are
 divided into buckets, and each bucket has two folders. A merge writes the buckets that it touches
 into their idle folders and then switches to them with one small note. A job that stops earlier
-leaves the table as it was, and no data is written twice.
+leaves the table as it was, and no data is written twice. The folders are hidden from a plain
+Parquet read, which could not tell the live ones from the idle ones.
 """
 
 from __future__ import annotations
@@ -14,20 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showtally.operators.aggregates import latest_per_key
+from showtally.operators.joins import broadcast_if_small
+from showtally.parameters import require_positive
 from showtally.sinks.drift import Drift, conform_schema
 from showtally.sources.folders import Folder
 from showtally.sources.tables import empty_table
 
-_MAX_HASH_BUCKETS = 1024
+# More buckets make a merge of a few keys cheaper; a bucket may have any number of files.
+HASH_BUCKETS = 16
 
 
-def hash_buckets(spark: SparkSession, key: str) -> str:
-    """A bucket expression that spreads keys evenly, over one bucket per core.
-
-    It is the hash that Spark shuffles on, so a task that has grouped by the key writes to few
-    buckets. A bucket may have any number of files; more buckets only make small merges cheaper.
-    """
-    return f"pmod(hash({key}), {min(spark.sparkContext.defaultParallelism, _MAX_HASH_BUCKETS)})"
+def hash_buckets(key: str, count: int) -> str:
+    """A bucket expression that spreads keys evenly."""
+    return f"pmod(hash({key}), {require_positive(count, 'buckets')})"
 
 
 class UpsertTable:
@@ -40,7 +41,7 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket: str) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+        self._folder, self._slots = Folder(spark, path), Folder(spark, f"{path}/_slots")
         self._initial_state = {"bucket": bucket, "slots": [], "properties": {}}
 
     def _state(self) -> dict:
@@ -51,8 +52,16 @@ class UpsertTable:
         """What earlier merges recorded together with their rows, such as the loads they applied."""
         return self._state()["properties"]
 
+    def record(self, properties: Mapping[str, object]) -> None:
+        """Change properties without changing rows."""
+        state = self._state()
+        self._folder.add_note("state", {**state, "properties": {**state["properties"], **properties}})
+
     def read(self, buckets: Container[int] | None = None) -> DataFrame:
-        """The rows of some buckets, or of all, as of the last finished merge."""
+        """The rows of some buckets, or of all, as of the last finished merge.
+
+        The result can be used during and after the next merge, but not after the one that follows.
+        """
         live = self._state()["slots"]
         return self._read_slots([slot for slot in live if buckets is None or slot // 2 in buckets])
 
@@ -92,14 +101,67 @@ class UpsertTable:
         self.merge(rows, replace, properties)
 
     def _read_slots(self, slots: Sequence[int]) -> DataFrame:
-        paths = [f"{self._folder.path}/slot={slot}" for slot in slots]
+        paths = [f"{self._slots.path}/slot={slot}" for slot in slots]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write_slots(self, rows: DataFrame, slots: Sequence[int]) -> set[int]:
         """Write ``rows`` and return the slots that got any; the others still hold old files."""
-        before = {slot: self._folder.names(f"slot={slot}") for slot in slots}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("slot").parquet(self._folder.path)
-        return {slot for slot in slots if self._folder.names(f"slot={slot}") != before[slot]}
+        before = {slot: self._slots.names(f"slot={slot}") for slot in slots}
+        # A slot's rows are brought together, or else every task would write a file to every slot.
+        writer = rows.hint("rebalance", "slot").write.mode("overwrite").partitionBy("slot")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._slots.path)
+        return {slot for slot in slots if self._slots.names(f"slot={slot}") != before[slot]}
+
+
+class BufferedTable:
+    """The row with the greatest ``version`` per ``key``, for frequent batches of scattered keys.
+
+    Such a batch would touch every bucket. So it is only written to a folder of its own, without
+    reading the table. Reads lay these folders over the table, and every ``compact_every`` batches
+    they are merged into it. Batches may come in any order and any number of times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        version: Sequence[str],
+        compact_every: int = 32,
+    ) -> None:
+        self._path, self._key, self._version = path, key, version
+        self._compact_every = require_positive(compact_every, "compact_every")
+        self._merged = UpsertTable(spark, path, schema, hash_buckets(key, HASH_BUCKETS))
+
+    def properties(self) -> dict:
+        return self._merged.properties()
+
+    def read(self) -> DataFrame:
+        return self._laid_over(self._merged.read())
+
+    def add(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+        """Add a batch of rows with non-null keys. It takes effect together with ``properties``."""
+        waiting = self.properties().get("waiting", 0)
+        rows = conform_schema(rows, self._merged.schema, Drift.STRICT).hint("rebalance")
+        rows.write.mode("overwrite").parquet(self._batch_path(waiting))
+        self._merged.record({**(properties or {}), "waiting": waiting + 1})
+        if waiting + 1 >= self._compact_every:
+            self._merged.merge(self._waiting(), self._laid_over, {"waiting": 0})
+
+    def _batch_path(self, number: int) -> str:
+        return f"{self._path}/_waiting/{number}"
+
+    def _waiting(self) -> DataFrame:
+        spark, schema = self._merged.spark, self._merged.schema
+        paths = [self._batch_path(n) for n in range(self.properties().get("waiting", 0))]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+    def _laid_over(self, stored: DataFrame) -> DataFrame:
+        waiting = self._waiting()
+        changed = broadcast_if_small(waiting.select(self._key))
+        contested = stored.join(changed, self._key, "left_semi").unionByName(waiting)
+        settled = latest_per_key(contested, [self._key], self._version)
+        return stored.join(changed, self._key, "left_anti").unionByName(settled)

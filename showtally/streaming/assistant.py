@@ -7,53 +7,39 @@ from pyspark.sql import functions as F
 
 from showtally.assistant.replies import BUILDER, QA, parsed, verdict
 from showtally.functions.dates import minutes, slot_number, week_start
-from showtally.retrieval.chunking import Chunking, file_entries
+from showtally.operators.skew import SALT, salt_frequent_keys
+from showtally.retrieval.chunking import Chunking, entry_list
 from showtally.retrieval.index import ENTRY_COLUMNS, SAVE_ORDER, latest_saves
-from showtally.sinks.upsert import hash_buckets
+from showtally.sinks.upsert import BufferedTable
 from showtally.streaming.runner import StreamJob
-from showtally.workspace import materialize
 
 
 class IndexUpserts(StreamJob):
     """The chunks of each file's latest save, in whatever order the saves arrive.
 
-    Beside its chunks, every file has a row without a chunk id that names its current save. That
-    row outlives a blanked file, so an older save that arrives later brings nothing back.
+    A batch writes the chunks of its own files and reads nothing. A blanked file keeps a row without
+    chunks, so an older save that arrives later brings nothing back.
     """
 
     SCHEMA = """
-        chunk_id string, filename string, chunk_index int, total_chunks int, document string,
-        saved_at timestamp_ntz, save_id bigint"""
+        filename string, saved_at timestamp_ntz, save_id bigint,
+        chunks array<struct<chunk_id: string, chunk_index: int, document: string>>"""
 
     def __init__(self, spark: SparkSession, folder: str, chunking: Chunking = Chunking()) -> None:
         super().__init__(spark, folder)
         self.chunking = chunking
-        self._index = self._table("index", self.SCHEMA, hash_buckets(spark, "filename"))
+        self._index = BufferedTable(spark, f"{folder}/index", self.SCHEMA, "filename", SAVE_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("filename", "content", *SAVE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def replace_changed_files(stored: DataFrame) -> DataFrame:
-            version = F.struct(*SAVE_ORDER)
-            current = stored.where("chunk_id IS NULL").select("filename", version.alias("held"))
-            newer = materialize(
-                latest_saves(batch)
-                .join(current, "filename", "left")
-                .where(F.col("held").isNull() | (version > F.col("held")))
-                .drop("held")
-            )
-            return (
-                file_entries(newer, self.chunking)
-                .unionByName(newer.drop("content"), allowMissingColumns=True)
-                .unionByName(stored.join(newer.select("filename"), "filename", "left_anti"))
-            )
-
-        self._index.merge(batch, replace_changed_files)
+        chunks = entry_list(F.col("filename"), F.col("content"), self.chunking)
+        self._index.add(latest_saves(batch).select("filename", *SAVE_ORDER, chunks.alias("chunks")))
 
     def read(self) -> DataFrame:
-        chunks = self._index.read().where(F.col("chunk_id").isNotNull())
-        return chunks.select(*ENTRY_COLUMNS, "save_id")
+        files = self._index.read().withColumn("total_chunks", F.array_size("chunks"))
+        return files.select("*", F.inline("chunks")).select(*ENTRY_COLUMNS, "save_id")
 
 
 class BuildReviewPairs(StreamJob):
@@ -105,7 +91,7 @@ class BuildReviewPairs(StreamJob):
         self._pairs.merge(touched, lambda stored: self._pair(builds, reviews))
 
     def _pair(self, builds: DataFrame, reviews: DataFrame) -> DataFrame:
-        """Join on slots of time too, so that a busy request meets only its nearby replies."""
+        """Join on slots of time too, and spread the builds of a crowded slot over several tasks."""
         at, reach = F.col("replied_at"), minutes(self.within_minutes)
 
         def key(moment: Column) -> Column:
@@ -115,9 +101,13 @@ class BuildReviewPairs(StreamJob):
         builds = builds.select(
             key(at).alias("build"), F.col("reply_id").alias("build_reply_id"), at.alias("built_at")
         )
-        reviews = reviews.withColumn("concerns", F.explode(F.array(key(at), key(at - reach))))
+        reviews = reviews.withColumn("build", F.explode(F.array(key(at), key(at - reach))))
+        counts = builds.groupBy("build").agg(F.count("*").alias("rows"))
+        builds, reviews = salt_frequent_keys(builds, reviews, counts, "build", "build_reply_id")
+        reviews = reviews.withColumnsRenamed({"build": "concerns", SALT: "share"})
+        together = (F.col("build") == F.col("concerns")) & (F.col(SALT) == F.col("share"))
         in_time = at.between(F.col("built_at"), F.col("built_at") + reach)
-        return builds.join(reviews, (F.col("build") == F.col("concerns")) & in_time, "left").select(
+        return builds.join(reviews, together & in_time, "left").select(
             "build_reply_id",
             F.col("reply_id").alias("review_reply_id"),
             "build.request_id",

@@ -6,15 +6,17 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.operators.tasks import file_count
 from showtally.settings import SHUFFLE_PARTITIONS, overridden
+from showtally.sinks.partitioned import open_table
 from showtally.sinks.upsert import UpsertTable
 from showtally.sources.folders import Folder
 from showtally.sources.tables import scan_table
+from showtally.workspace import materialize
 
 _ROWS_PER_LANDED_FILE = 120_000
 
@@ -119,14 +121,29 @@ class StreamJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, bucket)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the batch in which it first occurs. It needs the ``update`` output mode.
+class SeenRows:
+    """The distinct rows that a stream has brought so far, stored by the ``day`` they belong to.
 
-    ``dropDuplicates`` would send every copy of a row to the same task. As an aggregation, copies
-    are combined before the shuffle. In a stream, the current time is that of the batch.
+    A copy may come at any time, so Spark's own state could never forget a row. Here the history
+    rests in Parquet, and a batch reads only the days that it touches.
     """
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
+
+    def __init__(self, spark: SparkSession, path: str, day: Column) -> None:
+        self._table = open_table(spark, path, "seen_day")
+        self._day = F.coalesce(F.unix_date(day), F.lit(0))
+
+    def first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch had. A replay gets the same."""
+        rows = batch.distinct().withColumn("seen_day", self._day)
+        if self._table.schema():
+            days = [day for (day,) in batch.select(self._day).distinct().collect()]
+            earlier = self._table.partitions(days).where(F.col("batch_id") < batch_id)
+            # As a struct, rows also match where they have nulls.
+            whole = F.struct(*batch.columns).alias("whole")
+            rows = rows.select("*", whole).join(earlier.select(whole), "whole", "left_anti")
+        new = materialize(rows.select(*batch.columns, "seen_day").hint("rebalance", "seen_day"))
+        self._table.append(new.withColumn("batch_id", F.lit(batch_id)))
+        return new.drop("seen_day")
 
 
 def add_once(table: UpsertTable, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import days_since, minutes, slot_start
@@ -12,8 +12,8 @@ from showtally.operators.joins import restrict_to_cohort
 from showtally.operators.ranking import top_n_exact
 from showtally.plans import churn, daily, monthly, weekly
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upsert import hash_buckets
-from showtally.streaming.runner import StreamJob, add_once, first_sightings
+from showtally.sinks.upsert import BufferedTable
+from showtally.streaming.runner import SeenRows, StreamJob, add_once
 from showtally.workspace import materialize
 
 MINUTES = "total_watch_time_minutes"
@@ -61,22 +61,23 @@ class TopSubscribers(StreamJob):
 
 
 class WeeklyViewCounts(StreamJob):
-    """Exact distinct sessions per week and title. Spark's state remembers the sessions seen."""
+    """Exact distinct sessions per week and title. The sessions seen are stored by week."""
 
-    output_mode = "update"
     KEYS = (weekly.PARTITION, "content_id")
     SCHEMA = "week_start_date date, content_id bigint, view_count bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._counts = self._table("counts", self.SCHEMA, "unix_date(week_start_date)")
+        self._seen = SeenRows(spark, f"{folder}/seen", F.col(weekly.PARTITION))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        views = first_sightings(weekly.counted_sessions(stream).select(*self.KEYS, "session_id"))
-        return views.select(*self.KEYS, F.lit(1).alias("view_count"))
+        return weekly.counted_sessions(stream).select(*self.KEYS, "session_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        add_once(self._counts, batch, self.KEYS, batch_id)
+        views = self._seen.first_sightings(batch, batch_id)
+        amounts = views.select(*self.KEYS, F.lit(1).alias("view_count"))
+        add_once(self._counts, amounts, self.KEYS, batch_id)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -120,13 +121,14 @@ class PremiumContentTotals(StreamJob):
 class ChurnedSubscribers(StreamJob):
     """The closed accounts that have not watched for over ``days`` days, or never.
 
-    Time is taken from the stream: the list is as of the day of the latest arrival. Last watch
-    dates are kept for all subscribers, since any account may close later.
+    Time is taken from the stream: the list is as of the day of the latest arrival. Spark's state
+    holds the last watch dates, and a batch stores those that it touched together with that one day.
+    The gaps follow from the two when the list is read, so passing time rewrites nothing. The
+    accounts are those that were closed when the stream first started.
     """
 
-    ACTIVITY_SCHEMA = "subscriber_id bigint, last_watch_date date, last_arrival date"
-    SCHEMA = """
-        subscriber_id bigint, last_watch_date date, days_since_last_watch int, as_of_date date"""
+    output_mode = "update"
+    SCHEMA = "subscriber_id bigint, last_watch_date date"
 
     def __init__(
         self, spark: SparkSession, folder: str, profiles: DataFrame, days: int = churn.INACTIVE_DAYS
@@ -134,62 +136,62 @@ class ChurnedSubscribers(StreamJob):
         super().__init__(spark, folder)
         closed = drop_null_keys(churn.closed_accounts(profiles), ["subscriber_id"])
         self.closed, self.days = closed.select("subscriber_id").distinct(), days
-        buckets = hash_buckets(spark, "subscriber_id")
-        self._activity = self._table("activity", self.ACTIVITY_SCHEMA, buckets)
-        self._churned = self._table("churned", self.SCHEMA, "0")
+        self._accounts = BufferedTable(
+            spark, f"{folder}/accounts", self.SCHEMA, "subscriber_id", ["last_watch_date"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(
-            "subscriber_id",
-            F.col("session_start_date").alias("last_watch_date"),
-            F.to_date("ingested_at").alias("last_arrival"),
+        return stream.groupBy("subscriber_id").agg(
+            F.max("session_start_date").alias("last_watch_date"),
+            F.max(F.to_date("ingested_at")).alias("last_arrival"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = [F.max(name).alias(name) for name in ("last_watch_date", "last_arrival")]
-        self._activity.merge(
-            batch, lambda stored: batch.unionByName(stored).groupBy("subscriber_id").agg(*latest)
-        )
-        activity = self._activity.read()
-        as_of = F.lit(activity.agg(F.max("last_arrival")).first()[0]).cast("date")
-        accounts = self.closed.join(activity, "subscriber_id", "left")
-        churned = filter_stale_or_never(accounts, "last_watch_date", as_of, self.days).select(
+        changed = restrict_to_cohort(batch.drop("last_arrival"), self.closed, "subscriber_id")
+        if batch_id == 0:
+            changed = changed.unionByName(self.closed, allowMissingColumns=True)
+        as_of = F.greatest(F.max("last_arrival"), self._as_of()).cast("string")
+        self._accounts.add(changed, {"as_of": batch.agg(as_of).first()[0]})
+
+    def read(self) -> DataFrame:
+        as_of = self._as_of()
+        accounts = self._accounts.read().where(as_of.isNotNull())
+        return filter_stale_or_never(accounts, "last_watch_date", as_of, self.days).select(
             "subscriber_id",
             "last_watch_date",
             days_since("last_watch_date", as_of).alias("days_since_last_watch"),
             as_of.alias("as_of_date"),
         )
-        self._churned.merge(batch, lambda stored: churned)
 
-    def read(self) -> DataFrame:
-        return self._churned.read()
+    def _as_of(self) -> Column:
+        return F.lit(self._accounts.properties().get("as_of")).cast("date")
 
 
 class HourlyWatchTime(StreamJob):
     """Watch time per start hour, without exact copies. Late rows are counted and set aside.
 
     Lateness is a fact about the row, its arrival against its start, and not about when the stream
-    happens to read it.
+    happens to read it. The rows seen are stored by their day of arrival, which copies share.
     """
 
-    output_mode = "update"
     SCHEMA = f"hour_start timestamp_ntz, session_count bigint, {MINUTES} bigint, late_rows bigint"
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._late = F.col("ingested_at") > F.col("session_start") + minutes(60 * late_after_hours)
         self._totals = self._table("totals", self.SCHEMA, "year(hour_start)")
+        self._seen = SeenRows(spark, f"{folder}/seen", F.to_date("ingested_at"))
         self.late_rows = open_table(spark, f"{folder}/late_rows", "batch_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         started = drop_null_keys(stream, ["session_start"])
-        return first_sightings(filter_valid_measure(started, allow_zero=True))
+        return filter_valid_measure(started, allow_zero=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        late = self._late
-        set_aside = batch.where(late).withColumn("batch_id", F.lit(batch_id))
+        new, late = self._seen.first_sightings(batch, batch_id), self._late
+        set_aside = new.where(late).withColumn("batch_id", F.lit(batch_id))
         self.late_rows.overwrite_partitions(set_aside)
-        amounts = batch.select(
+        amounts = new.select(
             slot_start(F.col("session_start"), 60).alias("hour_start"),
             (~late).cast("bigint").alias("session_count"),
             F.when(late, 0).otherwise(F.col("duration_minutes")).alias(MINUTES),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import chdir
 from pathlib import Path
@@ -64,11 +65,16 @@ def data_root() -> Path:
 def datasets(spark, data_root, tmp_path_factory) -> dict[str, str]:
     """Folders of input tables, by name."""
     folder = tmp_path_factory.mktemp("tables")
+    made_up = {
+        "odd": write_tables(folder / "odd", **odd_tables()),
+        "empty": write_tables(folder / "empty"),
+    }
+    for path in made_up.values():
+        shutil.copyfile(data_root / "sf0.01/sentence_models.parquet", f"{path}/sentence_models.parquet")
     return {
         "sf0.01": str(data_root / "sf0.01"),
         "sf0.1": str(data_root / "sf0.1"),
-        "odd": write_tables(folder / "odd", **odd_tables()),
-        "empty": write_tables(folder / "empty"),
+        **made_up,
     }
 
 

@@ -1,16 +1,12 @@
 """All replies and requests in this module are made up for the tests."""
 
-import ast
 import json
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from showtally.assistant import replies
-from showtally.assistant.agents import ModelAgents
-from showtally.assistant.rules import RuleAgents
-from showtally.assistant.workflow import handle_requests, job_files
-from showtally.retrieval.index import KnowledgeIndex
-from showtally.sources.tables import load
+from showtally.assistant import changes, progress, replies, saved_jobs
 from tests.support import frame, tuples
 
 
@@ -61,92 +57,133 @@ def test_the_verdict_follows_the_findings_and_not_the_stated_status(spark):
     assert found == [(0, "fail", False), (1, "pass", False), (2, "error", True)]
 
 
-class TestWorkflow:
-    @pytest.fixture
-    def index(self, spark, tmp_path):
-        index = KnowledgeIndex(spark, str(tmp_path / "index"))
-        old = [("old_job_config.yml", "schedule " * 500), ("other.sql", "select 1")]
-        index.replace_files(frame(spark, "filename string, content string", old))
-        return index
-
-    @pytest.fixture
-    def handle(self, spark, index, tmp_path):
-        def handle(agents, *texts):
-            rows = [(n, text, "2024-01-01") for n, text in enumerate(texts)]
-            requests = frame(spark, "build_requests", rows)
-            return handle_requests(requests, agents, index, job_files(spark, f"{tmp_path}/files"))
-
-        return handle
-
-    def test_rules_build_jobs_that_run_and_fix_what_does_not(
-        self, spark, datasets, tmp_path, index, handle
-    ):
-        outcomes = handle(
-            RuleAgents(),
-            "Weekly minutes for genres and plans",
-            "DAILY REACH FOR TITLES, SPLIT BY NO_SUCH_COLUMN",
-            "Change old_job to monthly plays per content_type",
-            " ",
-        )
-        shown = ("request_id", "spec_type", "job_name", "fix_rounds", "warning_count")
-        assert tuples(outcomes, *shown) == [
-            (0, "new", "weekly_genres_plans_minutes_0", 0, 0),
-            (1, "new", "daily_titles_reach_1", 1, 1),
-            (2, "existing", "old_job", 0, 0),
-            (3, "new", "daily_plays_3", 0, 2),
-        ]
-        assert set(tuples(outcomes, "build_status", "verdict")) == {("success", "pass")}
-
-        files = dict(tuples(job_files(spark, f"{tmp_path}/files").read(), "filename", "content"))
-        indexed = [name for (name,) in tuples(index.read(), "filename")]
-        assert indexed == sorted([*files, "other.sql"])
-        session = spark.newSession()
-        for name in ("viewing_sessions", "subscriber_profiles", "content_catalog"):
-            load(session, datasets["odd"], name).createTempView(name)
-        period = {"period_start": "2024-01-01", "period_end": "2024-02-01"}
-        for name, content in files.items():
-            if name.endswith(".sql"):
-                assert not session.sql(content, period).isEmpty()
-            elif name.endswith(".py"):
-                ast.parse(content)
-
-    def test_a_later_batch_finds_and_changes_an_earlier_job(self, spark, tmp_path, handle):
-        handle(RuleAgents(), "weekly minutes for genres", "hourly reach")
-        changed = handle(RuleAgents(), "Split weekly_genres_minutes_0 by content_type too")
-        assert tuples(changed, "spec_type", "schedule", "logic") == [
-            ("existing", "0 7 * * 1", "Report minutes by genre by content_type")
-        ]
-        files = dict(tuples(job_files(spark, f"{tmp_path}/files").read(), "filename", "content"))
-        assert len(files) == 8 and "genre, content_type" in files["weekly_genres_minutes_0.sql"]
-
-    def test_a_model_may_answer_badly_without_holding_up_other_requests(self, cramped, handle):
-        def answer(prompt):
-            task = json.loads(prompt.rpartition("\n\n")[2])
-            if "spec" not in task:
-                assert "--- Source: other.sql ---" in task["context"]
-                spec = json.dumps({"pipeline_name": task["request_text"]})
-                return "I cannot." if task["request_text"] == "vague" else f"Here it is: {spec}"
-            name = task["spec"]["job_name"]
-            if "faults" in task:
-                files = [{"filename": f"{name}.sql", "content": f"fixed {len(task['faults'])}"}]
-                built = json.dumps({"status": "success", "files": files})
-                return None if name == "broken" else built
-            passes = name != "hopeless" and task["files"][0]["content"] == "fixed 1"
-            return json.dumps({"critical": [] if passes else [{"issue": "wrong"}]})
-
-        agents = ModelAgents(lambda prompts: [answer(prompt) for prompt in prompts])
-        outcomes = handle(agents, "vague", "broken", "hopeless", *["fixable"] * 6)
-        assert tuples(outcomes, "request_id", "build_status", "fix_rounds", "verdict") == [
-            (0, None, None, None),
-            (1, "error", 0, None),
-            (2, "success", 2, "fail"),
-            *((n, "success", 1, "pass") for n in range(3, 9)),
-        ]
+def logged(spark, *rows):
+    """Replies from (request, agent, round, minute, object), numbered against their time."""
+    return frame(
+        spark,
+        "agent_replies",
+        [
+            (-n, request, agent, fix_round, json.dumps(body), f"2024-01-01 00:{minute:02}")
+            for n, (request, agent, fix_round, minute, body) in enumerate(rows)
+        ],
+    )
+
+
+def saves_of(spark, *rows):
+    """Saves from (save_id, filename, content, minute)."""
+    timed = [(n, 1, name, text, f"2024-01-01 00:{minute:02}") for n, name, text, minute in rows]
+    return frame(spark, "saved_files", timed)
+
+
+def test_an_outcome_follows_the_last_fix_even_if_an_earlier_one_replied_later(spark):
+    log = logged(
+        spark,
+        (1, "analyst", 0, 1, {"pipeline_name": "by id"}),
+        (1, "analyst", 0, 1, {"pipeline_name": "smaller id"}),
+        (1, "builder", 1, 3, "unreadable"),
+        (1, "qa", 1, 4, {"critical": [{}]}),
+        (1, "qa", 0, 9, {}),
+    )
+    requests = frame(spark, "build_requests", [(1,), (2,)])
+    assert tuples(progress.outcomes(requests, log.union(log))) == [
+        (1, "by id", "error", "fail", 5, 1, "2024-01-01 00:09:00"),
+        (2, None, None, None, 0, 0, None),
+    ]
+
+
+def test_a_fix_is_compared_with_the_nearest_earlier_readable_review(spark):
+    def review(*faults):
+        return {"critical": [{"file": file, "issue": issue} for file, issue in faults]}
+
+    log = logged(
+        spark,
+        (1, "qa", 0, 1, review("ax", "ax", "ay", "bx")),
+        (1, "qa", 1, 2, "unreadable"),
+        (1, "qa", 2, 3, review("ax", "aX")),
+        (1, "qa", 2, 4, "unreadable"),
+        (2, "qa", 1, 1, review("ax")),
+    )
+    assert tuples(progress.fix_progress(log)) == [(1, 2, 0, 2, 1, 1)]
+
+
+def test_a_claim_sees_saves_of_the_same_instant_but_no_later_ones(spark):
+    claims = {"files_created": ["now", "now", "later", "emptied"]}
+    log = logged(spark, (1, "builder", 0, 5, claims), (2, "builder", 0, 5, {"files_created": ["now"]}))
+    saves = [(1, "now", "x", 5), (2, "later", "x", 6), (3, "emptied", "x", 1), (4, "emptied", "", 1)]
+    assert tuples(progress.claimed_files(log, saves_of(spark, *saves))) == [
+        (-1, "now", 1, "other_request"),
+        (0, "emptied", 4, "empty"),
+        (0, "later", None, "missing"),
+        (0, "now", 1, "saved"),
+    ]
+
+
+def test_an_inspection_holds_the_latest_files_against_the_latest_specification(spark):
+    spec = {"pipeline_name": "j", "output_table": "gold.out", "input_tables": ["src", "other"]}
+    specs = logged(
+        spark,
+        (1, "analyst", 0, 1, {"pipeline_name": "j", "output_table": "older"}),
+        (1, "analyst", 0, 2, spec | {"schedule": "0 7 * * *"}),
+    )
+    saves = saves_of(
+        spark,
+        (1, "j.sql", "SELECT\n* FROM src -- gold.outs", 1),
+        (2, "j_dag.py", "run(other", 1),
+        (3, "j_dag.py", "run(", 1),
+        (4, "j_config.yml", "a: [1", 1),
+    )
+    assert tuples(saved_jobs.inspect_jobs(specs, saves), "rule", "subject") == [
+        ("input_not_named", "other"),
+        ("missing_file", "j_notebook.py"),
+        ("output_not_named", "gold.out"),
+        ("schedule_not_named", "0 7 * * *"),
+        ("selects_all_columns", "j.sql"),
+        ("syntax_error", "j_config.yml"),
+        ("syntax_error", "j_dag.py"),
+    ]
+
+
+def test_saves_are_compared_line_by_line_with_the_one_before(spark, any_limits):
+    saves = saves_of(
+        spark,
+        (9, "a", "x\r\ny\n\nx\n", 1),
+        (2, "a", "x\ny\n\nx", 2),
+        (3, "a", "new\nx\ny\n\nx\r", 2),
+        (4, "a", "", 3),
+        (5, "a", "\n", 4),
+        (6, "A", "x\x0by\u2028z", 5),
+    )
+    shown = ("save_id", "previous_save_id", "lines_kept", "lines_added", "lines_removed")
+    assert tuples(changes.file_changes(saves), *shown) == [
+        (2, 9, 4, 0, 0),
+        (3, 2, 3, 2, 1),
+        (4, 3, 0, 0, 5),
+        (5, 4, 0, 1, 0),
+        (6, None, 0, 1, 0),
+        (9, None, 0, 4, 0),
+    ]
+
+
+@given(st.text("abc"), st.text("abc"), st.integers(1, 9))
+def test_the_common_subsequence_is_as_long_as_by_the_full_table(old, new, strip):
+    row = [0] * (len(new) + 1)
+    for line in old:
+        above, row = row, [0]
+        for at, other in enumerate(new):
+            row.append(above[at] + 1 if line == other else max(above[at + 1], row[at]))
+    assert changes.common_subsequence_length(list(old), list(new), strip) == row[-1]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
-@pytest.mark.parametrize("query", ["build_and_review_requests"])
-def test_every_request_ends_with_four_files_that_pass(ask):
-    done = "SELECT request_id FROM result WHERE verdict = 'pass' AND len(files_created) = 4"
-    assert ask(f"{done} ORDER BY 1") == ask("SELECT request_id FROM build_requests ORDER BY 1")
-    assert not ask("FROM result WHERE existing_file NOT IN (SELECT filename FROM kb_chunks)")
+@pytest.mark.parametrize("query", ["audit_file_changes"])
+def test_every_save_accounts_for_its_own_lines_and_those_before(ask):
+    expected = """
+        SELECT save_id, lag(save_id) OVER saves AS previous_save_id,
+               len(string_split(content, chr(10))) - (content[-1] IN ('', chr(10)))::INT AS lines,
+               lag(lines, 1, 0) OVER saves AS lines_before
+        FROM saved_files WINDOW saves AS (PARTITION BY filename ORDER BY saved_at, save_id)"""
+    found = """
+        SELECT save_id, previous_save_id, lines_kept + lines_added AS lines,
+               lines_kept + lines_removed AS lines_before
+        FROM result"""
+    assert ask(f"{found} ORDER BY 1") == ask(f"{expected} ORDER BY 1")

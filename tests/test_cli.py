@@ -54,6 +54,15 @@ def test_exit_codes_tell_failed_gates_from_refused_parameters(tmp_path, run):
     assert not data_files(tmp_path)
 
 
+def test_checks_declared_in_a_file_block_a_report(tmp_path, run):
+    path = tmp_path / "checks.json"
+    path.write_text('{"daily": [{"check_type": "exact_count", "expected": 11}]}')
+    assert run("daily", "--run-date", "2024-01-15", "--checks", str(path)) == 3
+    path.write_text('{"daily": [{"kind": "exact_count"}]}')
+    assert run("daily", "--run-date", "2024-01-15", "--checks", str(path)) == 2
+    assert not data_files(tmp_path)
+
+
 def test_a_mistyped_target_is_not_overwritten(tmp_path, run):
     (tmp_path / "out").mkdir()
     (tmp_path / "out" / "notes.txt").write_text("keep me")

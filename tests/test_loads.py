@@ -34,6 +34,19 @@ def test_a_refresh_rewrites_only_the_days_that_new_rows_touch(spark, sessions, t
     assert [load for _, load in tuples(table.read(), loads.DAY, "load_number")] == [2, 1, 1, 2]
 
 
+def test_the_session_loader_rewrites_only_the_days_with_new_arrivals(sessions, tmp_path):
+    february = date(2024, 2, 1)
+    loads.store_sessions(sessions.where(loads.arrived_before(february)), str(tmp_path))
+    untouched = data_files(tmp_path / "start_day=2024-01-25")
+    table = loads.store_sessions(sessions, str(tmp_path), since=february)
+    assert tuples(table.read().drop("start_day")) == tuples(sessions)
+    assert untouched and data_files(tmp_path / "start_day=2024-01-25") == untouched
+
+
+def test_finished_loads_are_not_split_off_again(sessions):
+    assert [month for month, _ in monthly_loads(sessions, [date(2024, 1, 1)])] == [date(2024, 2, 1)]
+
+
 def test_activity_resumes_at_the_unfinished_load(spark, sessions, tmp_path, monkeypatch):
     january, february = monthly_loads(sessions)
     table = ActivityTable(spark, str(tmp_path))

@@ -1,7 +1,12 @@
 """Every ready-made query with a fixed result gives the same rows as its DuckDB statement."""
 
+import re
+from pathlib import Path
+
+import pyarrow.compute as pc
 import pytest
 
+from showtally.assistant.duckdb_sql import JOB_FAULTS
 from showtally.maintenance.duckdb_sql import TITLES_PER_MONTH
 from showtally.quality.checks import QualityError
 from showtally.registry import ready_made_queries
@@ -11,9 +16,17 @@ from tests.support import assert_matches_sql, sql_of
 STATEMENTS = {name: sql for name, query in ready_made_queries().items() if (sql := sql_of(query))}
 GATED = {"top_subscribers_daily", "most_watched_weekly", "top_premium_content_monthly"}
 
-pytestmark = pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
+on_all_datasets = pytest.mark.parametrize("dataset", ["sf0.01", "odd", "empty"])
+
+
+def test_every_query_has_a_statement_or_a_test_that_runs_it():
+    sources = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    run_by_name = " ".join(re.findall(r'parametrize\(\s*\(?"query".*?\ndef ', sources, re.DOTALL))
+    without_statement = ready_made_queries().keys() - STATEMENTS.keys()
+    assert not [name for name in without_statement if f'"{name}"' not in run_by_name]
 
 
+@on_all_datasets
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(query, dataset, datasets, outcome):
     if query in GATED and dataset == "empty":
@@ -22,6 +35,7 @@ def test_query_matches_its_statement(query, dataset, datasets, outcome):
         assert_matches_sql(outcome.result(), STATEMENTS[query], datasets[dataset])
 
 
+@on_all_datasets
 @pytest.mark.parametrize("query", ["cluster_sessions_by_content"])
 def test_clustering_keeps_rows_and_separates_titles(dataset, datasets, outcome, ask):
     contents = outcome.result().drop_columns("file_count")
@@ -29,6 +43,7 @@ def test_clustering_keeps_rows_and_separates_titles(dataset, datasets, outcome,
     assert not ask("FROM result WHERE distinct_titles >= 100 AND file_count < 2")
 
 
+@on_all_datasets
 @pytest.mark.parametrize("query", ["index_knowledge_base"])
 def test_index_holds_the_upserted_entries_with_one_vector_per_text(dataset, datasets, outcome, ask):
     entries = outcome.result().drop_columns("embedding")
@@ -36,3 +51,10 @@ def test_index_holds_the_upserted_entries_with_one_vector_per_text(dataset, data
     assert not ask("FROM result WHERE len(list_filter(embedding, lambda x: isfinite(x))) <> 64")
     assert not ask("SELECT document FROM result GROUP BY 1 HAVING count(DISTINCT embedding) <> 1")
     assert not ask("SELECT 1 FROM result HAVING count(DISTINCT embedding) = 1")
+
+
+@on_all_datasets
+@pytest.mark.parametrize("query", ["inspect_saved_jobs"])
+def test_an_inspection_finds_the_faults_that_sql_can_state(dataset, datasets, outcome):
+    stated = outcome.result().filter(pc.field("rule") != "syntax_error")
+    assert_matches_sql(stated, JOB_FAULTS, datasets[dataset])

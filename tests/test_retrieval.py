@@ -3,7 +3,9 @@ import sys
 
 import numpy as np
 import pytest
+from onnxruntime import InferenceSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from showtally.functions.text import words
 from showtally.retrieval import search
@@ -11,10 +13,11 @@ from showtally.retrieval.cells import CellIndex
 from showtally.retrieval.chunking import Chunking, chunk_texts
 from showtally.retrieval.embedding import HashingEmbedder, SentenceModel, embed_text
 from showtally.retrieval.index import KnowledgeIndex
-from showtally.retrieval.queries import embed_chunks_semantic
-from showtally.retrieval.word_model import save_word_model
+from showtally.retrieval.queries import approx_search_top_k, embed_chunks_semantic
+from showtally.settings import BROADCAST_BYTES, BROADCAST_VECTORS, overridden
 from showtally.sources.file_tree import save_files, scan_text_corpus
 from showtally.sources.folders import Folder
+from showtally.sources.tables import load
 from tests.support import Stopped, frame, stop, tuples, write_tables
 
 
@@ -58,23 +61,31 @@ def test_hashed_vectors_count_tokens_whatever_their_case_and_order(spark):
     assert not vectors[2:].any()
 
 
-def test_a_sentence_model_reads_a_long_text_to_its_end(spark, tmp_path):
-    save_word_model(spark, str(tmp_path), ["start", "end"], np.eye(2))
-    model = SentenceModel(str(tmp_path), max_tokens=8, batch_size=3)
-    vectors = vectors_of(spark, ["start " * 30 + "END " * 40, "end unknown", "", None], model)
-    assert np.allclose(vectors, [[0.6, 0.8], [0, 1], [0, 0], [0, 0]])
+def test_a_sentence_model_reads_marked_windows_to_the_end_and_masks_padding(spark, datasets):
+    model = SentenceModel.from_table(load(spark, datasets["odd"], "sentence_models"), batch_size=5)
+    network, tokenizer = InferenceSession(model.network), Tokenizer.from_str(model.tokenizer_json)
+    first, last = map(tokenizer.token_to_id, ("[CLS]", "[SEP]"))
 
+    def one_window_at_a_time(text: str | None) -> np.ndarray:
+        ids, total = tokenizer.encode(text or "", add_special_tokens=False).ids, 0
+        for start in range(0, max(len(ids), 1), 126):
+            window = np.array([[first, *ids[start : start + 126], last]])
+            ones = np.ones_like(window)
+            inputs = {"input_ids": window, "attention_mask": ones, "token_type_ids": ones - 1}
+            total += network.run(None, inputs)[0][0].sum(axis=0)
+        return total / np.linalg.norm(total)
 
-def test_distilled_vectors_find_a_topic_through_words_that_a_chunk_lacks(spark, tmp_path):
-    churn, genres = np.eye(64)[:2].tolist()
-    texts = [("job churn lapse", churn), ("job lapse", churn), ("job genre drama", genres)]
-    data = write_tables(
-        tmp_path,
-        kb_chunks=[(f"c{n}", "f", n, 3, text, vector) for n, (text, vector) in enumerate(texts)],
-        search_queries=[(1, "Churn?", None)],
-    )
-    vectors = dict(tuples(embed_chunks_semantic(spark, data), "item_id", "embedding"))
-    assert np.dot(vectors["1"], vectors["c1"]) > 0.9 > 0 > np.dot(vectors["1"], vectors["c2"])
+    texts = ["weekly plays " * 200 + "churn " * 50, "Daily minutes", "minutes daily", "É日", "", None]
+    expected = [one_window_at_a_time(text) for text in texts]
+    assert np.allclose(vectors_of(spark, texts, model), expected, atol=1e-5)
+
+
+def test_a_missing_sentence_model_is_an_error(spark, tmp_path):
+    data = write_tables(tmp_path)
+    with pytest.raises(ValueError, match="no sentence model"):
+        embed_chunks_semantic(spark, data)
+    with pytest.raises(FileNotFoundError, match="has no model.onnx"):
+        embed_chunks_semantic(spark, data, model_dir=data)
 
 
 class TestKnowledgeIndex:
@@ -105,6 +116,15 @@ class TestKnowledgeIndex:
             index.replace_files(self.saves(spark, a=2, b=0))
             assert tuples(index.read(), "document") == [("From file: a\n\nw0 w1",)]
 
+    @pytest.mark.parametrize("limit", [{BROADCAST_VECTORS.key: "40"}, {BROADCAST_BYTES.key: "20000"}])
+    def test_answers_do_not_depend_on_whether_the_batch_is_broadcast(self, spark, index, limit):
+        index.upsert_saves(self.saves(spark, long=900))
+        texts = [(n, f"w{n} w{7 * n} w{n + 400}") for n in range(100)]
+        searches = frame(spark, "query_id bigint, query_text string", texts)
+        broadcast = tuples(index.answer(searches))
+        with overridden(spark, limit):
+            assert tuples(index.answer(searches)) == broadcast
+
     def test_vectors_of_another_model_are_refused(self, spark, index, tmp_path):
         with pytest.raises(ValueError, match="md5-token-counts-64, not from md5-token-counts-8"):
             KnowledgeIndex(spark, str(tmp_path), HashingEmbedder(8))
@@ -129,11 +149,11 @@ def test_a_stored_cell_index_scores_few_chunks_where_there_are_topics(
     spark, tmp_path, noise, most_scored
 ):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(20, 64))[rng.integers(20, size=2100)]
+    points = rng.normal(size=(20, 64))[rng.integers(20, size=20_100)]
     points = (points + noise * rng.normal(size=points.shape)).tolist()
-    entries = zip(map(str, range(2000)), points)
+    entries = zip(map(str, range(20_000)), points)
     chunks = frame(spark, "chunk_id string, embedding array<float>", entries)
-    searches = frame(spark, "query_id bigint, embedding array<float>", enumerate(points[2000:]))
+    searches = frame(spark, "query_id bigint, embedding array<float>", enumerate(points[20_000:]))
     CellIndex(spark, str(tmp_path)).build(chunks)
 
     index = CellIndex(spark, str(tmp_path))
@@ -141,7 +161,13 @@ def test_a_stored_cell_index_scores_few_chunks_where_there_are_topics(
     found = set(tuples(index.search(searches), "query_id", "chunk_id"))
     best = set(tuples(exact, "query_id", "chunk_id"))
     assert len(found) == 300 and len(found & best) >= 0.9 * 300
-    assert index.probes(searches).agg(F.sum("size")).first()[0] <= most_scored * 2000 * 100
+    assert index.probes(searches).agg(F.sum("size")).first()[0] <= most_scored * 20_000 * 100
+
+
+def test_a_stored_cell_index_is_reused(spark, datasets, tmp_path, monkeypatch):
+    first = tuples(approx_search_top_k(spark, datasets["odd"], str(tmp_path)))
+    monkeypatch.setattr(CellIndex, "build", stop)
+    assert tuples(approx_search_top_k(spark, datasets["odd"], str(tmp_path))) == first
 
 
 def test_a_cell_index_of_equal_vectors_gives_the_smallest_ids(spark, tmp_path, any_limits):
@@ -154,6 +180,7 @@ def test_a_cell_index_of_equal_vectors_gives_the_smallest_ids(spark, tmp_path, a
 
 def test_files_come_back_byte_for_byte_and_stay_inside_the_tree(spark, tmp_path):
     safe = {"a_notebook.py": "\ufeffé\r\n\x00", "a.yml": " ", "a.gz": "plain", "empty.sql": ""}
+    safe |= {"a._COPYING_": "é", "empty._COPYING_": ""}
     unsafe = ["../a.sql", ".a", "/a", "_a", "a b", "a\n"]
     files = [*safe.items(), *((name, "x") for name in unsafe)]
     root = tmp_path / "the tree"
@@ -163,6 +190,7 @@ def test_files_come_back_byte_for_byte_and_stay_inside_the_tree(spark, tmp_path)
     assert tuples(refused) == [(name,) for name in sorted(unsafe)]
     assert sorted(path.name for path in tmp_path.rglob("*") if path.is_file()) == sorted(safe)
     assert tuples(scan_text_corpus(spark, str(root))) == [
+        ("a._COPYING_", "pipelines", "é", 2),
         ("a.gz", "pipelines", "plain", 5),
         ("a.yml", "configs", " ", 1),
         ("a_notebook.py", "notebooks", safe["a_notebook.py"], 8),

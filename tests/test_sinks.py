@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showtally.sinks import upkeep
 from showtally.sinks.drift import Drift, SchemaDriftError
 from showtally.sinks.partitioned import open_table
-from showtally.sinks.upsert import UpsertTable
+from showtally.sinks.upsert import BufferedTable, UpsertTable, hash_buckets
 from showtally.sinks.whole import replace_table
 from showtally.sources.folders import Folder
 from tests.support import Stopped, data_files, frame, stop, tuples
@@ -175,10 +175,21 @@ class TestUpsertTable:
         return table
 
     def test_only_the_touched_buckets_are_written(self, spark, keyed, tmp_path):
-        before = data_files(tmp_path)
+        before = data_files(tmp_path / "_slots")
         keyed.upsert(frame(spark, self.SCHEMA, [(-1, 5)]), ["key"])
         assert tuples(keyed.read()) == [(-1, 5), (2, 2)]
-        assert len(data_files(tmp_path).items() - before.items()) == 1
+        assert len(data_files(tmp_path / "_slots").items() - before.items()) == 1
+
+    def test_a_plain_read_cannot_return_retired_rows(self, spark, keyed, tmp_path):
+        keyed.upsert(frame(spark, self.SCHEMA, [(2, 3)]), ["key"])
+        with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+            spark.read.parquet(str(tmp_path))
+
+    def test_many_tasks_write_one_file_per_bucket(self, spark, tmp_path, cramped):
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, hash_buckets("key", 4))
+        scattered = frame(spark, self.SCHEMA, [(n, n) for n in range(2000)]).repartition(32, "n")
+        table.upsert(scattered, ["key"])
+        assert len(data_files(tmp_path / "_slots")) == 4
 
     def test_an_emptied_bucket_does_not_bring_old_rows_back(self, spark, keyed):
         change = frame(spark, self.SCHEMA, [(2, 3)])
@@ -202,3 +213,22 @@ class TestUpsertTable:
         reopened = UpsertTable(spark, str(tmp_path), self.SCHEMA, "0")
         reopened.upsert(frame(spark, self.SCHEMA, [(2, 3)]), ["key"])
         assert tuples(reopened.read()) == [(-1, 1), (2, 3)]
+
+
+def test_a_buffered_table_writes_only_its_batch_until_it_compacts(spark, tmp_path, monkeypatch):
+    schema = "key int, version int"
+    table = BufferedTable(spark, str(tmp_path), schema, "key", ["version"], compact_every=2)
+    table.add(frame(spark, schema, [(key, 5) for key in range(40)]))
+    table.add(frame(spark, schema, [(0, 6), (1, 4)]))
+    merged = data_files(tmp_path / "_slots")
+    table.add(frame(spark, schema, [(2, 7), (3, 1), (40, 1)]))
+    assert merged and data_files(tmp_path / "_slots") == merged
+
+    expected = dict.fromkeys(range(40), 5) | {0: 6, 2: 7, 40: 1}
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "add_note", stop)
+        table.add(frame(spark, schema, [(4, 9)]))
+    assert tuples(table.read()) == sorted(expected.items())
+    for _ in range(2):
+        table.add(frame(spark, schema, [(4, 9)]))
+        assert tuples(table.read()) == sorted((expected | {4: 9}).items())

@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from showtally.sources.schemas import CATALOG, PROFILES, REPLIES, SAVED_FILES, SCHEMAS, SESSIONS
 from showtally.sources.tables import load, table_path
 from showtally.streaming import assistant, duckdb_sql, viewing
-from showtally.streaming.runner import read_feed, replay
+from showtally.streaming.runner import SeenRows, read_feed, replay
 from tests.support import (
     Stopped,
     arrow_table,
@@ -81,6 +82,21 @@ def test_a_shuffled_stream_that_stops_after_writing_a_batch_resumes(
         assert_matches_sql(job.late_rows.read().drop("batch_id"), late, data)
 
 
+def test_seen_rows_are_looked_up_only_in_the_days_that_a_batch_touches(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path), F.col("day"))
+
+    def new_rows(batch_id, *rows):
+        return tuples(seen.first_sightings(frame(spark, "day date, n int", rows), batch_id))
+
+    early, late, undated = ("1970-01-02", None), ("1970-01-09", 1), (None, 1)
+    assert new_rows(0, early, early, late, undated) == [undated, early, late]
+    # The other day is deliberately corrupted, so reading it would fail the batch.
+    (stored,) = tmp_path.glob("seen_day=8/*.parquet")
+    stored.write_bytes(b"not parquet")
+    for _ in range(2):
+        assert new_rows(1, early, ("1970-01-02", 2), undated) == [("1970-01-02", 2)]
+
+
 def test_the_churn_list_gains_and_loses_subscribers_as_time_moves_on(spark, tmp_path, deliver):
     profiles = frame(spark, PROFILES, [profile(1, is_active=False)])
     job = viewing.ChurnedSubscribers(spark, str(tmp_path / "job"), profiles)
