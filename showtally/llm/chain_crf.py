@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_EDGE_KINDS = 2
+_EDGE_KINDS = 3
 
 # Training chains are cut to this length, which bounds the padding of the shorter ones.
 _CHAIN_LENGTH = 48

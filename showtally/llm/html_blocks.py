@@ -22,6 +22,9 @@ _UNSHOWN = frozenset(
     " video".split()
 )
 
+# Elements that hold one paragraph, and never a whole article.
+_PARAGRAPHS = frozenset("dd dt h1 h2 h3 h4 h5 h6 li p".split())
+
 # Elements whose end tag may be left out, with the start tags that then end them.
 _ENDED_BY = {
     "li": {"li"},
@@ -57,8 +60,8 @@ class Element:
     tag: str
     parent: Element | None
     hidden: bool = False
-    own_hints: frozenset[str] = frozenset()
     hints: frozenset[str] = frozenset()
+    inner_hints: frozenset[str] = frozenset()
     tags: frozenset[str] = frozenset()
     characters: int = 0
     link_characters: int = 0
@@ -156,62 +159,86 @@ def leaf_blocks(html: str | None) -> list[Block]:
 def _survey(elements: list[Element], blocks: list[Block]) -> None:
     """Total the text upwards through the tree, and then hand tags and hints downwards."""
     for block in blocks:
-        element = block.element
+        element, prose = block.element, len(block.text) - block.link_characters
         element.characters += len(block.text)
         element.link_characters += block.link_characters
         element.holds_headline |= element.tag == "h1"
-        (element.parent or element).paragraph_characters += len(block.text) - block.link_characters
+        element.paragraph_characters += prose * (element.tag not in _PARAGRAPHS)
+        (element.parent or element).paragraph_characters += prose
     for element in reversed(elements[1:]):
-        element.parent.characters += element.characters
-        element.parent.link_characters += element.link_characters
-        element.parent.holds_headline |= element.holds_headline or element.tag == "main"
+        parent = element.parent
+        parent.characters += element.characters
+        parent.link_characters += element.link_characters
+        parent.holds_headline |= element.holds_headline or element.tag == "main"
+        parent.inner_hints |= element.inner_hints | element.hints
+    for element in elements[1:]:
+        parent = element.parent
+        is_article_header = element.hints == {"header"} and "content" in parent.hints
+        if is_article_header or _is_wrapper(element, elements[0]):
+            element.hints &= {"content"}
+        element.hints, element.tags = parent.hints | element.hints, parent.tags | {parent.tag}
+
+    def density(element: Element) -> float:
+        prose_share = 1 - element.link_characters / (element.characters + 1)
+        return element.paragraph_characters * prose_share**2 * (1 + 2 * element.holds_headline)
+
+    densest = max((one for one in reversed(elements) if one.hints <= {"content"}), key=density)
+    densest.in_densest = True
     for element in elements[1:]:
-        parent, hints = element.parent, element.own_hints
-        # An article has a header of its own, and a wrapper may be named after its sidebar.
-        is_wrapper = 2 * element.characters > elements[0].characters
-        if element.holds_headline and (is_wrapper or "content" in parent.hints):
-            hints &= {"content"}
-        element.hints, element.tags = parent.hints | hints, parent.tags | {parent.tag}
-    unmarked = [element for element in elements if element.hints <= {"content"}]
-    densest = max(unmarked, key=lambda one: one.paragraph_characters * (1 + 2 * one.holds_headline))
-    for element in elements:
-        element.in_densest = element is densest or bool(element.parent and element.parent.in_densest)
+        element.in_densest |= element.parent.in_densest
+
+
+def _is_wrapper(element: Element, page: Element) -> bool:
+    """Whether an element holds much of the page, and is only named after one of its parts."""
+    holds_parts = len(element.inner_hints) > 1 and "comment" not in element.hints
+    return (
+        element.tag not in ("aside", "footer", "header", "nav")
+        and 3 * element.characters > page.characters
+        and (element.holds_headline or holds_parts)
+    )
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block, the names of the ancestor and text features that it has."""
-    has_content = any(block.element.hints == {"content"} for block in blocks)
-    headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
+    candidates = [block.element for block in blocks if block.element.hints <= {"content"}]
+    marks_content = any(one.hints and (one.in_densest or one.tag == "h1") for one in candidates)
+    headings = (one for one in candidates if one.tag in ("h1", "h2"))
+    headline = max(headings, key=lambda one: (one.in_densest, one.tag == "h1"), default=None)
+    scope = headline
+    while scope and scope.parent and scope.characters == headline.characters:
+        scope = scope.parent
     described, past_headline = [], headline is None
     for block in blocks:
         element, size = block.element, len(block.text)
         parent = element.parent or element
         past_headline |= element is headline
-        if element.hints:
-            zone = "content" if element.hints == {"content"} else "furniture"
-        else:
-            zone = "outside" if has_content else "unmarked"
+        zone = f"{bool(element.hints)},{marks_content}" if element.hints <= {"content"} else "other"
         described.append(
             [
                 f"zone={zone}",
                 f"densest={element.in_densest},{zone}",
-                f"beside_headline={headline is not None and parent is headline.parent},{zone}",
+                f"beside_headline={scope and scope in (element, parent)},{zone}",
                 f"past_headline={past_headline}",
                 f"tag={element.tag}",
                 *(f"ancestor={tag}" for tag in element.tags),
                 *(f"hint={hint}" for hint in element.hints),
-                f"length={min(size.bit_length(), 10)}",
+                f"length={min(size.bit_length() // 2, 4)}",
                 f"links={-(-3 * block.link_characters // size)}",
-                f"links_around={3 * parent.link_characters // parent.characters}",
+                f"links_around={-(-4 * parent.link_characters // parent.characters)},{zone}",
                 f"sentence={block.text[-1] in '.!?'}",
-                f"copyright={'©' in block.text}",
+                f"copyright={'©' in block.text},{zone}",
             ]
         )
     return described
 
 
 def kinships(blocks: list[Block]) -> list[int]:
-    """1 for each block in the same element or parent as the one before it, and else 0."""
-    families = [(block.element, block.element.parent) for block in blocks]
-    before = [(None, None), *families]
-    return [int(one[0] in other or one[1] in other) for one, other in zip(families, before)]
+    """How each block stands to the one before: in another zone (0), a sibling (1) or neither (2)."""
+
+    def kinship(one: Element, other: Element) -> int:
+        if (one.hints, one.in_densest) != (other.hints, other.in_densest):
+            return 0
+        return 1 if {one, one.parent} & {other, other.parent} else 2
+
+    elements = [block.element for block in blocks]
+    return list(map(kinship, elements[:1] + elements, elements))

@@ -65,26 +65,33 @@ def test_hosts_belong_to_registered_domains(spark):
     assert dict(tuples(hosts.select("name", site_of(F.col("name"))))) == cases
 
 
-def test_little_evidence_is_shrunk_to_the_domain_and_much_evidence_stands(spark):
+def judged_hosts(spark, extra_outcomes: list[tuple], *hosts: str) -> list:
+    """Verdicts after learning from a domain of bad hosts, one of good hosts, and some more."""
     rows = [row for n in range(30) for row in outcomes(f"h{n}.spam.test", 18 + n % 3, 2)]
     rows += [row for n in range(30) for row in outcomes(f"h{n}.fine.test", n % 3, 20)]
-    rows += outcomes("unlucky.fine.test", 1, 0) + outcomes("rogue.fine.test", 3000, 100)
-    rows += outcomes("lucky.spam.test", 0, 1) + outcomes("honest.spam.test", 2, 200)
+    reputation = fit_reputation(frame(spark, OUTCOMES, rows + extra_outcomes))
+    pages = frame(spark, PAGES, [(n, f"http://{host}/") for n, host in enumerate(hosts)])
+    return sorted(judge_urls(pages, reputation).collect())
+
+
+def test_where_hosts_follow_their_domain_little_evidence_is_shrunk_to_it(spark):
+    extra = outcomes("unlucky.fine.test", 2, 0) + outcomes("lucky.spam.test", 0, 2)
     verdicts = {
         "unlucky.fine.test": "allow",
-        "rogue.fine.test": "block",
         "new.fine.test": "allow",
-        "h1.spam.test": "block",
+        "lucky.spam.test": "block",
         "new.spam.test": "block",
-        "honest.spam.test": "allow",
         "new.other.test": "allow",
         "new.example": "allow",
     }
-    pages = frame(spark, PAGES, [(1, f"http://{host}/") for host in [*verdicts, "lucky.spam.test"]])
-    judged = {r.host: r for r in judge_urls(pages, fit_reputation(frame(spark, OUTCOMES, rows))).collect()}
-    assert {host: judged[host].verdict for host in verdicts} == verdicts
-    assert judged["unlucky.fine.test"].bad_share < 0.5 < judged["lucky.spam.test"].bad_share
-    assert judged["new.fine.test"].bad_share < 0.2
+    assert {row.host: row.verdict for row in judged_hosts(spark, extra, *verdicts)} == verdicts
+
+
+def test_much_evidence_stands_against_the_domain_and_does_not_spoil_it(spark):
+    extra = outcomes("rogue.fine.test", 3000, 100) + outcomes("honest.spam.test", 2, 200)
+    hosts = ("rogue.fine.test", "honest.spam.test", "new.fine.test")
+    rogue, honest, neighbour = judged_hosts(spark, extra, *hosts)
+    assert (rogue.verdict, honest.verdict) == ("block", "allow") and neighbour.bad_share < 0.2
 
 
 def test_the_strength_of_the_prior_is_recovered_from_the_data(spark):
