@@ -1,11 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of corpus
-tables. All but the last return rows with the columns of ``documents``.
+tables. All but the last return rows with the columns that they were given, whatever their names.
+
+An empty table stays empty through every stage. Rows with a null or empty text go in the first, and
+the later stages would score them as empty, leave them unlinked and uncut, and pack them as the end
+marker alone. Repeated rows are judged alike and become one row in the third stage. A row without an
+id is filtered and packed, but is nobody's duplicate. Ties go to the smallest id, and texts of any
+length are read whole.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +25,7 @@ from showtally.llm.queries import PACKING_TOKENIZER, is_held_out
 from showtally.llm.repeated_passages import remove_repeated_passages
 from showtally.llm.tables import load
 from showtally.llm.token_cache import tokenizer_file
+from showtally.settings import build_session
 from showtally.sources.folders import Folder
 from showtally.workspace import run_folder
 
@@ -41,7 +50,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop documents that consist of nothing else."""
+    """Cut passages that an earlier document has, and drop documents that have nothing else."""
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = F.col("removed_words") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -77,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(results.current_version(name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--folder", required=True, help="where the stages' tables are kept")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.folder).show()
+
+
+if __name__ == "__main__":
+    main()
