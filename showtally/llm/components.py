@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     its grandparent, so long chains take few passes. The pointers to one hub are never gathered.
     """
     one, other = (F.col(name) for name in links.columns)
-    pointers = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    pointers = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
     while True:
         gathered = pointers.groupBy("node").agg(F.collect_set("parent").alias("parents"))
         pointers = materialize(gathered.mapInArrow(_merge_locally, "node long, parent long"))

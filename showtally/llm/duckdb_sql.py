@@ -8,7 +8,8 @@ QUALITY_BASE_COUNTS = r"""
         FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
     ), windows AS (
         SELECT doc_id, place, list(word) OVER five AS five_words
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM split)
         WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     ), twins AS (
         SELECT doc_id, place FROM windows WHERE len(five_words) = 5

@@ -86,7 +86,8 @@ def site_of(host: Column, suffixes: Collection[str] = COMPOUND_SUFFIXES) -> Colu
         address = F.struct(name.alias("host"), name.alias("domain"), F.lit("").alias("suffix"))
         site = F.when(name.rlike(r"^(\[.*|[0-9.]+)$"), address)
         for labels in range(longest, 1, -1):
-            site = site.when(F.substring_index(name, ".", -labels).isin(*suffixes), split_at(labels))
+            ending = F.substring_index(name, ".", -labels)
+            site = site.when(ending.isin(*suffixes), split_at(labels))
         return site.otherwise(split_at(1))
 
     return bind(F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?$", ""), levels)
@@ -101,7 +102,7 @@ def fit_reputation(
     has, so one large host cannot spoil its neighbours. Repeated rows count each time. Without
     outcomes, every host has the uninformed share of one half.
     """
-    pages = outcomes.select(host_of("url").alias("name"), "bad").where("name != '' AND bad IS NOT NULL")
+    pages = outcomes.select(host_of("url").alias("name"), "bad").dropna().where("name != ''")
     names = pages.groupBy("name").agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
     sites = names.select(F.inline(F.array(site_of(F.col("name"), suffixes))), "pages", "bad")
     sites = sites.withColumn("everything", F.lit(""))
@@ -156,7 +157,7 @@ def _prior_strength(children: DataFrame, parent: str) -> float:
 
 
 def beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """The share that a beta distribution exceeds with this confidence, by Wilson's approximation."""
+    """The share that a beta distribution exceeds with this confidence, by Wilson's formula."""
     z = NormalDist().inv_cdf(confidence)
     reach = z * F.sqrt(mean * (1 - mean) * weight + z * z / 4)
     return (mean * weight + z * z / 2 - reach) / (weight + z * z)

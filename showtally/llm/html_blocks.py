@@ -233,7 +233,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 
 def kinships(blocks: list[Block]) -> list[int]:
-    """How each block stands to the one before: in another zone (0), a sibling (1) or neither (2)."""
+    """Whether the block before each is in another zone (0), a sibling (1) or neither (2)."""
 
     def kinship(one: Element, other: Element) -> int:
         if (one.hints, one.in_densest) != (other.hints, other.in_densest):

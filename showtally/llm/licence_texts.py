@@ -137,4 +137,5 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         for opening in _NOTICE_OPENINGS:
             yield from ((licence, kind, f"{opening} {name}") for name in names)
         if licence in FULL_TEXTS:
-            yield from ((licence, kind, f"{title}\n{FULL_TEXTS[licence]}") for title in ["", *names])
+            for title in ["", *names]:
+                yield licence, kind, f"{title}\n{FULL_TEXTS[licence]}"

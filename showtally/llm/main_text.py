@@ -13,7 +13,6 @@ from showtally.llm.chain_crf import Chain, ChainModel, train_chain_model
 from showtally.llm.html_blocks import Block, block_features, kinships, leaf_blocks
 from showtally.operators.tasks import spread
 from showtally.parameters import require_positive
-from showtally.workspace import materialize
 
 
 def sample_pages(pages: DataFrame, max_pages: int) -> DataFrame:
@@ -58,7 +57,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
             chains = [_labelled_chain(**page)._asdict() for page in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(chains, schema)
 
-    sample = sample_pages(materialize(labelled.select("page_id", "html", "main_blocks")), max_pages)
+    sample = sample_pages(labelled.select("page_id", "html", "main_blocks"), max_pages)
     chains = sample.drop("page_id").mapInArrow(
         describe, "features array<array<string>>, edges array<int>, labels array<boolean>"
     )

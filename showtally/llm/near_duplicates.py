@@ -230,7 +230,8 @@ def _compare_tiles(
     seats = tiles.select("tile", F.explode(F.array_distinct("tile")).alias("block"))
     # Few bytes stand for much work here, so these shuffles keep their partitions apart.
     partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
-    described = with_texts(members.select("doc_id", "component", "block"), docs).mapInArrow(
+    texts = with_texts(members.select("doc_id", "component", "block"), docs).distinct()
+    described = texts.mapInArrow(
         partial(_describe, similarity),
         "component long, block long, shingles binary, registers binary, buckets binary",
     )
@@ -317,7 +318,8 @@ class _Tile:
             return
         threshold = self.similarity.threshold
         estimates, buckets_used = estimate_jaccard(self.registers, self.odds, one, others)
-        ceilings = estimates + _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / buckets_used)
+        errors = np.sqrt(threshold * (1 - threshold) / buckets_used)
+        ceilings = estimates + _STANDARD_ERRORS * errors
         likeliest_first = np.argsort(-ceilings)[: np.count_nonzero(ceilings >= threshold)]
         others = others[likeliest_first]
         # One link is enough for a component, so its likeliest member is tried before the rest.

@@ -196,7 +196,7 @@ def _route(
 
 def _visit(entries: DataFrame, queries: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
     """Stream the queries of each shard past its entries, which arrive first and in order."""
-    entries = entries.withColumns({name: F.lit(None).cast("long") for name in ("floor", "floor_id")})
+    entries = entries.withColumns(dict.fromkeys(("floor", "floor_id"), F.lit(None).cast("long")))
     rows = entries.withColumn("is_query", F.lit(0)).unionByName(
         queries.withColumn("is_query", F.lit(1)), allowMissingColumns=True
     )

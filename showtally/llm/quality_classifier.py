@@ -191,7 +191,7 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3
     The score depends on the text alone, whatever its length. Repeated rows and null ids are scored
     like any other row, further columns are ignored, and an empty table gives an empty result.
     """
-    scored = spread(docs.select("doc_id", "text")).select("doc_id", model.score("text").alias("score"))
+    scored = spread(docs).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

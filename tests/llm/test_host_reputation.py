@@ -29,7 +29,7 @@ def uninformed(spark):
 
 def test_the_longest_fitting_rule_decides(spark, uninformed):
     cases = {
-        "HTTP://WWW.Example.ORG/es/1?a=/b#c": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "X://W.Example.ORG/es/1?a=/b#c": ("w.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/10": ("example.org", "/en/10", "example.org/en/1", "block"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
@@ -97,8 +97,9 @@ def test_much_evidence_stands_against_the_domain_and_does_not_spoil_it(spark):
 def test_the_strength_of_the_prior_is_recovered_from_the_data(spark):
     rng = np.random.default_rng(0)
     counts = rng.binomial(20, rng.beta(3, 7, size=1500))
-    rows = [row for n, bad in enumerate(counts) for row in outcomes(f"h{n}.a.test", int(bad), 20 - bad)]
-    assert fit_reputation(frame(spark, OUTCOMES, rows)).strengths["host"] == pytest.approx(10, rel=0.2)
+    hosts = (outcomes(f"h{n}.a.test", bad, 20 - bad) for n, bad in enumerate(counts.tolist()))
+    reputation = fit_reputation(frame(spark, OUTCOMES, [row for host in hosts for row in host]))
+    assert reputation.strengths["host"] == pytest.approx(10, rel=0.2)
 
 
 @pytest.mark.parametrize(("bad", "good"), [(8, 2), (15, 15), (200, 40)])

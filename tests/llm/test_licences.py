@@ -51,7 +51,7 @@ def test_a_licence_is_known_through_changes_of_form_but_not_of_terms(spark):
         "": unknown,
         None: unknown,
     }
-    docs = with_clashing_columns(documents(spark, [*enumerate(cases)] * 2), "kind", "digest", "line")
+    docs = with_clashing_columns(documents(spark, [*enumerate(cases)] * 2), "kind", "digest")
     found = tuples(scan_licences(docs, standard_licences(spark)))
     assert found == [(n, *expected) for n, expected in enumerate(cases.values())]
 

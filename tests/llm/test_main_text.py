@@ -49,7 +49,8 @@ def model(spark):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a <b>b</b>c<br>d\n\te<p>&lt;f&gt; &amp;amp; &#233;&eacute;", ["a bc d e", "<f> &amp; éé"]),
+        ("<p>a <b>b</b>c<br>d\n\te<p>f", ["a bc d e", "f"]),
+        ("&lt;f&gt; &amp;amp; &#233;&eacute;", ["<f> &amp; éé"]),
         ("<div>a<div>b</div>c</div>d</span></div>", ["a", "b", "c", "d"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c -->a", ["a"]),
         ("<div hidden><div>a</div>b</div>c<span style='display: none'>d</span>", ["c"]),
@@ -58,7 +59,7 @@ def model(spark):
         ("a<![odd section]>b < c<svg/><p>d", ["ab < c", "d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_are_the_visible_text_between_block_tags(markup, blocks):
     assert [block.text for block in leaf_blocks(markup)] == blocks

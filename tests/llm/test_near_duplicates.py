@@ -36,7 +36,8 @@ def by_all_pairs(rows, percent: int) -> list[tuple]:
         shared = len(one & other)
         return 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    roots = smallest_reachable(sets, (p for p in combinations(sets, 2) if linked(*map(sets.get, p))))
+    links = (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair)))
+    roots = smallest_reachable(sets, links)
     return sorted((n, len(sets[n]), roots[n], roots[n] == n) for n in sets)
 
 
@@ -112,7 +113,7 @@ def test_sets_at_the_threshold_share_a_band_and_are_estimated_without_bias(size,
     keys = hyperminhash.band_keys(registers, hyperminhash.band_width(0.8))
     assert (keys[::2] == keys[1::2]).any(axis=1).all() and not (keys[2::2] == keys[:-2:2]).any()
     estimates = [
-        hyperminhash.estimate_jaccard(registers, odds, one, [one + 1])[0] for one in range(0, 600, 2)
+        hyperminhash.estimate_jaccard(registers, odds, n, [n + 1])[0] for n in range(0, 600, 2)
     ]
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.01)
 

@@ -26,7 +26,8 @@ def expected_pieces(rows, tokenizer_path: str, capacity: int) -> Counter:
         ids = [*tokenizer.encode(body or "", add_special_tokens=False).ids, 0]
         ends = range(len(ids), 0, -capacity)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            pieces[doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4"))] += 1
+            checksum = zlib.crc32(np.array(ids[start:end], "<u4"))
+            pieces[doc_id, piece, start, end - start, checksum] += 1
     return pieces
 
 

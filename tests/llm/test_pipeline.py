@@ -12,8 +12,8 @@ from tests.support import Stopped, arrow_table, stop, tuples
 
 def write_corpus(folder, docs, labels) -> str:
     folder.mkdir()
-    clashing = SCHEMAS["documents"] + ", kept string, score string, row string, removed_words string"
-    pq.write_table(arrow_table(clashing, docs), folder / "documents.parquet")
+    clashing = ", kept string, score string, row string, removed_words string"
+    pq.write_table(arrow_table(SCHEMAS["documents"] + clashing, docs), folder / "documents.parquet")
     pq.write_table(arrow_table(SCHEMAS["labels"], labels), folder / "labels.parquet")
     return str(folder)
 

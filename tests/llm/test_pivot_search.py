@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from showtally.llm.pivot_search import PivotIndex, Shard, quantize
 from tests.llm.corpus import with_clashing_columns

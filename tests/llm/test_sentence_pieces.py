@@ -1,5 +1,6 @@
 import random
 import struct
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def odd_texts() -> list[str | None]:
     rng = random.Random(0)
     parts = ["a", "b", "the", " ", " ", "  ", "\n", "\t", "7", "é", "日", "😀", "\0", "<s>", "\xa0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(800)]
-    indents = [f"{before}{' ' * count}{after}" for count in range(70) for before, after in ("ab", "a7")]
+    indents = [f"a{' ' * count}{after}" for count in range(70) for after in "b7"]
     return [*texts, *indents, " " * 40, None, "", text(rng, 40_000)]
 
 
@@ -58,7 +59,8 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, model_path, tmp_pa
     if kind != "bpe":
         model_path = str(tmp_path / "unigram.model")
         Path(model_path).write_bytes(unigram_model(kind == "trimming unigram"))
-    library, model = SentencePieceProcessor(model_file=model_path), SentencePieces(spark, model_path)
+    library = SentencePieceProcessor(model_file=model_path)
+    model = SentencePieces(spark, model_path)
     rows = [(None, "no id"), *enumerate(odd_texts()), (10_000, "twice"), (10_000, "twice")]
     encoded = model.encode(with_clashing_columns(documents(spark, rows), "ids", "parity"))
 
@@ -70,19 +72,22 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, model_path, tmp_pa
     assert all(round_trip for *_, round_trip in found) == (kind != "trimming unigram")
 
 
-def test_a_word_that_the_libraries_disagree_on_is_reported(spark, tmp_path):
+def test_a_word_that_the_libraries_disagree_on_is_reported(spark, tmp_path, monkeypatch):
     (tmp_path / "unigram.model").write_bytes(unigram_model(False))
-    model = SentencePieces(spark, str(tmp_path / "unigram.model"))
-    # The rebuilt model cannot spell this name out, because its first character is no piece.
-    docs = documents(spark, [(1, "a [end] b"), (2, "a b")])
-    library = SentencePieceProcessor(model_proto=unigram_model(False))
-    for (_, body), (ids, parity) in zip(tuples(docs), model.encode(docs).select("ids", "parity").collect()):
-        assert parity == (ids == library.encode(body))
+    # The rebuilt model is deliberately given a wrong score for the piece "bb".
+    parsed = PieceModel.parse(unigram_model(False))
+    misread = replace(parsed, scores=(*parsed.scores[:-1], -1.0))
+    with monkeypatch.context() as patch:
+        patch.setattr(PieceModel, "parse", lambda serialized: misread)
+        model = SentencePieces(spark, str(tmp_path / "unigram.model"))
+    docs = documents(spark, [(1, "a bb a"), (2, "a b")])
+    assert tuples(model.encode(docs), "doc_id", "parity") == [(1, False), (2, True)]
     assert tuples(model.encode(docs, verify=False), "parity", "round_trip") == [(None, None)] * 2
 
 
 def test_odd_ids_decode_to_something_and_no_rows_to_nothing(spark, model_path):
-    model, library = SentencePieces(spark, model_path), SentencePieceProcessor(model_file=model_path)
+    library = SentencePieceProcessor(model_file=model_path)
+    model = SentencePieces(spark, model_path)
     lists = [None, [], [1, *library.encode("hi there"), 2], [None, 10**6], [3 + 0xC3]]
     decoded = model.decode(frame(spark, "doc_id bigint, ids array<int>", enumerate(lists)))
     assert [body for _, body in tuples(decoded)] == ["", "", "hi there", " ⁇  ⁇ ", "\ufffd"]
