@@ -29,7 +29,7 @@ def unparsable_files(files: Column | str) -> Column:
         del parsers[".yml"]
 
     def is_broken(filename: str, content: str) -> bool:
-        return any(filename.endswith(end) and not parses(content) for end, parses in parsers.items())
+        return not all(parses(content) for end, parses in parsers.items() if filename.endswith(end))
 
     @F.arrow_udf("array<string>")
     def broken_names(lists: pa.Array) -> pa.Array:

@@ -141,24 +141,25 @@ def _admit(specs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Give a ``status`` and a ``reason`` to every request that must not be built."""
 
     def refusal(condition: Column, status: str, reason: Column | str) -> Column:
-        return F.when(condition, F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason")))
+        return F.when(condition, _struct(status=status, reason=reason))
 
     kind, job = F.col("spec.spec_type"), F.col("job_name")
-    is_change, is_usable = kind == "existing", kind.isin("new", "existing") & job.rlike(r"\A\w+\z")
+    is_change, is_named = kind == "existing", F.array_contains("named_jobs", job)
+    is_usable = kind.isin("new", "existing") & job.rlike(r"\A\w+\z")
     alone = F.coalesce(
         refusal(is_blank(F.col("request_text")), UNRESOLVED, "the request is blank"),
         refusal(F.array_size("questions") > 0, UNRESOLVED, F.array_join("questions", " ")),
         refusal(~is_usable.eqNullSafe(True), UNRESOLVED, "there is no usable specification"),
         refusal(F.array_contains("made_for", F.col("request_id")), CONFLICT, "already applied"),
         refusal(~is_change & F.col("stored_files").isNotNull(), CONFLICT, "the name is taken"),
-        refusal(is_change & ~F.array_contains("named_jobs", job), UNRESOLVED, "name the job to change"),
+        refusal(is_change & ~is_named, UNRESOLVED, "name the job to change"),
         refusal(is_change & (F.col("stored_files") == 0), UNRESOLVED, "its files are not stored"),
     )
     judged = look_up(specs, jobs, "job_name", "left").withColumn("refusal", alone)
     earliest = F.min_by("request_id", F.struct("requested_at", "request_id")).alias("earliest")
     claims = judged.where(F.col("refusal").isNull()).groupBy("job_name").agg(earliest)
     rival = F.format_string("request %s concerns the same job", "earliest")
-    final = F.coalesce("refusal", refusal(F.col("earliest") != F.col("request_id"), CONFLICT, rival))
+    final = F.coalesce("refusal", refusal(F.expr("earliest != request_id"), CONFLICT, rival))
     return look_up(judged, claims, "job_name", "left").select(
         *specs.columns, final["status"].alias("status"), final["reason"].alias("reason")
     )
@@ -172,8 +173,8 @@ def _build(jobs: DataFrame, agents: Agents) -> DataFrame:
         _records("files", "filename", "content").alias("created"),
         _records("edits", "filename", "old", "new").alias("edits"),
     )
-    built = materialize(built).withColumn("after", F.concat(F.transform("files", _edited), "created"))
-    names = F.col("after.filename")
+    after = F.concat(F.transform("files", _edited), "created")
+    built, names = materialize(built).withColumn("after", after), F.col("after.filename")
     foreign = F.exists(names, lambda name: ~job_of(name).eqNullSafe(F.col("job_name")))
     misplaced = F.size(F.array_except("edits.filename", "files.filename")) > 0
     unmatched = F.exists("after", lambda file: file["content"].isNull())
@@ -193,7 +194,8 @@ def _edited(file: Column) -> Column:
 
     def apply(content: Column, edit: Column) -> Column:
         first = F.position(edit["old"], content)
-        once = (edit["old"] != "") & (first > 0) & (F.position(edit["old"], content, first + 1) == 0)
+        second = F.position(edit["old"], content, first + 1)
+        once = (edit["old"] != "") & (first > 0) & (second == 0)
         return F.when(once, F.replace(content, edit["old"], edit["new"]))
 
     own = F.filter("edits", lambda edit: edit["filename"] == file["filename"])
@@ -204,7 +206,7 @@ def _review(built: DataFrame, agents: Agents) -> DataFrame:
     """Replace the ``faults`` of every sound build by what is wrong with it now."""
 
     def fault(file: Column | str, issue: str) -> Column:
-        return F.struct(F.lit(file).alias("file"), F.lit(issue).alias("issue"), F.lit("").alias("suggestion"))
+        return _struct(file=file, issue=issue, suggestion="")
 
     sound = built.where(F.col("problem").isNull()).withColumn("broken", unparsable_files("files"))
     unmet = F.when(~is_true_member("object", "meets_request"), fault("", "the request is not met"))
@@ -218,6 +220,10 @@ def _review(built: DataFrame, agents: Agents) -> DataFrame:
     return materialize(reviewed.unionByName(built.where(F.col("problem").isNotNull())))
 
 
+def _struct(**fields: Column | str) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
 def _answered(tasks: DataFrame, reply: Column) -> DataFrame:
     return with_json_object(tasks.withColumn("reply", reply), "reply")
 

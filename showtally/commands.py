@@ -143,7 +143,8 @@ def build_requests(
     if saves and current.read().isEmpty():
         latest = latest_saves(scan_table(spark, saves, SCHEMAS[SAVED_FILES]))
         current.upsert(latest.select(*current.schema.names), ["filename"])
-    asked, known = scan_table(spark, requests, SCHEMAS[REQUESTS]), _knowledge_base(spark, index, model)
+    asked = scan_table(spark, requests, SCHEMAS[REQUESTS])
+    known = _knowledge_base(spark, index, model)
     return replace_table(handle_requests(asked, roles, known, current, max_fixes), target)
 
 

@@ -112,7 +112,8 @@ def string_member(value: Column | str, name: str) -> Column:
 def is_true_member(value: Column | str, name: str) -> Column:
     """Whether an object has the JSON value ``true`` under ``name``."""
     member = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.try_variant_get(member, "$", "boolean").eqNullSafe(True) & (F.to_json(member) == "true")
+    reads_as_true = F.try_variant_get(member, "$", "boolean").eqNullSafe(True)
+    return reads_as_true & (F.to_json(member) == "true")
 
 
 def list_member(value: Column | str, name: str) -> Column:

@@ -141,7 +141,8 @@ def backfill(
 
     stored = _board_sizes(filter_period(table.read(), PARTITION, period)) if table.schema() else {}
     caps = (table.note("backfill") if table.schema() else None) or {}
-    sizes = {day: n for day, n in stored.items() if not rebuild and caps.get(str(day)) != _UNFINISHED}
+    finished = {day: size for day, size in stored.items() if caps.get(str(day)) != _UNFINISHED}
+    sizes = {} if rebuild else finished
     if any(size > top_n or caps.get(str(day), top_n) != top_n for day, size in sizes.items()):
         raise ValueError(f"{target} has days with a top_n other than {top_n}; rebuild them")
 

@@ -49,7 +49,8 @@ def publish_checked(
 
     rows = materialize(filter_period(rows, column, span) if span else rows)
     findings = materialize(checks.run_checks(rows, gate, by=[column]))
-    verdicts = findings.groupBy(column).agg(F.max("row_count"), F.some(F.col("status") == checks.FAIL))
+    fails = F.col("status") == checks.FAIL
+    verdicts = findings.groupBy(column).agg(F.max("row_count"), F.some(fails))
     sizes = {period: size for period, size, blocked in verdicts.collect() if not blocked}
     REPORTS[report].store(table, filter_listed(rows, column, sizes), sizes)
 

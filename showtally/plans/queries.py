@@ -99,11 +99,11 @@ def publish_with_declared_checks(spark: SparkSession, data_dir: str, folder: str
     tables = ViewingTables.in_folder(spark, data_dir)
     folder = folder or run_folder(spark, "checked_reports")
     days = Period.through(daily.SCHEDULE_START, REPORTING_HISTORY.last)
-    months, boards = (
-        publish_checked(tables, name, f"{folder}/{name}", f"{folder}/{name}_checks", declared, span)
-        for name, declared, span in (("monthly", MONTHLY_CHECKS, None), ("daily", DAILY_CHECKS, days))
-    )
-    return months.unionByName(boards)
+
+    def publish(name: str, *details) -> DataFrame:
+        return publish_checked(tables, name, f"{folder}/{name}", f"{folder}/{name}_log", *details)
+
+    return publish("monthly", MONTHLY_CHECKS).unionByName(publish("daily", DAILY_CHECKS, days))
 
 
 def monthly_snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

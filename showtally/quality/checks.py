@@ -116,7 +116,11 @@ def run_checks(
 
 
 def _report(
-    df: DataFrame, checks: Sequence[Check], by: Sequence[str], groups: DataFrame | None, rows: Column
+    df: DataFrame,
+    checks: Sequence[Check],
+    by: Sequence[str],
+    groups: DataFrame | None,
+    rows: Column,
 ) -> DataFrame:
     counts, lines = [], []
     for number, check in enumerate(checks):

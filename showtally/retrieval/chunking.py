@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.text import words
+from showtally.functions.text import bind, words
 
 # How an index entry is named, and how its text cites the file that it came from.
 CHUNK_ID_FORMAT = "%s_chunk_%s"

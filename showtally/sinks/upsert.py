@@ -55,7 +55,7 @@ class UpsertTable:
     def record(self, properties: Mapping[str, object]) -> None:
         """Change properties without changing rows."""
         state = self._state()
-        self._folder.add_note("state", {**state, "properties": {**state["properties"], **properties}})
+        self._folder.add_note("state", {**state, "properties": state["properties"] | properties})
 
     def read(self, buckets: Container[int] | None = None) -> DataFrame:
         """The rows of some buckets, or of all, as of the last finished merge.

@@ -70,7 +70,7 @@ def datasets(spark, data_root, tmp_path_factory) -> dict[str, str]:
         "empty": write_tables(folder / "empty"),
     }
     for path in made_up.values():
-        shutil.copyfile(data_root / "sf0.01/sentence_models.parquet", f"{path}/sentence_models.parquet")
+        shutil.copy(data_root / "sf0.01/sentence_models.parquet", path)
     return {
         "sf0.01": str(data_root / "sf0.01"),
         "sf0.1": str(data_root / "sf0.1"),

@@ -107,12 +107,13 @@ def test_a_fix_is_compared_with_the_nearest_earlier_readable_review(spark):
 
 
 def test_a_claim_sees_saves_of_the_same_instant_but_no_later_ones(spark):
-    claims = {"files_created": ["now", "now", "later", "emptied"]}
-    log = logged(spark, (1, "builder", 0, 5, claims), (2, "builder", 0, 5, {"files_created": ["now"]}))
-    saves = [(1, "now", "x", 5), (2, "later", "x", 6), (3, "emptied", "x", 1), (4, "emptied", "", 1)]
+    claims = {"files_created": ["now", "now", "later", "wiped"]}
+    borrowed = {"files_created": ["now"]}
+    log = logged(spark, (1, "builder", 0, 5, claims), (2, "builder", 0, 5, borrowed))
+    saves = [(1, "now", "x", 5), (2, "later", "x", 6), (3, "wiped", "x", 1), (4, "wiped", "", 1)]
     assert tuples(progress.claimed_files(log, saves_of(spark, *saves))) == [
         (-1, "now", 1, "other_request"),
-        (0, "emptied", 4, "empty"),
+        (0, "wiped", 4, "empty"),
         (0, "later", None, "missing"),
         (0, "now", 1, "saved"),
     ]

@@ -25,11 +25,11 @@ def test_a_row_that_arrives_at_the_moment_of_the_run_is_a_restatement(spark):
     ]
     profiles = frame(spark, "subscriber_profiles", map(profile, (1, 2, 3)))
     changed = rankings.restatements(profiles, frame(spark, "viewing_sessions", rows), 2, hour=7)
-    assert tuples(changed) == [("2024-01-01", 1, 2, 5, None, None), ("2024-01-01", 2, None, None, 2, 9)]
+    assert tuples(changed.drop("run_date")) == [(1, 2, 5, None, None), (2, None, None, 2, 9)]
 
 
 def test_subtotals_count_a_viewer_once_and_keep_unknowns_apart_from_totals(spark):
-    rows = [session("2024-01-31", 1, 1), session("2024-02-01", 1, 9), session("2024-02-01", None, 1)]
+    rows = [session("2024-01-31", 1), session("2024-02-01", 1, 9), session("2024-02-01", None)]
     cube = rankings.cube(
         frame(spark, "subscriber_profiles", [profile(1), profile(1, subscription_plan="Basic")]),
         frame(spark, "viewing_sessions", rows),

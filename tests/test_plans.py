@@ -36,7 +36,12 @@ def test_churn_reads_two_session_columns(plan):
 
 @pytest.mark.parametrize(
     "query",
-    ["monthly_snapshot_stats", "late_session_restatements", "search_top_k", "weekly_top_five_ranks"],
+    [
+        "monthly_snapshot_stats",
+        "late_session_restatements",
+        "search_top_k",
+        "weekly_top_five_ranks",
+    ],
 )
 def test_top_rows_are_cut_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan(query))

@@ -287,7 +287,8 @@ class TestDeclaredChecks:
     )
     def test_a_failing_check_leaves_the_table_unchanged(self, source, target, job, arguments):
         def publish(*declaration, **details):
-            return job.publish(source, target, *arguments, declared=[Declaration(*declaration, **details)])
+            declared = [Declaration(*declaration, **details)]
+            return job.publish(source, target, *arguments, declared=declared)
 
         assert publish("exact_count", expected=2, severity="warn").count() == 1
         before = data_files(target)

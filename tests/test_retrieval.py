@@ -75,7 +75,7 @@ def test_a_sentence_model_reads_marked_windows_to_the_end_and_masks_padding(spar
             total += network.run(None, inputs)[0][0].sum(axis=0)
         return total / np.linalg.norm(total)
 
-    texts = ["weekly plays " * 200 + "churn " * 50, "Daily minutes", "minutes daily", "É日", "", None]
+    texts = ["plays " * 400 + "churn " * 50, "Daily minutes", "minutes daily", "É日", "", None]
     expected = [one_window_at_a_time(text) for text in texts]
     assert np.allclose(vectors_of(spark, texts, model), expected, atol=1e-5)
 
@@ -116,13 +116,14 @@ class TestKnowledgeIndex:
             index.replace_files(self.saves(spark, a=2, b=0))
             assert tuples(index.read(), "document") == [("From file: a\n\nw0 w1",)]
 
-    @pytest.mark.parametrize("limit", [{BROADCAST_VECTORS.key: "40"}, {BROADCAST_BYTES.key: "20000"}])
+    @pytest.mark.parametrize("limit", [(BROADCAST_VECTORS, 40), (BROADCAST_BYTES, 20_000)])
     def test_answers_do_not_depend_on_whether_the_batch_is_broadcast(self, spark, index, limit):
         index.upsert_saves(self.saves(spark, long=900))
         texts = [(n, f"w{n} w{7 * n} w{n + 400}") for n in range(100)]
         searches = frame(spark, "query_id bigint, query_text string", texts)
         broadcast = tuples(index.answer(searches))
-        with overridden(spark, limit):
+        setting, value = limit
+        with overridden(spark, {setting.key: str(value)}):
             assert tuples(index.answer(searches)) == broadcast
 
     def test_vectors_of_another_model_are_refused(self, spark, index, tmp_path):

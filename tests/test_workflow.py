@@ -60,7 +60,9 @@ def agents():
         task = json.loads(prompt.rpartition("\n\n")[2])
         if "spec" not in task:
             return specify(task)
-        return build(task) if "faults" in task else {"meets_request": "unmet" not in task["request_text"]}
+        if "faults" in task:
+            return build(task)
+        return {"meets_request": "unmet" not in task["request_text"]}
 
     return ModelAgents(lambda prompts: [json.dumps(answer(prompt)) for prompt in prompts])
 
@@ -74,8 +76,8 @@ def test_only_met_requests_change_files_and_only_where_they_say(spark, tmp_path,
     indexed = tuples(index.read().where(untouched))
 
     rows = [(n, text, "2024-01-01") for n, (text, *_) in enumerate(SCRIPT)]
-    outcomes = handle_requests(frame(spark, "build_requests", rows), agents, index, files, max_fixes=1)
-    outcomes = sorted(outcomes.collect())
+    requests = frame(spark, "build_requests", rows)
+    outcomes = sorted(handle_requests(requests, agents, index, files, max_fixes=1).collect())
     for outcome, (*_, status, reason) in zip(outcomes, SCRIPT, strict=True):
         assert outcome.status == status and (reason or "") in (outcome.reason or ""), outcome
     assert [(outcomes[n].fix_rounds, outcomes[n].files_changed) for n in (0, 5, 8)] == [
@@ -86,7 +88,7 @@ def test_only_met_requests_change_files_and_only_where_they_say(spark, tmp_path,
     expected = STORED | {"job_a.sql": LONG_FILE.replace("10", "110"), "fresh_dag.py": "run()"}
     assert dict(tuples(files.read(), "filename", "content")) == expected
     assert tuples(index.read().where(untouched)) == indexed
-    assert index.read().where("document LIKE '%limit 110' OR filename = 'fresh_dag.py'").count() == 2
+    assert index.read().where("document LIKE ANY ('%limit 110', '%fresh_dag%')").count() == 2
 
-    again = handle_requests(frame(spark, "build_requests", rows[:2]), agents, index, files, max_fixes=0)
+    again = handle_requests(requests.where("request_id < 2"), agents, index, files, max_fixes=0)
     assert tuples(again, "request_id", "status") == [(0, "conflict"), (1, "applied")]
