@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from showtally.llm.batches import Ragged, small_batches
 from showtally.llm.packing_plan import Configuration, plan_sequences
@@ -22,6 +23,7 @@ from showtally.llm.token_cache import (
     ENCODING_SLICE_BYTES,
     TokenCache,
     after_visible_character,
+    encode_each,
     use_threads,
 )
 from showtally.operators.ranking import rank_position
@@ -30,6 +32,7 @@ from showtally.parameters import require_positive
 from showtally.workspace import materialize
 
 _SPACES, _STOPS = " \n", ".,;:!?#$%&*"
+_WORDS_PER_RUN = 64
 
 
 def token_pieces(
@@ -54,10 +57,11 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = None
         for batch in small_batches(batches, size=ENCODING_SLICE_BYTES):
-            cache = cache or _cached_tokenizer(shipped.value)
+            cache = cache or _cached_tokenizer(shipped.value, splits_words)
             text = Ragged.from_bytes(batch["text"])
             ids = cache.encode(text, _word_ends(text) if splits_words else text.offsets)
-            ids = Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+            ended = np.insert(ids.values, ids.offsets[1:], end_id)
+            ids = Ragged.from_lengths(ended, ids.lengths + 1)
             pieces = _cut_into_pieces(batch["doc_id"], ids, capacity)
             yield pieces if keep_ids else pieces.drop_columns("ids")
 
@@ -66,24 +70,46 @@ def token_pieces(
     return texts.mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
 
 
-def _cached_tokenizer(definition: str) -> TokenCache:
+def _cached_tokenizer(definition: str, splits_words: bool) -> TokenCache:
     use_threads(1)
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return TokenCache(
-        lambda texts: (one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-    )
+
+    def encode_batch(texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if not splits_words:
+        return TokenCache(lambda texts: encode_each(texts, encode_batch))
+
+    # Every character of a byte-level token stands for one byte.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def encode_in_runs(segments: pa.Array) -> Ragged:
+        """A call costs as much as a word, so words are strung together and their ids cut apart."""
+        words = Ragged.from_bytes(segments)
+        strung = Ragged(words.values, words.offsets[[0, -1]])
+        joinable = np.isin(words.offsets, _word_ends(strung))
+        joinable[::_WORDS_PER_RUN] = False
+        ids = encode_each(Ragged(words.values, words.offsets[~joinable]).to_binary(), encode_batch)
+        ends = np.cumsum(token_bytes[ids.values])
+        return Ragged(ids.values, np.searchsorted(ends, words.offsets, side="right"))
+
+    return TokenCache(encode_in_runs)
 
 
 def _splits_words(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, which splits wherever ``_word_ends`` does."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     crosses_an_end = re.compile(rf"[{_SPACES}]|[A-Za-z][{_STOPS}]").search
     added = definition.get("added_tokens") or []
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
+        and set(ByteLevel.alphabet()) <= set(dict(model["vocab"]))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(crosses_an_end(t["content"]) or t["rstrip"] or t["single_word"] for t in added)
@@ -163,7 +189,8 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
         sequences += count
     names = ("first_piece", "first_sequence", "first_offset", "copies")
     runs = pa.array(slots.values(), pa.list_(pa.struct([(name, pa.int64()) for name in names])))
-    return spark.createDataFrame(pa.table({"length": pa.array(list(slots), pa.int64()), "slots": runs}))
+    lengths = pa.array(list(slots), pa.int64())
+    return spark.createDataFrame(pa.table({"length": lengths, "slots": runs}))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

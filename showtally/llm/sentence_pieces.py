@@ -19,6 +19,7 @@ from showtally.llm.token_cache import (
     ENCODING_SLICE_BYTES,
     TokenCache,
     after_visible_character,
+    encode_each,
     use_threads,
 )
 from showtally.operators.tasks import spread
@@ -103,7 +104,7 @@ def _cached_encoder(definition: str, serialized: bytes, verify: bool) -> TokenCa
         theirs = original.encode(words, num_threads=1) if verify else ours
         return [ids if ids == other else [*ids, _DISPUTED] for ids, other in zip(ours, theirs)]
 
-    return TokenCache(encode_batch)
+    return TokenCache(lambda words: encode_each(words, encode_batch))
 
 
 def _separate_words(text: Ragged) -> tuple[Ragged, np.ndarray]:

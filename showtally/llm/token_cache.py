@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -15,9 +15,8 @@ from showtally.llm.batches import Ragged
 # Larger slices than usual, because more of a slice's words are then repeats.
 ENCODING_SLICE_BYTES = 4 * 2**20
 
-_CACHE_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 120
-_SEGMENTS_AT_ONCE = 4096
+_CACHE_BYTES = 24 * 2**20
+_TEXTS_AT_ONCE = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,34 +44,36 @@ def after_visible_character(text: Ragged, places: np.ndarray) -> np.ndarray:
     return (((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))) & ~is_start[places]
 
 
+def encode_each(texts: pa.Array, encode_batch: Callable[[list[str]], list[list[int]]]) -> Ragged:
+    """The ids of each text, with only a few texts at a time held as Python objects."""
+    ids, lengths = [np.empty(0, np.int32)], []
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        some = texts[start : start + _TEXTS_AT_ONCE].view(pa.string())
+        lists = encode_batch(some.to_numpy(zero_copy_only=False).tolist())
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
+        lengths += map(len, lists)
+    return Ragged.from_lengths(np.concatenate(ids), lengths)
+
+
 class TokenCache:
     """Remembers the ids of text segments, in bounded memory."""
 
-    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode_batch = encode_batch
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+    def __init__(self, encode_segments: Callable[[pa.Array], Ragged]) -> None:
+        self._encode_segments = encode_segments
+        self._segments = self._ids = pa.array([], pa.binary())
 
     def encode(self, text: Ragged, cuts: np.ndarray) -> Ragged:
         """The ids of each text, given byte positions across which the tokenizer never merges."""
+        if self._segments.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._segments = self._ids = pa.array([], pa.binary())
         borders = np.zeros(len(text.values) + 1, bool)
         borders[text.offsets] = borders[cuts] = True
         borders = np.flatnonzero(borders)
-        segments = Ragged(text.values, borders).to_binary().dictionary_encode()
-        distinct = self._look_up(segments.dictionary.view(pa.string()))
-        ids = Ragged.from_bytes(distinct.take(segments.indices), np.int32)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(borders, text.offsets)])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known, segments = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [segment for segment in segments if segment not in known]
-        for start in range(0, len(new), _SEGMENTS_AT_ONCE):
-            some = new[start : start + _SEGMENTS_AT_ONCE]
-            lists = list(self._encode_batch(some))
-            ids = np.fromiter(chain.from_iterable(lists), np.int32)
-            packed = Ragged.from_lengths(ids, list(map(len, lists))).to_binary()
-            known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
-            self._size += _BYTES_PER_ENTRY * len(some) + 2 * ids.nbytes
-        return pa.array([known[segment] for segment in segments], pa.binary())
+        # The known segments go first, so they keep their numbers and the new ones follow them.
+        known, segments = len(self._segments), Ragged(text.values, borders).to_binary()
+        numbered = pa.concat_arrays([self._segments, segments]).dictionary_encode()
+        new_ids = self._encode_segments(numbered.dictionary[known:]).to_binary()
+        self._segments, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        ids = Ragged.from_bytes(self._ids.take(numbered.indices[known:]), np.int32)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(borders, text.offsets)])
