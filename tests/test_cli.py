@@ -38,7 +38,7 @@ def test_a_query_that_is_run_again_in_its_folder_gives_the_same_rows(spark, tmp_
     for _ in range(2):
         assert run("query", name, "--folder", str(tmp_path / "kept")) == 0
         results.append(tuples(spark.read.parquet(str(tmp_path / "out"))))
-    assert results[0] == results[1] and data_files(tmp_path / "kept")
+    assert results[0] == results[1] and list((tmp_path / "kept").rglob("*.parquet"))
     assert run("query", "table_row_counts", "--folder", str(tmp_path / "kept")) == 2
 
 
