@@ -26,10 +26,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Ragged, slice_bounds, small_batches, stretches
+from showtally.llm.batches import Ragged, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
 from showtally.llm.tables import identified_texts, with_texts
-from showtally.llm.words import run_hashes, shingles, split_words, word_bounds
+from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
 from showtally.operators.skew import SALT, join_summary, salt_frequent_keys
 from showtally.operators.tasks import spread
@@ -66,7 +66,7 @@ class PassageRule:
 def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """``doc_id``, a ``version`` hash of the text, and ``spans``, for documents with repeats.
 
-    A span has the index of its ``start`` word and of the word after its ``end``; spans may overlap.
+    The spans are in order. Each has the index of its first word, and of the word after its last.
     """
     windows = _windows(docs, rule)
     holders = windows.groupBy("signature").agg(
@@ -77,9 +77,11 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     candidates = materialize(_candidates(materialize(echoes.drop("signature")), rule))
     verified = materialize(_verify(docs, candidates, rule))
 
-    spans = verified.select("doc_id", "version", F.explode("spans").alias("span"))
-    spans = spans.unionByName(_exact_repeats(verified, rule))
-    return spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans"))
+    keys = ["doc_id", "version"]
+    spans = verified.select(*keys, F.inline("spans")).unionByName(_exact_repeats(verified, rule))
+    merged = overlaps(spans.selectExpr(*keys, "start AS first", "end - 1 AS last"), keys, 1)
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
+    return merged.groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -98,16 +100,16 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     rows = docs.select(F.struct("*").alias("row"), *keys).join(spans, ["doc_id", "version"], "left")
     # Only texts with something to cut are handed to Python.
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    cut = F.arrow_udf(_cut_texts, f"text string, spans {_SPANS}")(affected, "spans")
-    removed = F.aggregate("cut.spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    removed = F.coalesce("spans", F.array().cast(_SPANS))
+    total = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     changed = {
-        "text": F.coalesce("cut.text", "row.text"),
-        "removed_words": removed.cast("long"),
-        "removed_spans": F.col("cut.spans"),
+        "text": F.coalesce(F.arrow_udf(_cut_texts, "string")(affected, removed), "row.text"),
+        "removed_words": total.cast("long"),
+        "removed_spans": removed,
     }
     kept = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     columns = kept | {name: column.alias(name) for name, column in changed.items()}
-    return rows.select("row", cut.alias("cut")).select(*columns.values())
+    return rows.select(*columns.values())
 
 
 def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -133,25 +135,29 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the ``ranges`` of subsequences to verify, each with its source or none."""
-    votes = echoes.withColumn("weight", F.lit(1))
-    agreed = overlaps(votes, ["doc_id", "source"], rule.min_votes)
-    # If two documents share a subsequence and its earlier holder is not the source of enough of
-    # its signatures, then both of them echo under all the other hash functions.
-    taken = agreed.withColumn("weight", F.lit(-rule.hashes))
-    scattered = overlaps(votes.unionByName(taken), ["doc_id"], rule.hashes - rule.min_votes + 1)
-    ranges = agreed.unionByName(scattered, allowMissingColumns=True)
+    """Per document, ``ranges`` of subsequences: to verify with a source, or without one, to probe.
+
+    If two documents share a subsequence and its earlier holder is not the source of enough of its
+    signatures, then both of them echo under all the other hash functions. Those are the probes.
+    """
+    echoes = echoes.repartition("doc_id")
+    agreed = overlaps(echoes, ["doc_id", "source"], rule.min_votes)
+    # A margin lets verification follow a passage through places where too few hashes agree.
+    margins = {"first": F.col("first") - rule.tokens, "last": F.col("last") + rule.tokens}
+    widened = overlaps(agreed.withColumns(margins), ["doc_id", "source"], 1)
+    probed = overlaps(echoes, ["doc_id"], rule.hashes - rule.min_votes + 1)
+    ranges = widened.unionByName(probed, allowMissingColumns=True)
     listed = F.collect_list(F.struct("source", "first", "last"))
     return ranges.groupBy("doc_id").agg(listed.alias("ranges"))
 
 
 def overlaps(intervals: DataFrame, by: list[str], needed: int) -> DataFrame:
-    """The longest ranges ``first`` to ``last`` that intervals with enough ``weight`` all cover.
+    """The longest ranges ``first`` to ``last`` that at least ``needed`` intervals cover.
 
     This joins the intervals of a group by one sweep over their ends, without forming pairs.
     """
-    opening = F.struct(F.col("first").alias("at"), F.col("weight").alias("step"))
-    closing = F.struct((F.col("last") + 1).alias("at"), (-F.col("weight")).alias("step"))
+    opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
+    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
     sweep = Window.partitionBy(*by).orderBy("at")
     events = intervals.select(*by, F.inline(F.array(opening, closing)))
     events = events.withColumn("covered", F.sum("step").over(sweep) >= needed)
@@ -165,7 +171,7 @@ def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFr
     texts = with_texts(candidates, docs).withColumn("version", F.xxhash64("text"))
     passages = texts.mapInArrow(
         partial(_extract_passages, rule),
-        "doc_id long, version long, source long, first int, words binary",
+        "doc_id long, version long, source long, first int, words binary, probed binary",
     )
     wanted = candidates.select(F.explode("ranges.source").alias("doc_id")).dropna()
     counts = materialize(wanted.groupBy("doc_id").agg(F.count("*").alias("rows")))
@@ -183,40 +189,64 @@ def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFr
 
 
 def _extract_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """The words of each range with a source, and of the probed subsequences outside those."""
     for batch in small_batches(batches):
         words = split_words(batch["text"]).hashes
         owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["ranges"]))
         source, first, last = batch["ranges"].flatten().flatten()
-        shifts, limits = words.offsets[owners], words.offsets[owners + 1]
-        starts = np.minimum(shifts + first.to_numpy(), limits)
-        ends = np.minimum(shifts + last.to_numpy() + rule.min_words, limits)
-        passages = {
-            "doc_id": batch["doc_id"].take(owners),
-            "version": batch["version"].take(owners),
-            "source": source,
-            "first": first,
-            "words": stretches(words.values, starts, ends).to_binary(),
-        }
-        yield pa.record_batch(passages).filter(ends - starts >= rule.min_words)
+        counts = np.maximum(words.lengths - rule.min_words + 1, 0)[owners, None]
+        bounds = np.column_stack([first, last.to_numpy() + 1]).clip(0, counts)
+        bounds = bounds + words.offsets[owners, None]
+        has_source = source.is_valid().to_numpy(zero_copy_only=False)
+        probed = _mask(bounds[~has_source], len(words.values))
+        sourced = has_source & (bounds[:, 0] < bounds[:, 1])
+        others = _runs(probed & ~_mask(bounds[sourced], len(words.values)))
+
+        starts, stops = np.concatenate([bounds[sourced], others]).T
+        ends, rows = stops + rule.min_words - 1, np.searchsorted(words.offsets, starts, "right") - 1
+        sources = [source.filter(sourced), pa.nulls(len(others), pa.int64())]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "version": batch["version"].take(rows),
+                "source": pa.concat_arrays(sources),
+                "first": (starts - words.offsets[rows]).astype(np.int32),
+                "words": stretches(words.values, starts, ends).to_binary(),
+                "probed": stretches(probed, starts, stops).to_binary(),
+            }
+        )
+
+
+def _mask(spans: np.ndarray, size: int) -> np.ndarray:
+    opened, closed = (np.bincount(ends, minlength=size + 1) for ends in spans.T)
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _runs(mask: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 
 
 def _verify_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
     source_id = source = None
-    for batch in batches:
+    for batch in small_batches(small_batches(batches), "words"):
         spans, still_open = [], []
-        passages = Ragged.from_bytes(batch["words"], np.uint64).rows()
-        places = zip(batch["source"].to_pylist(), batch["first"].to_pylist(), passages)
-        for row, (wanted, first, words) in enumerate(places):
+        texts = split_words(batch["text"]).hashes
+        passages = Ragged.from_bytes(batch["words"], np.uint64)
+        held, asked = (
+            zip(*(shingles(words, size).rows() for size in (rule.shingle_words, rule.min_words)))
+            for words in (texts, passages)
+        )
+        keys = zip(batch["source"].to_pylist(), batch["first"].to_pylist())
+        marks = Ragged.from_bytes(batch["probed"], bool).rows()
+        for (wanted, first), own, (tokens, digests), probed in zip(keys, held, asked, marks):
             if first is None:
-                source_id, source = wanted, _Source(rule, batch["text"][row : row + 1])
+                source_id, source = wanted, _Source(rule, *own)
                 continue
-            digests = run_hashes(words, rule.min_words)
-            found, repeated = np.empty((0, 2), np.int64), np.zeros(len(digests), bool)
-            if wanted is not None and wanted == source_id:
-                found, repeated = source.match(words, digests)
+            has_source = wanted is not None and wanted == source_id
+            found = source.match(tokens, digests) if has_source else np.empty((0, 2), np.int64)
             spans.append(found + first)
-            unmatched = np.flatnonzero(~repeated)
-            still_open.append(np.column_stack([unmatched + first, digests[unmatched].view(np.int64)]))
+            rest = np.flatnonzero(probed & ~_mask(found - [0, rule.min_words - 1], len(probed)))
+            still_open.append(np.column_stack([rest + first, digests[rest].view(np.int64)]))
         if spans:
             keys = batch.select(["doc_id", "version"]).drop_null()
             keys = keys.append_column("spans", _pair_lists(spans, "end", np.int32))
@@ -234,24 +264,18 @@ def _pair_lists(rows: list[np.ndarray], second: str, dtype) -> pa.Array:
 class _Source:
     """An earlier document, indexed by its tokens and by its whole subsequences."""
 
-    def __init__(self, rule: PassageRule, text: pa.Array) -> None:
-        words = split_words(text).hashes.values
-        self.rule, self.tokens = rule, run_hashes(words, rule.shingle_words)
-        self.digests = np.sort(run_hashes(words, rule.min_words))
-        self.vocabulary, self.first_places = np.unique(self.tokens, return_index=True)
-
-    def match(self, words: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The spans of a passage that repeat this document, and the subsequences inside them."""
-        rule, repeated = self.rule, _find(self.digests, digests) >= 0
-        starts = np.flatnonzero(repeated)
-        spans = [np.column_stack([starts, starts + rule.min_words])]
-        if len(self.digests) and not repeated.all():
-            spans.extend(self._near_spans(run_hashes(words, rule.shingle_words), ~repeated))
-        merged = merge_spans(np.concatenate(spans))
-        merged = merged[merged[:, 1] - merged[:, 0] >= rule.min_words]
-        for start, end in merged:
-            repeated[start : end - rule.min_words + 1] = True
-        return merged, repeated
+    def __init__(self, rule: PassageRule, tokens: np.ndarray, digests: np.ndarray) -> None:
+        self.rule, self.tokens, self.digests = rule, tokens, np.sort(digests)
+        self.vocabulary, self.first_places = np.unique(tokens, return_index=True)
+
+    def match(self, tokens: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """The spans of a passage that repeat this document."""
+        min_words, exact = self.rule.min_words, _find(self.digests, digests) >= 0
+        spans = [_runs(exact) + [0, min_words - 1]]
+        if len(self.digests) and not exact.all():
+            spans.extend(self._near_spans(tokens, ~exact))
+        merged = _merge_spans(np.concatenate(spans))
+        return merged[merged[:, 1] - merged[:, 0] >= min_words]
 
     def _near_spans(self, tokens: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
         """For each similar subsequence, the words from its first to its last shared token."""
@@ -288,7 +312,7 @@ def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
-def merge_spans(spans: np.ndarray) -> np.ndarray:
+def _merge_spans(spans: np.ndarray) -> np.ndarray:
     """Rows of start and end, in order, with those that overlap or touch made one."""
     starts, ends = np.sort(spans[:, 0]), np.sort(spans[:, 1])
     opens = np.ones(len(spans), bool)
@@ -299,26 +323,23 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 def _exact_repeats(verified: DataFrame, rule: PassageRule) -> DataFrame:
     """The unverified subsequences that an earlier document has among its own, word for word."""
     probes = verified.select("doc_id", "version", F.inline("open"))
-    holders = probes.groupBy("digest").agg(F.min("doc_id").alias("source"), F.count("*").alias("rows"))
+    holders = probes.groupBy("digest").agg(
+        F.min("doc_id").alias("source"), F.count("*").alias("rows")
+    )
     repeats = join_summary(probes, holders.where("rows > 1"), "digest", "doc_id")
-    span = F.struct("start", (F.col("start") + rule.min_words).alias("end"))
-    return repeats.where("source < doc_id").select("doc_id", "version", span.alias("span"))
+    end = (F.col("start") + rule.min_words).alias("end")
+    return repeats.where("source < doc_id").select("doc_id", "version", "start", end)
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    cleaned, removed = [None] * len(texts), [np.empty((0, 2), np.int64)] * len(texts)
-    counts = pc.fill_null(pc.list_value_length(spans), 0).to_numpy()
-    listed = Ragged.from_lengths(np.column_stack(spans.flatten().flatten()), counts)
-    for low, high in slice_bounds(texts):
-        text = Ragged.from_bytes(texts[low:high])
-        starts, ends = word_bounds(text)
-        first_words = np.searchsorted(starts, text.offsets)
-        for row in np.flatnonzero(counts[low:high]):
-            own, shift = slice(first_words[row], first_words[row + 1]), text.offsets[row]
-            cuts = removed[low + row] = merge_spans(listed.row(low + row))
-            cleaned[low + row] = _without(text.row(row), starts[own] - shift, ends[own] - shift, cuts)
-    fields = [pa.array(cleaned, pa.string()), _pair_lists(removed, "end", np.int32)]
-    return pa.StructArray.from_arrays(fields, ["text", "spans"])
+    cleaned, counts = [None] * len(texts), pc.list_value_length(spans).to_numpy()
+    cuts = Ragged.from_lengths(np.column_stack(spans.flatten().flatten()), counts)
+    data = Ragged.from_bytes(texts)
+    for row in np.flatnonzero(counts):
+        text = data.row(row)
+        bounds = word_bounds(Ragged(text, np.array([0, len(text)])))
+        cleaned[row] = _without(text, *bounds, cuts.row(row))
+    return pa.array(cleaned, pa.string())
 
 
 def _without(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray) -> str:

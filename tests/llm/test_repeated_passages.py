@@ -81,6 +81,16 @@ def test_with_full_similarity_exactly_the_exact_repeats_go_whoever_holds_their_p
     assert removed_words(found, rows) == words_in_earlier_runs(rows, 50)
 
 
+def test_passages_too_short_to_repeat_exactly_around_a_changed_word_are_found(spark):
+    rng = random.Random(2)
+    passages = [prose(rng, 70) for _ in range(300)]
+    copies = [[*prose(rng, 20), *words[:35], "changed", *words[36:]] for words in passages]
+    rows = list(enumerate(map(" ".join, passages + copies)))
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)), rows)
+    assert not any(removed[n] for n in range(300))
+    assert sum(removed[n] == set(range(20, 90)) for n in range(300, 600)) >= 0.97 * 300
+
+
 def test_near_repeats_go_and_odd_rows_are_left_alone(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(count))
