@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged, matrix_rows, slice_bounds
+from showtally.llm.tables import likely_among
 from showtally.llm.words import shingles, split_words
-from showtally.operators.sizes import fits_broadcast
 from showtally.operators.tasks import spread
 
 STATISTICS = (
@@ -160,9 +160,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
     )
-    texts = spread(docs.select("doc_id", "text"))
-    if fits_broadcast(labels):
-        texts = texts.join(F.broadcast(labels), "doc_id", "left_semi")
+    texts = likely_among(spread(docs.select("doc_id", "text")), labels)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:

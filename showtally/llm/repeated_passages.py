@@ -10,7 +10,7 @@ document with a smaller id has one with nearly the same set of tokens.
 4. Those subsequences are aligned with the source and verified by their exact Jaccard index.
 5. The first holder of a signature may have only a part of a passage that later documents share in
    full. Subsequences that echo but were not verified are therefore also matched word for word
-   among themselves, so that no exact repeat is ever missed.
+   among themselves, so that no passage is ever left word for word in two documents.
 """
 
 from __future__ import annotations

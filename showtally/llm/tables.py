@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.operators.sizes import fits_broadcast
 from showtally.sources.tables import scan_table, table_path
 
 SCHEMAS = {
@@ -15,6 +14,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# A prime, so that ids with a pattern in their low bits do not collide. The bits take 8 MiB.
+_BITMAP_BITS = 2**26 - 5
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the corpus tables from a folder, with the columns that it is stored with."""
@@ -26,12 +28,20 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
 
 
-def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to stored rows about some of the documents, one or a few rows for each.
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and some others, without a shuffle.
 
-    If their ids are few enough to broadcast, the other documents' texts are not shuffled.
+    The ids are folded into a bitmap of bounded size, which is broadcast. It is exact for ids that
+    span fewer values than it has bits, and lets more rows through as it fills up.
     """
-    texts, wanted = identified_texts(docs), rows.select("doc_id")
-    if fits_broadcast(wanted):
-        texts = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
-    return rows.join(texts, "doc_id")
+    position = F.pmod(F.col("doc_id").cast("long"), F.lit(_BITMAP_BITS))
+    word = F.shiftright(position, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = docs.select("*", word).join(bitmap, "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    return marked.select(*docs.columns)
+
+
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``text`` to stored rows about some of the documents, and shuffle few other texts."""
+    return rows.join(likely_among(identified_texts(docs), rows), "doc_id")
