@@ -50,6 +50,7 @@ _HINT_WORDS = {
 }
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -148,15 +149,16 @@ def _hints_of(tag: str, values: dict[str, str]) -> frozenset[str]:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in page order, with references decoded and spaces collapsed."""
     parser = _BlockParser()
-    # Browsers read an unknown marked section as a comment, where Python's parser can raise.
-    parser.feed((html or "").replace("<![", "<! ["))
+    # Python's parser can raise at an endless number or an unknown marked section. Browsers read
+    # them as a replacement character and as a comment.
+    parser.feed(_ENDLESS_REFERENCE.sub("&#65533", html or "").replace("<![", "<! ["))
     parser.close()
     parser.end_block()
-    _survey(parser.elements, parser.blocks)
+    _measure_tree(parser.elements, parser.blocks)
     return parser.blocks
 
 
-def _survey(elements: list[Element], blocks: list[Block]) -> None:
+def _measure_tree(elements: list[Element], blocks: list[Block]) -> None:
     """Total the text upwards through the tree, and then hand tags and hints downwards."""
     for block in blocks:
         element, prose = block.element, len(block.text) - block.link_characters

@@ -7,9 +7,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from showtally.llm.chain_crf import Chain, ChainModel, train_chain_model
-from showtally.llm.html_blocks import leaf_blocks
+from showtally.llm.html_blocks import block_features, kinships, leaf_blocks
 from showtally.llm.main_text import extract_main_text, label_by_markup, train_extractor
 from showtally.llm.tables import load
 from tests.llm.corpus import text, with_clashing_columns
@@ -17,6 +19,10 @@ from tests.support import frame, tuples
 
 LABELLED = "page_id bigint, html string, main_blocks array<string>"
 PAGES = "page_id bigint, url string, html string"
+TAG_SOUP = [
+    *(f"<{end}{tag}>" for tag in "a body h1 h2 li main nav p root td".split() for end in ("", "/")),
+    *("<", ">", "<!", "<![", "<?", "<!--", "&", "&#x", "<div class", "<script>", "'", "text", " "),
+]
 
 
 def page(seed: int) -> tuple[str, list[str]]:
@@ -57,14 +63,22 @@ def model(spark):
         ("<ul><li hidden>a<li>b</ul><div><p hidden>c</div>d", ["b", "d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("a<![odd section]>b < c<svg/><p>d", ["ab < c", "d"]),
+        ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_are_the_visible_text_between_block_tags(markup, blocks):
     assert [block.text for block in leaf_blocks(markup)] == blocks
 
 
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=30).map("".join))
+@settings(deadline=None, max_examples=300)
+def test_any_tag_soup_can_be_described(markup):
+    blocks = leaf_blocks(markup)
+    assert len(block_features(blocks)) == len(kinships(blocks)) == len(blocks)
+
+
 def test_viterbi_finds_the_labelling_with_the_highest_score():
     rng = np.random.default_rng(0)
     for _ in range(30):
