@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from showtally.functions import dates
 from showtally.operators.aggregates import latest_per_key, union_all
 from showtally.operators.filters import start_column
+from showtally.operators.joins import broadcast_if_small
 from showtally.plans import churn, daily, monthly, weekly
 from showtally.plans.publishing import Report, reconcile_write
 from showtally.quality.checks import FAIL, WARN, Check, run_checks
@@ -143,9 +144,8 @@ def run_triggers(
     after a stop ends in the same tables. If a job breaks down, the other jobs are finished and
     logged before its error is raised.
     """
-    spark, declared = tables.spark, declared or {}
-    if unknown := declared.keys() - _JOBS.keys():
-        raise ValueError(f"checks are declared for unknown jobs: {', '.join(sorted(unknown))}")
+    spark = tables.spark
+    extra = {name: _declared_checks(tables, name, some) for name, some in (declared or {}).items()}
     gold = {n: open_table(spark, targets[n], job.report.partition) for n, job in _JOBS.items()}
     log_table = open_table(spark, run_log, "logged_at_micros")
     logged = log_table.read() if log_table.schema() else empty_table(spark, _LOG_SCHEMA)
@@ -154,10 +154,8 @@ def run_triggers(
     @inheritable_thread_target(spark)
     def run_job(name: str, demand: _Demand) -> DataFrame:
         job, mine = _JOBS[name], F.col("job") == name
-        rows = job.rows(tables, demand)
-        gate = job.report.gate(F.col("cap"))
-        gate += [one.check_for(rows.schema) for one in declared.get(name, ())]
-        rows = materialize(rows)
+        rows = materialize(job.rows(tables, demand))
+        gate = job.report.gate(F.col("cap")) + extra.get(name, [])
         outcomes = materialize(_grade(job, waiting.where(mine), rows, gate))
         _publish(job, gold[name], rows, outcomes, logged.where(mine))
         return _log_lines(outcomes)
@@ -178,6 +176,16 @@ def run_triggers(
     return outcomes.select("run_id", "job", "partition_date", "status", "rows_written")
 
 
+def _declared_checks(
+    tables: ViewingTables, name: str, declared: Sequence[Declaration]
+) -> list[Check]:
+    """Refuses what does not fit a job's columns, which are the same for any period."""
+    if name not in _JOBS:
+        raise ValueError(f"checks are declared for the unknown job {name!r}")
+    schema = _JOBS[name].rows(tables, _Demand(["2000-01-01"], 1)).schema
+    return [one.check_for(schema) for one in declared]
+
+
 def _demands(waiting: DataFrame) -> dict[str, _Demand]:
     asked = (
         waiting.where("valid")
@@ -202,8 +210,8 @@ def _grade(job: _Job, runs: DataFrame, rows: DataFrame, gate: Sequence[Check]) -
     runs = runs.where("valid").withColumn("cap", cap)
     boards = runs.select("period_start", "cap").distinct()
     in_board = (F.col(job.report.partition) == F.col("period_start")) & job.within(F.col("cap"))
-    # One row per distinct request, of which the periods have already been collected.
-    report = run_checks(rows.join(F.broadcast(boards), in_board), gate, boards.columns, boards)
+    asked_for = rows.join(broadcast_if_small(boards), in_board)
+    report = run_checks(asked_for, gate, boards.columns, boards)
     verdicts = report.groupBy(*boards.columns).agg(
         F.max("row_count").alias("row_count"),
         F.some(F.col("status") == FAIL).alias("fails"),

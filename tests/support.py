@@ -111,8 +111,9 @@ def sql_of(query) -> str | None:
 
 def run_sql(sql: str, data_dir: Path | str, **extra: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         for name, table in extra.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

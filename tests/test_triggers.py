@@ -67,6 +67,12 @@ def test_declared_checks_are_held_against_each_run_and_block_its_write(spark, tm
     assert not (tmp_path / "churn").exists()
 
 
+def test_a_bad_declaration_for_one_job_is_refused_before_any_job_writes(tmp_path, run):
+    with pytest.raises(ValueError, match="cannot be checked"):
+        run((1, "daily", "2024-01-10", 2, 1), weekly=[Declaration("null_check", "no_such_column")])
+    assert {path.name for path in tmp_path.iterdir()} == {"input"}
+
+
 def test_the_first_and_last_possible_dates_break_nothing(run):
     cases = product(["churn", "weekly", "monthly"], ["0001-01-01", "9999-12-31"])
     outcomes = run(*((n, job, day, None, 1) for n, (job, day) in enumerate(cases)))
