@@ -1,10 +1,9 @@
 """The columns of the corpus queries that SQL can state are the same in DuckDB."""
 
-import duckdb
 import pytest
 
 from showtally.llm import duckdb_sql, queries
-from tests.support import tuples
+from tests.support import run_sql, tuples
 
 
 @pytest.mark.parametrize(
@@ -17,10 +16,7 @@ from tests.support import tuples
     ids=["quality", "urls", "vectors"],
 )
 def test_query_matches_its_statement(spark, datasets, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "embeddings"):
-            connection.read_parquet(f"{datasets['sf0.01']}/{name}.parquet").create_view(name)
-        expected = spark.createDataFrame(connection.sql(sql).to_arrow_table())
+    expected = spark.createDataFrame(run_sql(sql, datasets["sf0.01"]))
     result = query(spark, datasets["sf0.01"])
     assert result.dtypes[: len(expected.columns)] == expected.dtypes
     assert tuples(result, *expected.columns) == tuples(expected)
