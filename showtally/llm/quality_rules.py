@@ -8,6 +8,7 @@ of it is SQL expressions; judging a document shuffles nothing.
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from showtally.workspace import materialize
 
 REPEAT_WINDOW = 5
 
+_START_BITS = 2**31 - 1
 _SYMBOLS = "#*$%&|<>"
 
 # Character classes: small or caseless letters; capitals; digits and the punctuation of prose.
@@ -30,6 +32,9 @@ _SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _OTHER_CLASSES = (r"\p{Lu}\p{Lt}", r"""\p{N}.,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，""")
 _CLASS_COUNT = len(_OTHER_CLASSES) + 2
 
+# Spelt out, the class is matched by one table lookup.
+_PLAIN_ASCII = f"[ {string.ascii_lowercase}]+"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -55,13 +60,14 @@ def language_references(
     """
     split = spread(docs.select("lang", "text")).where(F.col("lang").isNotNull())
     text = F.col("text")
-    split = _computed(split, words=_words(text), symbols=_count(text, _SYMBOLS + "!"))
+    split = _computed(split, words=_words(_spaced(text)), symbols=_count(text, _SYMBOLS + "!"))
     prose = split.where(10 * F.col("symbols") <= F.size("words"))
     # Characters are classified once per distinct word instead of once per occurrence.
     counts = materialize(
         prose.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
     )
-    classified = _computed(counts, classes=_class_counts(F.col("word")))
+    classified = _computed(counts, unusual=_unusual_characters(F.col("word")))
+    classified = _computed(classified, classes=_class_counts(F.length("word"), F.col("unusual")))
     totals = [F.sum(F.col("classes")[i] * F.col("count")) for i in range(_CLASS_COUNT)]
     characters = F.sum(F.length("word") * F.col("count"))
     languages = classified.groupBy("lang").agg(
@@ -110,21 +116,25 @@ def keep_usual_documents(
 def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
     rows = spread(docs).select(F.struct("*").alias("row"), "lang")
     rows = look_up(rows, references, "lang", "left")
-    text, words = F.coalesce("row.text", F.lit("")), F.col("words")
-    rows = _computed(_computed(rows, words=_words(text)), letters=F.concat_ws("", words))
+    text = F.coalesce("row.text", F.lit(""))
+    spaced, words, unusual, keys = map(F.col, ("spaced", "words", "unusual", "keys"))
+    rows = _computed(rows, spaced=_spaced(text))
+    rows = _computed(rows, words=_words(spaced), unusual=_unusual_characters(spaced))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    rows = _computed(rows, keys=F.sort_array(bind(hashes, _window_keys)))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length("letters"),
-        "n_symbols": _count(F.col("letters"), _SYMBOLS),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": _count(unusual, _SYMBOLS),
         "n_dup_lines": _count_duplicate_lines(text),
-        "n_repeat_words": _count_repeated_words(words),
+        "n_repeat_words": _count_repeated_words(words, keys),
     }
     rows = _computed(
         rows,
         **{name: count.cast("long") for name, count in counts.items()},
-        class_counts=_class_counts(F.col("letters")),
-        word_counts=_word_counts(words, F.col("vocabulary")),
+        word_counts=_word_counts(spaced, F.size(words), F.col("vocabulary")),
     )
+    rows = _computed(rows, class_counts=_class_counts(F.col("word_chars"), unusual))
     rows = _computed(
         rows,
         character_distance=F.when(
@@ -164,8 +174,8 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 
     def both_sides(count: Column, share: Column) -> Column:
         seen = count / total
-        terms = (F.when(p > 0, p * F.ln(2 * p / (seen + share))).otherwise(0) for p in (seen, share))
-        return sum(terms) / 2
+        middle = (seen + share) / 2
+        return sum(F.when(p > 0, p * F.ln(p / middle)).otherwise(0) for p in (seen, share)) / 2
 
     divergence = F.aggregate(F.zip_with(counts, shares, both_sides), F.lit(0.0), lambda a, b: a + b)
     by_chance = (F.size(shares) - 1) / (8 * total)
@@ -174,20 +184,25 @@ def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Co
 
 
 def _computed(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, which keeps the optimizer from repeating their work.
+    """Add columns and pass them through a generator, so that their work is done exactly once.
 
-    A plain projection would be pasted into every later filter and lambda that names it.
+    The optimizer would paste a plain projection into every later filter and lambda that names it.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(values)))
+    return df.withColumn("_values", values).select(*df.columns, F.inline(F.array("_values")))
+
+
+def _spaced(text: Column) -> Column:
+    """The text with a space for every white-space character, and one at each end."""
+    return F.concat(F.lit(" "), F.regexp_replace(text, r"[\x09-\x0D]", " "), F.lit(" "))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _count(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+    return F.regexp_count(text, F.lit(f"[{characters}]"))
 
 
 def _count_duplicate_lines(text: Column) -> Column:
@@ -195,54 +210,65 @@ def _count_duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _count_repeated_words(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat no window. The others are compared as text."""
-    count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), count - 1)
+def _window_keys(hashes: Column) -> Column:
+    """Per window of hashed words, a hash of it in the high bits and its start in the low ones."""
+
+    def key(start: Column) -> Column:
+        mixed = hashes[start]
+        for shift in range(1, REPEAT_WINDOW):
+            mixed = mixed.bitwiseXOR(F.shiftleft(hashes[start + shift], shift))
+        return mixed.bitwiseAND(~_START_BITS) + start
+
+    last = F.size(hashes) - REPEAT_WINDOW
+    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)), key)
+
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+def _count_repeated_words(words: Column, keys: Column) -> Column:
+    """The few windows whose sorted key has the hash of a neighbour are compared as text."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def if_alike(key: Column, following: Column) -> Column:
+        return F.when(key.bitwiseOR(_START_BITS) >= following, F.array(key, following))
+
+    def with_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+            return entry["window"].isin(before, after)
+
+        return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(key: Column) -> Column:
+        start = key.bitwiseAND(_START_BITS).cast("int")
+        window = F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def covered(found: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
-            return F.least(start - F.get(found, place - 1), F.lit(REPEAT_WINDOW))
+            return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(found, new_words), F.lit(0), lambda a, b: a + b)
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    entries = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("start"))
-    )
-    return (
-        F.when(count < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == count, 0)
-        .otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))
-    )
+    alike = F.array_compact(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_alike))
+    suspects = F.transform(F.array_distinct(F.flatten(alike)), spelt_out)
+    repeats = bind(F.sort_array(suspects), with_twins)
+    return F.coalesce(bind(F.sort_array(repeats["start"]), covered), F.lit(0))
 
 
-def _class_counts(letters: Column) -> Column:
-    """Characters per class. Small letters are taken out first, which leaves little to scan."""
+def _unusual_characters(spaced: Column) -> Column:
+    """What is left without spaces and small letters, which is little to scan for anything else."""
+    return F.regexp_replace(F.regexp_replace(spaced, _PLAIN_ASCII, ""), f"[{_SMALL_LETTERS}]+", "")
 
-    def counts(rest: Column) -> Column:
-        named = [_count(rest, kind) for kind in _OTHER_CLASSES]
-        unnamed = F.length(F.regexp_replace(rest, f"[{''.join(_OTHER_CLASSES)}]+", ""))
-        return F.array(F.length(letters) - F.length(rest), *named, unnamed)
 
-    return bind(F.regexp_replace(letters, f"[a-z]+|[{_SMALL_LETTERS}]+", ""), counts)
+def _class_counts(characters: Column, unusual: Column) -> Column:
+    named = [_count(unusual, kind) for kind in _OTHER_CLASSES]
+    return F.array(characters - F.length(unusual), *named, F.length(unusual) - sum(named))
 
 
-def _word_counts(words: Column, vocabulary: Column) -> Column:
+def _word_counts(spaced: Column, words: Column, vocabulary: Column) -> Column:
     """How often each word of the vocabulary occurs, and then how many other words there are."""
 
     def counts(common: Column) -> Column:
         each = F.transform(vocabulary, lambda w: F.size(common) - F.size(F.array_remove(common, w)))
-        return F.array_append(each, F.size(words) - F.size(common))
+        return F.array_append(each, words - F.size(common))
 
-    return bind(F.filter(words, lambda word: F.array_contains(vocabulary, word)), counts)
+    any_of_them = F.concat(F.lit(r" (\Q"), F.array_join(vocabulary, r"\E|\Q"), F.lit(r"\E)(?= )"))
+    return bind(F.regexp_extract_all(spaced, any_of_them, 1), counts)

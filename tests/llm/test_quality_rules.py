@@ -85,7 +85,7 @@ def test_unusual_documents_go_unless_a_guard_spares_them(spark, references):
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "kept") == [(n, "clash") for n, reason in reasons if not reason]
     plan = plan_of(kept).partition("== Initial Plan ==")[0]
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_remove(split(") == 1
     assert "Python" not in plan and "hashpartitioning" not in plan
 
 
