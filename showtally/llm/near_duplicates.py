@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from showtally.llm.batches import Ragged, matrix_rows, small_batches
 from showtally.llm.components import connected_components
 from showtally.llm.hyperminhash import (
+    BUCKETS,
     band_keys,
     band_width,
     estimate_jaccard,
@@ -195,8 +197,8 @@ def _chained_tiles(suspects: DataFrame) -> DataFrame:
     """Every block with itself, and with the block before it in each of its buckets."""
     present = suspects.select("block", F.explode("buckets").alias("bucket")).distinct()
     before = F.lag("block").over(Window.partitionBy("bucket").orderBy("block"))
-    partners = present.select("block", F.array_compact(F.array("block", before)).alias("partners"))
-    return partners.select("block", F.explode("partners").alias("partner"))
+    partners = present.withColumn("partners", F.array_compact(F.array("block", before)))
+    return partners.select("bucket", "block", F.explode("partners").alias("partner"))
 
 
 def _undecided(suspects: DataFrame) -> DataFrame:
@@ -219,25 +221,31 @@ def _remaining_tiles(undecided: DataFrame) -> DataFrame:
     largest = F.max_by("bulk", F.struct("size", "bulk")).over(Window.partitionBy("bucket"))
     outside = present.withColumn("largest", largest).where("(bulk = largest) IS NOT TRUE")
     partners = present.select("bucket", F.col("block").alias("partner"))
-    return outside.join(partners, "bucket").select("block", "partner")
+    return outside.join(partners, "bucket").select("bucket", "block", "partner")
 
 
 def _compare_tiles(
     docs: DataFrame, similarity: Similarity, members: DataFrame, tiles: DataFrame
 ) -> DataFrame:
-    """Links between the components of ``members``, from the given pairs of blocks."""
-    tiles = tiles.select(F.sort_array(F.array("block", "partner")).alias("tile")).distinct()
-    seats = tiles.select("tile", F.explode(F.array_distinct("tile")).alias("block"))
-    # Few bytes stand for much work here, so these shuffles keep their partitions apart.
-    partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
+    """Links between the components of ``members``, from pairs of blocks that share a bucket.
+
+    Two different blocks send only the documents that are in one of those buckets.
+    """
+    tile = F.sort_array(F.array("block", "partner")).alias("tile")
+    between = F.collect_set(F.when(F.col("block") != F.col("partner"), F.col("bucket")))
+    tiles = tiles.groupBy(tile).agg(between.alias("between"))
+    seats = tiles.withColumn("block", F.explode(F.array_distinct("tile")))
     texts = with_texts(members.select("doc_id", "component", "block"), docs).distinct()
     described = texts.mapInArrow(
         partial(_describe, similarity),
-        "component long, block long, shingles binary, registers binary, buckets binary",
+        "component long, block long, shingles binary, registers binary, buckets array<long>",
     )
-    seated = described.join(seats, "block").repartition(partitions, "tile")
+    needed = (F.size("between") == 0) | F.arrays_overlap("buckets", "between")
+    seated = described.join(seats, "block").where(needed).drop("between")
+    # Few bytes stand for much work here, so the partitions are not left to be merged.
+    seated = seated.repartition(SHUFFLE_PARTITIONS.of(docs.sparkSession), "tile")
     return seated.groupBy("tile").applyInArrow(
-        lambda tile: _link_tile(similarity, tile), "component long, linked long"
+        lambda rows: _link_tile(similarity, rows), "component long, linked long"
     )
 
 
@@ -272,7 +280,7 @@ def _describe(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
                 "block": batch["block"],
                 "shingles": sets.to_binary(),
                 "registers": matrix_rows(registers).to_binary(),
-                "buckets": matrix_rows(keys).to_binary(),
+                "buckets": matrix_rows(keys).to_lists(),
             }
         )
 
@@ -299,12 +307,10 @@ class _Tile:
     """The documents of one or two blocks, and what is known so far about their components."""
 
     def __init__(self, similarity: Similarity, rows: pa.Table) -> None:
-        def matrix(column: str, dtype) -> np.ndarray:
-            return Ragged.from_bytes(rows[column], dtype).values.reshape(len(rows), -1)
-
         self.similarity = similarity
         self.components = rows["component"].to_numpy().copy()
-        self.registers, self.buckets = matrix("registers", np.uint16), matrix("buckets", np.int64)
+        self.registers = Ragged.from_bytes(rows["registers"], np.uint16).values.reshape(-1, BUCKETS)
+        self.buckets = pc.list_flatten(rows["buckets"]).to_numpy().reshape(len(rows), -1)
         sets = Ragged.from_bytes(rows["shingles"], np.uint64)
         self.sizes, self.odds = sets.lengths, zero_count_odds(sets.lengths)
         vocabulary, numbers = np.unique(sets.values, return_inverse=True)
