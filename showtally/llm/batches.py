@@ -114,3 +114,6 @@ def small_batches(
     for batch in batches:
         for start, end in slice_bounds(batch[column], size):
             yield batch[start:end]
+    # An idle worker would otherwise keep the most that any of its tasks needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

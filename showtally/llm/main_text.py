@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showtally.llm.batches import small_batches
 from showtally.llm.chain_crf import Chain, ChainModel, train_chain_model
 from showtally.llm.html_blocks import Block, block_features, kinships, leaf_blocks
-from showtally.operators.tasks import spread
+from showtally.llm.tables import for_python
 from showtally.parameters import require_positive
 
 
@@ -97,6 +97,6 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text_of(html.as_py()) for html in htmls], pa.string())
 
-    pages = spread(pages.select("page_id", "url", "html"))
+    pages = for_python(pages.select("page_id", "url", "html"))
     extracted = pages.select("page_id", "url", main_texts("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -34,11 +34,10 @@ from showtally.llm.hyperminhash import (
     registers_of,
     zero_count_odds,
 )
-from showtally.llm.tables import identified_texts, with_texts
+from showtally.llm.tables import for_python, identified_texts, with_texts
 from showtally.llm.words import shingle_sets, split_words
 from showtally.operators.joins import broadcast_if_small
 from showtally.operators.skew import join_summary
-from showtally.operators.tasks import spread
 from showtally.parameters import require_positive
 from showtally.settings import SHUFFLE_PARTITIONS
 from showtally.workspace import materialize
@@ -82,7 +81,7 @@ def near_duplicate_groups(
     and a more similar one far less often. ``block_size`` changes the plan and not the result.
     """
     sketches = materialize(
-        spread(identified_texts(docs)).mapInArrow(
+        for_python(identified_texts(docs)).mapInArrow(
             partial(_summarize, similarity),
             "doc_id long, n_shingles long, digest binary, buckets array<long>",
         )

@@ -19,6 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from showtally.llm.batches import Ragged, small_batches
 from showtally.llm.packing_plan import Configuration, plan_sequences
+from showtally.llm.tables import for_python
 from showtally.llm.token_cache import (
     ENCODING_SLICE_BYTES,
     TokenCache,
@@ -27,7 +28,6 @@ from showtally.llm.token_cache import (
     use_threads,
 )
 from showtally.operators.ranking import rank_position
-from showtally.operators.tasks import spread
 from showtally.parameters import require_positive
 from showtally.workspace import materialize
 
@@ -51,13 +51,17 @@ def token_pieces(
     """
     require_positive(capacity, "capacity")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    splits_words = _splits_words(json.loads(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    tokenizer, splits_words = Tokenizer.from_str(definition), _splits_words(json.loads(definition))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    token_bytes = _token_bytes(tokenizer) if splits_words else None
+    # A worker unpacks a broadcast once for all its tasks. That matters, because every tokenizer
+    # that is loaded leaves some megabytes behind for good.
+    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, token_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = None
+        cache = _cached_tokenizer(*shipped.value)
         for batch in small_batches(batches, size=ENCODING_SLICE_BYTES):
-            cache = cache or _cached_tokenizer(shipped.value, splits_words)
             text = Ragged.from_bytes(batch["text"])
             ids = cache.encode(text, _word_ends(text) if splits_words else text.offsets)
             ended = np.insert(ids.values, ids.offsets[1:], end_id)
@@ -66,27 +70,26 @@ def token_pieces(
             yield pieces if keep_ids else pieces.drop_columns("ids")
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), "text"))
     return texts.mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
 
 
-def _cached_tokenizer(definition: str, splits_words: bool) -> TokenCache:
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How much text each id stands for. Every character of a byte-level token is one byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _cached_tokenizer(tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> TokenCache:
     use_threads(1)
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
     def encode_batch(texts: list[str]) -> list[list[int]]:
         return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if not splits_words:
+    if token_bytes is None:
         return TokenCache(lambda texts: encode_each(texts, encode_batch))
 
-    # Every character of a byte-level token stands for one byte.
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
-    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
-
     def encode_in_runs(segments: pa.Array) -> Ragged:
         """A call costs as much as a word, so words are strung together and their ids cut apart."""
         words = Ragged.from_bytes(segments)

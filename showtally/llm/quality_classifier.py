@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged, matrix_rows, slice_bounds
-from showtally.llm.tables import likely_among
+from showtally.llm.tables import for_python, likely_among
 from showtally.llm.words import shingles, split_words
-from showtally.operators.tasks import spread
+from showtally.workspace import materialize
 
 STATISTICS = (
     "words",
@@ -160,7 +160,7 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
     )
-    texts = likely_among(spread(docs.select("doc_id", "text")), labels)
+    texts = likely_among(for_python(docs.select("doc_id", "text")), labels)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -176,7 +176,9 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     points = texts.select("doc_id", statistics("text").alias("point")).join(labels, "doc_id")
-    cells = points.mapInArrow(products, "cell long, value double").groupBy("cell").sum("value")
+    # Stored in between, the two Python steps never share a task, which would take two workers.
+    partial_sums = materialize(points).mapInArrow(products, "cell long, value double")
+    cells = partial_sums.groupBy("cell").sum("value")
     moments = np.zeros(2 * size * size)
     for cell, value in cells.collect():
         moments[cell] = value
@@ -189,10 +191,10 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3
     The score depends on the text alone, whatever its length. Repeated rows and null ids are scored
     like any other row, further columns are ignored, and an empty table gives an empty result.
     """
-    scored = spread(docs).select("doc_id", model.score("text").alias("score"))
+    scored = for_python(docs).select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
-    return spread(docs).where(model.score("text") >= threshold)
+    return for_python(docs).where(model.score("text") >= threshold)

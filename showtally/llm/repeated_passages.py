@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
-from showtally.llm.tables import identified_texts, with_texts
+from showtally.llm.tables import for_python, identified_texts, with_texts
 from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
 from showtally.operators.skew import SALT, join_summary, salt_frequent_keys
-from showtally.operators.tasks import spread
 from showtally.settings import SHUFFLE_PARTITIONS
 from showtally.workspace import materialize
 
@@ -130,7 +129,7 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
             )
 
     schema = "doc_id long, signature array<long>, first array<int>, last array<int>"
-    stored = materialize(spread(identified_texts(docs)).mapInArrow(of_batches, schema))
+    stored = materialize(for_python(identified_texts(docs)).mapInArrow(of_batches, schema))
     return stored.select("doc_id", F.inline(F.arrays_zip("signature", "first", "last")))
 
 

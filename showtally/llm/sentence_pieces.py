@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from showtally.llm.batches import Ragged, small_batches
 from showtally.llm.piece_model import CONTROL, MARKER, UNKNOWN, PieceModel
+from showtally.llm.tables import for_python
 from showtally.llm.token_cache import (
     ENCODING_SLICE_BYTES,
     TokenCache,
@@ -22,7 +23,6 @@ from showtally.llm.token_cache import (
     encode_each,
     use_threads,
 )
-from showtally.operators.tasks import spread
 
 # Follows the cached ids of a word that the two libraries encode differently.
 _DISPUTED = -1
@@ -35,7 +35,8 @@ class SentencePieces:
         serialized = Path(model_path).read_bytes()
         model = PieceModel.parse(serialized)
         self._threads, self._by_word = threads, model.keeps_words_apart
-        self._encoders = spark.sparkContext.broadcast((model.tokenizer().to_str(), serialized))
+        encoders = model.tokenizer(), SentencePieceProcessor(model_proto=serialized)
+        self._encoders = spark.sparkContext.broadcast(encoders)
         self._decoder = _Decoder(model)
 
     def encode(self, docs: DataFrame, verify: bool = True) -> DataFrame:
@@ -52,9 +53,8 @@ class SentencePieces:
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             use_threads(threads)
-            cache = None
+            cache = _cached_encoder(*encoders.value, verify)
             for batch in small_batches(batches, size=ENCODING_SLICE_BYTES):
-                cache = cache or _cached_encoder(*encoders.value, verify)
                 text = Ragged.from_bytes(batch["text"])
                 ids = cache.encode(*(_separate_words(text) if by_word else (text, text.offsets)))
                 parity = round_trip = pa.nulls(len(batch), pa.bool_())
@@ -72,7 +72,7 @@ class SentencePieces:
                     }
                 )
 
-        return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+        return for_python(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
             encode_batches,
             "doc_id long, ids array<int>, n_tokens long, parity boolean, round_trip boolean",
         )
@@ -95,10 +95,9 @@ class SentencePieces:
         return encoded.select("doc_id", to_text("ids").alias("text"))
 
 
-def _cached_encoder(definition: str, serialized: bytes, verify: bool) -> TokenCache:
-    tokenizer = Tokenizer.from_str(definition)
-    original = SentencePieceProcessor(model_proto=serialized)
-
+def _cached_encoder(
+    tokenizer: Tokenizer, original: SentencePieceProcessor, verify: bool
+) -> TokenCache:
     def encode_batch(words: list[str]) -> list[list[int]]:
         ours = [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         theirs = original.encode(words, num_threads=1) if verify else ours

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showtally.operators.tasks import spread
 from showtally.sources.tables import scan_table, table_path
 
 SCHEMAS = {
@@ -14,6 +15,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A prime, so that ids with a pattern in their low bits do not collide. The bits take 8 MiB.
 _BITMAP_BITS = 2**26 - 5
 
@@ -23,6 +26,17 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, table))
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready a table of texts for Python tasks: give every core a share, in small batches.
+
+    Both the JVM and the workers keep buffers of several batches outside the heap. So this lowers
+    the size of Arrow batches for the session, unless the session has set one itself.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(_BATCH_SETTING, conf.get(_BATCH_SETTING, "4m"))
+    return spread(docs)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id."""
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
