@@ -8,9 +8,9 @@ document with a smaller id has one with nearly the same set of tokens.
    passage in a million documents makes a million echoes, and not all their pairs.
 3. An interval join finds where echoes of one source overlap under enough hash functions.
 4. Those subsequences are aligned with the source and verified by their exact Jaccard index.
-5. The first holder of a signature may have only a part of a passage that later documents share in
-   full. Subsequences that echo but were not verified are therefore also matched word for word
-   among themselves, so that no passage is ever left word for word in two documents.
+5. The first holder of a signature may have only a part or a variant of a passage. Subsequences
+   that echo but were not verified therefore go on to the other earlier holders that their rare
+   tokens leave possible, to ever more at a time, until they are verified or none is left.
 """
 
 from __future__ import annotations
@@ -23,20 +23,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
-from showtally.llm.tables import for_python, identified_texts, with_texts
+from showtally.llm.rare_tokens import rare_token_buckets
+from showtally.llm.tables import for_python, identified_texts, likely_among, with_texts
 from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
 from showtally.operators.skew import SALT, join_summary, salt_frequent_keys
 from showtally.settings import SHUFFLE_PARTITIONS
-from showtally.workspace import materialize
+from showtally.workspace import materialize, run_folder
 
 _SUBSEQUENCES_AT_ONCE = 4096
 _SPANS = "array<struct<start: int, end: int>>"
+_KEYS = ["doc_id", "version"]
+
+# A frequent passage is verified by one of its first few holders, which spares it all the others.
+_FIRST_HOLDERS = 8
+_HOLDER_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -67,20 +73,12 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     The spans are in order. Each has the index of its first word, and of the word after its last.
     """
-    windows = _windows(docs, rule)
-    holders = windows.groupBy("signature").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("rows")
-    )
-    shared = holders.where("source < latest").drop("latest")
-    echoes = join_summary(windows, shared, "signature", "doc_id").where("source < doc_id")
-    candidates = materialize(_candidates(materialize(echoes.drop("signature")), rule))
-    verified = materialize(_verify(docs, candidates, rule))
-
-    keys = ["doc_id", "version"]
-    spans = verified.select(*keys, F.inline("spans")).unionByName(_exact_repeats(verified, rule))
-    merged = overlaps(spans.selectExpr(*keys, "start AS first", "end - 1 AS last"), keys, 1)
-    span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
-    return merged.groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    shared = _shared_windows(docs, rule)
+    echoes = shared.where("source < doc_id").repartition("doc_id")
+    found = _merged(_verify(docs, overlaps(echoes, ["doc_id", "source"], rule.min_votes), rule))
+    found = _with_other_holders(docs, shared, found, rule)
+    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.min_words)
+    return found.withColumn("spans", long_enough).where(F.size("spans") > 0)
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -133,30 +131,120 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     return stored.select("doc_id", F.inline(F.arrays_zip("signature", "first", "last")))
 
 
-def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, ``ranges`` of subsequences: to verify with a source, or without one, to probe.
+def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows whose signature is in several documents, of which ``source`` is the first."""
+    windows = _windows(docs, rule)
+    holders = windows.groupBy("signature").agg(
+        F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("rows")
+    )
+    shared = holders.where("source < latest").drop("latest")
+    return materialize(join_summary(windows, shared, "signature", "doc_id"))
 
-    If two documents share a subsequence and its earlier holder is not the source of enough of its
-    signatures, then both of them echo under all the other hash functions. Those are the probes.
-    """
-    echoes = echoes.repartition("doc_id")
-    agreed = overlaps(echoes, ["doc_id", "source"], rule.min_votes)
-    # A margin lets verification follow a passage through places where too few hashes agree.
-    margins = {"first": F.col("first") - rule.tokens, "last": F.col("last") + rule.tokens}
-    widened = overlaps(agreed.withColumns(margins), ["doc_id", "source"], 1)
-    probed = overlaps(echoes, ["doc_id"], rule.hashes - rule.min_votes + 1)
-    ranges = widened.unionByName(probed, allowMissingColumns=True)
-    listed = F.collect_list(F.struct("source", "first", "last"))
-    return ranges.groupBy("doc_id").agg(listed.alias("ranges"))
+
+def _merged(verified: DataFrame) -> DataFrame:
+    """One stored row per text, with its ``spans`` in order and those that touch made one."""
+    spans = verified.select(*_KEYS, F.inline("spans"))
+    merged = overlaps(spans.selectExpr(*_KEYS, "start AS first", "end - 1 AS last"), _KEYS, 1)
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
+    listed = F.sort_array(F.collect_list(span)).alias("spans")
+    return materialize(merged.groupBy(*_KEYS).agg(listed))
 
 
-def overlaps(intervals: DataFrame, by: list[str], needed: int) -> DataFrame:
-    """The longest ranges ``first`` to ``last`` that at least ``needed`` intervals cover.
+def _with_other_holders(
+    docs: DataFrame, shared: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Add to ``found`` what repeats any other earlier holder of its signatures than the first."""
+    covered = found.select(*_KEYS, _runs_inside(rule.shingle_words).alias("settled"))
+    questions, holders = rare_token_buckets(
+        _open_regions(docs, shared, found, rule), covered, rule.tokens, rule.similarity
+    )
+    end = F.col("high") + rule.shingle_words
+    settled = F.exists("spans", lambda span: (span["start"] <= F.col("low")) & (end <= span["end"]))
+    at_once = _FIRST_HOLDERS
+    while not (questions := _as_table(questions)).isEmpty():
+        verified = _verify(docs, _with_sources(questions, holders, at_once), rule)
+        found = _merged(found.unionByName(verified))
+        questions = questions.where(F.col("holders") > at_once).join(found, _KEYS, "left")
+        questions = questions.where(F.col("spans").isNull() | ~settled).drop("spans")
+        at_once *= _HOLDER_GROWTH
+    return found
+
+
+def _as_table(df: DataFrame) -> DataFrame:
+    """Store rows with their true size; a checkpoint keeps an estimate that each join multiplies."""
+    path = run_folder(df.sparkSession, "questions")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _with_sources(questions: DataFrame, holders: DataFrame, at_once: int) -> DataFrame:
+    """Pair questions with all their holders, or with the first in each of ``at_once`` shares."""
+    asked = materialize(questions.groupBy("bucket", "holders").agg(F.count("*").alias("rows")))
+    share = F.pmod(F.xxhash64("source"), F.lit(at_once))
+    share = F.when(F.col("holders") > at_once, share).otherwise(F.col("source")).alias("share")
+    chosen = join_summary(holders, asked.withColumn("rows", F.col("holders")), "bucket", "source")
+    chosen = chosen.groupBy("bucket", share).agg(F.min("source").alias("source"))
+    questions, chosen = salt_frequent_keys(questions, chosen, asked, "bucket", "doc_id")
+    pairs = questions.join(chosen, ["bucket", SALT]).where("source < doc_id")
+    return pairs.select("doc_id", "source", "first", "last").repartition("doc_id")
+
+
+def _open_regions(
+    docs: DataFrame, shared: DataFrame, found: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The tokens of subsequences that echo outside ``found``, and of those that they can repeat."""
+    echoes = shared.where("source < doc_id").repartition("doc_id")
+    echoing = materialize(overlaps(echoes, ["doc_id"], rule.min_votes))
+    versions = likely_among(identified_texts(docs), echoing)
+    versions = versions.select("doc_id", F.xxhash64("text").alias("version")).distinct()
+    inside = found.select(*_KEYS, F.inline(_runs_inside(rule.min_words))).where("first <= last")
+    ranges = echoing.join(versions, "doc_id").withColumn("weight", F.lit(1))
+    ranges = ranges.unionByName(inside.withColumn("weight", F.lit(-1)))
+    ranges = _listed(overlaps(ranges, _KEYS, 1, F.col("weight")), "first", "last")
+
+    def meets(run: Column) -> Column:
+        return (run["first"] <= F.col("last")) & (F.col("first") <= run["last"])
+
+    is_open = F.coalesce(F.exists("ranges", meets), F.lit(False))
+    latest = F.max(F.when(is_open, F.col("doc_id"))).alias("latest")
+    wanted = echoes.join(ranges, "doc_id", "left").groupBy("signature")
+    wanted = wanted.agg(latest, F.count("*").alias("rows")).dropna()
+    held = join_summary(shared, wanted, "signature", "doc_id").where("doc_id <= latest")
+    regions = _listed(overlaps(held, ["doc_id"], rule.min_votes), "first", "last")
+    texts = with_texts(materialize(regions), docs).withColumn("version", F.xxhash64("text"))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _extract_passages(rule, batches):
+            tokens = shingles(Ragged.from_bytes(batch["words"], np.uint64), rule.shingle_words)
+            lists = Ragged(tokens.values.view(np.int64), tokens.offsets).to_lists()
+            yield batch.drop_columns("words").append_column("tokens", lists)
+
+    schema = "doc_id long, version long, first int, tokens array<long>"
+    return materialize(texts.mapInArrow(of_batches, schema))
+
+
+def _runs_inside(words: int) -> Column:
+    """For each of the ``spans``, where its ``first`` and ``last`` run of so many words start."""
+
+    def runs(span: Column) -> Column:
+        return F.struct(span["start"].alias("first"), (span["end"] - words).alias("last"))
+
+    return F.transform("spans", runs)
+
+
+def _listed(ranges: DataFrame, *fields: str) -> DataFrame:
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("ranges"))
+
+
+def overlaps(
+    intervals: DataFrame, by: list[str], needed: int, weight: Column | int = 1
+) -> DataFrame:
+    """The longest ranges ``first`` to ``last`` that intervals of ``needed`` total weight cover.
 
     This joins the intervals of a group by one sweep over their ends, without forming pairs.
     """
-    opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
-    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
+    opening = F.struct(F.col("first").alias("at"), F.lit(weight).alias("step"))
+    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-weight).alias("step"))
     sweep = Window.partitionBy(*by).orderBy("at")
     events = intervals.select(*by, F.inline(F.array(opening, closing)))
     events = events.withColumn("covered", F.sum("step").over(sweep) >= needed)
@@ -165,14 +253,18 @@ def overlaps(intervals: DataFrame, by: list[str], needed: int) -> DataFrame:
     return turns.where("covered").select(*by, F.col("at").alias("first"), "last")
 
 
-def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """Stream the candidate passages past the text of their source, which arrives first."""
+def _verify(docs: DataFrame, ranges: DataFrame, rule: PassageRule) -> DataFrame:
+    """Stream ranges of subsequences past the text of their source, which arrives first."""
+    # A margin lets verification follow a passage through places where too few hashes agree.
+    margins = {"first": F.col("first") - rule.tokens, "last": F.col("last") + rule.tokens}
+    widened = overlaps(ranges.withColumns(margins), ["doc_id", "source"], 1)
+    candidates = materialize(_listed(widened, "source", "first", "last"))
     texts = with_texts(candidates, docs).withColumn("version", F.xxhash64("text"))
     passages = texts.mapInArrow(
         partial(_extract_passages, rule),
-        "doc_id long, version long, source long, first int, words binary, probed binary",
+        "doc_id long, version long, source long, first int, words binary",
     )
-    wanted = candidates.select(F.explode("ranges.source").alias("doc_id")).dropna()
+    wanted = candidates.select(F.explode("ranges.source").alias("doc_id"))
     counts = materialize(wanted.groupBy("doc_id").agg(F.count("*").alias("rows")))
     sources = with_texts(counts.select("doc_id"), docs).toDF("source", "text")
     passages, sources = salt_frequent_keys(
@@ -180,47 +272,34 @@ def _verify(docs: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFr
     )
     rows = passages.unionByName(sources, allowMissingColumns=True)
     partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
-    rows = rows.repartition(partitions, F.coalesce("source", "doc_id"), SALT)
+    rows = rows.repartition(partitions, "source", SALT)
     return rows.sortWithinPartitions("source", F.asc_nulls_first("doc_id")).mapInArrow(
-        partial(_verify_passages, rule),
-        f"doc_id long, version long, spans {_SPANS}, open array<struct<start: int, digest: long>>",
+        partial(_verify_passages, rule), f"doc_id long, version long, spans {_SPANS}"
     )
 
 
 def _extract_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The words of each range with a source, and of the probed subsequences outside those."""
+    """The words of each range that lies in its text, with the range's other fields."""
     for batch in small_batches(batches):
         words = split_words(batch["text"]).hashes
         owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["ranges"]))
-        source, first, last = batch["ranges"].flatten().flatten()
+        ranges = pa.RecordBatch.from_struct_array(batch["ranges"].flatten())
         counts = np.maximum(words.lengths - rule.min_words + 1, 0)[owners, None]
-        bounds = np.column_stack([first, last.to_numpy() + 1]).clip(0, counts)
-        bounds = bounds + words.offsets[owners, None]
-        has_source = source.is_valid().to_numpy(zero_copy_only=False)
-        probed = _mask(bounds[~has_source], len(words.values))
-        sourced = has_source & (bounds[:, 0] < bounds[:, 1])
-        others = _runs(probed & ~_mask(bounds[sourced], len(words.values)))
-
-        starts, stops = np.concatenate([bounds[sourced], others]).T
-        ends, rows = stops + rule.min_words - 1, np.searchsorted(words.offsets, starts, "right") - 1
-        sources = [source.filter(sourced), pa.nulls(len(others), pa.int64())]
+        bounds = np.column_stack([ranges["first"], ranges["last"].to_numpy() + 1]).clip(0, counts)
+        kept = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
+        rows, others = owners[kept], ranges.take(kept).drop_columns(["first", "last"])
+        starts, stops = (bounds[kept] + words.offsets[rows, None]).T
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "version": batch["version"].take(rows),
-                "source": pa.concat_arrays(sources),
-                "first": (starts - words.offsets[rows]).astype(np.int32),
-                "words": stretches(words.values, starts, ends).to_binary(),
-                "probed": stretches(probed, starts, stops).to_binary(),
+                **dict(zip(others.column_names, others.columns)),
+                "first": bounds[kept, 0].astype(np.int32),
+                "words": stretches(words.values, starts, stops + rule.min_words - 1).to_binary(),
             }
         )
 
 
-def _mask(spans: np.ndarray, size: int) -> np.ndarray:
-    opened, closed = (np.bincount(ends, minlength=size + 1) for ends in spans.T)
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
 def _runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 
@@ -228,7 +307,7 @@ def _runs(mask: np.ndarray) -> np.ndarray:
 def _verify_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
     source_id = source = None
     for batch in small_batches(small_batches(batches), "words"):
-        spans, still_open = [], []
+        spans = []
         texts = split_words(batch["text"]).hashes
         passages = Ragged.from_bytes(batch["words"], np.uint64)
         held, asked = (
@@ -236,27 +315,21 @@ def _verify_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> It
             for words in (texts, passages)
         )
         keys = zip(batch["source"].to_pylist(), batch["first"].to_pylist())
-        marks = Ragged.from_bytes(batch["probed"], bool).rows()
-        for (wanted, first), own, (tokens, digests), probed in zip(keys, held, asked, marks):
+        for (wanted, first), own, (tokens, digests) in zip(keys, held, asked):
             if first is None:
                 source_id, source = wanted, _Source(rule, *own)
                 continue
-            has_source = wanted is not None and wanted == source_id
+            has_source = wanted == source_id
             found = source.match(tokens, digests) if has_source else np.empty((0, 2), np.int64)
             spans.append(found + first)
-            rest = np.flatnonzero(probed & ~_mask(found - [0, rule.min_words - 1], len(probed)))
-            still_open.append(np.column_stack([rest + first, digests[rest].view(np.int64)]))
         if spans:
-            keys = batch.select(["doc_id", "version"]).drop_null()
-            keys = keys.append_column("spans", _pair_lists(spans, "end", np.int32))
-            yield keys.append_column("open", _pair_lists(still_open, "digest", np.int64))
+            yield batch.select(_KEYS).drop_null().append_column("spans", _span_lists(spans))
 
 
-def _pair_lists(rows: list[np.ndarray], second: str, dtype) -> pa.Array:
-    """Two-column matrices as lists of structs of ``start`` and a second field."""
-    pairs = np.concatenate([np.empty((0, 2), np.int64), *rows])
-    fields = [pairs[:, 0].astype(np.int32), pairs[:, 1].astype(dtype)]
-    structs = pa.StructArray.from_arrays(fields, ["start", second])
+def _span_lists(rows: list[np.ndarray]) -> pa.Array:
+    """Two-column matrices as lists of structs of ``start`` and ``end``."""
+    fields = list(np.concatenate(rows).astype(np.int32).T)
+    structs = pa.StructArray.from_arrays(fields, ["start", "end"])
     return Ragged.from_lengths(structs, list(map(len, rows))).to_lists()
 
 
@@ -273,8 +346,7 @@ class _Source:
         spans = [_runs(exact) + [0, min_words - 1]]
         if len(self.digests) and not exact.all():
             spans.extend(self._near_spans(tokens, ~exact))
-        merged = _merge_spans(np.concatenate(spans))
-        return merged[merged[:, 1] - merged[:, 0] >= min_words]
+        return _merge_spans(np.concatenate(spans))
 
     def _near_spans(self, tokens: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
         """For each similar subsequence, the words from its first to its last shared token."""
@@ -319,17 +391,6 @@ def _merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[opens], ends[np.roll(opens, -1)]])
 
 
-def _exact_repeats(verified: DataFrame, rule: PassageRule) -> DataFrame:
-    """The unverified subsequences that an earlier document has among its own, word for word."""
-    probes = verified.select("doc_id", "version", F.inline("open"))
-    holders = probes.groupBy("digest").agg(
-        F.min("doc_id").alias("source"), F.count("*").alias("rows")
-    )
-    repeats = join_summary(probes, holders.where("rows > 1"), "digest", "doc_id")
-    end = (F.col("start") + rule.min_words).alias("end")
-    return repeats.where("source < doc_id").select("doc_id", "version", "start", end)
-
-
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     cleaned, counts = [None] * len(texts), pc.list_value_length(spans).to_numpy()
     cuts = Ragged.from_lengths(np.column_stack(spans.flatten().flatten()), counts)

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from showtally.llm.compact_windows import compact_windows
 from showtally.llm.queries import deduplicated_passages
 from showtally.llm.repeated_passages import PassageRule, remove_repeated_passages
 from showtally.llm.tables import load
-from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words_of
 from tests.support import tuples
 
 
@@ -25,6 +26,29 @@ def words_in_earlier_runs(rows, width: int) -> dict[int, set[int]]:
     return covered
 
 
+def words_in_similar_runs(rows) -> dict[int, set[int]]:
+    """By brute force, stretches of 50 words or more whose runs a smaller id has at 0.8."""
+    holders, covered = defaultdict(list), {}
+    for doc_id, text in sorted(rows):
+        words = words_of(text)
+        tokens = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        runs = [frozenset(tokens[at : at + 46]) for at in range(len(words) - 49)]
+        marked = set()
+        for known, others in {holder for token in tokens for holder in holders[token]}:
+            for at, run in enumerate(runs):
+                if len(run & known) / len(run) < 0.8:
+                    continue
+                if any(len(run & other) / len(run | other) >= 0.8 for other in others):
+                    shared = [n for n in range(at, at + 46) if tokens[n] in known]
+                    marked.update(range(shared[0], shared[-1] + 5))
+        stretches = (set(range(at, at + 50)) for at in marked)
+        covered[doc_id] = set().union(*(stretch for stretch in stretches if stretch <= marked))
+        holder = frozenset(tokens), frozenset(runs)
+        for token in holder[0]:
+            holders[token].append(holder)
+    return covered
+
+
 def removed_words(result, rows) -> dict[int, set[int]]:
     """What was cut, after checking that the texts and counts agree with the spans."""
     texts, removed = dict(rows), {}
@@ -91,6 +115,35 @@ def test_passages_too_short_to_repeat_exactly_around_a_changed_word_are_found(sp
     assert sum(removed[n] == set(range(20, 90)) for n in range(300, 600)) >= 0.97 * 300
 
 
+def test_near_repeats_are_found_behind_earlier_fragments_and_variants(spark):
+    rng = random.Random(3)
+    texts, copies = [], []
+    for trial in range(200):
+        words = prose(rng, 70)
+        if trial % 2:
+            texts.append([*words[:25], "variant", *words[26:]])
+        else:
+            for at in range(0, 60, 10):
+                texts.append([*prose(rng, 25), *words[at : at + 20], *prose(rng, 25)])
+        texts += [words, [*prose(rng, 20), *words[:35], "changed", *words[36:]]]
+        copies.append(len(texts) - 1)
+    rows = list(enumerate(map(" ".join, texts)))
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)), rows)
+    expected = words_in_similar_runs(rows)
+    assert all(removed[n] <= expected[n] for n in expected) and all(expected[n] for n in copies)
+    assert sum(removed[n] == expected[n] for n in copies) >= 0.97 * len(copies)
+
+
+def test_a_large_group_of_variants_is_cut_as_by_brute_force(spark):
+    rng = random.Random(5)
+    words = prose(rng, 70)
+    rows = [(n, " ".join(edited(rng, words, 3 if n < 40 else 1))) for n in range(100)]
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)), rows)
+    expected = words_in_similar_runs(rows)
+    assert all(removed[n] <= expected[n] for n in expected)
+    assert sum(removed[n] == expected[n] for n in expected) >= 0.97 * len(rows)
+
+
 def test_near_repeats_go_and_odd_rows_are_left_alone(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(count))
