@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
-from showtally.llm.rare_tokens import rare_token_buckets
+from showtally.llm.rare_tokens import SLACK, counted_from, rare_token_buckets, window_counts
 from showtally.llm.tables import for_python, identified_texts, likely_among, with_texts
 from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
@@ -345,29 +345,67 @@ class _Source:
         min_words, exact = self.rule.min_words, _find(self.digests, digests) >= 0
         spans = [_runs(exact) + [0, min_words - 1]]
         if len(self.digests) and not exact.all():
-            spans.extend(self._near_spans(tokens, ~exact))
+            spans.extend(self._near_spans(tokens, digests, ~exact))
         return _merge_spans(np.concatenate(spans))
 
-    def _near_spans(self, tokens: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    def _near_spans(
+        self, tokens: np.ndarray, digests: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """For each similar subsequence, the words from its first to its last shared token."""
         width, similarity = self.rule.tokens, self.rule.similarity
-        entries = _find(self.vocabulary, tokens)
+        entries, counted = _find(self.vocabulary, tokens), counted_from(tokens, width)
+        sizes, most = (window_counts(counted, marks >= 0, width) for marks in (counted, entries))
+        promising = np.flatnonzero(wanted & (most / sizes >= similarity))
         known = np.flatnonzero(entries >= 0)
         shifts = self.first_places[entries[known]] - known
-        starts = np.flatnonzero(wanted)
-        lows, highs = np.searchsorted(known, starts), np.searchsorted(known, starts + width)
-        promising = np.flatnonzero(highs - lows >= similarity * width)
+        elsewhere = {}
         for done in range(0, len(promising), _SUBSEQUENCES_AT_ONCE):
-            some = promising[done : done + _SUBSEQUENCES_AT_ONCE]
-            # A subsequence is laid on the source by the middle one of its shared tokens.
-            aligned = starts[some] + shifts[(lows[some] + highs[some]) // 2]
-            ours = sliding_window_view(tokens, width)[starts[some]]
+            starts = promising[done : done + _SUBSEQUENCES_AT_ONCE]
+            lows, highs = np.searchsorted(known, starts), np.searchsorted(known, starts + width)
+            # Most subsequences match where the middle one of their shared tokens first occurs.
+            aligned = starts + shifts[(lows + highs) // 2]
+            ours = sliding_window_view(tokens, width)[starts]
             theirs = sliding_window_view(self.tokens, width)[aligned.clip(0, len(self.digests) - 1)]
             union = _distinct_counts(np.hstack([ours, theirs]))
-            shared = _distinct_counts(ours) + _distinct_counts(theirs) - union
-            some = some[shared / union >= similarity]
-            ends = known[highs[some] - 1] + self.rule.shingle_words
-            yield np.column_stack([known[lows[some]], ends])
+            similar = (sizes[starts] + _distinct_counts(theirs) - union) / union >= similarity
+            least_union = sizes[starts] + np.maximum(self._least_size - most[starts], 0)
+            for row in np.flatnonzero(~similar & (most[starts] / least_union >= similarity)):
+                if (digest := digests[starts[row]]) not in elsewhere:
+                    elsewhere[digest] = self._has_similar(np.unique(ours[row]))
+                similar[row] = elsewhere[digest]
+            ends = known[highs[similar] - 1] + self.rule.shingle_words
+            yield np.column_stack([known[lows[similar]], ends])
+
+    def _has_similar(self, members: np.ndarray) -> bool:
+        """Whether any subsequence is similar to a set of tokens, by a sweep over their places."""
+        similarity, (order, ordered) = self.rule.similarity, self._places
+        bounds = (np.searchsorted(ordered, members, side) for side in ("left", "right"))
+        lasts = np.sort(stretches(order, *bounds).values)
+        firsts = np.sort(self._counted[lasts])
+        needed = max(int(np.ceil(similarity * len(members) - SLACK)), 1)
+        lows = firsts[needed - 1 :]
+        highs = np.minimum(lasts[: len(lows)] + 1, len(self.digests))
+        ranges = _merge_spans(np.column_stack([lows, highs])[lows < highs])
+        starts = np.concatenate([lasts[:0], *(np.arange(low, high) for low, high in ranges)])
+        shared = np.searchsorted(firsts, starts, "right") - np.searchsorted(lasts, starts)
+        return bool((shared / (len(members) + self._sizes[starts] - shared) >= similarity).any())
+
+    @cached_property
+    def _places(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.tokens)
+        return order, self.tokens[order]
+
+    @cached_property
+    def _counted(self) -> np.ndarray:
+        return counted_from(self.tokens, self.rule.tokens)
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return window_counts(self._counted, self._counted >= 0, self.rule.tokens)
+
+    @cached_property
+    def _least_size(self) -> int:
+        return self._sizes.min()
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -144,6 +144,17 @@ def test_a_large_group_of_variants_is_cut_as_by_brute_force(spark):
     assert sum(removed[n] == expected[n] for n in expected) >= 0.97 * len(rows)
 
 
+def test_a_near_repeat_is_found_when_its_source_quotes_a_part_of_it_earlier(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 70) for _ in range(100)]
+    sources = [[*words[20:50], *prose(rng, 60), *words] for words in passages]
+    copies = [[*words[:35], "changed", *words[36:]] for words in passages]
+    rows = list(enumerate(map(" ".join, sources + copies)))
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)), rows)
+    assert not any(removed[n] for n in range(100))
+    assert sum(removed[n] == set(range(70)) for n in range(100, 200)) >= 0.97 * 100
+
+
 def test_near_repeats_go_and_odd_rows_are_left_alone(spark):
     def numbered(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(count))
