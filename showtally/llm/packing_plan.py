@@ -18,6 +18,10 @@ Configuration = tuple[int, ...]
 _STEP_SHARE = 0.5
 _LEARNING_RATE = 0.02
 
+# A solution may exceed the program's proven lower bound by this share, and by one sequence.
+GAP = 0.005
+
+_FIRST_CLASSES = 64
 _EPSILON = 1e-6
 
 
@@ -36,6 +40,90 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
+    """Fractional uses of configurations that cover ``demand``, within ``GAP`` of the fewest.
+
+    Multiplicative weights mostly fill every sequence, and nothing can be better. Otherwise the
+    program is solved by column generation, with lengths rounded up to ever finer classes, until a
+    dual bound proves the gap or each length is a class of its own.
+    """
+    capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
+    uses, classes, tops = _by_multiplicative_weights(demand), _FIRST_CLASSES, ()
+    enough = (1 + GAP) * (np.arange(capacity + 1.0) @ demand) / capacity + 1
+    while sum(uses.values()) > enough and len(tops) < len(lengths):
+        tops = _class_tops(demand, classes)
+        counts = np.bincount(np.searchsorted(tops, lengths), demand[lengths])
+        rounded, prices = _by_column_generation(tops, counts, capacity, enough)
+        if sum(rounded.values()) < sum(uses.values()):
+            uses = _with_true_lengths(rounded, tops, demand)
+        sloped = np.interp(np.arange(capacity + 1), [0, *tops], [0, *prices[tops]])
+        for spread in (sloped * (demand > 0), np.maximum.accumulate(prices) * (demand > 0)):
+            best = spread[list(most_valuable_filling(spread, capacity))].sum()
+            enough = max(enough, (1 + GAP) * (spread @ demand) / best + 1)
+        classes *= 2
+    return uses
+
+
+def _class_tops(demand: np.ndarray, classes: int) -> np.ndarray:
+    """The longest length of each class. Frequent lengths end one, and so are not rounded."""
+    lengths = np.flatnonzero(demand)
+    if classes >= len(lengths):
+        return lengths
+    mass = np.cumsum(np.sqrt(demand[lengths] * np.diff(lengths, append=lengths[-1] + 1)))
+    even = np.searchsorted(mass, np.linspace(0, mass[-1], classes))
+    return lengths[np.union1d(even, np.argsort(demand[lengths], kind="stable")[-classes // 8 :])]
+
+
+def _by_column_generation(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int, enough: float
+) -> tuple[dict[Configuration, float], np.ndarray]:
+    """The simplex method with knapsack pricing: uses, and the prices of the best dual bound.
+
+    It ends at ``enough`` sequences, or within a quarter of ``GAP`` of that bound.
+    """
+    basis = [(length,) * (capacity // length) for length in lengths.tolist()]
+    inverse = np.diag(1 / (capacity // lengths))
+    # Slightly uneven demands break the ties on which the method could cycle.
+    uses = inverse @ (counts * (1 + _EPSILON * np.random.default_rng(0).random(len(counts))))
+    bound, proof = 0.0, None
+    while True:
+        prices = np.zeros(capacity + 1)
+        prices[lengths] = inverse.sum(axis=0).clip(0)
+        configuration = most_valuable_filling(prices, capacity)
+        if (proven := prices[lengths] @ counts / prices[list(configuration)].sum()) > bound:
+            bound, proof = proven, prices
+        if uses.sum() <= max(enough, (1 + GAP / 4) * bound):
+            return dict(zip(basis, uses)), proof
+        direction = inverse[:, np.searchsorted(lengths, configuration)].sum(axis=1)
+        falling = np.flatnonzero(direction > _EPSILON / capacity)
+        leaving = falling[(uses[falling] / direction[falling]).argmin()]
+        step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
+        uses = (uses - step * direction).clip(0)
+        inverse -= np.outer(direction, row)
+        basis[leaving], uses[leaving], inverse[leaving] = configuration, step, row
+
+
+def _with_true_lengths(
+    rounded: dict[Configuration, float], tops: np.ndarray, demand: np.ndarray
+) -> dict[Configuration, float]:
+    """Deal the lengths of each class out to the places that were planned for its longest."""
+    left, uses, members = demand.astype(np.float64), defaultdict(float), defaultdict(list)
+    for length in np.flatnonzero(demand).tolist():
+        members[tops[np.searchsorted(tops, length)]].append(length)
+    for places, wanted in rounded.items():
+        while wanted > _EPSILON and any(members[top] for top in places):
+            configuration = tuple(members[top][-1] for top in places if members[top])
+            lengths, copies = np.unique(configuration, return_counts=True)
+            step = min(wanted, (left[lengths] / copies).min())
+            uses[configuration] += step
+            left[lengths] -= step * copies
+            wanted -= step
+            for top in places:
+                if members[top] and left[members[top][-1]] < _EPSILON:
+                    members[top].pop()
+    return uses
+
+
+def _by_multiplicative_weights(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional uses of configurations that cover ``demand``, by multiplicative weights.
 
     Each step takes the most valuable configuration around the longest length that is still open,

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from showtally.llm.packing import assemble_sequences, pack_pieces, token_pieces
-from showtally.llm.packing_plan import most_valuable_filling, plan_sequences
+from showtally.llm.packing_plan import _add_by_best_fit, most_valuable_filling, plan_sequences
 from showtally.llm.queries import PACKING_TOKENIZER, packed_sequences
 from showtally.llm.tables import load
 from showtally.llm.token_cache import tokenizer_file
@@ -69,6 +69,13 @@ def test_the_plan_is_optimal_where_best_fit_decreasing_needs_eleven_for_nine():
     assert plan_sequences(demand).total() == 900
 
 
+def test_short_pieces_are_saved_for_a_length_that_holds_a_third_of_the_pieces():
+    lengths = np.random.default_rng(0).lognormal(6.3, 1, 10_000).astype(int) % 2048 + 1
+    demand = np.bincount(lengths, minlength=2049)
+    demand[700] += 5000
+    assert plan_sequences(demand).total() <= 1.005 * _add_by_best_fit(Counter(), demand).total()
+
+
 def test_the_query_packs_every_token_with_next_to_no_waste(spark, datasets):
     rows = tuples(load(spark, datasets["sf0.01"], "documents"), "doc_id", "text")
     placed = packed_sequences(spark, datasets["sf0.01"])
