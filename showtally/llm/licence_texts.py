@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 _ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
@@ -127,6 +128,16 @@ _NOTICE_OPENINGS = (
     "This work is licensed under",
 )
 
+# What follows this line only explains how to apply a licence, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    """The entire texts of long licences, titles included, from files named by identifier."""
+    folder = files("showtally.llm") / "long_licences"
+    paths = {licence: folder / f"{licence}.txt" for licence in _LICENCES}
+    return {licence: path.read_text("utf-8") for licence, path in paths.items() if path.is_file()}
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Identifier, kind and text of every full text, with or without a title, and every notice."""
@@ -139,3 +150,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         if licence in FULL_TEXTS:
             for title in ["", *names]:
                 yield licence, kind, f"{title}\n{FULL_TEXTS[licence]}"
+    for licence, text in long_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys([text, terms + end, terms]):
+            yield licence, _LICENCES[licence][0], form

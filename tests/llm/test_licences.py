@@ -2,7 +2,7 @@
 
 import textwrap
 
-from showtally.llm.licence_texts import FULL_TEXTS, MIT
+from showtally.llm.licence_texts import FULL_TEXTS, MIT, long_texts
 from showtally.llm.licences import scan_licences, standard_licences
 from showtally.llm.queries import document_licences
 from showtally.llm.tables import load
@@ -56,6 +56,21 @@ def test_a_licence_is_known_through_changes_of_form_but_not_of_terms(spark):
     assert found == [(n, *expected) for n, expected in enumerate(cases.values())]
 
 
+def test_long_licences_are_known_as_entire_texts(spark):
+    texts = long_texts()
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    apache = texts["Apache-2.0"]
+    cases = {texts[name]: [name] for name in names} | {
+        apache.partition("APPENDIX")[0]: ["Apache-2.0"],
+        apache.replace("[yyyy] [name of copyright owner]", "2020 A. Holder"): ["Apache-2.0"],
+        # This change of terms is made up for the test.
+        apache.replace("irrevocable", "revocable"): [],
+    }
+    found = scan_licences(documents(spark, [*enumerate(cases)]), standard_licences(spark))
+    expected = [(n, licences, bool(licences)) for n, licences in enumerate(cases.values())]
+    assert tuples(found, "doc_id", "licences", "is_licence_text") == expected
+
+
 def test_callers_can_bring_their_own_texts_in_any_number(spark, any_limits):
     rows = [(f"House-{n}", "restricted", f"House rule {n % 5}") for n in range(6)]
     known = frame(spark, "licence string, kind string, text string", [*rows, ("None", None, None)])
