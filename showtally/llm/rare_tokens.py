@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged
+from showtally.llm.tables import in_several_documents
 from showtally.operators.skew import join_summary
 from showtally.workspace import materialize
 
@@ -34,15 +35,16 @@ def rare_token_buckets(
 ) -> tuple[DataFrame, DataFrame]:
     """Questions and holders, which share a ``bucket`` wherever their subsequences can be similar.
 
-    ``regions`` is stored, and has the ``tokens`` of a ``doc_id`` and ``version`` from ``first`` on.
-    ``covered`` has their ranges of tokens that are ``settled``. A question is about the
-    subsequences ``first`` to ``last``, can at most settle the tokens ``low`` to ``high``, and has
-    the number of ``holders`` in its bucket. A holder is a ``source``.
+    ``regions`` is stored, and each numbered ``region`` has the ``tokens`` of a ``doc_id`` and
+    ``version`` from ``first`` on. ``covered`` has their ranges of tokens that are ``settled``. A
+    question is about the subsequences ``first`` to ``last``, can at most settle the tokens ``low``
+    to ``high``, and has the number of ``holders`` in its bucket. A holder is a ``source``.
     """
     held, asked = (", ".join(f"{name}: long" for name in names) for names in (_HELD, _ASKED))
     schema = f"doc_id long, version long, held array<struct<{held}>>, asked array<struct<{asked}>>"
-    regions = _with_frequencies(regions).join(covered, ["doc_id", "version"], "left")
-    prefixes = materialize(regions.mapInArrow(partial(_prefixes, width, similarity), schema))
+    settled = regions.join(covered, ["doc_id", "version"]).select("region", "settled")
+    counted = _with_frequencies(regions).join(settled, "region", "left")
+    prefixes = materialize(counted.mapInArrow(partial(_prefixes, width, similarity), schema))
     questions = prefixes.select("doc_id", "version", F.inline("asked"))
     holders = prefixes.select(F.col("doc_id").alias("source"), F.inline("held"))
     holders = holders.withColumn("bucket", F.xxhash64(*_HELD))
@@ -63,16 +65,11 @@ def rare_token_buckets(
 
 def _with_frequencies(regions: DataFrame) -> DataFrame:
     """Add the ``shared`` tokens' places and counts, which are negative in their first holder."""
-    keys = ["doc_id", "version", "first"]
-    places = regions.select(*keys, F.posexplode("tokens").alias("place", "token"))
-    counts = places.groupBy("token").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("rows")
-    )
-    counts = counts.where("source < latest").drop("latest").withColumn("count", F.col("rows"))
-    count = F.when(F.col("source") < F.col("doc_id"), F.col("count")).otherwise(-F.col("count"))
-    listed = F.collect_list(F.struct("place", count.alias("count"))).alias("shared")
-    shared = join_summary(places, counts, "token", "doc_id").repartition(*keys)
-    return regions.join(shared.groupBy(*keys).agg(listed), keys)
+    places = regions.select("region", "doc_id", F.posexplode("tokens").alias("place", "token"))
+    count = F.when(F.col("source") < F.col("doc_id"), F.col("rows")).otherwise(-F.col("rows"))
+    shared = in_several_documents(places, "token").select("region", "place", count.alias("count"))
+    listed = F.collect_list(F.struct("place", "count")).alias("shared")
+    return regions.join(shared.repartition("region").groupBy("region").agg(listed), "region")
 
 
 def _prefixes(width: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator:

@@ -29,14 +29,21 @@ from pyspark.sql import functions as F
 from showtally.llm.batches import Ragged, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
 from showtally.llm.rare_tokens import SLACK, counted_from, rare_token_buckets, window_counts
-from showtally.llm.tables import for_python, identified_texts, likely_among, with_texts
+from showtally.llm.tables import (
+    for_python,
+    identified_texts,
+    in_several_documents,
+    likely_among,
+    with_texts,
+)
 from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
 from showtally.operators.skew import SALT, join_summary, salt_frequent_keys
 from showtally.settings import SHUFFLE_PARTITIONS
-from showtally.workspace import materialize, run_folder
+from showtally.workspace import materialize, run_folder, short_lived_shuffles, temporary_table
 
 _SUBSEQUENCES_AT_ONCE = 4096
+_CELLS_AT_ONCE = 2**20
 _SPANS = "array<struct<start: int, end: int>>"
 _KEYS = ["doc_id", "version"]
 
@@ -73,10 +80,11 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
     The spans are in order. Each has the index of its first word, and of the word after its last.
     """
-    shared = _shared_windows(docs, rule)
-    echoes = shared.where("source < doc_id").repartition("doc_id")
-    found = _merged(_verify(docs, overlaps(echoes, ["doc_id", "source"], rule.min_votes), rule))
-    found = _with_other_holders(docs, shared, found, rule)
+    with short_lived_shuffles(docs.sparkSession):
+        shared = _shared_windows(docs, rule)
+        echoes = shared.where("source < doc_id").repartition("doc_id")
+        found = _merged(_verify(docs, overlaps(echoes, ["doc_id", "source"], rule.min_votes), rule))
+        found = _with_other_holders(docs, shared, found, rule)
     long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.min_words)
     return found.withColumn("spans", long_enough).where(F.size("spans") > 0)
 
@@ -110,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """One row per window. They are stored as arrays per document, which takes far less room."""
+    """The windows as arrays per document, which take far less room than a row for each."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -127,18 +135,14 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
             )
 
     schema = "doc_id long, signature array<long>, first array<int>, last array<int>"
-    stored = materialize(for_python(identified_texts(docs)).mapInArrow(of_batches, schema))
-    return stored.select("doc_id", F.inline(F.arrays_zip("signature", "first", "last")))
+    return for_python(identified_texts(docs)).mapInArrow(of_batches, schema)
 
 
 def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows whose signature is in several documents, of which ``source`` is the first."""
-    windows = _windows(docs, rule)
-    holders = windows.groupBy("signature").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("latest"), F.count("*").alias("rows")
-    )
-    shared = holders.where("source < latest").drop("latest")
-    return materialize(join_summary(windows, shared, "signature", "doc_id"))
+    with temporary_table(_windows(docs, rule)) as stored:
+        windows = stored.select("doc_id", F.inline(F.arrays_zip("signature", "first", "last")))
+        return materialize(in_several_documents(windows, "signature").drop("rows"))
 
 
 def _merged(verified: DataFrame) -> DataFrame:
@@ -220,7 +224,8 @@ def _open_regions(
             yield batch.drop_columns("words").append_column("tokens", lists)
 
     schema = "doc_id long, version long, first int, tokens array<long>"
-    return materialize(texts.mapInArrow(of_batches, schema))
+    regions = texts.mapInArrow(of_batches, schema)
+    return materialize(regions.withColumn("region", F.monotonically_increasing_id()))
 
 
 def _runs_inside(words: int) -> Column:
@@ -358,7 +363,6 @@ class _Source:
         promising = np.flatnonzero(wanted & (most / sizes >= similarity))
         known = np.flatnonzero(entries >= 0)
         shifts = self.first_places[entries[known]] - known
-        elsewhere = {}
         for done in range(0, len(promising), _SUBSEQUENCES_AT_ONCE):
             starts = promising[done : done + _SUBSEQUENCES_AT_ONCE]
             lows, highs = np.searchsorted(known, starts), np.searchsorted(known, starts + width)
@@ -369,26 +373,43 @@ class _Source:
             union = _distinct_counts(np.hstack([ours, theirs]))
             similar = (sizes[starts] + _distinct_counts(theirs) - union) / union >= similarity
             least_union = sizes[starts] + np.maximum(self._least_size - most[starts], 0)
-            for row in np.flatnonzero(~similar & (most[starts] / least_union >= similarity)):
-                if (digest := digests[starts[row]]) not in elsewhere:
-                    elsewhere[digest] = self._has_similar(np.unique(ours[row]))
-                similar[row] = elsewhere[digest]
+            rows = np.flatnonzero(~similar & (most[starts] / least_union >= similarity))
+            if len(rows):
+                similar[rows] = self._similar_elsewhere(ours[rows], digests[starts[rows]])
             ends = known[highs[similar] - 1] + self.rule.shingle_words
             yield np.column_stack([known[lows[similar]], ends])
 
-    def _has_similar(self, members: np.ndarray) -> bool:
-        """Whether any subsequence is similar to a set of tokens, by a sweep over their places."""
+    def _similar_elsewhere(self, ours: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """Try each distinct row of tokens at every alignment. Neighbours share one sweep."""
+        _, distinct, entries = np.unique(digests, return_index=True, return_inverse=True)
+        at_once = min(max(_CELLS_AT_ONCE // len(self.tokens), 1), self.rule.tokens)
+        similar = np.zeros(len(ours), bool)
+        for rows in np.split(np.sort(distinct), np.arange(at_once, len(distinct), at_once)):
+            similar[rows] = self._have_similar(ours[rows])
+        return similar[distinct][entries]
+
+    def _have_similar(self, ours: np.ndarray) -> np.ndarray:
+        """Whether any subsequence is similar to each row of tokens, by a sweep over places."""
         similarity, (order, ordered) = self.rule.similarity, self._places
+        members, entries = np.unique(ours, return_inverse=True)
+        sets = np.zeros((len(ours), len(members)), bool)
+        np.put_along_axis(sets, entries.reshape(ours.shape), True, axis=1)
+        sizes = sets.sum(axis=1, keepdims=True)
         bounds = (np.searchsorted(ordered, members, side) for side in ("left", "right"))
         lasts = np.sort(stretches(order, *bounds).values)
-        firsts = np.sort(self._counted[lasts])
-        needed = max(int(np.ceil(similarity * len(members) - SLACK)), 1)
+        by_first = np.argsort(self._counted[lasts])
+        firsts = self._counted[lasts[by_first]]
+        needed = max(int(np.ceil(similarity * sizes.min() - SLACK)), 1)
         lows = firsts[needed - 1 :]
         highs = np.minimum(lasts[: len(lows)] + 1, len(self.digests))
         ranges = _merge_spans(np.column_stack([lows, highs])[lows < highs])
         starts = np.concatenate([lasts[:0], *(np.arange(low, high) for low, high in ranges)])
-        shared = np.searchsorted(firsts, starts, "right") - np.searchsorted(lasts, starts)
-        return bool((shared / (len(members) + self._sizes[starts] - shared) >= similarity).any())
+        held = sets[:, np.searchsorted(members, self.tokens[lasts])]
+        entered, passed = np.zeros((2, len(ours), len(lasts) + 1), np.int64)
+        entered[:, 1:], passed[:, 1:] = held[:, by_first].cumsum(axis=1), held.cumsum(axis=1)
+        shared = entered[:, np.searchsorted(firsts, starts, "right")]
+        shared -= passed[:, np.searchsorted(lasts, starts)]
+        return (shared / (sizes + self._sizes[starts] - shared) >= similarity).any(axis=1)
 
     @cached_property
     def _places(self) -> tuple[np.ndarray, np.ndarray]:

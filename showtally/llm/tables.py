@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from showtally.operators.skew import likely_hot_keys, split_on_keys
 from showtally.operators.tasks import spread
 from showtally.sources.tables import scan_table, table_path
 
@@ -59,3 +60,18 @@ def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``text`` to stored rows about some of the documents, and shuffle few other texts."""
     return rows.join(likely_among(identified_texts(docs), rows), "doc_id")
+
+
+def in_several_documents(rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` several documents have, with its first ``source`` and ``rows``.
+
+    Both are exact. The rows of an ordinary key are shuffled once, and those of a hot key never.
+    """
+    figures = {"source": F.min("doc_id"), "latest": F.max("doc_id"), "rows": F.count("*")}
+    hot, alike = likely_hot_keys(rows, key), Window.partitionBy(key)
+    ordinary, frequent = split_on_keys(rows, key, hot)
+    counted = ordinary.withColumns({name: value.over(alike) for name, value in figures.items()})
+    if hot:
+        summary = frequent.groupBy(key).agg(*(value.alias(name) for name, value in figures.items()))
+        counted = counted.unionByName(frequent.join(F.broadcast(summary), key))
+    return counted.where("source < latest").drop("latest")

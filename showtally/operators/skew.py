@@ -11,6 +11,8 @@ from showtally.workspace import materialize
 SALT = "_salt"
 
 _ROWS_PER_SALT = 128
+_PROBED_SHARE = 1 / 64
+_PROBE_HITS = 4
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -19,10 +21,18 @@ def hot_keys(df: DataFrame, key: str) -> list:
     The list has at most one value per shuffle partition. A value that misses it for that reason
     holds fewer rows than an average task does, so it needs no special care.
     """
-    spark = df.sparkSession
+    return _heaviest_keys(df, key, HOT_KEY_ROWS.of(df.sparkSession))
+
+
+def likely_hot_keys(df: DataFrame, key: str) -> list:
+    """Estimated :func:`hot_keys`, to route rows whose keys are too many to count beforehand."""
+    return _heaviest_keys(df.sample(_PROBED_SHARE, seed=0), key, _PROBE_HITS)
+
+
+def _heaviest_keys(df: DataFrame, key: str, least_rows: int) -> list:
     counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
-    heaviest = counts.where(F.col("_rows") >= HOT_KEY_ROWS.of(spark)).orderBy(F.desc("_rows"), key)
-    return [row[key] for row in heaviest.limit(SHUFFLE_PARTITIONS.of(spark)).collect()]
+    heaviest = counts.where(F.col("_rows") >= least_rows).orderBy(F.desc("_rows"), key)
+    return [row[key] for row in heaviest.limit(SHUFFLE_PARTITIONS.of(df.sparkSession)).collect()]
 
 
 def split_on_keys(df: DataFrame, key: str, values: list) -> tuple[DataFrame, DataFrame]:

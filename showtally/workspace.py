@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtally.settings import overridden
+from showtally.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,3 +42,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once into a new folder, which is removed at the end of the block."""
+    spark = df.sparkSession
+    folder = Folder(spark, shared_folder(spark))
+    with folder.scratch() as name:
+        df.write.parquet(f"{folder.path}/{name}")
+        yield spark.read.schema(df.schema).parquet(f"{folder.path}/{name}")
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, Spark drops the shuffle files of each action as soon as it ends.
+
+    They otherwise pile up until the JVM happens to collect their plans as garbage.
+    """
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

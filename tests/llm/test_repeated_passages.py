@@ -12,7 +12,7 @@ from showtally.llm.queries import deduplicated_passages
 from showtally.llm.repeated_passages import PassageRule, remove_repeated_passages
 from showtally.llm.tables import load
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words_of
-from tests.support import tuples
+from tests.support import shuffle_files, tuples
 
 
 def words_in_earlier_runs(rows, width: int) -> dict[int, set[int]]:
@@ -183,5 +183,18 @@ def test_near_repeats_go_and_odd_rows_are_left_alone(spark):
     assert tuples(found, "doc_id", "text") == tuples(expected)
 
 
+def test_shuffle_files_do_not_pile_up_from_step_to_step(spark, monkeypatch):
+    rng = random.Random(6)
+    passages = [prose(rng, 400) for _ in range(100)]
+    rows = list(enumerate(" ".join(edited(rng, words, 6)) for words in passages * 3))
+    docs, before = documents(spark, rows), shuffle_files(spark)
+    # Holding on to the plans keeps garbage collection from removing their files by chance.
+    plans, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df: plans.append(df) or checkpoint(df))
+    assert any(removed_words(remove_repeated_passages(docs), rows).values())
+    left = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert left < sum(len(text) for _, text in rows) / 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
