@@ -3,6 +3,10 @@
 Order all tokens from the rarest to the most frequent. The first token that two similar sets share
 must leave enough tokens from it on in both of them. That loses no similar pair, and documents that
 only have a frequent line in common never meet.
+
+At the edge of a frequent passage that is already settled, only a source with one of the few rarer
+tokens can add anything. Such a subsequence meets the documents that have one of those anywhere,
+and not all that have the passage. Both sides mark this with a size of 0.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.batches import Ragged
 from showtally.llm.tables import in_several_documents
+from showtally.operators.joins import look_up
 from showtally.operators.skew import join_summary
 from showtally.workspace import materialize
 
@@ -26,19 +31,21 @@ from showtally.workspace import materialize
 SLACK = 1e-9
 
 _SUBSEQUENCES_AT_ONCE = 4096
+_FREQUENT_ABOVE = 8
 _HELD = ("token", "size", "left")
 _ASKED = (*_HELD, "first", "last", "low", "high")
 
 
 def rare_token_buckets(
-    regions: DataFrame, covered: DataFrame, width: int, similarity: float
+    regions: DataFrame, covered: DataFrame, vocabularies: DataFrame, width: int, similarity: float
 ) -> tuple[DataFrame, DataFrame]:
     """Questions and holders, which share a ``bucket`` wherever their subsequences can be similar.
 
     ``regions`` is stored, and each numbered ``region`` has the ``tokens`` of a ``doc_id`` and
-    ``version`` from ``first`` on. ``covered`` has their ranges of tokens that are ``settled``. A
-    question is about the subsequences ``first`` to ``last``, can at most settle the tokens ``low``
-    to ``high``, and has the number of ``holders`` in its bucket. A holder is a ``source``.
+    ``version`` from ``first`` on. ``covered`` has their ranges of tokens that are ``settled``, and
+    ``vocabularies`` the ``tokens`` of their whole texts. A question is about the subsequences
+    ``first`` to ``last``, can at most settle the tokens ``low`` to ``high``, and has the number of
+    ``holders`` in its bucket. A holder is a ``source``.
     """
     held, asked = (", ".join(f"{name}: long" for name in names) for names in (_HELD, _ASKED))
     schema = f"doc_id long, version long, held array<struct<{held}>>, asked array<struct<{asked}>>"
@@ -47,6 +54,7 @@ def rare_token_buckets(
     prefixes = materialize(counted.mapInArrow(partial(_prefixes, width, similarity), schema))
     questions = prefixes.select("doc_id", "version", F.inline("asked"))
     holders = prefixes.select(F.col("doc_id").alias("source"), F.inline("held"))
+    holders = holders.unionByName(_edge_holders(vocabularies, questions))
     holders = holders.withColumn("bucket", F.xxhash64(*_HELD))
 
     buckets = holders.groupBy(*_HELD, "bucket").agg(
@@ -55,10 +63,14 @@ def rare_token_buckets(
     kind = F.struct("size", "left", "bucket", "earliest", "holders")
     buckets = buckets.groupBy("token").agg(F.collect_list(kind).alias("kinds"))
     buckets = buckets.join(questions.groupBy("token").agg(F.count("*").alias("rows")), "token")
-    met = join_summary(questions, buckets, "token", "doc_id").withColumn("kind", F.explode("kinds"))
-    most = F.least("left", "kind.left")
-    possible = most >= similarity * (F.col("size") + F.col("kind.size") - most) - SLACK
-    met = met.where(possible & (F.col("kind.earliest") < F.col("doc_id")))
+
+    def possible(kind: Column) -> Column:
+        most = F.least("left", kind["left"])
+        enough = most >= similarity * (F.col("size") + kind["size"] - most) - SLACK
+        return enough & (kind["earliest"] < F.col("doc_id"))
+
+    met = join_summary(questions, buckets, "token", "doc_id")
+    met = met.withColumn("kind", F.explode(F.filter("kinds", possible)))
     columns = ["doc_id", "version", "first", "last", "low", "high", "kind.bucket", "kind.holders"]
     return met.select(*columns), holders.select("bucket", "source")
 
@@ -72,67 +84,127 @@ def _with_frequencies(regions: DataFrame) -> DataFrame:
     return regions.join(shared.repartition("region").groupBy("region").agg(listed), "region")
 
 
+def _edge_holders(vocabularies: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every holder of the tokens that are asked for at the edge of a settled passage."""
+    places = vocabularies.selectExpr("doc_id AS source", "explode(tokens) AS token")
+    held = look_up(places, questions.where("size = 0").select("token").distinct(), "token")
+    return materialize(held.selectExpr("source", "token", "0L AS size", "0L AS `left`"))
+
+
 def _prefixes(width: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for batch in batches:
-        held, asked = [], []
-        lists = (_matrices(batch[name]) for name in ("tokens", "shared", "settled"))
-        for first, tokens, shared, settled in zip(batch["first"].to_pylist(), *lists):
-            counts = np.zeros(len(tokens), np.int64)
-            counts[shared[:, 0]] = shared[:, 1]
-            found = list(_region_prefixes(tokens[:, 0], counts, settled - first, width, similarity))
-            held.append([rows for rows, _ in found])
-            asked.append([rows + [0, 0, 0, first, first, first, first] for _, rows in found])
-        keys = batch.select(["doc_id", "version"]).append_column("held", _lists(held, _HELD))
-        yield keys.append_column("asked", _lists(asked, _ASKED))
-
-
-def _region_prefixes(
-    tokens: np.ndarray, counts: np.ndarray, settled: np.ndarray, width: int, similarity: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of what a region holds and of what it asks, for some of its subsequences at a time."""
-    starts = counted_from(tokens, width)
-    sizes, shared = (window_counts(starts, marked, width) for marked in (starts >= 0, counts != 0))
-    promising = np.flatnonzero(shared >= similarity * sizes - SLACK)
-    if not len(promising):
-        return
-    _, places, entries = np.unique(tokens, return_index=True, return_inverse=True)
-    order = np.argsort(np.abs(counts[places]), kind="stable")
-    places, ranks, earlier = places[order], np.argsort(order)[entries], np.flatnonzero(counts > 0)
-    for done in range(0, len(promising), _SUBSEQUENCES_AT_ONCE):
-        some = promising[done : done + _SUBSEQUENCES_AT_ONCE]
-        ordered = places[np.sort(sliding_window_view(ranks, width)[some], axis=1)]
-        distinct = np.diff(ordered, axis=1, prepend=-1) != 0
-        held, asked = (
-            _prefix_rows(tokens[ordered], usable, some, sizes[some], similarity)
-            for usable in (distinct & (counts[ordered] != 0), distinct & (counts[ordered] > 0))
-        )
-        # Of a token's rows, the one that leaves most stands for the others.
-        best = np.append((held[1:, :2] != held[:-1, :2]).any(axis=1), True)
-        yield held[best, :3], _open_runs(asked, earlier, settled, width)
-
-
-def _prefix_rows(
-    ordered: np.ndarray, usable: np.ndarray, starts: np.ndarray, sizes: np.ndarray, share: float
-) -> np.ndarray:
-    """Sorted rows of token, size, usable tokens left and start, wherever enough are left."""
-    left = np.cumsum(usable[:, ::-1], axis=1)[:, ::-1]
-    row, column = np.nonzero(usable & (left >= share * sizes[:, None] - SLACK))
-    fields = [ordered[row, column], sizes[row], left[row, column], starts[row]]
-    return np.column_stack(fields)[np.lexsort(fields[::-1])]
-
-
-def _open_runs(
-    rows: np.ndarray, earlier: np.ndarray, settled: np.ndarray, width: int
-) -> np.ndarray:
-    """Drop subsequences whose ``earlier`` tokens are settled, and join like neighbours."""
-    low = earlier[np.searchsorted(earlier, rows[:, 3])]
-    high = earlier[np.searchsorted(earlier, rows[:, 3] + width) - 1]
-    reached = np.append(-1, settled[:, 1])[np.searchsorted(settled[:, 0], low, "right")]
-    rows, low, high = (values[high > reached] for values in (rows, low, high))
-    opens = np.ones(len(rows), bool)
-    opens[1:] = (rows[1:] != rows[:-1] + [0, 0, 0, 1]).any(axis=1)
-    closes = np.roll(opens, -1)
-    return np.column_stack([rows[opens], rows[closes, 3], low[opens], high[closes]])
+        regions = _Regions(batch, width, similarity)
+        keys = batch.select(["doc_id", "version"])
+        yield keys.append_column("held", regions.held()).append_column("asked", regions.asked())
+
+
+class _Regions:
+    """A batch of regions laid end to end, with the tokens of each ranked from its rarest on.
+
+    A *kind* is a token's rank, a subsequence's size and the tokens left in it, as one number.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, width: int, similarity: float) -> None:
+        tokens, shared = _matrices(batch["tokens"]), _matrices(batch["shared"])
+        self.width, self.similarity = width, similarity
+        self.tokens, self.owners = tokens.values[:, 0], tokens.owners()
+        self.offsets, self.shifts = tokens.offsets, batch["first"].to_numpy() - tokens.offsets[:-1]
+        self.counts = np.zeros(len(self.tokens), np.int64)
+        self.counts[self.offsets[shared.owners()] + shared.values[:, 0]] = shared.values[:, 1]
+        self.counted = counted_from(self.tokens, width)
+        self.sizes = window_counts(self.counted, self.counted >= 0, width)
+        self.reached = self._reached(_matrices(batch["settled"]))
+
+        order = np.lexsort([self.tokens, np.abs(self.counts), self.owners])
+        distinct = Ragged(self.tokens[order], self.offsets).changes()
+        self.places, self.ranks = order[distinct], np.empty(len(order), np.int32)
+        self.ranks[order] = np.cumsum(distinct) - 1
+        self.kind_shape = len(self.places), width + 1, width + 1
+
+    def held(self) -> pa.Array:
+        """What each region holds."""
+        parts = [np.empty(0, np.int64)]
+        for starts, ranks, left in self._prefix_rows(self.counts != 0):
+            kinds = np.ravel_multi_index((ranks, self.sizes[starts], left), self.kind_shape)
+            parts.append(self._leaving_most(kinds))
+        return self._lists(_HELD, self._leaving_most(np.concatenate(parts)))
+
+    def asked(self) -> pa.Array:
+        """What each region asks, where tokens that earlier documents have are not settled."""
+        earlier, every = self.counts > 0, np.arange(len(self.tokens))
+        low = np.minimum.accumulate(np.where(earlier, every, len(every) - 1)[::-1])[::-1]
+        high = np.maximum.accumulate(np.where(earlier, every, -1))[self.width - 1 :]
+        unsettled = high > self.reached[low[: len(high)]]
+        earlier_ranks, parts = np.where(earlier, self.ranks, -1), [np.empty((3, 0), np.int64)]
+        for starts, ranks, left in self._prefix_rows(earlier, unsettled):
+            settled = self._settled_left(earlier_ranks, starts, ranks, left)
+            fields = np.where(settled > 0, 0, [self.sizes[starts], left])
+            kinds = np.ravel_multi_index((ranks, *fields), self.kind_shape)
+            parts.append(_joined_runs(np.stack([kinds, starts, starts])[:, left > settled]))
+        kinds, firsts, lasts = _joined_runs(np.concatenate(parts, axis=1))
+        return self._lists(_ASKED, kinds, firsts, lasts, low[firsts], high[lasts])
+
+    def _reached(self, settled: Ragged) -> np.ndarray:
+        """For each place, the end of the last settled range that has begun, or -1."""
+        rows, ends = settled.owners(), np.full(len(self.tokens), -1)
+        firsts = np.maximum(settled.values[:, 0] - self.shifts[rows], self.offsets[rows])
+        lasts = np.minimum(settled.values[:, 1] - self.shifts[rows], self.offsets[rows + 1] - 1)
+        ends[firsts[firsts <= lasts]] = lasts[firsts <= lasts]
+        return np.maximum.accumulate(ends)
+
+    def _prefix_rows(self, usable: np.ndarray, wanted: np.ndarray | bool = True) -> Iterator:
+        """Start, rank and usable tokens left wherever enough are left, some starts at a time."""
+        width, needed = self.width, self.similarity * self.sizes - SLACK
+        totals = window_counts(self.counted, usable, width)
+        in_one_region = self.owners[: len(totals)] == self.owners[width - 1 :]
+        promising = np.flatnonzero(wanted & in_one_region & (totals >= needed))
+        ranks = np.where(usable, self.ranks, len(self.places))
+        for done in range(0, len(promising), _SUBSEQUENCES_AT_ONCE):
+            some = promising[done : done + _SUBSEQUENCES_AT_ONCE]
+            ordered = np.sort(sliding_window_view(ranks, width)[some], axis=1)
+            ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = len(self.places)
+            ordered.sort(axis=1)
+            left = totals[some, None] - np.arange(int((totals[some] - needed[some]).max()) + 1)
+            row, column = np.nonzero(left >= needed[some, None])
+            yield some[row], ordered[row, column], left[row, column]
+
+    def _settled_left(
+        self, earlier_ranks: np.ndarray, starts: np.ndarray, ranks: np.ndarray, left: np.ndarray
+    ) -> np.ndarray:
+        """For each row, how many of its subsequence's most frequent tokens are one settled passage.
+
+        It is 0 unless the passage is frequent, and enough by itself to let all its holders through.
+        """
+        enough = left >= self.similarity * (2 * self.sizes[starts] - left) - SLACK
+        rows = np.flatnonzero(enough & (self.counts[self.places[ranks]] > _FREQUENT_ABOVE))
+        rest = sliding_window_view(earlier_ranks, self.width)[starts[rows]] >= ranks[rows, None]
+        low = starts[rows] + rest.argmax(axis=1)
+        high = starts[rows] + self.width - 1 - rest[:, ::-1].argmax(axis=1)
+        rows = rows[high <= self.reached[low]]
+        first_rows, most = np.searchsorted(starts, starts), np.zeros_like(left)
+        np.maximum.at(most, first_rows[rows], left[rows])
+        return most[first_rows]
+
+    def _leaving_most(self, kinds: np.ndarray) -> np.ndarray:
+        """Of the kinds of one token and size, the one that leaves most stands for the others."""
+        kinds = np.sort(kinds)
+        return kinds[np.diff(kinds // (self.width + 1), append=-1) != 0]
+
+    def _lists(self, names: tuple[str, ...], kinds: np.ndarray, *places: np.ndarray) -> pa.Array:
+        """Sorted kinds as a list of structs per region, with ``places`` counted in its document."""
+        ranks, sizes, left = np.unravel_index(kinds, self.kind_shape)
+        tokens, owners = self.tokens[self.places[ranks]], self.owners[self.places[ranks]]
+        fields = [tokens, sizes, left, *(place + self.shifts[owners] for place in places)]
+        lengths = np.bincount(owners, minlength=len(self.shifts))
+        return Ragged.from_lengths(pa.StructArray.from_arrays(fields, names), lengths).to_lists()
+
+
+def _joined_runs(runs: np.ndarray) -> np.ndarray:
+    """Sort columns of kind, first and last start, and join neighbours of one kind."""
+    kinds, firsts, lasts = runs[:, np.lexsort(runs[1::-1])]
+    opens = np.ones(len(kinds), bool)
+    opens[1:] = (kinds[1:] != kinds[:-1]) | (firsts[1:] != lasts[:-1] + 1)
+    return np.stack([kinds[opens], firsts[opens], lasts[np.roll(opens, -1)]])
 
 
 def counted_from(tokens: np.ndarray, width: int) -> np.ndarray:
@@ -151,16 +223,9 @@ def window_counts(starts: np.ndarray, marked: np.ndarray, width: int) -> np.ndar
     return np.cumsum(steps)[: max(len(starts) - width + 1, 0)]
 
 
-def _matrices(lists: pa.Array) -> Iterator[np.ndarray]:
+def _matrices(lists: pa.Array) -> Ragged:
     """Each list of numbers or of structs as a matrix with a row per element."""
     values = lists.flatten()
     fields = values.flatten() if pa.types.is_struct(values.type) else [values]
     lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-    return Ragged.from_lengths(np.column_stack(fields), lengths).rows()
-
-
-def _lists(rows: list[list[np.ndarray]], names: tuple[str, ...]) -> pa.Array:
-    """The matrices of each row as one list of structs."""
-    parts = [np.empty((0, len(names)), np.int64), *(part for row in rows for part in row)]
-    structs = pa.StructArray.from_arrays(list(np.concatenate(parts).T), names)
-    return Ragged.from_lengths(structs, [sum(map(len, row)) for row in rows]).to_lists()
+    return Ragged.from_lengths(np.column_stack(fields), lengths)

@@ -159,8 +159,9 @@ def _with_other_holders(
 ) -> DataFrame:
     """Add to ``found`` what repeats any other earlier holder of its signatures than the first."""
     covered = found.select(*_KEYS, _runs_inside(rule.shingle_words).alias("settled"))
+    regions = _open_regions(docs, shared, found, rule)
     questions, holders = rare_token_buckets(
-        _open_regions(docs, shared, found, rule), covered, rule.tokens, rule.similarity
+        regions, covered, _vocabularies(docs, regions, rule), rule.tokens, rule.similarity
     )
     end = F.col("high") + rule.shingle_words
     settled = F.exists("spans", lambda span: (span["start"] <= F.col("low")) & (end <= span["end"]))
@@ -188,6 +189,7 @@ def _with_sources(questions: DataFrame, holders: DataFrame, at_once: int) -> Dat
     share = F.when(F.col("holders") > at_once, share).otherwise(F.col("source")).alias("share")
     chosen = join_summary(holders, asked.withColumn("rows", F.col("holders")), "bucket", "source")
     chosen = chosen.groupBy("bucket", share).agg(F.min("source").alias("source"))
+    questions = overlaps(questions, ["doc_id", "bucket"], 1)
     questions, chosen = salt_frequent_keys(questions, chosen, asked, "bucket", "doc_id")
     pairs = questions.join(chosen, ["bucket", SALT]).where("source < doc_id")
     return pairs.select("doc_id", "source", "first", "last").repartition("doc_id")
@@ -228,6 +230,19 @@ def _open_regions(
     return materialize(regions.withColumn("region", F.monotonically_increasing_id()))
 
 
+def _vocabularies(docs: DataFrame, regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """The distinct ``tokens`` in the whole text of each document that has a region."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            tokens = shingles(split_words(batch["text"]).hashes, rule.shingle_words).distinct()
+            lists = Ragged(tokens.values.view(np.int64), tokens.offsets).to_lists()
+            yield batch.select(["doc_id"]).append_column("tokens", lists)
+
+    texts = likely_among(identified_texts(docs), regions)
+    return texts.mapInArrow(of_batches, "doc_id long, tokens array<long>")
+
+
 def _runs_inside(words: int) -> Column:
     """For each of the ``spans``, where its ``first`` and ``last`` run of so many words start."""
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from showtally.llm import repeated_passages
 from showtally.llm.batches import Ragged
 from showtally.llm.compact_windows import compact_windows
 from showtally.llm.queries import deduplicated_passages
@@ -183,6 +184,25 @@ def test_near_repeats_go_and_odd_rows_are_left_alone(spark):
     assert tuples(found, "doc_id", "text") == tuples(expected)
 
 
+def test_the_edge_of_a_frequent_passage_does_not_meet_all_its_holders(spark, monkeypatch):
+    rng = random.Random(7)
+    common, texts = prose(rng, 70), []
+    for n in range(60):
+        # The word before the passage also precedes a mere part of it in an earlier document.
+        texts += [[f"lead{n}", *common[:40], *(f"own{n}x{at}" for at in range(20))]]
+        texts += [[f"lead{n}", *common]]
+    rows, pairs, verify = list(enumerate(map(" ".join, texts))), [], repeated_passages._verify
+
+    def counting(docs, ranges, rule):
+        pairs.append(ranges.select("doc_id", "source").distinct().count())
+        return verify(docs, ranges, rule)
+
+    monkeypatch.setattr(repeated_passages, "_verify", counting)
+    removed = removed_words(remove_repeated_passages(documents(spark, rows)), rows)
+    assert removed == {n: set(range(1, 71) if n % 2 and n > 1 else ()) for n, _ in rows}
+    assert sum(pairs) < 5 * len(rows)
+
+
 def test_shuffle_files_do_not_pile_up_from_step_to_step(spark, monkeypatch):
     rng = random.Random(6)
     passages = [prose(rng, 400) for _ in range(100)]
