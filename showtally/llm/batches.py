@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Work on text takes some twenty times its size in arrays, which then still fit a CPU cache.
-SLICE_BYTES = 2**20
+from showtally.operators.slices import SLICE_BYTES, slice_bounds
 
 
 class Ragged(NamedTuple):
@@ -100,13 +99,6 @@ def matrix_rows(matrix: np.ndarray) -> Ragged:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of whole rows that hold about ``size`` bytes each, or one longer text."""
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    shares = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
-    return pairwise([*np.flatnonzero(np.diff(shares, prepend=-1)).tolist(), len(texts)])
-
-
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Ragged, matrix_rows, slice_bounds
+from showtally.llm.batches import Ragged, matrix_rows
 from showtally.llm.tables import for_python, likely_among
 from showtally.llm.words import shingles, split_words
+from showtally.operators.slices import slice_bounds
 from showtally.workspace import materialize
 
 STATISTICS = (

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from showtally.operators.neighbours import ScoreSlabs, slabs
+from showtally.operators.slices import slice_bounds
 from showtally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +54,17 @@ def postings(texts: Texts) -> tuple[Occurrences, np.ndarray]:
 
 
 def hashed_counts(texts: Texts, buckets: int) -> np.ndarray:
-    """Per text, its tokens counted by the first 32 bits of their MD5 digest, modulo ``buckets``."""
+    """Per text, its tokens counted by the first 32 bits of their MD5 digest, modulo ``buckets``.
+
+    Texts are tokenized a slice at a time, so the room for tokens does not grow with the batch.
+    """
+    texts, counts = texts.cast(pa.large_binary()), np.zeros((len(texts), buckets), np.int64)
+    for start, end in slice_bounds(texts):
+        counts[start:end] = _hashed_counts(texts[start:end], buckets)
+    return counts
+
+
+def _hashed_counts(texts: Texts, buckets: int) -> np.ndarray:
     found = tokenize(texts)
     digests = b"".join(
         hashlib.md5(term, usedforsecurity=False).digest()[:4]

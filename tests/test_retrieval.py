@@ -1,7 +1,9 @@
 import hashlib
 import sys
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from onnxruntime import InferenceSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from showtally.retrieval.chunking import Chunking, chunk_texts
 from showtally.retrieval.embedding import HashingEmbedder, SentenceModel, embed_text
 from showtally.retrieval.index import KnowledgeIndex
 from showtally.retrieval.queries import approx_search_top_k, embed_chunks_semantic
+from showtally.retrieval.terms import hashed_counts
 from showtally.settings import BROADCAST_BYTES, BROADCAST_VECTORS, overridden
 from showtally.sources.file_tree import save_files, scan_text_corpus
 from showtally.sources.folders import Folder
@@ -205,3 +208,16 @@ def test_every_chunk_and_search_gets_a_finite_vector(ask):
     assert ask(f"SELECT kind, item_id FROM result WHERE {finite} ORDER BY ALL") == ask("""
         SELECT 'chunk' AS kind, chunk_id AS item_id FROM kb_chunks
         UNION ALL SELECT 'search', query_id::VARCHAR FROM search_queries ORDER BY ALL""")
+
+
+def test_hashing_a_large_batch_takes_less_room_than_its_texts():
+    kinds = pa.array(["alpha beta " * 400, None, "Gamma delta 42 " * 300, ""])
+    texts = pa.concat_arrays([kinds] * 2500)
+    tracemalloc.start()
+    try:
+        counts = hashed_counts(texts, 64)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (counts == np.tile(hashed_counts(kinds, 64), (2500, 1))).all()
+    assert counts[:4].sum(axis=1).tolist() == [800, 0, 900, 0] and peak < texts.nbytes
