@@ -16,6 +16,7 @@ from showtally.operators.ranking import (
     rank_dense,
     top_n_exact,
 )
+from showtally.operators.tasks import bounded_task_count
 from showtally.plans import daily, monthly, weekly
 
 MINUTES = "total_watch_time_minutes"
@@ -94,14 +95,16 @@ def restatements(
     """
     scheduled_run = midnight(F.date_add("run_date", 1)) + minutes(60 * hour)
     in_time = F.when(F.col("ingested_at") < scheduled_run, F.col("duration_minutes"))
-    keys = ["run_date", "subscriber_id"]
+    keys, tasks = ["run_date", "subscriber_id"], bounded_task_count(sessions)
     totals = (
         daily.counted_sessions(sessions)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
         .agg(F.sum(in_time).alias("first"), F.sum("duration_minutes").alias("final"))
+        .repartition(tasks, "subscriber_id")
     )
     entries = (
-        restrict_to_cohort(totals, profiles, "subscriber_id")
+        restrict_to_cohort(totals, profiles.repartition(tasks, "subscriber_id"), "subscriber_id")
         .unpivot(keys, ["first", "final"], "board", "minutes")
         .where(F.col("minutes").isNotNull())
     )

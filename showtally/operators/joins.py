@@ -63,8 +63,11 @@ def look_up_in_large(facts: DataFrame, lookup: DataFrame, key: str, how: str) ->
 
 
 def restrict_to_cohort(totals: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
-    """The totals whose key occurs in ``cohort``. Repeated cohort rows multiply nothing."""
-    return totals.join(cohort.select(key).distinct(), key, "left_semi").select(*totals.columns)
+    """The totals whose key occurs in ``cohort``. Repeated cohort rows multiply nothing.
+
+    Spark would move a semi join below the aggregation, and send a hot key's rows to one task.
+    """
+    return totals.join(cohort.select(key).distinct(), key).select(*totals.columns)
 
 
 def on_every_day(counts: DataFrame, period: Period, column: str = "run_date") -> DataFrame:

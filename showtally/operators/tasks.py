@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from showtally.settings import SHUFFLE_PARTITIONS
+from showtally.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 
 _ROWS_PER_PARTITION = 500_000
 
@@ -24,6 +25,17 @@ def partitions_for(df: DataFrame) -> int:
     return min(enough, SHUFFLE_PARTITIONS.of(spark))
 
 
+def bounded_task_count(df: DataFrame, fan_out: int = 1) -> int:
+    """How many tasks keep the rows of each bounded, if every row of ``df`` becomes ``fan_out``.
+
+    Adaptive execution sizes tasks by compressed bytes, which say little about the memory of a step
+    that multiplies its rows, or holds them in several sorts and hash tables at once.
+    """
+    spark = df.sparkSession
+    needed = math.ceil(df.count() * fan_out / TASK_ROWS.of(spark))
+    return max(spark.sparkContext.defaultParallelism, needed)
+
+
 def file_count(df: DataFrame) -> int:
     """The number of files behind ``df``, without fetching their names one by one."""
     return len(df._jdf.inputFiles())

@@ -39,6 +39,9 @@ HOT_KEY_ROWS = Setting("spark.showtally.hotKeyRows", 50_000)
 # The number of rows that a task working in NumPy is sized to hold at once.
 SHARD_ROWS = Setting("spark.showtally.shardRows", 8_000_000)
 
+# The number of rows that a task which sorts or groups them is sized for.
+TASK_ROWS = Setting("spark.showtally.taskRows", 500_000)
+
 # No job depends on these. The last three halve the fixed cost of planning and compiling a query.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

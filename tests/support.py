@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import suppress
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
@@ -171,3 +172,18 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
             with suppress(FileNotFoundError):
                 sizes[path] = path.stat().st_size
     return sizes
+
+
+@contextmanager
+def task_counts(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets the number of tasks of every stage that the block runs."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))):
+        counts += [stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage]

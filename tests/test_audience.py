@@ -1,7 +1,8 @@
 """Boundary cases of the audience rankings, worked out by hand."""
 
 from showtally.audience import rankings
-from tests.support import frame, profile, session, title, tuples
+from showtally.settings import TASK_ROWS, overridden
+from tests.support import frame, profile, session, task_counts, title, tuples
 
 
 def test_a_title_moves_only_against_the_week_directly_before(spark):
@@ -49,3 +50,14 @@ def test_subtotals_count_a_viewer_once_and_keep_unknowns_apart_from_totals(spark
         ],
         key=lambda row: [label or "" for label in row[:2]],
     )
+
+
+def test_more_sessions_are_restated_by_more_tasks_and_not_by_larger_ones(spark):
+    rows = [session("2024-01-01", who, minutes=who) for who in range(399)]
+    rows.append(session("2024-01-01", 1, minutes=500, ingested_at="2024-01-03 00:00"))
+    profiles = frame(spark, "subscriber_profiles", map(profile, [1, *range(399)]))
+    sessions = frame(spark, "viewing_sessions", rows)
+    with overridden(spark, {TASK_ROWS.key: "10"}), task_counts(spark) as tasks:
+        changed = tuples(rankings.restatements(profiles, sessions, 1).drop("run_date"))
+    assert changed == [(1, None, None, 1, 501), (398, 1, 398, None, None)]
+    assert max(tasks) >= 40
