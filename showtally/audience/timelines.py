@@ -10,6 +10,7 @@ from showtally.operators.joins import look_up
 from showtally.operators.ordered import rows_before
 from showtally.operators.ranking import first_per_group
 from showtally.operators.skew import hot_keys, split_on_keys
+from showtally.operators.tasks import bounded_task_count
 from showtally.parameters import require_positive
 from showtally.workspace import materialize
 
@@ -30,7 +31,8 @@ def sittings(sessions: DataFrame, gap_minutes: int = SITTING_GAP_MINUTES) -> Dat
     hot = hot_keys(played, "subscriber_id")
     ordinary, busy = split_on_keys(played, "subscriber_id", hot)
     # One shuffle serves the removal of repeats, the window and the totals alike.
-    result = _totals(_with_sitting(ordinary.repartition("subscriber_id").distinct(), gap_minutes))
+    ordinary = ordinary.repartition(bounded_task_count(sessions), "subscriber_id")
+    result = _totals(_with_sitting(ordinary.distinct(), gap_minutes))
     if not hot:
         return result
 

@@ -1,6 +1,8 @@
 """Boundary cases of the audience rankings, worked out by hand."""
 
-from showtally.audience import rankings
+from pyspark.sql import functions as F
+
+from showtally.audience import rankings, timelines
 from showtally.settings import TASK_ROWS, overridden
 from tests.support import frame, profile, session, task_counts, title, tuples
 
@@ -61,3 +63,11 @@ def test_more_sessions_are_restated_by_more_tasks_and_not_by_larger_ones(spark):
         changed = tuples(rankings.restatements(profiles, sessions, 1).drop("run_date"))
     assert changed == [(1, None, None, 1, 501), (398, 1, 398, None, None)]
     assert max(tasks) >= 40
+
+
+def test_a_task_joins_a_bounded_number_of_sessions_into_sittings(spark):
+    rows = [session("2024-01-01", who, session_end="2024-01-01 12:10") for who in range(2000)]
+    with overridden(spark, {TASK_ROWS.key: "50"}):
+        found = timelines.sittings(frame(spark, "viewing_sessions", rows))
+    per_task = [count for _, count in tuples(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000 and max(per_task) <= 100
