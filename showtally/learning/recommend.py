@@ -11,6 +11,7 @@ from showtally.learning.store import StoredModel
 from showtally.operators.filters import drop_null_keys
 from showtally.operators.joins import broadcast_if_small, look_up
 from showtally.operators.ranking import first_per_group, rank_position
+from showtally.operators.tasks import bounded_task_count
 from showtally.sinks.whole import replace_table
 from showtally.sources.folders import Folder
 from showtally.sources.tables import scan_table
@@ -66,7 +67,9 @@ class Recommender(StoredModel):
         """
         strength = Folder(self.spark, self.model_path).note("prior")["strength"]
         title_count = F.max("titles").over(Window.partitionBy("subscriber_id"))
-        tastes = self._tastes().withColumn("evidence", title_count + strength)
+        tastes = self._tastes()
+        tastes = tastes.repartition(bounded_task_count(tastes, top_n), "subscriber_id")
+        tastes = tastes.withColumn("evidence", title_count + strength)
         in_genre = F.when(F.col("shelf") == _ALL_TITLES, 0).otherwise(F.col("titles"))
         chance = (in_genre * F.col("share") + strength * F.col("popularity")) / F.col("evidence")
         scored = self._unwatched(tastes, top_n).groupBy(*_VIEW).agg(F.max(chance).alias("score"))
@@ -77,11 +80,15 @@ class Recommender(StoredModel):
         self, picks: DataFrame, sessions: DataFrame, cutoff: date, top_n: int = TOP_N
     ) -> dict:
         """Report how many subscribers later watched a pick, beside the same for popular titles."""
-        popular = self._unwatched(self._tastes().where(F.col("shelf") == _ALL_TITLES), top_n)
+        viewers = self._tastes().where(F.col("shelf") == _ALL_TITLES)
+        popular = self._unwatched(viewers, top_n)
         offers = picks.select(*_VIEW, F.lit("hits").alias("figure")).union(
             popular.select(*_VIEW, F.lit("popularity_hits"))
         )
-        later = sessions.where(F.col("session_start_date") >= cutoff).select(*_VIEW).distinct()
+        later = sessions.where(F.col("session_start_date") >= cutoff).select(*_VIEW)
+        tasks = max(bounded_task_count(viewers, 2 * top_n), bounded_task_count(later))
+        offers = offers.repartition(tasks, *_VIEW)
+        later = later.repartition(tasks, *_VIEW).distinct()
         hits = offers.join(later, _VIEW).groupBy("figure").agg(F.count_distinct("subscriber_id"))
         return self._report(**{"hits": 0, "popularity_hits": 0, **dict(hits.collect())})
 

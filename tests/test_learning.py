@@ -12,6 +12,7 @@ from showtally.learning.recommend import Recommender
 from showtally.learning.segments import Segmentation
 from showtally.learning.text_classes import TextClassifier
 from showtally.plans import weekly
+from showtally.settings import TASK_ROWS, overridden
 from showtally.sources.folders import Folder
 from showtally.sources.tables import load
 from tests.support import frame, session, title, tuples
@@ -88,3 +89,14 @@ def test_a_classifier_that_saw_one_class_still_answers_for_any_text(spark, tmp_p
     model.train(frame(spark, "text string, kind string", [("change it", "existing")] * 3))
     unseen = frame(spark, "text string", [("",), (None,), ("日本語",)])
     assert tuples(model.predict(unseen, "guess"), "guess") == [("existing",)] * 3
+
+
+def test_a_task_scores_a_bounded_number_of_candidates(spark, tmp_path):
+    rows = [session("2024-01-01", who, who % 20) for who in range(2000)]
+    catalog = frame(spark, "content_catalog", [title(what, genre="drama") for what in range(20)])
+    model = Recommender(spark, str(tmp_path))
+    model.train(frame(spark, "viewing_sessions", rows), catalog, CUTOFF)
+    with overridden(spark, {TASK_ROWS.key: "1000"}):
+        picks = model.recommend()
+    per_task = [count for _, count in tuples(picks.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20_000 and max(per_task) <= 1000
