@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from showtally.functions.dates import month_start
 from showtally.operators.aggregates import latest_per_key
 from showtally.operators.filters import drop_null_keys
+from showtally.operators.sizes import fits_broadcast
 from showtally.sinks.partitioned import open_table
 from showtally.sinks.upsert import HASH_BUCKETS, UpsertTable, hash_buckets
-from showtally.workspace import run_folder
+from showtally.workspace import materialize, run_folder
 
 
 def monthly_loads(
@@ -119,14 +120,26 @@ class CurrentSessions:
         if highest is None:
             return
         tops = self._table.properties().get("bucket_tops", [])
+        maybe_resent = F.col("bucket") < len(tops)
         tops = [*tops, highest] if not tops or highest > tops[-1] else tops
         reports = reports.withColumn("bucket", _bucket_of(F.col("session_id"), tops))
         self._table.merge(
             reports,
-            lambda stored: latest_per_key(stored.unionByName(reports), self.KEYS, self.PRECEDENCE),
+            lambda stored: self._corrected(stored, reports, maybe_resent),
             {"bucket_tops": tops, "loads": sorted(map(str, {*self.finished_loads(), load}))},
+            rebalance=False,
         )
 
+    def _corrected(self, stored: DataFrame, reports: DataFrame, maybe_resent: Column) -> DataFrame:
+        """The winning rows. Unless many sessions are resent, no other stored row is shuffled."""
+        reported = reports.where(maybe_resent).select("session_id").distinct()
+        resent = materialize(reported.join(stored, "session_id", "left_semi"))
+        if not fits_broadcast(resent):
+            return latest_per_key(stored.unionByName(reports), self.KEYS, self.PRECEDENCE)
+        contested = stored.join(F.broadcast(resent), "session_id", "left_semi")
+        winners = latest_per_key(contested.unionByName(reports), self.KEYS, self.PRECEDENCE)
+        return stored.join(F.broadcast(resent), "session_id", "left_anti").unionByName(winners)
+
 
 def _finished_loads(table: UpsertTable) -> list[date]:
     return [date.fromisoformat(load) for load in table.properties().get("loads", [])]

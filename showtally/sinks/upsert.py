@@ -70,10 +70,12 @@ class UpsertTable:
         changed_keys: DataFrame,
         rebuild: Callable[[DataFrame], DataFrame],
         properties: Mapping[str, object] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the buckets that hold ``changed_keys`` by ``rebuild(their stored rows)``.
 
-        The new rows and ``properties`` take effect together.
+        The new rows and ``properties`` take effect together. Without ``rebalance`` they are written
+        by the tasks that have them, which suits a ``rebuild`` that shuffles few of the stored rows.
         """
         state = self._state()
         bucket = F.expr(state["bucket"])
@@ -86,6 +88,7 @@ class UpsertTable:
             slots |= self._write_slots(
                 conform_schema(rows, self.schema, Drift.STRICT).withColumn("slot", slot),
                 [2 * number + (2 * number in retiring) for number in touched],
+                rebalance,
             )
         recorded = {**state["properties"], **(properties or {})}
         self._folder.add_note("state", {**state, "slots": sorted(slots), "properties": recorded})
@@ -106,11 +109,12 @@ class UpsertTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write_slots(self, rows: DataFrame, slots: Sequence[int]) -> set[int]:
+    def _write_slots(self, rows: DataFrame, slots: Sequence[int], rebalance: bool) -> set[int]:
         """Write ``rows`` and return the slots that got any; the others still hold old files."""
         before = {slot: self._slots.names(f"slot={slot}") for slot in slots}
         # A slot's rows are brought together, or else every task would write a file to every slot.
-        writer = rows.hint("rebalance", "slot").write.mode("overwrite").partitionBy("slot")
+        rows = rows.hint("rebalance", "slot") if rebalance else rows
+        writer = rows.write.mode("overwrite").partitionBy("slot")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._slots.path)
         return {slot for slot in slots if self._slots.names(f"slot={slot}") != before[slot]}
 

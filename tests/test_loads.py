@@ -6,7 +6,7 @@ from showtally.maintenance import loads
 from showtally.maintenance.merges import ActivityTable, CurrentSessions, monthly_loads
 from showtally.sinks.partitioned import open_table
 from showtally.sources.folders import Folder
-from tests.support import Stopped, data_files, frame, session, stop, tuples
+from tests.support import Stopped, data_files, frame, session, shuffle_files, stop, tuples
 
 
 @pytest.fixture
@@ -72,3 +72,15 @@ def test_corrections_win_in_any_order_and_keyless_rows_are_set_aside(spark, sess
         table.merge(*load)
     assert tuples(table.read(), "session_id", "duration_minutes") == [(1, None), (2, 10), (3, 10)]
     assert tuples(table.quarantine.read(), "session_id", "load") == [(None, "2024-02-01")]
+
+
+def test_a_correction_does_not_shuffle_the_other_stored_sessions(spark, tmp_path):
+    rows = [session("2024-01-20", who, session_id=who) for who in range(20_000)]
+    correction = session("2024-01-20", 7, session_id=7, minutes=99, ingested_at="2024-02-01 00:00")
+    table = CurrentSessions(spark, str(tmp_path / "sessions"), str(tmp_path / "quarantine"))
+    table.merge(date(2024, 1, 1), frame(spark, "viewing_sessions", rows))
+    before = shuffle_files(spark)
+    table.merge(date(2024, 2, 1), frame(spark, "viewing_sessions", [correction]))
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 20_000
+    expected = [(who, 99 if who == 7 else 10) for who in range(20_000)]
+    assert tuples(table.read(), "session_id", "duration_minutes") == expected
