@@ -95,6 +95,14 @@ def stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragge
     return Ragged.from_lengths(values[shifts + np.arange(len(shifts))], lengths)
 
 
+def index_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The index of each value in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[places] == values, places, -1)
+
+
 def matrix_rows(matrix: np.ndarray) -> Ragged:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

@@ -21,10 +21,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Ragged
-from showtally.llm.tables import in_several_documents
+from showtally.llm.batches import Ragged, index_in
+from showtally.llm.tables import shared_keys, shared_rows
 from showtally.operators.joins import look_up
-from showtally.operators.skew import join_summary
+from showtally.operators.skew import join_summary, likely_hot_keys, split_on_keys
 from showtally.workspace import materialize
 
 # Keeps rounding from ruling out a pair that is exactly at the threshold.
@@ -50,8 +50,9 @@ def rare_token_buckets(
     held, asked = (", ".join(f"{name}: long" for name in names) for names in (_HELD, _ASKED))
     schema = f"doc_id long, version long, held array<struct<{held}>>, asked array<struct<{asked}>>"
     settled = regions.join(covered, ["doc_id", "version"]).select("region", "settled")
-    counted = _with_frequencies(regions).join(settled, "region", "left")
-    prefixes = materialize(counted.mapInArrow(partial(_prefixes, width, similarity), schema))
+    shared, hot = _frequencies(regions)
+    counted = regions.join(shared, "region", "left").join(settled, "region", "left")
+    prefixes = materialize(counted.mapInArrow(partial(_prefixes, hot, width, similarity), schema))
     questions = prefixes.select("doc_id", "version", F.inline("asked"))
     holders = prefixes.select(F.col("doc_id").alias("source"), F.inline("held"))
     holders = holders.unionByName(_edge_holders(vocabularies, questions))
@@ -75,13 +76,21 @@ def rare_token_buckets(
     return met.select(*columns), holders.select("bucket", "source")
 
 
-def _with_frequencies(regions: DataFrame) -> DataFrame:
-    """Add the ``shared`` tokens' places and counts, which are negative in their first holder."""
+def _frequencies(regions: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The exact counts of the tokens that several documents have, in two parts.
+
+    Each region lists its ordinary ``shared`` tokens' places and counts, which are negative in their
+    first holder. Hot tokens can fill most places, but number at most one per shuffle partition. So
+    tasks look them up in a sorted matrix of token, first holder and count.
+    """
     places = regions.select("region", "doc_id", F.posexplode("tokens").alias("place", "token"))
+    ordinary, frequent = split_on_keys(places, "token", likely_hot_keys(places, "token"))
+    hot = sorted(shared_keys(frequent, "token").select("token", "source", "rows").collect())
     count = F.when(F.col("source") < F.col("doc_id"), F.col("rows")).otherwise(-F.col("rows"))
-    shared = in_several_documents(places, "token").select("region", "place", count.alias("count"))
+    shared = shared_rows(ordinary, "token").select("region", "place", count.alias("count"))
     listed = F.collect_list(F.struct("place", "count")).alias("shared")
-    return regions.join(shared.repartition("region").groupBy("region").agg(listed), "region")
+    shared = shared.repartition("region").groupBy("region").agg(listed)
+    return shared, np.array(hot, np.int64).reshape(-1, 3)
 
 
 def _edge_holders(vocabularies: DataFrame, questions: DataFrame) -> DataFrame:
@@ -91,9 +100,11 @@ def _edge_holders(vocabularies: DataFrame, questions: DataFrame) -> DataFrame:
     return materialize(held.selectExpr("source", "token", "0L AS size", "0L AS `left`"))
 
 
-def _prefixes(width: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _prefixes(
+    hot: np.ndarray, width: int, similarity: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator:
     for batch in batches:
-        regions = _Regions(batch, width, similarity)
+        regions = _Regions(batch, hot, width, similarity)
         keys = batch.select(["doc_id", "version"])
         yield keys.append_column("held", regions.held()).append_column("asked", regions.asked())
 
@@ -104,12 +115,14 @@ class _Regions:
     A *kind* is a token's rank, a subsequence's size and the tokens left in it, as one number.
     """
 
-    def __init__(self, batch: pa.RecordBatch, width: int, similarity: float) -> None:
+    def __init__(
+        self, batch: pa.RecordBatch, hot: np.ndarray, width: int, similarity: float
+    ) -> None:
         tokens, shared = _matrices(batch["tokens"]), _matrices(batch["shared"])
         self.width, self.similarity = width, similarity
         self.tokens, self.owners = tokens.values[:, 0], tokens.owners()
         self.offsets, self.shifts = tokens.offsets, batch["first"].to_numpy() - tokens.offsets[:-1]
-        self.counts = np.zeros(len(self.tokens), np.int64)
+        self.counts = self._hot_counts(hot, batch["doc_id"].to_numpy())
         self.counts[self.offsets[shared.owners()] + shared.values[:, 0]] = shared.values[:, 1]
         self.counted = counted_from(self.tokens, width)
         self.sizes = window_counts(self.counted, self.counted >= 0, width)
@@ -144,6 +157,14 @@ class _Regions:
         kinds, firsts, lasts = _joined_runs(np.concatenate(parts, axis=1))
         return self._lists(_ASKED, kinds, firsts, lasts, low[firsts], high[lasts])
 
+    def _hot_counts(self, hot: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """For each place, the count of its hot token, negative in the first holder, or 0."""
+        entries, counts = index_in(hot[:, 0], self.tokens), np.zeros(len(self.tokens), np.int64)
+        places = np.flatnonzero(entries >= 0)
+        _, sources, rows = hot[entries[places]].T
+        counts[places] = np.where(sources < doc_ids[self.owners[places]], rows, -rows)
+        return counts
+
     def _reached(self, settled: Ragged) -> np.ndarray:
         """For each place, the end of the last settled range that has begun, or -1."""
         rows, ends = settled.owners(), np.full(len(self.tokens), -1)

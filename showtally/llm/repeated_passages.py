@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.llm.batches import Ragged, small_batches, stretches
+from showtally.llm.batches import Ragged, index_in, small_batches, stretches
 from showtally.llm.compact_windows import compact_windows
 from showtally.llm.rare_tokens import SLACK, counted_from, rare_token_buckets, window_counts
 from showtally.llm.tables import (
@@ -362,7 +362,7 @@ class _Source:
 
     def match(self, tokens: np.ndarray, digests: np.ndarray) -> np.ndarray:
         """The spans of a passage that repeat this document."""
-        min_words, exact = self.rule.min_words, _find(self.digests, digests) >= 0
+        min_words, exact = self.rule.min_words, index_in(self.digests, digests) >= 0
         spans = [_runs(exact) + [0, min_words - 1]]
         if len(self.digests) and not exact.all():
             spans.extend(self._near_spans(tokens, digests, ~exact))
@@ -373,7 +373,7 @@ class _Source:
     ) -> Iterator[np.ndarray]:
         """For each similar subsequence, the words from its first to its last shared token."""
         width, similarity = self.rule.tokens, self.rule.similarity
-        entries, counted = _find(self.vocabulary, tokens), counted_from(tokens, width)
+        entries, counted = index_in(self.vocabulary, tokens), counted_from(tokens, width)
         sizes, most = (window_counts(counted, marks >= 0, width) for marks in (counted, entries))
         promising = np.flatnonzero(wanted & (most / sizes >= similarity))
         known = np.flatnonzero(entries >= 0)
@@ -444,14 +444,6 @@ class _Source:
         return self._sizes.min()
 
 
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in a sorted array, or -1."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[places] == values, places, -1)
-
-
 def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showtally.operators.skew import likely_hot_keys, split_on_keys
@@ -67,11 +67,26 @@ def in_several_documents(rows: DataFrame, key: str) -> DataFrame:
 
     Both are exact. The rows of an ordinary key are shuffled once, and those of a hot key never.
     """
-    figures = {"source": F.min("doc_id"), "latest": F.max("doc_id"), "rows": F.count("*")}
-    hot, alike = likely_hot_keys(rows, key), Window.partitionBy(key)
+    hot = likely_hot_keys(rows, key)
     ordinary, frequent = split_on_keys(rows, key, hot)
-    counted = ordinary.withColumns({name: value.over(alike) for name, value in figures.items()})
+    counted = shared_rows(ordinary, key)
     if hot:
-        summary = frequent.groupBy(key).agg(*(value.alias(name) for name, value in figures.items()))
-        counted = counted.unionByName(frequent.join(F.broadcast(summary), key))
+        counted = counted.unionByName(frequent.join(F.broadcast(shared_keys(frequent, key)), key))
+    return counted
+
+
+def shared_rows(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`in_several_documents` for rows that have no hot key."""
+    alike = Window.partitionBy(key)
+    counted = rows.withColumns({name: value.over(alike) for name, value in _figures().items()})
     return counted.where("source < latest").drop("latest")
+
+
+def shared_keys(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` that several documents have, with its first ``source`` and ``rows``."""
+    counted = rows.groupBy(key).agg(*(value.alias(name) for name, value in _figures().items()))
+    return counted.where("source < latest").drop("latest")
+
+
+def _figures() -> dict[str, Column]:
+    return {"source": F.min("doc_id"), "latest": F.max("doc_id"), "rows": F.count("*")}

@@ -6,14 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from showtally.llm import repeated_passages
+from showtally.llm import rare_tokens, repeated_passages
 from showtally.llm.batches import Ragged
 from showtally.llm.compact_windows import compact_windows
 from showtally.llm.queries import deduplicated_passages
 from showtally.llm.repeated_passages import PassageRule, remove_repeated_passages
 from showtally.llm.tables import load
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words_of
-from tests.support import shuffle_files, tuples
+from tests.support import frame, joined_rows, shuffle_files, tuples
 
 
 def words_in_earlier_runs(rows, width: int) -> dict[int, set[int]]:
@@ -203,6 +203,37 @@ def test_the_edge_of_a_frequent_passage_does_not_meet_all_its_holders(spark, mon
     assert sum(pairs) < 5 * len(rows)
 
 
+def test_no_join_makes_a_row_for_every_place_of_a_very_frequent_token(spark, monkeypatch):
+    # A made-up refrain of two words, which fills nearly all of every text.
+    refrain = ["tick", "tock"] * 500
+    texts = [[*(f"own{n}x{at}" for at in range(10)), *refrain] for n in range(40)]
+    rows = list(enumerate(map(" ".join, texts)))
+    docs = documents(spark, rows)
+    plans, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df: plans.append(df) or checkpoint(df))
+    assert removed_words(remove_repeated_passages(docs), rows) == words_in_earlier_runs(rows, 50)
+    assert 0 < max(n for plan in plans for n in joined_rows(plan)) < len(refrain) * len(rows) / 4
+
+
+def test_buckets_are_the_same_whichever_tokens_are_taken_for_hot(spark, monkeypatch):
+    # Copies, variants with one token of their own, and a region that shares nothing.
+    common = list(range(-10, 10))
+    lists = [common, *([*common[:at], 100 + at, *common[at + 1 :]] for at in (3, 9, 15)), common]
+    rows = [(n, n, 0, 0, tokens) for n, tokens in enumerate([*lists, [200, 201] * 10])]
+    schema = "region bigint, doc_id bigint, version bigint, first int, tokens array<bigint>"
+    regions = frame(spark, schema, rows)
+    schema = "doc_id bigint, version bigint, settled array<struct<first: int, last: int>>"
+    covered = spark.createDataFrame([], schema)
+
+    def buckets(hot: list[int]) -> list:
+        monkeypatch.setattr(rare_tokens, "likely_hot_keys", lambda df, key: hot)
+        return list(map(tuples, rare_tokens.rare_token_buckets(regions, covered, regions, 10, 0.8)))
+
+    expected = buckets([])
+    assert all(expected)
+    assert buckets(common[::-2]) == buckets([*common, 103, 200, 201]) == expected
+
+
 def test_shuffle_files_do_not_pile_up_from_step_to_step(spark, monkeypatch):
     rng = random.Random(6)
     passages = [prose(rng, 400) for _ in range(100)]

@@ -102,6 +102,22 @@ def rows_scanned(df: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def joined_rows(df: DataFrame) -> list[int]:
+    """The number of rows that each join made, in a table that has been computed."""
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif "Join" in name:
+            counts.append(node.metrics().apply("numOutputRows").value())
+    return counts
+
+
 def sql_of(query) -> str | None:
     """The DuckDB statement that stands beside a ready-made query, if there is one."""
     package = query.__module__.rpartition(".")[0]
