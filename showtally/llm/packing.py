@@ -51,16 +51,15 @@ def token_pieces(
     """
     require_positive(capacity, "capacity")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer, splits_words = Tokenizer.from_str(definition), _splits_words(json.loads(definition))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    token_bytes = _token_bytes(tokenizer) if splits_words else None
-    # A worker unpacks a broadcast once for all its tasks. That matters, because every tokenizer
-    # that is loaded leaves some megabytes behind for good.
-    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, token_bytes))
+    splits_words = _splits_words(json.loads(definition))
+    # Loading a tokenizer leaves tens of megabytes behind for good. So the driver loads none, and a
+    # worker keeps its own in this broadcast, which it unpacks once for all its tasks.
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _cached_tokenizer(*shipped.value)
+        if "loaded" not in shipped.value:
+            shipped.value["loaded"] = _load_tokenizer(shipped.value["definition"], splits_words)
+        cache = _cached_tokenizer(*shipped.value["loaded"])
         for batch in small_batches(batches, size=ENCODING_SLICE_BYTES):
             text = Ragged.from_bytes(batch["text"])
             ids = cache.encode(text, _word_ends(text) if splits_words else text.offsets)
@@ -74,6 +73,13 @@ def token_pieces(
     return texts.mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
 
 
+def _load_tokenizer(definition: str, splits_words: bool) -> tuple[Tokenizer, np.ndarray | None]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _token_bytes(tokenizer) if splits_words else None
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """How much text each id stands for. Every character of a byte-level token is one byte."""
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}

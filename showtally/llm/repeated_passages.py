@@ -38,9 +38,15 @@ from showtally.llm.tables import (
 )
 from showtally.llm.words import shingles, split_words, word_bounds
 from showtally.operators.joins import broadcast_if_small
-from showtally.operators.skew import SALT, join_summary, salt_frequent_keys
+from showtally.operators.skew import SALT, join_summary, salt_frequent_keys, salt_mixed_rows
 from showtally.settings import SHUFFLE_PARTITIONS
-from showtally.workspace import materialize, run_folder, short_lived_shuffles, temporary_table
+from showtally.workspace import (
+    materialize,
+    release_finished_steps,
+    run_folder,
+    short_lived_shuffles,
+    temporary_table,
+)
 
 _SUBSEQUENCES_AT_ONCE = 4096
 _CELLS_AT_ONCE = 2**20
@@ -84,6 +90,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
         shared = _shared_windows(docs, rule)
         echoes = shared.where("source < doc_id").repartition("doc_id")
         found = _merged(_verify(docs, overlaps(echoes, ["doc_id", "source"], rule.min_votes), rule))
+        release_finished_steps(docs.sparkSession)
         found = _with_other_holders(docs, shared, found, rule)
     long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= rule.min_words)
     return found.withColumn("spans", long_enough).where(F.size("spans") > 0)
@@ -160,6 +167,7 @@ def _with_other_holders(
     """Add to ``found`` what repeats any other earlier holder of its signatures than the first."""
     covered = found.select(*_KEYS, _runs_inside(rule.shingle_words).alias("settled"))
     regions = _open_regions(docs, shared, found, rule)
+    release_finished_steps(docs.sparkSession)
     questions, holders = rare_token_buckets(
         regions, covered, _vocabularies(docs, regions, rule), rule.tokens, rule.similarity
     )
@@ -168,6 +176,7 @@ def _with_other_holders(
     at_once = _FIRST_HOLDERS
     while not (questions := _as_table(questions)).isEmpty():
         verified = _verify(docs, _with_sources(questions, holders, at_once), rule)
+        release_finished_steps(docs.sparkSession)
         found = _merged(found.unionByName(verified))
         questions = questions.where(F.col("holders") > at_once).join(found, _KEYS, "left")
         questions = questions.where(F.col("spans").isNull() | ~settled).drop("spans")
@@ -187,7 +196,9 @@ def _with_sources(questions: DataFrame, holders: DataFrame, at_once: int) -> Dat
     asked = materialize(questions.groupBy("bucket", "holders").agg(F.count("*").alias("rows")))
     share = F.pmod(F.xxhash64("source"), F.lit(at_once))
     share = F.when(F.col("holders") > at_once, share).otherwise(F.col("source")).alias("share")
-    chosen = join_summary(holders, asked.withColumn("rows", F.col("holders")), "bucket", "source")
+    sizes = asked.withColumn("rows", F.col("holders"))
+    holders, buckets = salt_frequent_keys(holders, asked.drop("rows"), sizes, "bucket", "source")
+    chosen = holders.join(buckets, ["bucket", SALT])
     chosen = chosen.groupBy("bucket", share).agg(F.min("source").alias("source"))
     questions = overlaps(questions, ["doc_id", "bucket"], 1)
     questions, chosen = salt_frequent_keys(questions, chosen, asked, "bucket", "doc_id")
@@ -220,7 +231,7 @@ def _open_regions(
     texts = with_texts(materialize(regions), docs).withColumn("version", F.xxhash64("text"))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _extract_passages(rule, batches):
+        for batch in map(partial(_extract_passages, rule), small_batches(batches)):
             tokens = shingles(Ragged.from_bytes(batch["words"], np.uint64), rule.shingle_words)
             lists = Ragged(tokens.values.view(np.int64), tokens.offsets).to_lists()
             yield batch.drop_columns("words").append_column("tokens", lists)
@@ -278,19 +289,14 @@ def _verify(docs: DataFrame, ranges: DataFrame, rule: PassageRule) -> DataFrame:
     # A margin lets verification follow a passage through places where too few hashes agree.
     margins = {"first": F.col("first") - rule.tokens, "last": F.col("last") + rule.tokens}
     widened = overlaps(ranges.withColumns(margins), ["doc_id", "source"], 1)
-    candidates = materialize(_listed(widened, "source", "first", "last"))
-    texts = with_texts(candidates, docs).withColumn("version", F.xxhash64("text"))
-    passages = texts.mapInArrow(
-        partial(_extract_passages, rule),
-        "doc_id long, version long, source long, first int, words binary",
-    )
-    wanted = candidates.select(F.explode("ranges.source").alias("doc_id"))
-    counts = materialize(wanted.groupBy("doc_id").agg(F.count("*").alias("rows")))
-    sources = with_texts(counts.select("doc_id"), docs).toDF("source", "text")
-    passages, sources = salt_frequent_keys(
-        passages, sources, counts.toDF("source", "rows"), "source", "doc_id"
+    involved = materialize(_involved_documents(widened))
+    texts = with_texts(involved, docs).withColumn("version", F.xxhash64("text"))
+    rows = texts.mapInArrow(
+        partial(_passages_and_sources, rule),
+        "doc_id long, version long, source long, first int, words binary, text string",
     )
-    rows = passages.unionByName(sources, allowMissingColumns=True)
+    counts = involved.select(F.col("doc_id").alias("source"), "rows")
+    rows = salt_mixed_rows(rows, F.col("doc_id").isNull(), counts, "source", "doc_id")
     partitions = SHUFFLE_PARTITIONS.of(docs.sparkSession)
     rows = rows.repartition(partitions, "source", SALT)
     return rows.sortWithinPartitions("source", F.asc_nulls_first("doc_id")).mapInArrow(
@@ -298,28 +304,59 @@ def _verify(docs: DataFrame, ranges: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _extract_passages(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The words of each range that lies in its text, with the range's other fields."""
+def _involved_documents(ranges: DataFrame) -> DataFrame:
+    """Per document, its own ``ranges`` and the number of ``rows`` whose source it is.
+
+    With both sides of every comparison in one table, one scan and one join fetch all their texts.
+    """
+    sides = ranges.withColumn("doc_id", F.explode(F.array("doc_id", "source")))
+    is_source = F.col("doc_id") == F.col("source")
+    own = F.collect_list(F.when(~is_source, F.struct("source", "first", "last")))
+    return sides.groupBy("doc_id").agg(own.alias("ranges"), F.count_if(is_source).alias("rows"))
+
+
+def _passages_and_sources(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """A row with the ``words`` of each range, and one with only the ``text`` of each source."""
     for batch in small_batches(batches):
-        words = split_words(batch["text"]).hashes
-        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["ranges"]))
-        ranges = pa.RecordBatch.from_struct_array(batch["ranges"].flatten())
-        counts = np.maximum(words.lengths - rule.min_words + 1, 0)[owners, None]
-        bounds = np.column_stack([ranges["first"], ranges["last"].to_numpy() + 1]).clip(0, counts)
-        kept = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
-        rows, others = owners[kept], ranges.take(kept).drop_columns(["first", "last"])
-        starts, stops = (bounds[kept] + words.offsets[rows, None]).T
+        asking = batch.filter(pc.greater(pc.list_value_length(batch["ranges"]), 0))
+        if len(asking):
+            passages = _extract_passages(rule, asking)
+            yield passages.append_column("text", pa.nulls(len(passages), batch["text"].type))
+        sources = batch.select(["doc_id", "text"]).filter(pc.greater(batch["rows"], 0))
+        nulls = partial(pa.nulls, len(sources))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
-                "version": batch["version"].take(rows),
-                **dict(zip(others.column_names, others.columns)),
-                "first": bounds[kept, 0].astype(np.int32),
-                "words": stretches(words.values, starts, stops + rule.min_words - 1).to_binary(),
+                "doc_id": nulls(pa.int64()),
+                "version": nulls(pa.int64()),
+                "source": sources["doc_id"],
+                "first": nulls(pa.int32()),
+                "words": nulls(pa.binary()),
+                "text": sources["text"],
             }
         )
 
 
+def _extract_passages(rule: PassageRule, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The words of each range that lies in its text, with the range's other fields."""
+    words = split_words(batch["text"]).hashes
+    owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["ranges"]))
+    ranges = pa.RecordBatch.from_struct_array(batch["ranges"].flatten())
+    counts = np.maximum(words.lengths - rule.min_words + 1, 0)[owners, None]
+    bounds = np.column_stack([ranges["first"], ranges["last"].to_numpy() + 1]).clip(0, counts)
+    kept = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
+    rows, others = owners[kept], ranges.take(kept).drop_columns(["first", "last"])
+    starts, stops = (bounds[kept] + words.offsets[rows, None]).T
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "version": batch["version"].take(rows),
+            **dict(zip(others.column_names, others.columns)),
+            "first": bounds[kept, 0].astype(np.int32),
+            "words": stretches(words.values, starts, stops + rule.min_words - 1).to_binary(),
+        }
+    )
+
+
 def _runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
@@ -52,17 +52,31 @@ def salt_frequent_keys(
     dealt out by ``spread_by``, and their partners are repeated for every share. The list of those
     keys is broadcast, and has at most one entry per shuffle partition.
     """
-    partitions = SHUFFLE_PARTITIONS.of(facts.sparkSession)
+    frequent, one_share, every_share = _shares(counts, key, spread_by)
+    repeated = F.explode(every_share).alias(SALT)
+    return (
+        facts.join(frequent, key, "left").select(*facts.columns, one_share.alias(SALT)),
+        partners.join(frequent, key, "left").select(*partners.columns, repeated),
+    )
+
+
+def salt_mixed_rows(
+    rows: DataFrame, is_partner: Column, counts: DataFrame, key: str, spread_by: str
+) -> DataFrame:
+    """:func:`salt_frequent_keys` for facts and partners that are rows of one table."""
+    frequent, one_share, every_share = _shares(counts, key, spread_by)
+    salts = F.when(is_partner, every_share).otherwise(F.array(one_share))
+    return rows.join(frequent, key, "left").select(*rows.columns, F.explode(salts).alias(SALT))
+
+
+def _shares(counts: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, Column, Column]:
+    """The frequent keys and, for a row that is joined to them, its own share and all shares."""
+    partitions = SHUFFLE_PARTITIONS.of(counts.sparkSession)
     wanted = F.least(F.ceil(F.col("rows") / _ROWS_PER_SALT), F.lit(partitions)).cast("int")
     frequent = counts.where(F.col("rows") > _ROWS_PER_SALT).orderBy(F.desc("rows"), key)
     frequent = F.broadcast(frequent.limit(partitions).select(key, wanted.alias("_shares")))
     shares = F.coalesce("_shares", F.lit(1))
-    one_share = F.pmod(F.hash(spread_by), shares).alias(SALT)
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias(SALT)
-    return (
-        facts.join(frequent, key, "left").select(*facts.columns, one_share),
-        partners.join(frequent, key, "left").select(*partners.columns, every_share),
-    )
+    return frequent, F.pmod(F.hash(spread_by), shares), F.sequence(F.lit(0), shares - 1)
 
 
 def join_summary(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -60,3 +61,13 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     They otherwise pile up until the JVM happens to collect their plans as garbage.
     """
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def release_finished_steps(spark: SparkSession) -> None:
+    """Let the driver give up what it holds for tables that nothing refers to any more.
+
+    Spark keeps their plans and broadcasts until Python and then the JVM have collected them as
+    garbage. Over a long series of steps, the heap otherwise grows to make room for them.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from showtally.llm import packing
 from showtally.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from showtally.llm.packing_plan import _add_by_best_fit, most_valuable_filling, plan_sequences
 from showtally.llm.queries import PACKING_TOKENIZER, packed_sequences
@@ -111,3 +113,18 @@ def test_sequences_are_assembled_from_repeated_rows_too(spark, cramped):
 def test_no_documents_give_no_sequences(spark):
     pieces = token_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER))
     assert pack_pieces(pieces).isEmpty()
+
+
+def test_only_the_workers_load_the_tokenizer(spark, monkeypatch):
+    # Workers get a copy of this list, so it records only what the driver loads.
+    loaded_here = []
+
+    def from_str(definition: str) -> Tokenizer:
+        loaded_here.append(len(definition))
+        return Tokenizer.from_str(definition)
+
+    monkeypatch.setattr(packing, "Tokenizer", SimpleNamespace(from_str=from_str))
+    rows, path = [(1, "one two three four five"), (2, None)], tokenizer_file(PACKING_TOKENIZER)
+    pieces = token_pieces(documents(spark, rows), path, capacity=4)
+    assert Counter(tuples(pieces, *PIECE_COLUMNS)) == expected_pieces(rows, path, 4)
+    assert not loaded_here

@@ -247,5 +247,25 @@ def test_shuffle_files_do_not_pile_up_from_step_to_step(spark, monkeypatch):
     assert left < sum(len(text) for _, text in rows) / 2
 
 
+def test_passages_and_their_sources_come_from_one_pass_over_the_texts(spark):
+    rng = random.Random(8)
+    older, newer = prose(rng, 60), prose(rng, 60)
+    # The second document repeats the first, and is the source of a group large enough to be spread.
+    rows = list(enumerate(map(" ".join, [older, older + newer, *[newer] * 300])))
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    pairs = [(1, 0, 0, 10), *((n, 1, 0, 10) for n in range(2, len(rows)))]
+    ranges = frame(spark, "doc_id bigint, source bigint, first int, last int", pairs)
+    found = repeated_passages._verify(docs.mapInArrow(counting, docs.schema), ranges, PassageRule())
+    assert tuples(found, "doc_id", "spans") == [(n, [(0, 60)]) for n in range(1, len(rows))]
+    assert read.value == len(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

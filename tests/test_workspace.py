@@ -1,10 +1,12 @@
+import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from showtally.settings import overridden
 from showtally.sources.folders import Folder
-from showtally.workspace import run_folder, shared_folder
+from showtally.workspace import materialize, release_finished_steps, run_folder, shared_folder
 
 
 def session(master: str, folder: str | None) -> Mock:
@@ -34,6 +36,21 @@ def test_a_local_session_gets_a_folder_of_its_own():
     local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_a_dropped_table_is_released_and_one_in_use_is_kept(spark):
+    kept = materialize(spark.range(5))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    dropped = materialize(spark.range(7))
+    [stored] = set(folder.glob("rdd-*")) - before
+    del dropped
+    # Spark cleans up in the background.
+    deadline = time.monotonic() + 30
+    while stored.exists() and time.monotonic() < deadline:
+        release_finished_steps(spark)
+        time.sleep(0.5)
+    assert not stored.exists() and kept.count() == 5
+
+
 def test_the_latest_note_is_found_however_many_there_are(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.note("count") is None
